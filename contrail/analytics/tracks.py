@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from contrail.functions.codes import tidy_code
 from contrail.functions.geo import FARTHEST_KM, distance_km, on_map
-from contrail.functions.numbers import floor_div, is_number, nan_to_null
+from contrail.functions.numbers import floor_div, nan_to_null
 from contrail.functions.times import DAY, HOUR, WEEK, follows_within
-from contrail.operators.cleaning import distinct_states, is_airborne, measured, state_key
+from contrail.operators.cleaning import is_airborne, measured, state_key
 from contrail.operators.legs import current_legs, has_invalid_times, is_cancelled
 from contrail.operators.runs import RunRule, label_runs
-from contrail.operators.timeline import in_blocks, summarize_intervals
+from contrail.operators.skew import within_keys
+from contrail.operators.timeline import in_blocks, near_in_time, summarize_intervals
 from contrail.quality.checks import DEFAULT_THRESHOLDS
 from contrail.sources.scratch import materialize
 
@@ -68,12 +69,16 @@ def emergency_episodes(raw: DataFrame, max_silence: int = MAX_SILENCE) -> DataFr
     """
     key = state_key(raw)
     in_emergency = F.col("squawk").isin(*EMERGENCY_SQUAWKS)
-    # Other reports matter only as interruptions, so they go through the shuffle without text.
-    reports = measured(raw, "icao24", "last_contact", "squawk").select(
-        *key,
-        "icao24",
-        "last_contact",
-        *(F.when(in_emergency, F.col(name)).alias(name) for name in ("callsign", "squawk")),
+    reports = measured(raw, "icao24", "last_contact", "squawk")
+    # Other reports matter only as interruptions, soon after an emergency report.
+    reports = near_in_time(reports, reports.where(in_emergency), "icao24", "last_contact", max_silence)
+    reports = materialize(
+        reports.select(
+            *key,
+            "icao24",
+            "last_contact",
+            *(F.when(in_emergency, F.col(name)).alias(name) for name in ("callsign", "squawk")),
+        )
     )
     rule = RunRule(
         keys=["icao24"],
@@ -103,19 +108,23 @@ def position_jumps(
     places can be linked, so each position needs to look back only that long.
     """
     reach = math.ceil(FARTHEST_KM / max_kmh * HOUR)
-    first = F.min(F.struct(*state_key(raw), "longitude", "latitude")).alias("first")
-    fixes = (
-        measured(raw.where(on_map()), "icao24", "time_position")
-        .groupBy("icao24", "time_position")
-        .agg(first)
-        .select("icao24", "time_position", "first.longitude", "first.latitude")
-    )
+    key = state_key(raw)
     track = Window.partitionBy("icao24", "block").orderBy("time_position")
+    before = F.lag(F.struct("time_position", "longitude", "latitude")).over(track)
+
+    def with_previous(positions: DataFrame) -> DataFrame:
+        fixes = (
+            positions.groupBy("icao24", "time_position")
+            .agg(F.min(F.struct(*key, "longitude", "latitude")).alias("first"))
+            .select("icao24", "time_position", "first.longitude", "first.latitude")
+        )
+        blocks = in_blocks(fixes, "time_position", max(WEEK, reach), back=reach)
+        return blocks.withColumn("previous", before).where("at_home")
+
+    positions = measured(raw.where(on_map()), "icao24", "time_position")
     hours = (F.col("time_position") - F.col("previous.time_position")) / HOUR
     return (
-        in_blocks(fixes, "time_position", max(WEEK, reach), back=reach)
-        .withColumn("previous", F.lag(F.struct("time_position", "longitude", "latitude")).over(track))
-        .where("at_home")
+        within_keys(positions, ["icao24"], with_previous)
         .select(
             "icao24",
             "time_position",
@@ -134,12 +143,14 @@ def fill_altitudes(raw: DataFrame, reach: int = 900) -> DataFrame:
     nearest known altitudes before and after, if both are at most `reach` seconds away.
     """
     moment = ["icao24", "last_contact"]
-    airborne = measured(raw.where(is_airborne()), *moment)
-    seconds = (
-        distinct_states(airborne, *moment, nan_to_null("baro_altitude").alias("altitude"))
-        .groupBy(moment)
-        .agg(F.avg("altitude").alias("altitude"), F.bool_or(F.isnull("altitude")).alias("has_gap"))
+    states = measured(raw.where(is_airborne()), *moment).select(
+        *state_key(raw), *moment, nan_to_null("baro_altitude").alias("altitude")
     )
+    gaps = materialize(states.where(F.isnull("altitude")).drop("altitude").distinct())
+    # Moving the gaps back by the reach selects the states on both sides of them.
+    marks = gaps.withColumn("last_contact", F.try_subtract("last_contact", F.lit(reach)))
+    nearby = materialize(near_in_time(states, marks, "icao24", "last_contact", 2 * reach))
+
     known = F.when(F.isnotnull("altitude"), F.struct("last_contact", "altitude"))
     track = Window.partitionBy("icao24", "block")
     before, after = (
@@ -151,14 +162,18 @@ def fill_altitudes(raw: DataFrame, reach: int = 900) -> DataFrame:
     climb = F.col("after.altitude") - F.col("before.altitude")
     between = F.col("before.altitude") + climb * F.try_divide(since, since + until)
     filled = F.coalesce("altitude", F.when((since <= reach) & (until <= reach), between))
-    estimates = (
-        in_blocks(seconds, "last_contact", max(DAY, reach), back=reach, ahead=reach)
-        .withColumns({"before": before, "after": after})
-        .where("at_home and has_gap")
-        .select(*moment, filled.alias("filled_altitude"))
-    )
-    gaps = distinct_states(airborne.where(~is_number("baro_altitude")), *moment)
-    return gaps.join(estimates, moment).select(*gaps.columns, "filled_altitude")
+
+    def estimates(rows: DataFrame) -> DataFrame:
+        seconds = rows.distinct().groupBy(moment).agg(F.avg("altitude").alias("altitude"))
+        return (
+            in_blocks(seconds, "last_contact", max(DAY, reach), back=reach, ahead=reach)
+            .withColumns({"before": before, "after": after})
+            .where("at_home")
+            .select(*moment, filled.alias("filled_altitude"))
+        )
+
+    estimated = gaps.join(within_keys(nearby, ["icao24"], estimates), moment, "left")
+    return estimated.select(*gaps.columns, "filled_altitude")
 
 
 def leg_coverage(revisions: DataFrame, raw: DataFrame) -> DataFrame:
@@ -175,8 +190,9 @@ def leg_coverage(revisions: DataFrame, raw: DataFrame) -> DataFrame:
     start, end, longest = legs.agg(
         F.min("first"), F.max("last"), F.max(F.col("last") - F.col("first") + 1)
     ).first()
-    reports = distinct_states(
-        measured(raw, "icao24").where(F.col("last_contact").between(start, end)),
+    in_range = measured(raw, "icao24").where(F.col("last_contact").between(start, end))
+    reports = in_range.select(
+        *state_key(raw),
         "icao24",
         F.col("last_contact").alias("time"),
         nan_to_null("baro_altitude").alias("altitude"),

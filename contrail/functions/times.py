@@ -3,12 +3,14 @@
 Everything is in UTC and none of it depends on the session's time zone.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contrail.functions import ColumnOrName, as_column
 from contrail.functions.numbers import floor_div
-from contrail.naming import snapshot_name_pattern
+from contrail.naming import checked_snapshot_id, snapshot_name_pattern
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -23,6 +25,12 @@ def _digits(text: ColumnOrName, start: int, length: int) -> Column:
     return F.substring(text, start, length).cast("int")
 
 
+def is_snapshot(snapshot_ids: Iterable[str]) -> Column:
+    """True for the rows of the given snapshots. Unlike `isin`, it is quick to build for many."""
+    quoted = [f"'{snapshot_id}'" for snapshot_id in map(checked_snapshot_id, snapshot_ids)]
+    return F.expr(f"snapshot_id IN ({', '.join(quoted)})") if quoted else F.lit(False)
+
+
 def snapshot_day(snapshot_id: ColumnOrName = "snapshot_id") -> Column:
     """The date in a snapshot id."""
     return F.make_date(

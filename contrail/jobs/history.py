@@ -9,6 +9,7 @@ from contrail.functions.times import snapshot_day
 from contrail.operators.cleaning import state_key
 from contrail.operators.conform import conform, conform_legacy
 from contrail.operators.legs import delay_table
+from contrail.operators.skew import sorted_without_copies
 from contrail.schemas import RAW_ZONE
 from contrail.sources.files import FileSystem
 from contrail.sources.literals import empty_frame
@@ -40,11 +41,11 @@ def compact_history(raw: DataFrame, legacy: DataFrame, history: str) -> None:
     states = raw.withColumn("is_legacy", F.lit(False)).unionByName(
         old.withColumn("is_legacy", F.lit(True)), allowMissingColumns=True
     )
-    new = states.join(stored, "snapshot_id", "left_anti").dropDuplicates(state_key(states))
+    new = sorted_without_copies(states.join(stored, "snapshot_id", "left_anti"), state_key(states))
     if "response_id" not in new.columns:
         new = new.withColumn("response_id", F.lit(None))
     rows = conform(new.withColumn("day", snapshot_day()), HISTORY)
-    rows.hint("rebalance", "day").write.parquet(history, mode="append", partitionBy="day")
+    rows.write.parquet(history, mode="append", partitionBy="day")
 
 
 def run_leg_delays(

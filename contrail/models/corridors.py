@@ -6,6 +6,8 @@ tracks go to next, and the connected nodes form a corridor. Tracks that overlap
 end up together, while crossing and opposite traffic stays apart.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,52 +57,40 @@ def _vector(fix: str) -> list[Column]:
     return cartesian_km(f"{fix}.longitude", f"{fix}.latitude")
 
 
-def _with_walk(tracks: DataFrame) -> DataFrame:
-    """Add `walk`, the nodes that each track passes through, in order."""
-    start, end = [F.col("a")[axis] for axis in range(3)], [F.col("b")[axis] for axis in range(3)]
-    dx, dy, dz = (to - at for at, to in zip(start, end))
-
-    def node(step: Column) -> Column:
-        x, y, z = (at + along * step / F.col("steps") for at, along in zip(start, (dx, dy, dz)))
-        radius = F.sqrt(x * x + y * y + z * z)
-        east = (x * dy - y * dx) * radius
-        north = (x * x + y * y) * dz - z * (x * dx + y * dy)
-        sector = F.pmod(F.rint(F.degrees(F.atan2(east, north)) * _SECTORS / 360), F.lit(_SECTORS))
-        cube = (F.floor(axis / radius * EARTH_RADIUS_KM / _CUBE_KM) for axis in (x, y, z))
-        return F.xxhash64(*cube, sector.cast("int"))
-
-    ends = {"a": F.array(*_vector("start")), "b": F.array(*_vector("end"))}
-    steps = F.ceil(F.col("length_km") / (_CUBE_KM / 3))
-    walk = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("steps")), node))
-    return tracks.withColumns(ends | {"steps": steps}).select(*tracks.columns, walk.alias("walk"))
+def _node(along: Column) -> Column:
+    """The node that a track is in at a fraction of its way. Its ends are `a` and `b`, as vectors."""
+    start = [F.col(f"a{axis}") for axis in "xyz"]
+    dx, dy, dz = (F.col(f"b{axis}") - F.col(f"a{axis}") for axis in "xyz")
+    x, y, z = (at + way * along for at, way in zip(start, (dx, dy, dz)))
+    east = (x * dy - y * dx) * EARTH_RADIUS_KM
+    north = (x * x + y * y) * dz - z * (x * dx + y * dy)
+    sector = F.pmod(F.rint(F.atan2(east, north) * (_SECTORS / math.tau)).cast("int"), F.lit(_SECTORS))
+    return F.xxhash64(*(F.floor(axis / _CUBE_KM) for axis in (x, y, z)), sector)
 
 
 def assign_corridors(tracks: DataFrame, min_tracks: int = 3) -> DataFrame:
-    """Add to each track its `corridor_id`: the corridor that at least half of its walk lies in.
+    """Add to each track the `corridor_id` at its middle. Tracks off all corridors are left out.
 
-    A step from node to node counts if `min_tracks` tracks take it. Tracks off all corridors are
-    left out.
+    A step from node to node counts if `min_tracks` tracks take it.
     """
-    walks = materialize(_with_walk(tracks))
-    visits = walks.select(*TRACK, "walk", F.posexplode("walk").alias("place", "node"))
+    ends = zip(("ax", "ay", "az", "bx", "by", "bz"), [*_vector("start"), *_vector("end")])
+    placed = materialize(tracks.withColumns(dict(ends)))
+    steps = F.ceil(F.col("length_km") / (_CUBE_KM / 2))
     links = (
-        visits.groupBy(F.col("node").alias("source"), F.get("walk", F.col("place") + 1).alias("target"))
+        placed.withColumn("steps", steps)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("steps"))))
+        .groupBy(
+            _node((F.col("step") - 1) / F.col("steps")).alias("source"),
+            _node(F.col("step") / F.col("steps")).alias("target"),
+        )
         .count()
-        .where(F.isnotnull("target") & (F.col("count") >= min_tracks))
+        .where((F.col("source") != F.col("target")) & (F.col("count") >= min_tracks))
         .groupBy("source")
         .agg(F.max_by("target", F.struct("count", "target")).alias("target"))
     )
     corridors = materialize(connected_components(links).toDF("node", "corridor_id"))
-    memberships = (
-        visits.select(*TRACK, F.size("walk").alias("nodes"), "node")
-        .join(corridors, "node")
-        .groupBy(*TRACK, "nodes", "corridor_id")
-        .count()
-        .where(2 * F.col("count") >= F.col("nodes"))
-        .groupBy(TRACK)
-        .agg(F.min("corridor_id").alias("corridor_id"))
-    )
-    return walks.drop("walk").join(memberships, TRACK)
+    middles = placed.select(*tracks.columns, _node(F.lit(0.5)).alias("node"))
+    return middles.join(corridors, "node").drop("node")
 
 
 def describe_corridors(assigned: DataFrame, min_tracks: int = 3) -> DataFrame:

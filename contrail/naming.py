@@ -1,5 +1,7 @@
 """How snapshots are named in files and in the lake."""
 
+import re
+
 # A snapshot id is the UTC time of its poll as yyyyMMdd_HHmmss, so ids sort by time.
 SNAPSHOT_ID_FORMAT = "%Y%m%d_%H%M%S"
 SNAPSHOT_ID_PATTERN = "[0-9]{8}_(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
@@ -10,9 +12,16 @@ PROCESSED_PREFIX = "processed_flights_raw_"
 SUFFIX = ".parquet"
 
 
+def checked_snapshot_id(text: str) -> str:
+    """The text, if it has the form of a snapshot id and so is safe in a path or in SQL."""
+    if not re.fullmatch(SNAPSHOT_ID_PATTERN, text):
+        raise ValueError(f"not a snapshot id: {text!r}")
+    return text
+
+
 def snapshot_name(prefix: str, snapshot_id: str) -> str:
     """The name of the file or folder that holds one snapshot."""
-    return f"{prefix}{snapshot_id}{SUFFIX}"
+    return f"{prefix}{checked_snapshot_id(snapshot_id)}{SUFFIX}"
 
 
 def snapshot_name_pattern(prefix: str) -> str:

@@ -6,61 +6,67 @@ executor costs one pass at most.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.sources.scratch import checkpoint, materialize
+from contrail.sources.scratch import checkpoint
 
-# Up to this many edges a graph is too small to spread. Its edges are then broadcast and its scores
+# Up to this many links a graph is too small to spread. Its links are then broadcast and its values
 # stay in one partition, so the same steps run without a shuffle between them.
-SMALL_GRAPH_EDGES = 200_000
+SMALL_GRAPH = 200_000
 
-# How many steps of PageRank run between two checks of convergence.
-_STEPS_PER_PASS = 12
+# How many steps along the links run between two checkpoints.
+_STEPS_PER_PASS = 6
+
+
+def _propagate(values: DataFrame, links: DataFrame, is_small: bool, *received: Column) -> DataFrame:
+    """One pass, in each step of which every node aggregates the values its links bring it."""
+    if is_small:
+        values, links = values.coalesce(1), F.broadcast(links)
+    receiver = F.col("target").alias("source")
+    for _ in range(_STEPS_PER_PASS):
+        values = values.join(links, "source").groupBy(receiver).agg(*received)
+    return checkpoint(values)
 
 
 def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, small: int = SMALL_GRAPH
 ) -> DataFrame:
-    """The PageRank `score` and the outgoing `weight` of each `node`. Edges are distinct pairs.
+    """The outgoing `weight` and the PageRank `score` of each `node`. Edges are distinct pairs.
 
     A node passes its score on in proportion to the `weight` of its edges; one without edges
-    spreads it over all nodes. Iteration ends when a step moves less than `tolerance` in total.
+    spreads it over all nodes. Iteration ends when a pass moves less than `tolerance` in total.
 
     What is spread evenly only changes the scale of the fixed point. So each step gives every node 1
     plus what its edges bring, which needs no global sum, and the scores are scaled at the end.
     """
     edges = checkpoint(edges)
-    ends = edges.select(F.col("source").alias("node"), "weight").unionByName(
-        edges.select(F.col("target").alias("node"), F.lit(0).alias("weight"))
-    )
-    nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("weight")))
-    totals = nodes.select(F.col("node").alias("source"), F.col("weight").alias("total"))
-    passing = edges.join(totals, "source").select(
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
+    nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight").alias("total")))
+    passing = edges.join(nodes, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     # Each node also gets a link to itself that passes nothing on, which keeps it in every step.
-    staying = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
-    links = checkpoint(passing.unionByName(staying, allowMissingColumns=True))
-    is_small = links.count() <= small_graph_edges
-    links = F.broadcast(links) if is_small else links
-
-    received = 1 + F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
-    own = F.max(F.when(F.isnull("share"), F.col("score")))
-    node, score, before = F.col("target").alias("source"), received.alias("score"), own.alias("before")
-    scores = totals.withColumn("score", F.lit(1 / (1 - damping)))
+    links = checkpoint(passing.union(nodes.select("source", "source", F.lit(None))))
+    is_small = links.count() <= small
+
+    score, start = F.col("score"), F.col("start")
+    received = (1 + F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))).alias("score")
+    kept = F.max(F.when(F.isnull("share"), start)).alias("start")
+    scores, moved_before = nodes.withColumn("score", F.lit(1 / (1 - damping))), None
     while True:
-        scores = scores.coalesce(1) if is_small else scores
-        for _ in range(_STEPS_PER_PASS):
-            scores = scores.join(links, "source").groupBy(node).agg(score, before)
-        scores = checkpoint(scores)
-        total, moved = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("before")))).first()
+        scores = _propagate(scores.withColumn("start", score), links, is_small, received, kept)
+        total, moved = scores.agg(F.sum(score), F.sum(F.abs(score - start))).first()
         if total is None or moved < tolerance * total:
-            scaled = scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
-            return nodes.join(scaled, "node")
+            ranks = nodes.join(scores, "source").select("source", "total", score / total)
+            return ranks.toDF("node", "weight", "score")
+        if moved_before is None:
+            moved_before = moved
+        else:
+            # The moves shrink geometrically, so two passes tell how far the rest would go (Aitken).
+            ratio = min(moved / moved_before, damping**_STEPS_PER_PASS, 0.5)
+            scores = scores.withColumn("score", score + (score - start) * (ratio / (1 - ratio)))
+            moved_before = None
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -68,70 +74,45 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     A breadth-first search from all nodes at once, in which only the newest paths are extended.
     """
-    edges = materialize(edges.select("source", "target").where("source != target").distinct())
+    edges = checkpoint(edges.select("source", "target").where("source != target").distinct())
     onward = edges.toDF("target", "next")
+    onward = F.broadcast(onward) if edges.count() <= SMALL_GRAPH else onward
     frontier = found = edges.withColumn("hops", F.lit(1))
     for hops in count(2):
-        extended = frontier.join(onward, "target").select("source", F.col("next").alias("target"))
-        candidates = extended.where("source != target").withColumn("hops", F.lit(hops))
-        shortest = candidates.unionByName(found).groupBy("source", "target")
-        frontier = checkpoint(shortest.agg(F.min("hops").alias("hops")).where(F.col("hops") == hops))
+        extended = frontier.join(onward, "target").select("source", "next", F.col("hops") + 1)
+        shortest = found.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        frontier = checkpoint(shortest.where(f"hops = {hops} and source != target"))
         if frontier.isEmpty():
             return found
-        found = found.unionByName(frontier)
+        found = found.union(frontier)
+        if hops % _STEPS_PER_PASS**2 == 0:
+            found = checkpoint(found)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, small: int = SMALL_GRAPH) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, the least node connected to it.
 
-    This is the alternating star contraction of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). The number of passes grows with the logarithm of a component's length.
+    In each pass a node takes the label with the least hash within a few steps of it, and nodes with
+    equal labels are contracted to one. The hash makes any graph shrink by a constant factor, even a
+    long path, as in Bögeholz et al., "In-database connected component analysis" (2020).
     """
-    edges = checkpoint(edges.select("source", "target"))
-    links = _downward(edges)
-    while True:
-        links = checkpoint(_small_star(_large_star(links)))
-        if _are_stars(links):
-            break
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source"))
-    return (
-        links.unionByName(nodes.withColumn("target", F.col("source")))
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.min("target").alias("component"))
-    )
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """The distinct edges, each pointing from its greater node to its lesser."""
-    greater, lesser = F.greatest("source", "target"), F.least("source", "target")
-    return edges.where("source != target").select(greater, lesser).toDF("source", "target").distinct()
+    ends = ("source", "target")
+    all_ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a in ends for b in ends]
+    links = checkpoint(edges.select(F.inline(F.array(*all_ways))).toDF(*ends).distinct())
 
+    def unlabelled(graph: DataFrame) -> DataFrame:
+        return graph.where("source = target").toDF("source", "label")
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    # An aggregate and a join, because a window would put all edges of a hub in one task.
-    least = edges.groupBy("source").agg(F.min(F.least("source", "target")).alias("least"))
-    return edges.join(least, "source")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link the greater neighbours of each node to the least node in its neighbourhood."""
-    both_ways = links.unionByName(links.toDF("target", "source"))
-    upward = _with_least_neighbour(both_ways).where("target > source")
-    return upward.select("target", "least").toDF("source", "target")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
-    ends = F.explode(F.array("source", "target"))
-    return _downward(_with_least_neighbour(links).select(ends, "least").toDF("source", "target"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True if every node either is a root or has a single link, which leads to a root."""
-    roles = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(1).alias("out")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("out")),
-    )
-    degrees = links.select(F.inline(roles)).groupBy("node")
-    counted = degrees.agg(F.sum("out").alias("out"), F.count("*").alias("links"))
-    return counted.where("out > 0 and links > 1").isEmpty()
+    members = unlabelled(links).toDF("node", "source")
+    least = F.min_by("label", F.xxhash64("label")).alias("label")
+    while True:
+        size, between_nodes = links.agg(F.count("*"), F.count_if(F.expr("source != target"))).first()
+        if not between_nodes:
+            break
+        labels = _propagate(unlabelled(links), links, size <= small, least)
+        members = members.join(labels, "source").select("node", F.col("label").alias("source"))
+        relabelled = links.join(labels, "source").join(labels.toDF("target", "other"), "target")
+        links = checkpoint(relabelled.select("label", "other").toDF(*ends).distinct())
+    members = checkpoint(members)
+    components = members.groupBy("source").agg(F.min("node").alias("component"))
+    return members.join(components, "source").drop("source")

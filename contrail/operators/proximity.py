@@ -5,7 +5,7 @@ that its radius touches.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,15 +15,20 @@ from contrail.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from contrail.sources.scratch import materialize
 
 _AXES = ["x", "y", "z"]
-_CELL = ["group", "band", *_AXES]
 _POINT = ["group", "id", "owner", "longitude", "latitude", "height"]
 
-# A cube's edge in search radii. Wider cubes mean fewer probes per search but more pairs in each.
-_CUBE_RADII = 4
+# A cell's size in search radii. Wider cells mean fewer probes per search but more pairs in each.
+_CUBE_RADII = 6
+_BAND_REACHES = 4
 
 # A crowd is first searched with a radius this many times smaller, down to a few metres.
-_ZOOM = 4
-_LEAST_RADIUS_KM = 0.002
+_ZOOM = 5
+_LEAST_RADIUS_KM = 0.001
+
+# A candidate's rank is one bigint: its distance, in two billionths of the radius, and then its id.
+# Unlike a struct, that lets Spark keep the best of each searcher in a hash table.
+_DISTANCE_STEPS = 2**31
+_ID_RANGE = 2**31
 
 # Widens each search a little, so that rounding never hides a point that is exactly in reach.
 _SLACK = 1 + 1e-6
@@ -34,19 +39,23 @@ def _slots_in_reach(coordinate: Column, reach: float, width: float) -> Column:
     return F.explode(F.sequence(F.floor(low / width), F.floor(high / width)))
 
 
-def _filed(points: DataFrame, radius_km: float) -> DataFrame:
-    """Add `x`, `y` and `z`, the cube that holds each point."""
+def _filed(points: DataFrame, radius_km: float, *also: Column | str) -> DataFrame:
+    """Add `cell`, a hash of the cube that holds each point and of `also`.
+
+    One number shuffles and sorts faster than its parts. A collision only adds pairs that fail the
+    test of distance.
+    """
     cube = (F.floor(km / (_CUBE_RADII * radius_km)) for km in cartesian_km())
-    return points.withColumns(dict(zip(_AXES, cube)))
+    return points.withColumn("cell", F.xxhash64(*cube, *also))
 
 
-def _probing(points: DataFrame, radius_km: float) -> DataFrame:
-    """One row for each cube `x`, `y`, `z` within the radius of each point."""
+def _probing(points: DataFrame, radius_km: float, *also: Column | str) -> DataFrame:
+    """One row for each `cell` within the radius of each point."""
     probes = points.withColumns(dict(zip(_AXES, cartesian_km())))
     for axis in _AXES:
         slots = _slots_in_reach(F.col(axis), radius_km, _CUBE_RADII * radius_km)
         probes = probes.withColumn(axis, slots)
-    return probes
+    return probes.withColumn("cell", F.xxhash64(*_AXES, *also)).drop(*_AXES)
 
 
 def nearest_place(points: DataFrame, places: DataFrame, name: str, radius_km: float) -> DataFrame:
@@ -56,12 +65,12 @@ def nearest_place(points: DataFrame, places: DataFrame, name: str, radius_km: fl
     probing, so the points are neither multiplied nor, if the places are few, shuffled to the join.
     """
     sites = _probing(places, radius_km).select(
-        *_AXES, name, F.col("longitude").alias("site_lon"), F.col("latitude").alias("site_lat")
+        "cell", name, F.col("longitude").alias("site_lon"), F.col("latitude").alias("site_lat")
     )
     distance = distance_km("longitude", "latitude", "site_lon", "site_lat")
     return (
         _filed(points, radius_km)
-        .join(sites, _AXES)
+        .join(sites, "cell")
         .where(distance <= radius_km)
         .groupBy(points.columns)
         .agg(F.min_by(name, F.struct(distance, name)).alias(name))
@@ -72,8 +81,8 @@ def nearest_place(points: DataFrame, places: DataFrame, name: str, radius_km: fl
 class NeighbourSearch:
     """Finds for each point the nearest one of another owner, in its group and at about its height.
 
-    Points have a `group`, an `id` that is unique within it, an `owner`, a `longitude`, a
-    `latitude` and a `height`. Ties go to the least id.
+    Points have a `group`, an `id` that is a non-negative int and unique within the group, an
+    `owner`, a `longitude`, a `latitude` and a `height`. Ties go to the least id.
 
     A join on cells alone is quadratic where a cell holds more than `crowd` points. But a point with
     a neighbour very close by needs no wider search. So crowds are searched with ever smaller radii
@@ -82,67 +91,80 @@ class NeighbourSearch:
 
     radius_km: float
     height_reach: float
-    crowd: int = 64
+    crowd: int = 256
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """`group`, `id` and `owner`, with `other_id`, `other_owner` and `distance_km`."""
         points = materialize(points.select(_POINT))
-        return self._search(points, points, thinned=False)
+        found = self._search(points, points, self.radius_km)
+        owners = points.select("group", "id", "owner").toDF("group", "other_id", "other_owner")
+        return (
+            found.withColumn("other_id", (F.col("rank") % _ID_RANGE).cast("int"))
+            .join(owners, ["other_id", "group"])
+            .select("group", "id", "owner", "other_id", "other_owner", "distance_km")
+        )
 
-    def _search(self, searchers: DataFrame, points: DataFrame, thinned: bool) -> DataFrame:
-        probes, filed = self._probes(searchers), self._cells(points)
-        crowded = materialize(self._overfull(filed, _CELL))
+    def _search(self, searchers: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+        """The `rank` and `distance_km` of each searcher's best candidate within the radius."""
+        probes, filed = self._probes(searchers, radius_km), self._cells(points, radius_km)
+        crowded = materialize(self._overfull(filed, ["cell"]))
         if crowded.isEmpty():
-            return _closest(self._pairs(probes, filed))
-
-        crowd = filed.join(crowded, _CELL, "left_semi").select(_POINT)
-        crowd = materialize(crowd if thinned else self._without_shadowed(crowd))
-        facing = materialize(probes.join(crowded, _CELL, "left_semi").select(_POINT).distinct())
-        candidates = [self._pairs(probes, filed.join(crowded, _CELL, "left_anti"))]
-        if self.radius_km / _ZOOM >= _LEAST_RADIUS_KM:
-            closer = replace(self, radius_km=self.radius_km / _ZOOM)
-            found = materialize(closer._search(facing, crowd, thinned=True))
-            facing = facing.join(found, ["group", "id"], "left_anti")
+            return _closest(self._pairs(probes, filed, radius_km))
+
+        crowd = filed.join(crowded, "cell", "left_semi").select(_POINT)
+        crowd = materialize(self._without_shadowed(crowd) if radius_km == self.radius_km else crowd)
+        facing = materialize(probes.join(crowded, "cell", "left_semi").select(_POINT).distinct())
+        probes, filed = (rows.join(crowded, "cell", "left_anti") for rows in (probes, filed))
+        candidates = [self._pairs(probes, filed, radius_km)]
+        if radius_km / _ZOOM >= _LEAST_RADIUS_KM:
+            found = materialize(self._search(facing, crowd, radius_km / _ZOOM))
+            facing = materialize(facing.join(found, ["id", "group"], "left_anti"))
             candidates.append(found)
-        candidates.append(self._pairs_in_crowd(self._probes(facing), self._cells(crowd)))
+        candidates.append(self._pairs_in_crowd(facing, crowd, radius_km))
         return _closest(reduce(DataFrame.unionByName, candidates))
 
-    def _cells(self, points: DataFrame) -> DataFrame:
-        band = F.floor(F.col("height") / (2 * self.height_reach))
-        return _filed(points, self.radius_km).withColumn("band", band)
+    def _cells(self, points: DataFrame, radius_km: float) -> DataFrame:
+        band = F.floor(F.col("height") / (_BAND_REACHES * self.height_reach))
+        return _filed(points, radius_km, band, "group")
 
-    def _probes(self, points: DataFrame) -> DataFrame:
-        bands = _slots_in_reach(F.col("height"), self.height_reach, 2 * self.height_reach)
-        return _probing(points, self.radius_km).withColumn("band", bands)
+    def _probes(self, points: DataFrame, radius_km: float) -> DataFrame:
+        reach = self.height_reach
+        bands = _slots_in_reach(F.col("height"), reach, _BAND_REACHES * reach)
+        return _probing(points.withColumn("band", bands), radius_km, "band", "group").drop("band")
 
     def _overfull(self, filed: DataFrame, keys: list[str]) -> DataFrame:
         return filed.groupBy(keys).count().where(F.col("count") > self.crowd).select(keys)
 
-    def _pairs(self, probes: DataFrame, filed: DataFrame) -> DataFrame:
+    def _pairs(self, probes: DataFrame, filed: DataFrame, radius_km: float) -> DataFrame:
         """Each searcher with the points in reach in the cells it probes.
 
         Probes that name an `other_owner` meet only that owner's points.
         """
-        others = filed.withColumnsRenamed({name: f"other_{name}" for name in _POINT[1:]})
+        others = filed.withColumnsRenamed({name: f"other_{name}" for name in _POINT})
         keys = [name for name in others.columns if name in probes.columns]
-        degrees = math.degrees(self.radius_km / EARTH_RADIUS_KM) * _SLACK
+        degrees = math.degrees(radius_km / EARTH_RADIUS_KM) * _SLACK
         distance = distance_km("longitude", "latitude", "other_longitude", "other_latitude")
+        steps = F.rint(F.col("distance_km") * (_DISTANCE_STEPS / self.radius_km)).cast("long")
+        rank = (steps * _ID_RANGE + F.col("other_id")).alias("rank")
         return (
             probes.join(others, keys)
             .where(F.abs(F.col("latitude") - F.col("other_latitude")) <= degrees)
             .where(F.abs(F.col("height") - F.col("other_height")) <= self.height_reach)
-            .where((F.col("owner") != F.col("other_owner")) & (distance <= self.radius_km))
-            .select("group", "id", "owner", "other_id", "other_owner", distance.alias("distance_km"))
+            # Two inequalities, because an equality would become a second key to sort by.
+            .where("owner != other_owner and group between other_group and other_group")
+            .withColumn("distance_km", distance)
+            .where(F.col("distance_km") <= radius_km)
+            .select("group", "id", "owner", rank, "distance_km")
         )
 
-    def _pairs_in_crowd(self, probes: DataFrame, filed: DataFrame) -> DataFrame:
+    def _pairs_in_crowd(self, searchers: DataFrame, crowd: DataFrame, radius_km: float) -> DataFrame:
         """Like `_pairs`, but an owner that crowds a cell by itself never meets its own points."""
-        herd = [*_CELL, "owner"]
-        herds = self._overfull(filed, herd)
-        to_herds = probes.join(herds.withColumnRenamed("owner", "other_owner"), _CELL)
-        return self._pairs(probes, filed.join(herds, herd, "left_anti")).unionByName(
-            self._pairs(to_herds.where("owner != other_owner"), filed)
-        )
+        probes, filed = self._probes(searchers, radius_km), self._cells(crowd, radius_km)
+        herd = ["cell", "owner"]
+        herds = materialize(self._overfull(filed, herd))
+        loose, herded = (filed.join(herds, herd, how) for how in ("left_anti", "left_semi"))
+        to_herds = probes.join(herds.toDF("cell", "other_owner"), "cell").where("owner != other_owner")
+        return self._pairs(probes, loose, radius_km).union(self._pairs(to_herds, herded, radius_km))
 
     def _without_shadowed(self, points: DataFrame) -> DataFrame:
         """Drop points that can't be anyone's nearest because others at the same spot win the tie.
@@ -152,7 +174,7 @@ class NeighbourSearch:
         wins if, both ways, there are two lesser ids of different owners. Owners are split in two
         halves, and the least id of each half serves as such a pair.
         """
-        level = ["group", "longitude", "latitude", "height"]
+        level = ["longitude", "latitude", "group", "height"]
         half = F.pmod(F.xxhash64("owner"), F.lit(2))
         halves = {f"least_{side}": F.when(half == side, F.col("id")) for side in (0, 1)}
         layer = Window.partitionBy(*level[:3], F.floor(F.col("height") / self.height_reach))
@@ -172,9 +194,6 @@ class NeighbourSearch:
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
-    best = F.min(F.struct("distance_km", "other_id", "other_owner")).alias("best")
-    return (
-        pairs.groupBy("group", "id", "owner")
-        .agg(best)
-        .select("group", "id", "owner", "best.other_id", "best.other_owner", "best.distance_km")
+    return pairs.groupBy("group", "id", "owner").agg(
+        F.min("rank").alias("rank"), F.min_by("distance_km", "rank").alias("distance_km")
     )

@@ -1,27 +1,20 @@
 """Runs of linked rows in the ordered history of each key: flights, episodes, chains of delays.
 
-A window over a key puts all its rows in one task, and one key can hold a third of a table, as the
-placeholder transponder address does. So only ordinary keys get a plain window. The rows of a hot
+A window over a key puts all its rows in one task, so only ordinary keys get one. The rows of a hot
 key are cut into ordered slices of equal size, each slice gets its own window, and one row per slice
 carries what crosses the cut.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.frequent import frequent_values
+from contrail.operators.skew import split_by_heat
 from contrail.sources.scratch import materialize
 
-# A key with fewer rows is never worth slicing.
-MIN_HOT_ROWS = 50_000
-
-# Keys are hot above one task's fair share of the rows, but the share is kept within these bounds.
-_LEAST_HOT_SHARE = 1 / 20_000
-_GREATEST_HOT_SHARE = 1 / 16
-
 
 @dataclass(frozen=True)
 class RunRule:
@@ -39,21 +32,15 @@ class RunRule:
     head: Sequence[str]
 
 
-def label_runs(rows: DataFrame, rule: RunRule, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def label_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
     """Add to each distinct row its place in its run.
 
     `head` is a struct from the run's first row, `step` counts from 0 at that row, and `previous`
     is a struct from the row before, null at step 0.
     """
-    key_hash = F.xxhash64(*rule.keys)
-    hot = _hot_hashes(rows, key_hash, min_hot_rows)
-    if hot:
-        is_hot = key_hash.isin(hot)
-        marked = _mark_whole(rows.where(~is_hot), rule).unionByName(
-            _mark_sliced(rows.where(is_hot), rule)
-        )
-    else:
-        marked = _mark_whole(rows, rule)
+    marked = split_by_heat(
+        rows, rule.keys, partial(_mark_whole, rule=rule), partial(_mark_sliced, rule=rule)
+    )
     step = F.col("position") - F.col("run.position")
     return marked.select(
         *rows.columns,
@@ -63,14 +50,6 @@ def label_runs(rows: DataFrame, rule: RunRule, min_hot_rows: int = MIN_HOT_ROWS)
     )
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column, min_hot_rows: int) -> list[int]:
-    """At most 2 / _LEAST_HOT_SHARE hashes. They choose the plan and never affect the result."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(max(1 / tasks, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
-    frequent = frequent_values(rows, key_hash, share)
-    return [row.value for row in frequent.where(F.col("rows_estimate") >= min_hot_rows).collect()]
-
-
 def _mark(
     rows: DataFrame, rule: RunRule, partition: Sequence[str], before: Column, offset: Column
 ) -> DataFrame:

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from contrail.functions.numbers import floor_div
 from contrail.functions.times import follows_within
+from contrail.operators.skew import within_keys
 
-# Each level of the index in `summarize_intervals` is this many times coarser than the one below.
-_FAN_OUT = 512
+# The size of the filter in `near_in_time`, which takes at most 32 MB.
+_FILTER_SLOTS = 2**22
+
+# `summarize_intervals` joins on blocks of this many cells, each of which is a cell of the next
+# level. It adds levels until no interval spans more than so many blocks.
+_CELLS_PER_BLOCK = 4096
+_MAX_BLOCKS = 64
 
 
 def in_blocks(rows: DataFrame, time: str, width: int, back: int = 0, ahead: int = 0) -> DataFrame:
@@ -52,6 +58,21 @@ def merge_spans(
     )
 
 
+def near_in_time(rows: DataFrame, marks: DataFrame, key: str, time: str, reach: int) -> DataFrame:
+    """The rows at most `reach` seconds after one of the `marks` of their key, and a few others.
+
+    It thins out a table before a shuffle. The marks are folded into a fixed number of hash values,
+    so their broadcast is bounded; with very many marks the filter just lets more through.
+    """
+
+    def folded(slot: Column) -> Column:
+        return F.pmod(F.xxhash64(key, slot), F.lit(_FILTER_SLOTS))
+
+    slot = floor_div(time, reach)
+    marked = marks.select(F.explode(F.array(folded(slot), folded(slot + 1))).alias("mark")).distinct()
+    return rows.join(F.broadcast(marked), folded(slot) == F.col("mark"), "left_semi")
+
+
 def summarize_intervals(
     intervals: DataFrame,
     events: DataFrame,
@@ -60,53 +81,53 @@ def summarize_intervals(
     partial: Sequence[Column],
     final: Sequence[Column],
 ) -> DataFrame:
-    """For each distinct interval, aggregate the events of its key from `first` to `last` second.
+    """For each interval, aggregate the distinct events of its key from `first` to `last` second.
 
-    Events have a `time`, and no interval lasts over `longest` seconds. Intervals are never paired
-    with single events. Events are reduced with `partial` to cells of a second, of _FAN_OUT seconds
-    and so on. An interval takes the coarsest cells that tile it, which are few however busy the
-    key is, and `final` aggregates those. Intervals without events have no row.
+    Intervals are distinct and last at most `longest` seconds. Events have a `time`. They are first
+    reduced with `partial` to one cell per second, so an interval meets no more rows than it has
+    seconds, however busy its key is. If some intervals last for days there are coarser levels of
+    cells too, and an interval takes the coarsest that tile it. `final` aggregates its cells.
+    Intervals without events have no row.
     """
     widths = [1]
-    while widths[-1] * _FAN_OUT <= longest:
-        widths.append(widths[-1] * _FAN_OUT)
+    while widths[-1] * _CELLS_PER_BLOCK * _MAX_BLOCKS < longest:
+        widths.append(widths[-1] * _CELLS_PER_BLOCK)
+    block = [key, "level", "block"]
 
-    cells_of_event = [
-        F.struct(F.lit(level).alias("level"), floor_div("time", width).alias("cell"))
+    pieces = [
+        F.struct(F.lit(level).alias("level"), low.alias("from_cell"), high.alias("to_cell"))
         for level, width in enumerate(widths)
+        for low, high in _cell_ranges(width, is_coarsest=width == widths[-1])
     ]
-    cells = (
-        events.select("*", F.inline(F.array(*cells_of_event)))
-        .groupBy(key, "level", "cell")
-        .agg(*partial)
-        .withColumn("parent", floor_div("cell", _FAN_OUT))
-    )
-    pieces = F.array(*(p for level, width in enumerate(widths) for p in _pieces(level, width)))
-    tiled = intervals.select("*", F.inline(pieces)).where(F.col("from_cell") <= F.col("to_cell"))
-    return (
-        tiled.withColumn("parent", floor_div("from_cell", _FAN_OUT))
-        .join(cells, [key, "level", "parent"])
-        .where(F.col("cell").between(F.col("from_cell"), F.col("to_cell")))
-        .groupBy(intervals.columns)
-        .agg(*final)
+    blocks = F.sequence(*(floor_div(end, _CELLS_PER_BLOCK) for end in ("from_cell", "to_cell")))
+    tiles = (
+        intervals.select("*", F.inline(F.array(*pieces)))
+        .where("from_cell <= to_cell")
+        .withColumn("block", F.explode(blocks))
     )
 
+    def matched(placed: DataFrame) -> DataFrame:
+        cells = placed.distinct().groupBy(*block, "cell").agg(*partial)
+        return tiles.join(cells, block).where("cell between from_cell and to_cell")
 
-def _pieces(level: int, width: int) -> list[Column]:
-    """The cells of one level that an interval holds whole, but not as part of a whole parent.
+    cells_of_event = [
+        F.struct(F.lit(level).alias("level"), floor_div("time", width).alias("cell"))
+        for level, width in enumerate(widths)
+    ]
+    placed = events.select("*", F.inline(F.array(*cells_of_event)))
+    placed = placed.withColumn("block", floor_div("cell", _CELLS_PER_BLOCK))
+    return within_keys(placed, block, matched).groupBy(intervals.columns).agg(*final)
 
-    They form two ranges, one at each end of the interval and each within one parent. Either may
-    be empty.
-    """
+
+def _cell_ranges(width: int, is_coarsest: bool) -> list[tuple[Column, Column]]:
+    """The cells of one width that an interval holds whole, except those a coarser cell covers."""
     first = -floor_div(-F.col("first"), width)
     beyond = floor_div(F.col("last") + 1, width)
-    first_border = first + F.pmod(-first, F.lit(_FAN_OUT))
-    last_border = beyond - F.pmod(beyond, F.lit(_FAN_OUT))
-    ranges = [
+    if is_coarsest:
+        return [(first, beyond - 1)]
+    first_border = first + F.pmod(-first, F.lit(_CELLS_PER_BLOCK))
+    last_border = beyond - F.pmod(beyond, F.lit(_CELLS_PER_BLOCK))
+    return [
         (first, F.least(first_border, beyond) - 1),
         (F.greatest(first_border, last_border), beyond - 1),
     ]
-    return [
-        F.struct(F.lit(level).alias("level"), low.alias("from_cell"), high.alias("to_cell"))
-        for low, high in ranges
-    ]

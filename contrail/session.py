@@ -13,3 +13,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings for small data on one machine, where the cost of starting work outweighs the work."""
+    return {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Small shuffles are still spread over the cores, which write a zone's files side by side.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # A local disk is listed faster directly than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Recording the Python line of every expression triples the time to build a query.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }

@@ -5,6 +5,7 @@ They handle names, footers and small bookkeeping files. Rows never pass through
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,16 @@ class FileSystem:
         """The sorted names directly inside a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
+        # Joining the paths in the JVM takes one call, where reading them would take some for each.
         statuses = self._fs.listStatus(self._path(folder))
-        return sorted(status.getPath().getName() for status in statuses)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(base_name(path) for path in listing.split("\0") if path)
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+        new_name = self._path(target)
+        if self._fs.exists(new_name) or not self._fs.rename(self._path(source), new_name):
             raise OSError(f"could not move {source} to {target}")
 
     def new_temporary_folder(self, parent: str, prefix: str) -> str:
@@ -74,12 +79,15 @@ class FileSystem:
 
     def parquet_schema(self, file_uri: str) -> str:
         """The schema in the footer of a Parquet file, as text to compare with others."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        path = self._path(self._jvm.java.net.URI(file_uri))
-        reader = parquet.ParquetFileReader.open(
-            parquet.util.HadoopInputFile.fromPath(path, self._conf)
-        )
+        to_uri, to_input, open_reader = self._footer_calls
+        reader = open_reader(to_input(self._path(to_uri(file_uri)), self._conf))
         try:
             return reader.getFileMetaData().getSchema().toString()
         finally:
             reader.close()
+
+    @cached_property
+    def _footer_calls(self) -> tuple:
+        parquet = self._jvm.org.apache.parquet.hadoop
+        to_input = parquet.util.HadoopInputFile.fromPath
+        return self._jvm.java.net.URI, to_input, parquet.ParquetFileReader.open

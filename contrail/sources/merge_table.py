@@ -47,7 +47,7 @@ class MergeTable:
         combine: Combine,
         source: str,
         sequence: int = 0,
-        bucket: Column | None = None,
+        bucket: Column | int = 0,
     ) -> bool:
         """Merge one load, and say whether it was new.
 
@@ -60,7 +60,8 @@ class MergeTable:
         commit = self._last_commit()
         if commit["loads"].get(source, -1) >= sequence:
             return False
-        bucket = F.pmod(F.lit(0) if bucket is None else bucket, F.lit(MAX_BUCKETS)).cast("string")
+        bucket = F.coalesce(F.pmod(F.lit(bucket), F.lit(MAX_BUCKETS)).cast("int"), F.lit(0))
+        bucket = bucket.cast("string")
         changes = materialize(changes)
         touched = [row[0] for row in changes.select(bucket).distinct().collect()]
         spare = {name: 1 - commit["slots"].get(name, 1) for name in touched}

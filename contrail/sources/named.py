@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.functions.times import is_snapshot
 from contrail.naming import snapshot_name, snapshot_name_pattern
 from contrail.operators.conform import conform
 from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import empty_frame
 
-# How many footers are read, or snapshots replaced, at the same time.
+# How many footers are read, or snapshots moved or replaced, at the same time.
 _CONCURRENCY = 8
 
 
@@ -97,14 +98,15 @@ class NamedSnapshots:
 
     def _write_new(self, rows: DataFrame, snapshot_ids: Sequence[str]) -> set[str]:
         staging = self._fs.new_temporary_folder(self.folder, "_staging-")
-        wanted = rows.where(F.col("snapshot_id").isin(snapshot_ids))
+        wanted = rows.where(is_snapshot(snapshot_ids))
         wanted.withColumn("entry", F.col("snapshot_id")).write.parquet(
             staging, mode="append", partitionBy="entry"
         )
         staged = {name.removeprefix("entry=") for name in self._fs.names(staging)}
         placed = staged.intersection(snapshot_ids)
-        for snapshot_id in placed:
-            self._fs.move(join(staging, f"entry={snapshot_id}"), self.location(snapshot_id))
+        _concurrently(
+            lambda id_: self._fs.move(join(staging, f"entry={id_}"), self.location(id_)), placed
+        )
         return placed
 
     def _id_in_path(self) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail import naming, schemas
+from contrail.functions.times import is_snapshot
 from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import empty_frame
 from contrail.sources.named import NamedSnapshots
@@ -28,10 +29,6 @@ def by_snapshot(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_id")
 
 
-def _only(rows: DataFrame, snapshot_ids: Sequence[str] | None) -> DataFrame:
-    return rows if snapshot_ids is None else rows.where(F.col("snapshot_id").isin(snapshot_ids))
-
-
 def _last(snapshot_ids: Sequence[str], location: str) -> str:
     if not snapshot_ids:
         raise FileNotFoundError(f"no snapshot in {location}")
@@ -146,7 +143,7 @@ class FlatTable:
 
     def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given snapshots, or of all."""
-        return _only(self._rows, snapshot_ids)
+        return self._rows if snapshot_ids is None else self._rows.where(is_snapshot(snapshot_ids))
 
     def listed(self, snapshot_ids: Sequence[str] | None = None) -> list[str]:
         """None: a flat table has no entries apart from its rows."""

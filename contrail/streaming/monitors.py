@@ -19,10 +19,15 @@ _SESSION_TOTALS = ("reports", "ground_reports")
 
 
 def _replacing(key: Sequence[str]) -> Combine:
-    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(F.struct(*key).alias("changed"))
+        return stored.join(changed, F.struct(*key) == F.col("changed"), "left_anti").union(changes)
+
+    return combine
 
 
 def _start_of_period(seconds: int) -> Column:
+    """`last_contact` rounded down; null in the one period that starts before the least bigint."""
     return F.try_subtract("last_contact", F.pmod("last_contact", F.lit(seconds)))
 
 

@@ -59,12 +59,14 @@ def start_merging(
     checkpoint: str,
     every: str | None,
     combine: Combine,
-    bucket: Column | None = None,
+    bucket: Column | int = 0,
     reduce_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Merge each batch into a table exactly once, after `reduce_batch` has made it small."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(reduce_batch(batch), combine, checkpoint, number, bucket)
+        if not table.merge(reduce_batch(batch), combine, checkpoint, number, bucket):
+            # The table already has this batch, but Spark's own state only advances if it is run.
+            batch.write.format("noop").mode("append").save()
 
     return start_batches(stream, merge, checkpoint, every)

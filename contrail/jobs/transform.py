@@ -173,20 +173,24 @@ def run_catch_up(
     spark: SparkSession,
     locations: Locations,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    run: int | None = None,
     publish: bool = True,
 ) -> Outcome:
     """Process the raw snapshots that no earlier run has handled, however old they are.
 
     A failed snapshot counts as handled. The record is written last, so a run that breaks off is
-    made up for by the next. A run that finds nothing new writes nothing and gets no number.
+    made up for by the next, and a run that finds nothing new writes nothing. `run` is the number
+    to record; by default the runs that found something are counted.
     """
-    handled = {row[0] for row in handled_snapshots(spark, locations).select("snapshot_id").collect()}
-    new = [id_ for id_ in open_raw(spark, locations.raw).snapshot_ids() if id_ not in handled]
+    handled = handled_snapshots(spark, locations).select("snapshot_id").collect()
+    present = open_raw(spark, locations.raw).snapshot_ids()
+    new = sorted(set(present) - {row.snapshot_id for row in handled})
     process = _process_and_publish if publish else process_snapshots
     outcome = process(spark, locations, new, thresholds)
     if new:
         ledger = _ledger(spark, locations)
-        run = ledger.version() + 1
-        entries = outcome.grades.select("snapshot_id", F.lit(run).alias("handled_in_run"), "status")
-        ledger.merge(entries, DataFrame.unionByName, "catch_up", run)
+        sequence = ledger.version() + 1
+        number = F.lit(run or sequence).alias("handled_in_run")
+        entries = outcome.grades.select("snapshot_id", number, "status")
+        ledger.merge(entries, DataFrame.unionByName, "catch_up", sequence)
     return outcome

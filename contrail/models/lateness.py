@@ -39,7 +39,7 @@ def completed_legs(legs: DataFrame) -> DataFrame:
 
 
 def train_lateness_model(completed: DataFrame, path: str) -> None:
-    """Fit a logistic regression to legs with standard codes and `late`, and save it."""
+    """Fit a logistic regression to legs with standard codes and `late`; save it at a new path."""
     label = F.col("late").cast("double").alias("label")
     counted = completed.groupBy(*_schedule(), label).count()
     # One leg of each kind without any features keeps the fit defined when the data has none.
@@ -54,7 +54,7 @@ def train_lateness_model(completed: DataFrame, path: str) -> None:
     regression = LogisticRegression(
         weightCol="count", regParam=_SHRINKAGE / legs, standardization=False, maxIter=60, tol=1e-5
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).write().overwrite().save(path)
+    Pipeline(stages=[hasher, regression]).fit(examples).save(path)
 
 
 def predict_lateness(legs: DataFrame, path: str, *kept: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _with_features(inputs: DataFrame) -> DataFrame:
 
 
 def train_speed_model(flights: DataFrame, path: str) -> None:
-    """Fit the model to the plausible airborne states and save it."""
+    """Fit the model to the plausible airborne states and save it at a new path."""
     cell = ["altitude_km", "climb"]
     cells = (
         distinct_states(plausible_airborne(flights), *_inputs(), "velocity_kmh")
@@ -51,7 +51,7 @@ def train_speed_model(flights: DataFrame, path: str) -> None:
     prior = flights.sparkSession.range(1).select(*map(F.lit, (6.0, 0.0, _PRIOR_KMH, _PRIOR_WEIGHT)))
     examples = in_fixed_order(cells.union(prior), [*cell, "weight"])
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
-    regression.fit(_with_features(examples)).write().overwrite().save(path)
+    regression.fit(_with_features(examples)).save(path)
 
 
 def predict_speeds(flights: DataFrame, path: str) -> DataFrame:

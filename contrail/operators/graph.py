@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.sources.scratch import checkpoint
+from contrail.sources.scratch import checkpoint, materialize
 
 # Up to this many links a graph is too small to spread. Its links are then broadcast and its values
 # stay in one partition, so the same steps run without a shuffle between them.
@@ -112,7 +112,8 @@ def connected_components(edges: DataFrame, small: int = SMALL_GRAPH) -> DataFram
         labels = _propagate(unlabelled(links), links, size <= small, least)
         members = members.join(labels, "source").select("node", F.col("label").alias("source"))
         relabelled = links.join(labels, "source").join(labels.toDF("target", "other"), "target")
-        links = checkpoint(relabelled.select("label", "other").toDF(*ends).distinct())
+        # A checkpoint would inherit the joins' size estimate, whose digits multiply in each pass.
+        links = materialize(relabelled.select("label", "other").toDF(*ends).distinct())
     members = checkpoint(members)
     components = members.groupBy("source").agg(F.min("node").alias("component"))
     return members.join(components, "source").drop("source")

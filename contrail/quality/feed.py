@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.bits import bit_of, word_of
 from contrail.functions.numbers import round_half_away
 from contrail.functions.times import snapshot_day
 from contrail.operators.cleaning import distinct_states, measured, state_key
@@ -13,15 +14,14 @@ from contrail.sources.scratch import checkpoint, materialize
 def snapshot_sizes(raw: DataFrame) -> DataFrame:
     """The exact number of distinct states in each snapshot.
 
-    Positions are set in bitmaps before the shuffle, so the rows themselves never move.
+    Positions are set as bits before the shuffle, so up to 64 of them travel in one row.
     """
     numbered_within = [name for name in state_key(raw) if name != "state_pos"]
-    position = F.col("state_pos").cast("long") + 1
     return (
-        raw.groupBy(*numbered_within, F.bitmap_bucket_number(position))
-        .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(position))).alias("seen"))
+        raw.groupBy(*numbered_within, word_of("state_pos"))
+        .agg(F.bit_or(bit_of("state_pos")).alias("seen"))
         .groupBy("snapshot_id")
-        .agg(F.sum("seen").alias("row_count"))
+        .agg(F.sum(F.bit_count("seen")).alias("row_count"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, NumericType, StringType
 
+from contrail.functions.bits import bit_of, word_of
 from contrail.functions.numbers import nan_to_null, sum_or_zero
 from contrail.naming import RAW_PREFIX, SUFFIX
 from contrail.sources.literals import text_frame
@@ -66,13 +67,19 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def catalog_files(file_rows: DataFrame) -> DataFrame:
     """One row per `file_name` of a raw folder, telling snapshots from strays by name alone."""
     name = F.col("file_name")
+    words = file_rows.groupBy(name, word_of("state_pos")).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(bit_of("state_pos")).alias("seen"),
+        F.min("last_contact").alias("first"),
+        F.max("last_contact").alias("last"),
+    )
     files = checkpoint(
-        file_rows.groupBy(name).agg(
+        words.groupBy(name).agg(
             (name.startswith(RAW_PREFIX) & name.endswith(SUFFIX)).alias("is_snapshot"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("state_pos").alias("distinct_rows"),
-            F.min("last_contact").alias("first_contact"),
-            F.max("last_contact").alias("last_contact"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.bit_count("seen")).alias("distinct_rows"),
+            F.min("first").alias("first_contact"),
+            F.max("last").alias("last_contact"),
         )
     )
     latest = files.where("is_snapshot").agg(F.max("file_name")).first()[0]

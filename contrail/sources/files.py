@@ -5,6 +5,8 @@ They handle names, footers and small bookkeeping files. Rows never pass through
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -52,14 +54,21 @@ class FileSystem:
         if self._fs.exists(new_name) or not self._fs.rename(self._path(source), new_name):
             raise OSError(f"could not move {source} to {target}")
 
-    def new_temporary_folder(self, parent: str, prefix: str) -> str:
+    def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a fresh name, which is removed when the application ends."""
-        folder = join(parent, f"{prefix}{uuid.uuid4().hex}")
-        if not self._fs.mkdirs(self._path(folder)):
-            raise OSError(f"could not create {folder}")
+        folder = self._make_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a fresh name, and remove it again at the end of the block."""
+        folder = self._make_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def read_json(self, location: str) -> Any:
         stream = self._fs.open(self._path(location))
         try:
@@ -86,6 +95,12 @@ class FileSystem:
         finally:
             reader.close()
 
+    def _make_folder(self, parent: str, prefix: str) -> str:
+        folder = join(parent, f"{prefix}{uuid.uuid4().hex}")
+        if not self._fs.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+        return folder
+
     @cached_property
     def _footer_calls(self) -> tuple:
         parquet = self._jvm.org.apache.parquet.hadoop

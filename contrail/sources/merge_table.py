@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import empty_frame
-from contrail.sources.scratch import materialize
+from contrail.sources.scratch import materialized
 
 MAX_BUCKETS = 512
 
@@ -62,12 +62,11 @@ class MergeTable:
             return False
         bucket = F.coalesce(F.pmod(F.lit(bucket), F.lit(MAX_BUCKETS)).cast("int"), F.lit(0))
         bucket = bucket.cast("string")
-        changes = materialize(changes)
-        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-        spare = {name: 1 - commit["slots"].get(name, 1) for name in touched}
-        if touched:
-            stored = self._read(commit, touched, changes.schema)
-            self._write(combine(stored, changes), bucket, spare)
+        with materialized(changes) as load:
+            touched = [row[0] for row in load.select(bucket).distinct().collect()]
+            spare = {name: 1 - commit["slots"].get(name, 1) for name in touched}
+            if touched:
+                self._write(combine(self._read(commit, touched, load.schema), load), bucket, spare)
         version = commit["version"] + 1
         self._fs.create_json(
             self._commits,

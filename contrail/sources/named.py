@@ -97,16 +97,16 @@ class NamedSnapshots:
         _concurrently(overwrite, sorted(set(snapshot_ids) - placed))
 
     def _write_new(self, rows: DataFrame, snapshot_ids: Sequence[str]) -> set[str]:
-        staging = self._fs.new_temporary_folder(self.folder, "_staging-")
-        wanted = rows.where(is_snapshot(snapshot_ids))
-        wanted.withColumn("entry", F.col("snapshot_id")).write.parquet(
-            staging, mode="append", partitionBy="entry"
-        )
-        staged = {name.removeprefix("entry=") for name in self._fs.names(staging)}
-        placed = staged.intersection(snapshot_ids)
-        _concurrently(
-            lambda id_: self._fs.move(join(staging, f"entry={id_}"), self.location(id_)), placed
-        )
+        wanted = rows.where(is_snapshot(snapshot_ids)).withColumn("entry", F.col("snapshot_id"))
+        with self._fs.temporary_folder(self.folder, "_staging-") as staging:
+            wanted.write.parquet(staging, mode="append", partitionBy="entry")
+            staged = {name.removeprefix("entry=") for name in self._fs.names(staging)}
+            placed = staged.intersection(snapshot_ids)
+
+            def place(snapshot_id: str) -> None:
+                self._fs.move(join(staging, f"entry={snapshot_id}"), self.location(snapshot_id))
+
+            _concurrently(place, placed)
         return placed
 
     def _id_in_path(self) -> str:

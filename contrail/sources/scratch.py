@@ -4,10 +4,12 @@ It lies in the folder that the cluster names in `spark.checkpoint.dir`.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.sources.files import FileSystem, join
+from contrail.sources.files import FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared space that lasts until the application ends."""
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).new_temporary_folder(parent, f"{purpose}-")
+    return FileSystem(spark, parent).new_folder(parent, f"{purpose}-")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, later reads prune columns, and Spark knows the size when it plans joins.
     """
-    spark = rows.sparkSession
-    table = join(scratch_folder(spark, "table"), "rows")
-    rows.write.parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job doesn't fill the disk."""
+    parent = shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, parent).temporary_folder(parent, "table-") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -29,10 +29,10 @@ def by_snapshot(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_id")
 
 
-def _last(snapshot_ids: Sequence[str], location: str) -> str:
-    if not snapshot_ids:
+def _required(snapshot_id: str | None, location: str) -> str:
+    if snapshot_id is None:
         raise FileNotFoundError(f"no snapshot in {location}")
-    return snapshot_ids[-1]
+    return snapshot_id
 
 
 class Zone:
@@ -57,7 +57,7 @@ class Zone:
 
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the zone is missing or has no snapshot."""
-        return _last(self.snapshot_ids(), self.folder)
+        return _required(max(self.snapshot_ids(), default=None), self.folder)
 
     def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given snapshots, or of all. Other snapshots are not even listed."""
@@ -139,7 +139,7 @@ class FlatTable:
 
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the table has no rows."""
-        return _last(self.snapshot_ids(), self._location)
+        return _required(self._rows.agg(F.max("snapshot_id")).first()[0], self._location)
 
     def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given snapshots, or of all."""

@@ -1,18 +1,21 @@
 """Where the traffic is: on a map grid, at airports, and close to other aircraft."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.analytics.tracks import MAX_SILENCE
+from contrail.functions.codes import tidy_code
 from contrail.functions.geo import on_map
 from contrail.functions.numbers import nan_to_null
-from contrail.functions.times import snapshot_day
+from contrail.functions.times import follows_within, snapshot_day
 from contrail.operators.cleaning import distinct_states, is_airborne, measured, state_key
 from contrail.operators.graph import connected_components
 from contrail.operators.proximity import NeighbourSearch, nearest_place
+from contrail.operators.runs import RunRule, label_runs
 from contrail.sources.scratch import checkpoint
 
 
-def _grid_cell(per_degree: int):
+def _grid_cell(per_degree: int) -> tuple[Column, Column]:
     """The column and row of a position, counted from the 180th meridian and the south pole."""
     column = (F.floor(F.col("longitude") * per_degree) + 180 * per_degree) % (360 * per_degree)
     row = F.floor(F.col("latitude") * per_degree) + 90 * per_degree
@@ -26,13 +29,14 @@ def density_grid(flights: DataFrame) -> DataFrame:
     """
     column, row = _grid_cell(1)
     cell = ["cell_lon", "cell_lat"]
+    counted_by = ["icao24", "origin_country"]
     by_country = F.col("by_country")
+    leader = F.min(F.when(by_country, F.struct(-F.col("reports"), "origin_country")))
     return (
         flights.where(on_map())
-        .withColumns(
-            {"cell_lon": column - 180, "cell_lat": row - 90, "altitude": nan_to_null("baro_altitude")}
-        )
-        .groupingSets([[*cell, "icao24"], [*cell, "origin_country"]], *cell, "icao24", "origin_country")
+        .withColumns({"cell_lon": column - 180, "cell_lat": row - 90})
+        .withColumn("altitude", nan_to_null("baro_altitude"))
+        .groupingSets([[*cell, name] for name in counted_by], *cell, *counted_by)
         .agg(
             (F.grouping("icao24") == 1).alias("by_country"),
             F.count("*").alias("reports"),
@@ -47,9 +51,7 @@ def density_grid(flights: DataFrame) -> DataFrame:
                 F.sum(F.when(by_country, F.col("altitude_sum"))),
                 F.sum(F.when(by_country, F.col("altitudes"))),
             ).alias("avg_altitude"),
-            F.min(F.when(by_country, F.struct(-F.col("reports"), "origin_country")))[
-                "origin_country"
-            ].alias("top_country"),
+            leader["origin_country"].alias("top_country"),
         )
     )
 
@@ -95,6 +97,39 @@ def ground_traffic(raw: DataFrame, airports: DataFrame, radius_km: float = 10) -
     )
 
 
+def airport_movements(raw: DataFrame, airports: DataFrame, radius_km: float = 10) -> DataFrame:
+    """The take-offs and landings at each airport by day, read from the reports alone.
+
+    A movement is a pair of consecutive reports of an aircraft and callsign, not too far apart, of
+    which one is on the ground and the other is not. It counts for the airport nearest to the one on
+    the ground, and for the day of the later one's snapshot.
+    """
+    key = state_key(raw)
+    located = raw.where(on_map()).withColumn("callsign", tidy_code("callsign"))
+    reports = measured(located, "icao24", "callsign", "time_position", "on_ground").select(
+        *key, "icao24", "callsign", "time_position", "on_ground", "longitude", "latitude"
+    )
+    rule = RunRule(
+        keys=["icao24", "callsign"],
+        order=["time_position", *key],
+        look_back=["time_position", "on_ground", "longitude", "latitude"],
+        linked=follows_within("previous.time_position", "time_position", MAX_SILENCE),
+        head=["time_position"],
+    )
+    landed = F.col("on_ground")
+    on_surface = [
+        F.when(landed, F.col(axis)).otherwise(F.col(f"previous.{axis}")).alias(axis)
+        for axis in ("longitude", "latitude")
+    ]
+    movements = label_runs(reports, rule).where(landed != F.col("previous.on_ground"))
+    movements = movements.select(*key, "on_ground", *on_surface)
+    return (
+        nearest_place(movements, airports.where(on_map()), "airport_code", radius_km)
+        .groupBy("airport_code", snapshot_day().alias("day"))
+        .agg(F.count_if(~landed).alias("take_offs"), F.count_if(landed).alias("landings"))
+    )
+
+
 def nearest_traffic(raw: DataFrame, radius_km: float = 25, height_metres: float = 300) -> DataFrame:
     """For each airborne state, the closest other aircraft at about its height in its snapshot."""
     airborne = measured(raw.where(is_airborne() & on_map()), "icao24")
@@ -105,8 +140,7 @@ def nearest_traffic(raw: DataFrame, radius_km: float = 25, height_metres: float
         "latitude",
         F.col("baro_altitude").alias("height"),
     ).withColumnsRenamed({"snapshot_id": "group", "state_pos": "id"})
-    return (
-        NeighbourSearch(radius_km, height_metres)
-        .nearest(points)
-        .toDF("snapshot_id", "state_pos", "icao24", "other_state_pos", "other_icao24", "distance_km")
+    nearest = NeighbourSearch(radius_km, height_metres).nearest(points)
+    return nearest.toDF(
+        "snapshot_id", "state_pos", "icao24", "other_state_pos", "other_icao24", "distance_km"
     )

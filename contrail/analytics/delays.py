@@ -3,7 +3,7 @@
 The legs are expected to carry standard codes, and their delays where a function uses them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.numbers import round_down, sum_or_zero
@@ -15,6 +15,9 @@ from contrail.operators.runs import RunRule, label_runs
 from contrail.operators.totals import at_levels
 from contrail.sources.scratch import materialize
 
+# With more scheduled time on the ground than this, an aircraft starts afresh.
+MAX_TURNAROUND_MINUTES = 180
+
 
 def delay_by_carrier_and_origin(legs: DataFrame) -> DataFrame:
     """Mean delays of each carrier at each departure airport, beside the carrier's overall mean."""
@@ -42,7 +45,10 @@ def most_delayed_airports(
     means = (
         measured(legs, "origin", "departure_delay")
         .groupBy(F.col("origin").alias("airport_code"))
-        .agg(F.count("*").alias("departures"), F.avg("departure_delay").alias("avg_departure_delay"))
+        .agg(
+            F.count("*").alias("departures"),
+            F.avg("departure_delay").alias("avg_departure_delay"),
+        )
         .where(F.col("departures") > more_than)
         .join(airports, "airport_code", "left")
         .select("airport_code", "airport_name", "departures", "avg_departure_delay")
@@ -72,7 +78,8 @@ def delay_histogram(legs: DataFrame, bin_minutes: int = 15) -> DataFrame:
     """Arrival delays in bins, with each bin's share and the share of all up to it."""
     # The windows see one row per bin.
     rising = Window.orderBy("delay_bin")
-    total = F.sum("legs").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    all_bins = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("legs").over(all_bins)
     return (
         measured(legs, "arrival_delay")
         .groupBy(round_down("arrival_delay", bin_minutes).cast("long").alias("delay_bin"))
@@ -98,30 +105,30 @@ def on_time_performance(legs: DataFrame) -> DataFrame:
     )
 
 
-def knock_on_delays(legs: DataFrame, max_turnaround_minutes: float = 180) -> DataFrame:
+def _rotations(legs: DataFrame, look_back: list[str], linked: Column, *kept: str) -> DataFrame:
+    """The legs that each aircraft flew or was to fly, in order, in runs of linked ones."""
+    planned = measured(legs.where(~is_cancelled()), "icao24", "sched_departure")
+    rotations = planned.select("leg_id", "icao24", "sched_departure", *look_back, *kept)
+    rule = RunRule(["icao24"], ["sched_departure", "leg_id"], look_back, linked, head=["leg_id"])
+    return label_runs(materialize(rotations), rule)
+
+
+def _scheduled_turnaround() -> Column:
+    return minutes_between("previous.sched_arrival", "sched_departure")
+
+
+def knock_on_delays(legs: DataFrame, max_turnaround: float = MAX_TURNAROUND_MINUTES) -> DataFrame:
     """Each late departure with the leg where its aircraft's lateness began, `depth` legs earlier.
 
     A leg inherits from the one before it if that arrived late and was scheduled to arrive at most
-    `max_turnaround_minutes` before this one's departure.
+    `max_turnaround` minutes before this one's departure.
     """
-    rotations = materialize(
-        measured(legs.where(~is_cancelled()), "icao24", "sched_departure").select(
-            "leg_id", "icao24", "sched_departure", "sched_arrival", "departure_delay", "arrival_delay"
-        )
-    )
     departs_late = F.col("departure_delay") >= LATE_MINUTES
-    turnaround = minutes_between("previous.sched_arrival", "sched_departure")
-    rule = RunRule(
-        keys=["icao24"],
-        order=["sched_departure", "leg_id"],
-        look_back=["sched_arrival", "arrival_delay"],
-        linked=departs_late
-        & (F.col("previous.arrival_delay") >= LATE_MINUTES)
-        & turnaround.between(0, max_turnaround_minutes),
-        head=["leg_id"],
-    )
+    follows_late_arrival = F.col("previous.arrival_delay") >= LATE_MINUTES
+    follows_soon = _scheduled_turnaround().between(0, max_turnaround)
+    inherits = departs_late & follows_late_arrival & follows_soon
     return (
-        label_runs(rotations, rule)
+        _rotations(legs, ["sched_arrival", "arrival_delay"], inherits, "departure_delay")
         .where(departs_late)
         .select(
             "leg_id",
@@ -130,3 +137,28 @@ def knock_on_delays(legs: DataFrame, max_turnaround_minutes: float = 180) -> Dat
             F.col("step").cast("int").alias("depth"),
         )
     )
+
+
+def turnarounds(legs: DataFrame, max_turnaround: float = MAX_TURNAROUND_MINUTES) -> DataFrame:
+    """For each airport, how long aircraft stay between two legs, and how often that ends a delay.
+
+    A late arrival is recovered if the aircraft's next departure is not late.
+    """
+    scheduled = _scheduled_turnaround()
+    gained = F.col("departure_delay") - F.col("previous.arrival_delay")
+    same_airport = F.col("previous.destination") == F.col("origin")
+    turns = same_airport & scheduled.between(0, max_turnaround)
+    came_late = F.col("previous.arrival_delay") >= LATE_MINUTES
+    look_back = ["sched_arrival", "arrival_delay", "destination"]
+    return (
+        _rotations(legs, look_back, turns, "origin", "departure_delay")
+        .where(gained.isNotNull())
+        .groupBy(F.col("origin").alias("airport_code"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.avg(scheduled).alias("avg_scheduled_minutes"),
+            F.avg(scheduled + gained).alias("avg_actual_minutes"),
+            F.count_if(came_late).alias("late_arrivals"),
+            F.count_if(came_late & (F.col("departure_delay") < LATE_MINUTES)).alias("recovered"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Answers from sketches and samples, where exact ones would cost a shuffle of every row."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.codes import tidy_code
@@ -37,14 +37,13 @@ def rolling_aircraft(sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -
     reaching = sketches.select(
         "day", "sketch", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age")
     )
-    estimates = reaching.groupBy(F.date_add("day", "age").alias("day")).agg(
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")))).alias(
-                f"aircraft_{span}d"
-            )
-            for span in spans
-        )
-    )
+
+    def aircraft_in(span: int) -> Column:
+        merged = F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")))
+        return F.hll_sketch_estimate(merged).alias(f"aircraft_{span}d")
+
+    reached_day = F.date_add("day", "age").alias("day")
+    estimates = reaching.groupBy(reached_day).agg(*map(aircraft_in, spans))
     return every_day(sketches.select("day")).join(estimates, "day", "left").fillna(0)
 
 

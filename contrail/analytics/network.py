@@ -15,9 +15,10 @@ def monthly_route_volume(legs: DataFrame) -> DataFrame:
 
     The change is null in the first month of the data, when there is nothing to compare with.
     """
+    month_start = F.trunc(utc_date("sched_departure"), "month")
     volumes = checkpoint(
         measured(legs, "origin", "destination", "sched_departure")
-        .groupBy(F.trunc(utc_date("sched_departure"), "month").alias("start"), "origin", "destination")
+        .groupBy(month_start.alias("start"), "origin", "destination")
         .agg(F.count("*").alias("scheduled_legs"), F.count_if(~is_cancelled()).alias("flown_legs"))
     )
     first_month = volumes.agg(F.min("start")).scalar()
@@ -52,4 +53,4 @@ def hub_scores(legs: DataFrame, damping: float = 0.85) -> DataFrame:
 def fewest_hops(legs: DataFrame, min_legs: int = 2) -> DataFrame:
     """The fewest legs between any two airports, over routes flown at least `min_legs` times."""
     regular = flown_routes(legs).where(F.col("weight") >= min_legs)
-    return shortest_hops(regular).select("source", "target", "hops").toDF("origin", "destination", "hops")
+    return shortest_hops(regular).withColumnsRenamed({"source": "origin", "target": "destination"})

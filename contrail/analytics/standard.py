@@ -38,7 +38,8 @@ def highest_countries(totals: DataFrame, k: int = 15) -> DataFrame:
 def fastest_countries(totals: DataFrame, k: int = 10, more_than: int = 30) -> DataFrame:
     """The countries with the highest mean speed, among those with `more_than` speeds."""
     countries = totals.where(F.col("speed_rows") > more_than)
-    return top_k(countries.select("origin_country", "avg_velocity"), "avg_velocity", "origin_country", k)
+    countries = countries.select("origin_country", "avg_velocity")
+    return top_k(countries, "avg_velocity", "origin_country", k)
 
 
 def speed_histogram(flights: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def emergency_episodes(raw: DataFrame, max_silence: int = MAX_SILENCE) -> DataFr
     in_emergency = F.col("squawk").isin(*EMERGENCY_SQUAWKS)
     reports = measured(raw, "icao24", "last_contact", "squawk")
     # Other reports matter only as interruptions, soon after an emergency report.
-    reports = near_in_time(reports, reports.where(in_emergency), "icao24", "last_contact", max_silence)
+    emergencies = reports.where(in_emergency)
+    reports = near_in_time(reports, emergencies, "icao24", "last_contact", max_silence)
     reports = materialize(
         reports.select(
             *key,

@@ -53,8 +53,8 @@ def _print_pairs(values: dict) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn landed responses into raw snapshots."""
-    at = _locations(args)
-    polls = extract.run_extract(_responses(spark, args), at.raw, at.rejects, args.limit, args.on_empty)
+    at, responses = _locations(args), _responses(spark, args)
+    polls = extract.run_extract(responses, at.raw, at.rejects, args.limit, args.on_empty)
     _print_pairs({poll: "written" if written else "empty" for poll, written in polls.items()})
 
 
@@ -168,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *options: str) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         parents = [shared[group] for group in options]
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(name, help=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 

@@ -13,4 +13,5 @@ def word_of(number: ColumnOrName) -> Column:
 
 def bit_of(number: ColumnOrName) -> Column:
     """The word with only that integer's bit set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+    place = F.pmod(number, F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -43,7 +43,7 @@ def run_analysis(
     snapshot_id: str | None = None,
     reports: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Write `<name>.csv` below `output` for the four tables, and return all five answers by name."""
+    """Write the four tables as `<name>.csv` below `output`, and return all five answers."""
     flights = register_flights(spark, processed, snapshot_id, reports)
     totals = checkpoint(standard.country_totals(flights))
     answers = {

@@ -56,8 +56,10 @@ def run_leg_delays(
     Legs without a date lie in Spark's default partition.
     """
     delays = delay_table(revisions, carriers, airports)
-    writer = delays.hint("rebalance", "flight_date").write.option("partitionOverwriteMode", "static")
-    writer.parquet(output, mode="overwrite", partitionBy="flight_date")
+    by_date = delays.hint("rebalance", "flight_date")
+    by_date.write.option("partitionOverwriteMode", "static").parquet(
+        output, mode="overwrite", partitionBy="flight_date"
+    )
     return revisions.sparkSession.read.schema(delays.schema).parquet(output).select(delays.columns)
 
 

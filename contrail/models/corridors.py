@@ -47,7 +47,8 @@ def straight_tracks(raw: DataFrame) -> DataFrame:
             F.avg(nan_to_null("baro_altitude")).alias("altitude"),
         )
         .withColumns({"length_km": length, "track_start": F.col("start.time_position")})
-        .where(F.col("length_km").between(_LEAST_TRACK_KM, DEFAULT_THRESHOLDS.max_velocity_kmh * hours))
+        .where(F.col("length_km") >= _LEAST_TRACK_KM)
+        .where(F.col("length_km") <= DEFAULT_THRESHOLDS.max_velocity_kmh * hours)
         .where(F.col("length_km") >= _LEAST_DIRECTNESS * F.col("path_km"))
         .select(*TRACK, "start", "end", "length_km", "altitude")
     )
@@ -58,13 +59,14 @@ def _vector(fix: str) -> list[Column]:
 
 
 def _node(along: Column) -> Column:
-    """The node that a track is in at a fraction of its way. Its ends are `a` and `b`, as vectors."""
+    """The node that a track is in at a fraction of its way from the point `a` to the point `b`."""
     start = [F.col(f"a{axis}") for axis in "xyz"]
     dx, dy, dz = (F.col(f"b{axis}") - F.col(f"a{axis}") for axis in "xyz")
     x, y, z = (at + way * along for at, way in zip(start, (dx, dy, dz)))
     east = (x * dy - y * dx) * EARTH_RADIUS_KM
     north = (x * x + y * y) * dz - z * (x * dx + y * dy)
-    sector = F.pmod(F.rint(F.atan2(east, north) * (_SECTORS / math.tau)).cast("int"), F.lit(_SECTORS))
+    heading = F.atan2(east, north)
+    sector = F.pmod(F.rint(heading * (_SECTORS / math.tau)).cast("int"), F.lit(_SECTORS))
     return F.xxhash64(*(F.floor(axis / _CUBE_KM) for axis in (x, y, z)), sector)
 
 

@@ -1,4 +1,4 @@
-"""A forecast of each country's daily reports: the feed's weekly rhythm times the country's share."""
+"""A forecast of each country's daily reports: the feed's weekly rhythm times its share."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -60,7 +60,8 @@ def train_lateness_model(completed: DataFrame, path: str) -> None:
 def predict_lateness(legs: DataFrame, path: str, *kept: str) -> DataFrame:
     """Each leg's `late_probability` under the saved model, beside the `kept` columns."""
     scored = PipelineModel.load(path).transform(legs.select("leg_id", *kept, *_schedule()))
-    return scored.select("leg_id", *kept, vector_to_array("probability")[1].alias("late_probability"))
+    chance = vector_to_array("probability")[1].alias("late_probability")
+    return scored.select("leg_id", *kept, chance)
 
 
 def backtest_lateness_model(legs: DataFrame, path: str, days: int = 14) -> DataFrame:

@@ -58,7 +58,8 @@ def predict_speeds(flights: DataFrame, path: str) -> DataFrame:
     """Each plausible airborne state's speed, beside the one that the saved model expects."""
     states = distinct_states(plausible_airborne(flights), *_inputs(), "velocity_kmh")
     scored = LinearRegressionModel.load(path).transform(_with_features(states))
-    return scored.select(*state_key(flights), "velocity_kmh", F.col("prediction").alias("predicted_kmh"))
+    predicted = F.col("prediction").alias("predicted_kmh")
+    return scored.select(*state_key(flights), "velocity_kmh", predicted)
 
 
 def backtest_speed_model(flights: DataFrame, last_day, path: str, days: int = 7) -> DataFrame:

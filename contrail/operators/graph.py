@@ -80,7 +80,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     frontier = found = edges.withColumn("hops", F.lit(1))
     for hops in count(2):
         extended = frontier.join(onward, "target").select("source", "next", F.col("hops") + 1)
-        shortest = found.union(extended).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        paths = found.union(extended)
+        shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
         frontier = checkpoint(shortest.where(f"hops = {hops} and source != target"))
         if frontier.isEmpty():
             return found
@@ -106,8 +107,8 @@ def connected_components(edges: DataFrame, small: int = SMALL_GRAPH) -> DataFram
     members = unlabelled(links).toDF("node", "source")
     least = F.min_by("label", F.xxhash64("label")).alias("label")
     while True:
-        size, between_nodes = links.agg(F.count("*"), F.count_if(F.expr("source != target"))).first()
-        if not between_nodes:
+        size, unmerged = links.agg(F.count("*"), F.count_if(F.expr("source != target"))).first()
+        if not unmerged:
             break
         labels = _propagate(unlabelled(links), links, size <= small, least)
         members = members.join(labels, "source").select("node", F.col("label").alias("source"))

@@ -69,7 +69,8 @@ def with_delays(legs: DataFrame) -> DataFrame:
 
 def delay_table(revisions: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """One clean row per leg: its date, its standard codes and its delays."""
-    legs = with_standard_airports(with_standard_carrier(current_legs(revisions), carriers), airports)
+    legs = with_standard_carrier(current_legs(revisions), carriers)
+    legs = with_standard_airports(legs, airports)
     return with_delays(legs).select(
         "leg_id",
         utc_date("sched_departure").alias("flight_date"),

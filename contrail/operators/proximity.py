@@ -157,13 +157,16 @@ class NeighbourSearch:
             .select("group", "id", "owner", rank, "distance_km")
         )
 
-    def _pairs_in_crowd(self, searchers: DataFrame, crowd: DataFrame, radius_km: float) -> DataFrame:
+    def _pairs_in_crowd(
+        self, searchers: DataFrame, crowd: DataFrame, radius_km: float
+    ) -> DataFrame:
         """Like `_pairs`, but an owner that crowds a cell by itself never meets its own points."""
         probes, filed = self._probes(searchers, radius_km), self._cells(crowd, radius_km)
         herd = ["cell", "owner"]
         herds = materialize(self._overfull(filed, herd))
         loose, herded = (filed.join(herds, herd, how) for how in ("left_anti", "left_semi"))
-        to_herds = probes.join(herds.toDF("cell", "other_owner"), "cell").where("owner != other_owner")
+        to_herds = probes.join(herds.toDF("cell", "other_owner"), "cell")
+        to_herds = to_herds.where("owner != other_owner")
         return self._pairs(probes, loose, radius_km).union(self._pairs(to_herds, herded, radius_km))
 
     def _without_shadowed(self, points: DataFrame) -> DataFrame:

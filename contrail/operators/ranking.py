@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,13 +12,14 @@ def top_k(rows: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *also: Column
 ) -> DataFrame:
     """Linearly interpolated quantiles of `value` for each key, one column per named quantile.
 
     Spark's `percentile` gathers a group in memory. Here equal values are counted before the
     shuffle and ranked by a running sum, so a key costs its number of distinct values, which is
-    small for a rounded measure however many rows the key has.
+    small for a rounded measure however many rows the key has. `also` are further aggregates of
+    those distinct values, each of which comes with its number of `copies`.
     """
     group = Window.partitionBy(*keys)
     below = F.sum("copies").over(group.orderBy(value)) - F.col("copies")
@@ -28,7 +29,7 @@ def exact_quantiles(
         .withColumns({"below": below, "size": F.sum("copies").over(group)})
     )
 
-    def interpolated(share: float):
+    def interpolated(share: float) -> Column:
         rank = share * (F.col("size") - 1)
         low, high = (
             F.max(F.when(F.col("below") <= bound, F.col(value)))
@@ -37,5 +38,5 @@ def exact_quantiles(
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(rank - F.floor(rank)))
 
     return ranked.groupBy(*keys).agg(
-        *(interpolated(share).alias(name) for name, share in quantiles.items())
+        *also, *(interpolated(share).alias(name) for name, share in quantiles.items())
     )

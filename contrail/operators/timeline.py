@@ -32,7 +32,8 @@ def in_blocks(rows: DataFrame, time: str, width: int, back: int = 0, ahead: int
     if max(back, ahead) > width:
         raise ValueError("a block must be at least as wide as the reach into its neighbours")
     home, into = floor_div(time, width), F.pmod(time, F.lit(width))
-    blocks = F.sequence(home - (into < ahead).cast("long"), home + (into >= width - back).cast("long"))
+    near_start, near_end = (into < ahead).cast("long"), (into >= width - back).cast("long")
+    blocks = F.sequence(home - near_start, home + near_end)
     return rows.withColumn("block", F.explode(blocks)).withColumn("at_home", F.col("block") == home)
 
 

@@ -100,7 +100,12 @@ def daily_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lake_raw_rows=lake.raw.read(),
         lake_processed_rows=lake.processed.read(),
     ).select(
-        "snapshot_id", "raw_rows", "processed_rows", "status", "lake_raw_rows", "lake_processed_rows"
+        "snapshot_id",
+        "raw_rows",
+        "processed_rows",
+        "status",
+        "lake_raw_rows",
+        "lake_processed_rows",
     )
 
 
@@ -114,7 +119,8 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the old files and the raw states into one history, and describe each of its days."""
     history = join(scratch_folder(spark, "history"), "states")
-    compact_history(inputs.raw(spark, data_dir), read_table(spark, data_dir, "legacy_states"), history)
+    legacy = read_table(spark, data_dir, "legacy_states")
+    compact_history(inputs.raw(spark, data_dir), legacy, history)
     return (
         read_history(spark, history)
         .groupBy("day")

@@ -61,3 +61,8 @@ def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest legs from each airport to every other, over regularly flown routes."""
     return network.fewest_hops(inputs.legs(spark, data_dir, airports=True))
+
+
+def airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stay at each airport between legs, and how often that absorbs a delay."""
+    return delays.turnarounds(inputs.legs(spark, data_dir, airports=True))

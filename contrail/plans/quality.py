@@ -6,7 +6,7 @@ from contrail.functions.times import snapshot_day
 from contrail.jobs.check import check_dataset, run_quarantine
 from contrail.operators.cleaning import with_speed_kmh
 from contrail.plans import inputs
-from contrail.quality import calibration, checks, feed, profile
+from contrail.quality import calibration, checks, feed, identifiers, profile
 from contrail.quality.checks import NULL_COUNTS, RANGE_COUNTS, Thresholds
 from contrail.schemas import STATE_COLUMNS, THRESHOLDS
 from contrail.sources.files import join
@@ -117,3 +117,25 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_limit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A speed limit for each altitude band, found by clipping outliers until none remain."""
     return calibration.calibrate_speed_limits(inputs.flights(spark, data_dir))
+
+
+def report_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old each day's reports were when polled, and how many were stale or from the future."""
+    return feed.report_freshness(inputs.raw(spark, data_dir))
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transponder addresses that several aircraft sent at once."""
+    return identifiers.shared_addresses(inputs.raw(spark, data_dir))
+
+
+def country_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings that split a country's traffic, each with the usual one."""
+    return identifiers.country_variants(inputs.raw(spark, data_dir))
+
+
+def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier and airport codes of the legs that the code lists lack."""
+    lists = (read_table(spark, data_dir, name) for name in ("carriers", "airports"))
+    legs = inputs.legs(spark, data_dir, carriers=True, airports=True)
+    return identifiers.unlisted_codes(legs, *lists)

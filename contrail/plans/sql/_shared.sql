@@ -14,7 +14,7 @@ WITH states AS (
             AND NOT isnan(longitude) AND NOT isnan(latitude),
             false
         ) AS is_processed,
-        coalesce(velocity_kmh < 0 OR velocity_kmh > 1500 OR baro_altitude > 20000, false) AS is_anomaly
+        (velocity_kmh < 0 OR velocity_kmh > 1500 OR baro_altitude > 20000) IS TRUE AS is_anomaly
     FROM raw_states
 ),
 processed AS (SELECT * FROM states WHERE is_processed),

@@ -8,7 +8,8 @@ FROM (
             * pow(sin(radians(a.longitude - s.longitude) / 2), 2)
         )) AS distance_km
     FROM distinct_states s, airports a
-    WHERE on_ground AND on_map AND a.longitude BETWEEN -180 AND 180 AND a.latitude BETWEEN -90 AND 90
+    WHERE on_ground AND on_map
+        AND a.longitude BETWEEN -180 AND 180 AND a.latitude BETWEEN -90 AND 90
         AND CASE WHEN abs(s.latitude - a.latitude) < 1 THEN distance_km <= 10 END
     ORDER BY distance_km, airport_code
 )

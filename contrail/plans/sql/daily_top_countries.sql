@@ -2,7 +2,8 @@ WITH ranked AS (
     SELECT
         day,
         origin_country,
-        row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, origin_country)::INT AS country_rank,
+        row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, origin_country)::INT
+            AS country_rank,
         count(*) AS flight_count,
         avg(known_kmh) AS avg_velocity,
         dense_rank() OVER (ORDER BY day) AS day_number

@@ -1,8 +1,10 @@
 WITH reports AS (
     SELECT
         *,
-        (squawk = lag(squawk) OVER track AND last_contact::HUGEINT - lag(last_contact) OVER track <= 1800)
-            IS NOT TRUE AS starts,
+        (
+            squawk = lag(squawk) OVER track
+            AND last_contact::HUGEINT - lag(last_contact) OVER track <= 1800
+        ) IS NOT TRUE AS starts,
         row_number() OVER track AS place
     FROM distinct_states
     WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL AND squawk IS NOT NULL

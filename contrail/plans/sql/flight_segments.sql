@@ -8,7 +8,9 @@ WITH points AS (
     FROM distinct_states
     WHERE NOT on_ground AND on_map
         AND icao24 IS NOT NULL AND time_position IS NOT NULL AND tidy_callsign IS NOT NULL
-    WINDOW track AS (PARTITION BY icao24, tidy_callsign ORDER BY time_position, snapshot_id, state_pos)
+    WINDOW track AS (
+        PARTITION BY icao24, tidy_callsign ORDER BY time_position, snapshot_id, state_pos
+    )
 )
 SELECT
     icao24,

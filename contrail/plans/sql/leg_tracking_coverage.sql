@@ -8,6 +8,7 @@ SELECT
 FROM legs l
 LEFT JOIN distinct_states s
     ON s.icao24 = l.icao24
-    AND s.last_contact::HUGEINT * 1000000 BETWEEN epoch_us(actual_departure) AND epoch_us(actual_arrival)
+    AND s.last_contact::HUGEINT * 1000000
+        BETWEEN epoch_us(actual_departure) AND epoch_us(actual_arrival)
 WHERE NOT cancelled AND l.icao24 IS NOT NULL AND actual_departure <= actual_arrival
 GROUP BY leg_id, l.icao24

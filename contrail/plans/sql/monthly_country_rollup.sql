@@ -1,7 +1,6 @@
 WITH levels AS (
     SELECT
-        CASE grouping(month, origin_country) WHEN 0 THEN 'country' WHEN 1 THEN 'month' ELSE 'total' END
-            AS level,
+        ['country', 'month', NULL, 'total'][grouping(month, origin_country) + 1] AS level,
         month,
         origin_country,
         count(*) AS flight_count,

@@ -5,7 +5,7 @@ SELECT
     count(DISTINCT icao24) AS aircraft,
     count(DISTINCT day) AS active_days
 FROM (
-    SELECT icao24, day, list_unique(sensors) AS receivers, unnest(list_distinct(sensors)) AS sensor_id
+    SELECT *, list_unique(sensors) AS receivers, unnest(list_distinct(sensors)) AS sensor_id
     FROM distinct_states
 )
 GROUP BY sensor_id

@@ -1,5 +1,9 @@
 WITH shares AS (
-    SELECT day, round(known_kmh, -1) + 0.0 AS bin, count(*) AS n, n / sum(n) OVER (PARTITION BY day) AS share
+    SELECT
+        day,
+        round(known_kmh, -1) + 0.0 AS bin,
+        count(*) AS n,
+        n / sum(n) OVER (PARTITION BY day) AS share
     FROM processed
     WHERE known_kmh IS NOT NULL
     GROUP BY day, bin

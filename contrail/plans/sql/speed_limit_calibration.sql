@@ -5,7 +5,8 @@ WITH RECURSIVE speeds AS (
 ),
 steps AS (
     SELECT
-        altitude_band, count(*) AS speed_rows, count(*) AS kept_rows, min(kmh) AS low, max(kmh) AS high,
+        altitude_band, count(*) AS speed_rows, count(*) AS kept_rows,
+        min(kmh) AS low, max(kmh) AS high,
         avg(kmh) AS mean_kmh, stddev_pop(kmh) AS deviation
     FROM speeds
     GROUP BY altitude_band

@@ -1,10 +1,10 @@
 WITH contacts AS (
     SELECT
         *,
-        (last_contact::HUGEINT - lag(last_contact) OVER (PARTITION BY icao24 ORDER BY last_contact) <= 1800)
-            IS NOT TRUE AS starts
+        (last_contact::HUGEINT - lag(last_contact) OVER track <= 1800) IS NOT TRUE AS starts
     FROM raw_states
     WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL
+    WINDOW track AS (PARTITION BY icao24 ORDER BY last_contact)
 )
 SELECT
     icao24,
@@ -12,5 +12,8 @@ SELECT
     max(last_contact) AS end_time,
     count(*) AS reports,
     count(*) FILTER (on_ground) AS ground_reports
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY icao24 ORDER BY last_contact) AS session FROM contacts)
+FROM (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY icao24 ORDER BY last_contact) AS session
+    FROM contacts
+)
 GROUP BY icao24, session

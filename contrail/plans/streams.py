@@ -87,7 +87,8 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each aircraft and hour in which it broke the limits repeatedly."""
-    return monitors.limit_alerts(_caught_up(monitors.start_limit_alerts, _raw_stream(spark, data_dir)))
+    table = _caught_up(monitors.start_limit_alerts, _raw_stream(spark, data_dir))
+    return monitors.limit_alerts(table)
 
 
 def stream_leg_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def fill_missing_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leg_tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the feed covered each leg that was flown."""
-    return tracks.leg_coverage(read_table(spark, data_dir, "flight_legs"), inputs.raw(spark, data_dir))
+    revisions = read_table(spark, data_dir, "flight_legs")
+    return tracks.leg_coverage(revisions, inputs.raw(spark, data_dir))
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +52,9 @@ def airport_ground_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airborne report, the closest other aircraft within 25 km and 300 m of height."""
     return airspace.nearest_traffic(inputs.raw(spark, data_dir))
+
+
+def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's daily take-offs and landings, read from the position reports."""
+    airports = read_table(spark, data_dir, "airports")
+    return airspace.airport_movements(inputs.raw(spark, data_dir), airports)

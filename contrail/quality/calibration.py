@@ -17,7 +17,7 @@ _SLACK = 1 + 1e-12
 def calibrate_speed_limits(
     flights: DataFrame, band_metres: float = 1000, sigmas: float = 3, more_than: int = 30
 ) -> DataFrame:
-    """For each altitude band, clip outlying speeds until none remain, and set a limit from the rest.
+    """For each altitude band, clip outlying speeds until none remain, and limit by the rest.
 
     The states are read once. Clipping works on each band's histogram of distinct speeds, whose size
     depends on the resolution of the speeds and not on the number of states.

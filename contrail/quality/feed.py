@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.bits import bit_of, word_of
-from contrail.functions.numbers import round_half_away
-from contrail.functions.times import snapshot_day
+from contrail.functions.numbers import round_half_away, sum_or_zero
+from contrail.functions.times import snapshot_day, snapshot_seconds, timestamp_at
 from contrail.operators.cleaning import distinct_states, measured, state_key
 from contrail.operators.periods import days_window, every_day, with_previous
+from contrail.operators.ranking import exact_quantiles
 from contrail.sources.scratch import checkpoint, materialize
 
 
@@ -57,6 +58,25 @@ def feed_health(raw: DataFrame, days_back: int = 7, low_share: float = 0.5) -> D
     )
 
 
+def report_freshness(raw: DataFrame, stale_after: int = 60) -> DataFrame:
+    """How old each day's reports were, in seconds, when their snapshot was taken.
+
+    Stale reports are repeats from aircraft out of contact. Those from the future show a bad clock.
+    """
+    age = snapshot_seconds() - F.unix_seconds(timestamp_at("last_contact"))
+    states = distinct_states(raw, "last_contact")
+    states = states.select(snapshot_day().alias("day"), age.alias("age"))
+    return exact_quantiles(
+        measured(states, "age"),
+        ["day"],
+        "age",
+        {"median_age_s": 0.5, "p99_age_s": 0.99},
+        F.sum("copies").alias("reports"),
+        sum_or_zero(F.when(F.col("age") > stale_after, F.col("copies"))).alias("stale_reports"),
+        sum_or_zero(F.when(F.col("age") < 0, F.col("copies"))).alias("future_reports"),
+    )
+
+
 def speed_drift(flights: DataFrame) -> DataFrame:
     """How far each day's speed histogram is from that of the last day before it with speeds.
 
@@ -67,7 +87,8 @@ def speed_drift(flights: DataFrame) -> DataFrame:
         .groupBy(snapshot_day().alias("day"), round_half_away("velocity_kmh", -1).alias("bin"))
         .count()
     )
-    bins = checkpoint(counts.withColumn("speed_rows", F.sum("count").over(Window.partitionBy("day"))))
+    day_total = F.sum("count").over(Window.partitionBy("day"))
+    bins = checkpoint(counts.withColumn("speed_rows", day_total))
     days = with_previous(bins.select("day", "speed_rows").distinct(), "day")
     share = F.col("count") / F.col("speed_rows")
     today = bins.select("day", "bin", share.alias("change"))

@@ -16,7 +16,7 @@ def build_session(
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for small data on one machine, where the cost of starting work outweighs the work."""
+    """Settings for small data on one machine, where starting work costs more than doing it."""
     return {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -109,8 +109,8 @@ class Zone:
         self._writer(by_snapshot(rows)).mode("append").save()
 
     def _writer(self, rows: DataFrame):
-        declared = rows.to(self.schema)
-        return declared.write.format("parquet").partitionBy("snapshot_id").option("path", self.folder)
+        writer = rows.to(self.schema).write.format("parquet")
+        return writer.partitionBy("snapshot_id").option("path", self.folder)
 
     def _partition(self, snapshot_id: str) -> str:
         return join(self.folder, f"snapshot_id={snapshot_id}")

@@ -49,9 +49,10 @@ def start_country_traffic(
     """Keep the reports and mean speed of each country in hours that start every half hour."""
     slide = HOUR // 2
     latest = _start_of_period(slide)
+    starts = F.array(latest, F.try_subtract(latest, F.lit(slide)))
     windows = (
         measured(clean_states(raw), "last_contact")
-        .withColumn("window_start", F.explode(F.array(latest, F.try_subtract(latest, F.lit(slide)))))
+        .withColumn("window_start", F.explode(starts))
         .groupBy("window_start", "origin_country")
         .agg(
             F.count("*").alias("flight_count"),
@@ -59,7 +60,8 @@ def start_country_traffic(
         )
     )
     combine = _replacing(["window_start", "origin_country"])
-    return start_merging(windows, table, checkpoint, every, combine, floor_div("window_start", WEEK))
+    week = floor_div("window_start", WEEK)
+    return start_merging(windows, table, checkpoint, every, combine, week)
 
 
 def start_contact_sessions(

@@ -63,7 +63,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 def _rows(table: pa.Table) -> Iterable[tuple]:
     def values(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_instant = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_instant else column).to_pylist()
 
     return zip(*map(values, table.columns))
 

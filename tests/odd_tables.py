@@ -29,18 +29,20 @@ WITHOUT_POSITIONS = "20250301_101010"
 
 # The start of a week counted from the epoch: 2025-03-06.
 _WEEK_START = 1741219200
-_OFFSETS = [-50000, -3601, -1801, -1800, -901, -900, -1, 0, 1, 600, 899, 900, 1799, 1800, 3600, 7201]
+_OFFSETS = [-50000, -3601, -1801, -1800, -901, -900, -1, 0, 1]
+_OFFSETS += [600, 899, 900, 1799, 1800, 3600, 7201]
 _FAR_TIMES = [0, -1, -1801, 253402300799, 253402300800, 2**62, -(2**62), None]
 
 _PLACES = [(179.98, 10), (-179.98, 10), (8.5, 47), (-0.01, -0.01), (45, 89.97), (-135, 89.97)]
-_ODD_PLACES = [(0, 0), (180, 10.01), (-180, 10.02), (3, 90), (181, 0), (0, -91), (NAN, 1), (None, 1)]
+_ODD_PLACES = [(0, 0), (180, 10.01), (-180, 10.02), (3, 90)]
+_ODD_PLACES += [(181, 0), (0, -91), (NAN, 1), (None, 1)]
 _COUNTRIES = ["Alpha", "alpha", "Alpha ", "", 'Beta, "Free"', "Côte", "Côte", "𝒁ed", "Ｚed", None]
 _CALLSIGNS = ["AAA1    ", "aaa1", " AAA0001", "BBB22", "BBB22222", "ZZZ9\n", "Q1", "", "   ", None]
 
+_DRIFTED = {"time_position": DoubleType(), "sensors": IntegerType(), "position_source": LongType()}
 LEGACY = StructType().add("file_name", "string").add("state_pos", "integer")
 for field in schemas.STATE:
-    drifted = {"time_position": DoubleType(), "sensors": IntegerType(), "position_source": LongType()}
-    LEGACY.add(field.name, drifted.get(field.name, field.dataType))
+    LEGACY.add(field.name, _DRIFTED.get(field.name, field.dataType))
 
 
 def _state(rng: random.Random) -> dict:
@@ -90,12 +92,14 @@ def _raw_states(rng: random.Random) -> list[dict]:
     for snapshot_id, size in zip(SNAPSHOTS, [150, 200, 20, 30, 250, 200, 12, 150]):
         positions = [0, 2**31 - 1, *rng.sample(range(1, 400), size)]
         lost = {"longitude": None} if snapshot_id == WITHOUT_POSITIONS else {}
-        rows += [_state(rng) | lost | {"snapshot_id": snapshot_id, "state_pos": p} for p in positions]
+        for position in positions:
+            rows.append(_state(rng) | lost | {"snapshot_id": snapshot_id, "state_pos": position})
     return _with_copies(rng, rows)
 
 
 def _legacy_states(rng: random.Random) -> list[dict]:
-    stamps = ["20241231_235959", SNAPSHOTS[1], "20250227_010000", "20250230_000000", "20250101_240000"]
+    stamps = ["20241231_235959", SNAPSHOTS[1], "20250227_010000"]
+    stamps += ["20250230_000000", "20250101_240000"]
     names = [f"flights_raw_{stamp}.parquet" for stamp in [*stamps, "backup"]]
     names += [names[0] + ".tmp", names[0] + "\n", names[0].upper(), "z_" + names[0]]
     rows = [
@@ -131,7 +135,8 @@ def _responses(rng: random.Random) -> list[dict]:
         *(None, "", "null", "[]", "<html></html>", "{'states':[]}"),
     ]
     rows = [response(number, text, day=number % 2) for number, text in enumerate(bodies)]
-    rows += [response(100 + n, whole, 1, status) for n, status in enumerate([None, 399, 400, 599, 600])]
+    statuses = [None, 399, 400, 599, 600]
+    rows += [response(100 + number, whole, 1, status) for number, status in enumerate(statuses)]
     rows += [response(200, body(), 2), response(201, whole, 3, 503)]
     rows += [response(202, body(values(longitude=None)), 4), response(203, body(values()), -1.4)]
     return _with_copies(rng, rows)
@@ -155,8 +160,9 @@ def _legs(rng: random.Random) -> list[dict]:
                 cancelled=rng.choice([False] * 6 + [True, None]),
             )
             if rng.random() < 0.3:
-                time = rng.choice([name for name in row if "_departure" in name or "_arrival" in name])
-                row[time] = rng.choice([None, NOON - timedelta(days=9000), NOON + timedelta(days=40)])
+                times = [name for name in row if name.endswith(("_departure", "_arrival"))]
+                time = rng.choice(times)
+                row[time] = rng.choice([None, NOON - timedelta(9000), NOON + timedelta(40)])
             rows.append(row)
     return _with_copies(rng, rows)
 

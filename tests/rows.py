@@ -60,12 +60,16 @@ def body(*states: list) -> str:
 
 def response(response_id: int, text: str | None, day: int = 0, status: int | None = 200) -> dict:
     """A response of the poll at noon, `day` days after the first."""
-    fetched_at = NOON + timedelta(days=day, microseconds=response_id)
-    return {"response_id": response_id, "fetched_at": fetched_at, "http_status": status, "body": text}
+    return {
+        "response_id": response_id,
+        "fetched_at": NOON + timedelta(days=day, microseconds=response_id),
+        "http_status": status,
+        "body": text,
+    }
 
 
 def leg(leg_id: int, departs: float = 0, late: float = 0, **changes) -> dict:
-    """A leg of an hour that is to depart `departs` minutes after noon and is `late` at both ends."""
+    """A leg of an hour, due to depart `departs` minutes after noon, and `late` at both ends."""
     departure = NOON + timedelta(minutes=departs)
     arrival, delay = departure + timedelta(hours=1), timedelta(minutes=late)
     return {

@@ -8,6 +8,7 @@ from contrail.operators import cleaning
 from contrail.operators.conform import conform
 from contrail.quality import checks
 from contrail.quality.checks import Thresholds
+from contrail.quality.identifiers import country_variants
 from contrail.schemas import RAW_STATES
 from tests.rows import FIRST, NAN, SECOND, raw_states, state, tuples
 
@@ -111,8 +112,9 @@ def test_anomalies_warn_and_too_few_rows_fail(flights):
 
 
 def test_no_rows_fail_unless_none_are_needed(flights):
-    assert checks.grade(flights.limit(0)).first().status == "FAIL"
-    assert checks.grade(flights.limit(0), thresholds=Thresholds(min_rows=0)).first().status == "PASS"
+    nothing = flights.limit(0)
+    assert checks.grade(nothing).first().status == "FAIL"
+    assert checks.grade(nothing, thresholds=Thresholds(min_rows=0)).first().status == "PASS"
 
 
 def test_overrides_keep_the_other_defaults(flights):
@@ -135,6 +137,13 @@ def test_the_relative_minimum_counts_snapshots_that_clean_to_nothing(spark):
     assert checks.relative_min_rows(raw_states(spark, states)) == 3
 
 
+def test_variant_spellings_point_to_the_usual_one(spark):
+    spellings = ["Côte"] * 3 + ["côte", "Côte ", "Co\u0302te", "Ｃôte", "Cote", "", "B", "b", None]
+    raw = raw_states(spark, [state(origin_country=spelling) for spelling in spellings])
+    variants = dict(tuples(country_variants(raw), "origin_country", "usual_spelling"))
+    assert variants == dict.fromkeys(spellings[3:7], "Côte") | {"b": "B"}
+
+
 def test_conforming_keeps_declared_types_and_needs_every_column(raw):
     assert conform(raw, RAW_STATES).exceptAll(raw).isEmpty()
     with pytest.raises(ValueError, match="squawk"):

@@ -12,7 +12,8 @@ from tests.rows import FIRST, SECOND, THIRD, body, response, values, write_file
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    polls = [response(1, body(values(), values())), response(2, body(values()), 1), response(3, "", 2)]
+    bodies = [body(values(), values()), body(values()), ""]
+    polls = [response(day, text, day) for day, text in enumerate(bodies)]
     write_file(tmp_path / "landed" / "polls.parquet", polls, schemas.RESPONSES)
 
     def command(line: str, status: int = 0) -> list[str]:

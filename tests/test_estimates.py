@@ -27,9 +27,9 @@ def exact(data_dir, select):
 
 
 def test_monthly_aircraft(spark, data_dir):
-    select = "SELECT month, origin_country, count(*), count(DISTINCT icao24) FROM processed GROUP BY ALL"
-    truth = {row[:3]: row[3] for row in exact(data_dir, select)}
-    found = {tuple(row[:3]): row[3] for row in queries.approx_distinct_aircraft(spark, data_dir).collect()}
+    select = "SELECT month, origin_country, count(*), count(DISTINCT icao24) FROM processed"
+    truth = {row[:3]: row[3] for row in exact(data_dir, f"{select} GROUP BY ALL")}
+    found = {row[:3]: row[3] for row in tuples(queries.approx_distinct_aircraft(spark, data_dir))}
     assert found.keys() == truth.keys()
     errors = [(abs(found[key] - aircraft), aircraft) for key, aircraft in truth.items()]
     assert all(error <= max(3, 0.15 * aircraft) for error, aircraft in errors)
@@ -49,7 +49,8 @@ def test_rolling_aircraft_from_sketches_of_overlapping_loads(spark, data_dir, tm
     raw, table = inputs.raw(spark, data_dir), MergeTable(spark, str(tmp_path))
     merge_aircraft_sketches(raw.where("state_pos < 200"), table, "early")
     merge_aircraft_sketches(raw.where("state_pos > 100"), table, "late")
-    fleets = dict(exact(data_dir, "SELECT day, list_distinct(list(icao24)) FROM states GROUP BY day"))
+    select = "SELECT day, list_distinct(list(icao24)) FROM states GROUP BY day"
+    fleets = dict(exact(data_dir, select))
     found = tuples(estimates.rolling_aircraft(table.read()))
     assert len(found) == (max(fleets) - min(fleets)).days + 1
     for day, *counts in found:
@@ -59,13 +60,11 @@ def test_rolling_aircraft_from_sketches_of_overlapping_loads(spark, data_dir, tm
 
 
 def test_daily_quantiles(spark, data_dir):
+    select = "SELECT day, list_sort(list({0})) FROM processed WHERE {0} IS NOT NULL GROUP BY day"
     values = {
         (day, measure): ordered
         for measure, column in (("velocity_kmh", "known_kmh"), ("baro_altitude", "known_altitude"))
-        for day, ordered in exact(
-            data_dir,
-            f"SELECT day, list_sort(list({column})) FROM processed WHERE {column} NOTNULL GROUP BY day",
-        )
+        for day, ordered in exact(data_dir, select.format(column))
     }
     found = queries.approx_measure_quantiles(spark, data_dir).collect()
     assert {(row.day, row.measure) for row in found} == values.keys()

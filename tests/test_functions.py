@@ -95,5 +95,5 @@ def test_distances_cross_the_meridian_and_reach_the_antipode(spark):
 def test_only_airline_callsigns_have_a_carrier_and_number(spark):
     callsigns = [" abc0012 ", "ABC12345", "AB1", "ABC1\n", "ABC", "  "]
     tidy = codes.tidy_code("x")
-    parts = evaluate(spark, F.struct(codes.carrier_code(tidy), codes.flight_number(tidy)), callsigns, "string")
-    assert parts == [("ABC", 12)] + [(None, None)] * 5
+    parts = F.struct(codes.carrier_code(tidy), codes.flight_number(tidy))
+    assert evaluate(spark, parts, callsigns, "string") == [("ABC", 12)] + [(None, None)] * 5

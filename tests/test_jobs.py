@@ -65,7 +65,8 @@ def test_an_extract_replaces_its_own_snapshots_and_rejects(spark, zones):
         return run_extract(responses(spark, rows), zones.raw, zones.rejects, **options)
 
     two = body(values(), values())
-    polls = extract(response(1, two), response(2, "<html>"), response(3, two, 1), response(4, body(), 2))
+    first_poll = response(1, two), response(2, "<html>")
+    polls = extract(*first_poll, response(3, two, day=1), response(4, body(), day=2))
     assert polls == {FIRST: True, SECOND: True, THIRD: False}
     rejects = rejects_zone(spark, zones.rejects)
     assert tuples(rejects.read(), "response_id", "body", "reason") == [(2, "<html>", "bad_json")]
@@ -253,7 +254,8 @@ def test_an_older_state_never_replaces_a_newer_one(spark, tmp_path):
     for order in (["new", "old"], ["old", "new"]):
         table = MergeTable(spark, str(tmp_path / order[0]))
         for name in order:
-            summaries.merge_current_states(clean_states(raw_states(spark, loads[name])), table, name)
+            flights = clean_states(raw_states(spark, loads[name]))
+            summaries.merge_current_states(flights, table, name)
         stored = tuples(table.read(), "icao24", "snapshot_id", "baro_altitude")
         assert stored == [("abc001", FIRST, None), ("other", FIRST, 10000)]
 
@@ -270,7 +272,8 @@ def test_reconciling_finds_lost_doubled_and_changed_rows(spark):
     same = state(snapshot_id=FIRST, state_pos=0, velocity=NAN, squawk=None)
     lost, doubled, changed = (state(snapshot_id=SECOND, state_pos=n) for n in range(3))
     source = raw_states(spark, [same, lost, lost, doubled, changed])
-    lake = raw_states(spark, [same, lost, doubled, doubled, changed | {"sensors": [2, 1]}, WARNING[0]])
+    reordered = changed | {"sensors": [2, 1]}
+    lake = raw_states(spark, [same, lost, doubled, doubled, reordered, WARNING[0]])
     assert tuples(reconcile(source, lake)) == [
         (FIRST, 1, 1, 0, 0, True),
         (SECOND, 4, 4, 2, 2, False),

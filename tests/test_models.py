@@ -19,7 +19,8 @@ from tests.rows import raw_states, state, tuples
 KEY = ["snapshot_id", "state_pos"]
 PLAUSIBLE = """
     FROM distinct_states
-    WHERE is_processed AND NOT on_ground AND known_kmh BETWEEN 0 AND 1500 AND known_altitude <= 20000
+    WHERE is_processed AND NOT on_ground
+        AND known_kmh BETWEEN 0 AND 1500 AND known_altitude <= 20000
 """
 LAST_WEEK = "day > (SELECT max(day) FROM states) - 7"
 
@@ -43,14 +44,15 @@ def area_under_roc(scores, labels):
 def test_the_speed_model_halves_the_error_of_the_mean(spark, sample):
     scored = queries.speed_model(spark, sample).toPandas()
     mean = exact(sample, f"SELECT avg(velocity_kmh) {PLAUSIBLE} AND NOT {LAST_WEEK}").iloc[0, 0]
-    error, baseline = (np.linalg.norm(scored.velocity_kmh - p) for p in (scored.predicted_kmh, mean))
-    assert error < baseline / 2
+    error = np.linalg.norm(scored.velocity_kmh - scored.predicted_kmh)
+    assert error < np.linalg.norm(scored.velocity_kmh - mean) / 2
 
 
 def test_speed_predictions_ignore_held_out_speeds_and_partitioning(spark, odd_dir, tmp_path):
     flights, last_day = inputs.flights(spark, odd_dir), date(2025, 3, 12)
     scored = speed.backtest_speed_model(flights, last_day, str(tmp_path / "a"))
-    expected = exact(odd_dir, f"SELECT snapshot_id, state_pos, velocity_kmh {PLAUSIBLE} AND {LAST_WEEK}")
+    select = f"SELECT snapshot_id, state_pos, velocity_kmh {PLAUSIBLE} AND {LAST_WEEK}"
+    expected = exact(odd_dir, select)
     assert_same_rows(scored.drop("predicted_kmh").collect(), expected.itertuples(index=False))
     predictions = tuples(scored, *KEY, "predicted_kmh")
     assert all(math.isfinite(row[-1]) for row in predictions)
@@ -65,7 +67,8 @@ def test_speed_predictions_ignore_held_out_speeds_and_partitioning(spark, odd_di
 def test_flight_phases_are_tight_clusters(spark, sample):
     measures = ["velocity_kmh", "baro_altitude", "vertical_rate"]
     select = f"SELECT {', '.join(KEY + measures)} {PLAUSIBLE} AND NOT isnan(vertical_rate)"
-    states, clusters = exact(sample, select), queries.flight_phase_clusters(spark, sample).toPandas()
+    states = exact(sample, select)
+    clusters = queries.flight_phase_clusters(spark, sample).toPandas()
     rows = states.merge(clusters, on=KEY, validate="one_to_one")
     assert len(rows) == len(states) == len(clusters) and set(rows.cluster) == set(range(5))
     scaled = (rows[measures] - rows[measures].mean()) / rows[measures].std()
@@ -133,7 +136,8 @@ def test_the_forecast_ignores_held_out_counts(spark, odd_dir):
     raw = inputs.raw(spark, odd_dir)
     thinned = raw.where("snapshot_id < '20250310' or state_pos % 2 = 0")
     full, thin = (
-        tuples(forecast.backtest_forecast(rows, days=2).drop("actual_rows")) for rows in (raw, thinned)
+        tuples(forecast.backtest_forecast(rows, days=2).drop("actual_rows"))
+        for rows in (raw, thinned)
     )
     assert full == thin and all(0 < row[-1] < math.inf for row in full)
 
@@ -156,13 +160,16 @@ def test_partial_tracks_join_up_while_opposite_and_crossing_ones_stay_apart(spar
                 along = joins_at + report / 10
                 lon, lat = (a + (b - a) * along + rng.gauss(0, 0.01) for a, b in zip(start, end))
                 place = {"longitude": (lon + 180) % 360 - 180, "latitude": lat}
-                states.append(state(icao24=f"{flight}", callsign=name, time_position=600 * report, **place))
-    states += [state(callsign="EAST", longitude=None), state(callsign=None), states[0] | {"state_pos": 0}]
+                aircraft = {"icao24": f"{flight}", "callsign": name}
+                states.append(state(**aircraft, **place, time_position=600 * report))
+    states += [state(callsign="EAST", longitude=None), state(callsign=None)]
+    states += [states[0] | {"state_pos": 0}]
 
     assigned = corridors.assign_corridors(corridors.straight_tracks(raw_states(spark, states)))
     members = defaultdict(Counter)
     for corridor_id, callsign in assigned.select("corridor_id", "callsign").collect():
         members[corridor_id][callsign] += 1
-    assert sorted(name for flights in members.values() for name in flights) == ["EAST", "NORTH", "WEST"]
+    found = sorted(name for flights in members.values() for name in flights)
+    assert found == ["EAST", "NORTH", "WEST"]
     assert all(len(flights) == 1 and flights.total() >= 75 for flights in members.values())
     assert corridors.describe_corridors(assigned).count() == 3

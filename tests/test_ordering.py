@@ -98,7 +98,8 @@ def test_the_time_filter_keeps_everything_in_reach(spark):
 
 
 def test_spans_merge_across_contained_and_adjacent_ones(spark):
-    spans = [("a", 0, 100, 1), ("a", 5, 6, 2), ("a", 110, 120, 4), ("a", 131, 131, 8), ("b", 0, 0, 1)]
+    spans = [("a", 0, 100, 1), ("a", 5, 6, 2), ("a", 110, 120, 4), ("a", 131, 131, 8)]
+    spans += [("b", 0, 0, 1)]
     rows = frame(spark, spans, "key string, start_time long, end_time long, n long")
     merged = [("a", 0, 120, 7), ("a", 131, 131, 8), ("b", 0, 0, 1)]
     assert tuples(merge_spans(rows, ["key"], 10, ["n"])) == merged
@@ -134,7 +135,7 @@ def test_exact_quantiles(spark):
     groups = {key: [rng.randrange(-9, 40) / 4 for _ in range(n)] for key, n in sizes.items()}
     rows = frame(spark, [(k, x) for k, xs in groups.items() for x in xs], "key string, x double")
     shares = {"least": 0.0, "low": 0.05, "median": 0.5, "most": 1.0}
-    expected = [(key, *np.quantile(xs, list(shares.values())).tolist()) for key, xs in groups.items()]
+    expected = [(key, *np.quantile(xs, [*shares.values()]).tolist()) for key, xs in groups.items()]
     assert_same_rows(exact_quantiles(rows, ["key"], "x", shares).collect(), expected)
 
 

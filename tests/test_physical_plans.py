@@ -56,7 +56,8 @@ def test_a_good_body_is_parsed_once(spark, odd_dir):
 
 
 def test_a_sample_is_cut_down_before_the_shuffle(spark, odd_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["country_sample"](spark, odd_dir)))
+    plan = plan_of(QUERIES["country_sample"](spark, odd_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_one_snapshot_is_read_without_the_others(spark, zones, odd_dir):

@@ -9,6 +9,8 @@ from tests.comparison import assert_matches_sql
 QUERIES = all_queries()
 
 SPLIT_BY_HEAT = [
+    "airport_movements",
+    "airport_turnarounds",
     "emergency_squawks",
     "fill_missing_altitude",
     "flight_segments",

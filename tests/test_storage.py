@@ -125,7 +125,8 @@ def test_reports_are_json_with_their_time_and_thresholds_and_are_all_kept(spark,
     lines = [line for part in run.glob("*.json") for line in part.read_text().splitlines()]
     failed = next(report for report in map(json.loads, lines) if report["status"] == "FAIL")
     assert run.name.startswith("quality_20250311_230000")
-    assert (failed["snapshot_id"], failed["timestamp"]) == (FIRST, "2025-03-11T23:00:00.000005+00:00")
+    assert failed["snapshot_id"] == FIRST
+    assert failed["timestamp"] == "2025-03-11T23:00:00.000005+00:00"
     limits = {"max_velocity_kmh": 1500, "max_baro_altitude": 20000, "min_rows": 2}
     assert failed["thresholds"] == limits
 
@@ -136,7 +137,8 @@ def test_reports_are_json_with_their_time_and_thresholds_and_are_all_kept(spark,
 
 def test_a_dataset_without_rows_still_gets_its_report(spark, zones):
     report = check_dataset(clean_states(snapshots(spark)), zones.reports)
-    assert (report["row_count"], report["status"], report["thresholds"]["min_rows"]) == (0, "FAIL", 1)
+    assert (report["row_count"], report["status"]) == (0, "FAIL")
+    assert report["thresholds"]["min_rows"] == 1
     assert Reports(spark, zones.reports).history().count() == 1
 
 
@@ -146,7 +148,9 @@ def test_a_csv_keeps_its_order_and_its_text(spark, tmp_path):
     export_csv(rows.limit(1), str(tmp_path), "names")
     (part,) = Path(export_csv(rows, str(tmp_path), "names")).glob("*.csv")
     with part.open(encoding="utf-8", newline="") as file:
-        assert list(csv.reader(file)) == [["rank", "name"], *([str(n), v] for n, v in enumerate(names))]
+        header, *lines = csv.reader(file)
+    assert header == ["rank", "name"]
+    assert lines == [[str(rank), name] for rank, name in enumerate(names)]
 
 
 def added(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The result must be what the query's SQL statement gives for all the rows at once
 """
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,7 +72,8 @@ def test_extract(spark, feed, zones):
 
 def test_transform(spark, feed, zones):
     raw = read_raw_stream(spark, str(feed.landing), files_per_batch=1)
-    feed.run("raw_states", lambda: zone_streams.start_transform(raw, zones.processed, feed.checkpoint))
+    start = partial(zone_streams.start_transform, raw, zones.processed, feed.checkpoint)
+    feed.run("raw_states", start)
     feed.assert_gives(processed_zone(spark, zones.processed).read(), "stream_transform")
 
 
@@ -106,7 +108,8 @@ def test_the_transform_follows_a_raw_zone_that_the_extract_fills(spark, feed, zo
         polls = [response(number, body(values(), values()), day=number // 2) for number in range(3)]
         write_file(feed.landing / "polls.parquet", polls, schemas.RESPONSES)
         landed = read_stream(spark, str(feed.landing), schemas.RESPONSES)
-        zone_streams.start_extract(landed, zones.raw, zones.rejects, feed.checkpoint).awaitTermination()
+        extracting = zone_streams.start_extract(landed, zones.raw, zones.rejects, feed.checkpoint)
+        extracting.awaitTermination()
         following.processAllAvailable()
     finally:
         following.stop()

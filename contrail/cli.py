@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.jobs import analysis, check, etl, extract, load, transform
+from contrail.jobs import analysis, check, etl, extract, load, reconcile, transform
 from contrail.jobs.locations import Locations
 from contrail.plans.catalog import all_queries
 from contrail.quality.checks import Thresholds
@@ -104,6 +106,14 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_pairs(etl.run_etl(_responses(spark, args), at, journal, args.limit, _thresholds(args)))
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the raw snapshots whose copy in the lake lacks rows or has others."""
+    at = _locations(args)
+    compared = reconcile.reconcile_lake(spark, at.raw, at.lake, at.container)
+    for row in sorted(compared.where("not in_sync").collect()):
+        print(row.snapshot_id, f"missing={row.missing_rows}", f"extra={row.extra_rows}")
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the five standard questions and export them as CSV."""
     at = _locations(args)
@@ -119,7 +129,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in ("extract", "legs") and not args.input:
         raise ValueError(f"the {args.job} stream needs --input")
 
-    def landed(schema) -> DataFrame:
+    def landed(schema: StructType) -> DataFrame:
         return read_stream(spark, args.input, schema, args.files_per_batch)
 
     if args.job == "extract":
@@ -184,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_processed, "zones").add_argument("--dataset")
     running = command(_etl, "zones", "feed", "checks")
     running.add_argument("--run-id", help="give the same id again to resume a run that stopped")
+    command(_reconcile, "zones")
     analysing = command(_analyze, "zones")
     analysing.add_argument("--output", required=True)
     analysing.add_argument("--snapshot", help="one snapshot instead of all")
@@ -212,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
-    except (FileNotFoundError, ValueError, transform.QualityError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, transform.QualityError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,8 +11,8 @@ from contrail.functions.times import snapshot_day
 from contrail.operators.cleaning import distinct_states, measured
 from contrail.sources.scratch import checkpoint
 
-# The rhythm is fitted to the totals of this many recent days, which are all that is collected.
-_RECENT_DAYS = 56
+# A day counts half as much in the fit as one that is this many days newer.
+_HALF_LIFE_DAYS = 56
 
 # A day whose snapshots are below this share of the usual size had an outage, and is ignored.
 _OUTAGE_SHARE = 0.5
@@ -36,11 +36,14 @@ def _forecast_totals(history: Sequence[Row], days: Sequence[date]) -> list[float
     normal = sizes >= _OUTAGE_SHARE * np.median(sizes)
     inputs = np.array([design(row.day) for row in history])[normal]
     targets = np.log(sizes[normal])
-    centre = inputs.mean(axis=0)
+    ages = np.array([(last - row.day).days for row in history])[normal]
+    weights = 0.5 ** ((ages - ages.min()) / _HALF_LIFE_DAYS)
+    centre, level = (np.average(values, axis=0, weights=weights) for values in (inputs, targets))
+    weighted = (inputs - centre).T * weights
     # A light ridge keeps the fit defined when weekdays are missing from a short history.
-    gram = (inputs - centre).T @ (inputs - centre) + 0.05 * np.eye(len(centre))
-    effects = np.linalg.solve(gram, (inputs - centre).T @ (targets - targets.mean()))
-    per_snapshot = np.exp(targets.mean() + (np.array([design(d) for d in days]) - centre) @ effects)
+    ridge = 0.05 * np.eye(len(centre))
+    effects = np.linalg.solve(weighted @ (inputs - centre) + ridge, weighted @ (targets - level))
+    per_snapshot = np.exp(level + (np.array([design(day) for day in days]) - centre) @ effects)
     return (per_snapshot * np.median([row.snapshots for row in history])).tolist()
 
 
@@ -59,10 +62,11 @@ def forecast_traffic(counts: DataFrame, days: Sequence[date]) -> DataFrame:
     daily = counts.groupBy("day").agg(
         F.sum("rows").alias("rows"), F.count_distinct("snapshot_id").alias("snapshots")
     )
-    history = daily.orderBy(F.desc("day")).limit(_RECENT_DAYS).collect()
+    # One row per calendar day is all that the rhythm is fitted to.
+    history = sorted(daily.collect())
     totals = _forecast_totals(history, days) if history and days else []
     expected = [F.struct(F.lit(day), F.lit(total)) for day, total in zip(days, totals)]
-    share = F.sum("rows") / counts.agg(F.sum("rows")).first()[0]
+    share = F.try_divide(F.sum("rows"), F.lit(sum(row.rows for row in history)))
     return (
         counts.groupBy("origin_country")
         .agg(share.alias("share"))
@@ -74,8 +78,7 @@ def forecast_traffic(counts: DataFrame, days: Sequence[date]) -> DataFrame:
 def backtest_forecast(raw: DataFrame, days: int = 7) -> DataFrame:
     """Forecast the last `days` that have rows from the days before, beside what really came."""
     counts = checkpoint(snapshot_counts(raw))
-    latest = counts.select("day").distinct().orderBy(F.desc("day")).limit(days)
-    held_out = [row.day for row in latest.collect()]
+    held_out = sorted(row.day for row in counts.select("day").distinct().collect())[-days:]
     forecast = forecast_traffic(counts.where(~F.col("day").isin(held_out)), held_out)
     key = ["day", "origin_country"]
     actual = counts.groupBy(key).agg(F.sum("rows").alias("actual_rows"))

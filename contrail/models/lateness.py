@@ -1,12 +1,12 @@
 """The chance that a leg arrives late, from what its schedule says."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import as_column
 from contrail.functions.numbers import clamp, floor_div
 from contrail.functions.times import HOUR, minutes_between, utc_date
 from contrail.models.features import in_fixed_order
@@ -27,7 +27,12 @@ def _schedule() -> list[Column]:
     quarter_of_day = F.pmod(floor_div(F.unix_seconds("sched_departure"), 6 * HOUR), F.lit(4))
     hours = clamp(minutes_between("sched_departure", "sched_arrival") / 60, 0, 12)
     values = ["carrier", "origin", "destination", quarter_of_day, F.floor(hours / 3)]
-    return [F.concat(value).cast("string").alias(name) for value, name in zip(values, _FEATURES)]
+    return [as_column(value).cast("string").alias(name) for value, name in zip(values, _FEATURES)]
+
+
+def _with_features(schedules: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_WEIGHTS)
+    return hasher.transform(schedules)
 
 
 def completed_legs(legs: DataFrame) -> DataFrame:
@@ -50,16 +55,16 @@ def train_lateness_model(completed: DataFrame, path: str) -> None:
         counted.unionByName(prior, allowMissingColumns=True), [*_FEATURES, "label", "count"]
     )
     legs = examples.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_WEIGHTS)
     regression = LogisticRegression(
         weightCol="count", regParam=_SHRINKAGE / legs, standardization=False, maxIter=60, tol=1e-5
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).save(path)
+    regression.fit(_with_features(examples)).save(path)
 
 
 def predict_lateness(legs: DataFrame, path: str, *kept: str) -> DataFrame:
     """Each leg's `late_probability` under the saved model, beside the `kept` columns."""
-    scored = PipelineModel.load(path).transform(legs.select("leg_id", *kept, *_schedule()))
+    schedules = _with_features(legs.select("leg_id", *kept, *_schedule()))
+    scored = LogisticRegressionModel.load(path).transform(schedules)
     chance = vector_to_array("probability")[1].alias("late_probability")
     return scored.select("leg_id", *kept, chance)
 

@@ -1,6 +1,8 @@
 """Phases of flight, such as climb, cruise and approach, found without labels."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,14 @@ def _fit_centres(states: DataFrame, scores: list[Column], phases: int, seed: int
     cell = [(F.rint(score / _CELL) * _CELL).alias(axis) for score, axis in zip(scores, axes)]
     cells = in_fixed_order(states.groupBy(cell).count(), axes)
     cells = cells.select(array_to_vector(F.array(*axes)).alias("features"), "count")
-    fits = [
-        KMeans(k=phases, weightCol="count", maxIter=50, tol=0.005, seed=seed + start).fit(cells)
-        for start in range(_STARTS)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    def fit(start: int) -> KMeansModel:
+        kmeans = KMeans(k=phases, weightCol="count", maxIter=50, tol=0.005, seed=seed + start)
+        return kmeans.fit(cells)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        fits = list(pool.map(fit, range(_STARTS)))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

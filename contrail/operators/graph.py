@@ -26,7 +26,7 @@ def _propagate(values: DataFrame, links: DataFrame, is_small: bool, *received: C
     receiver = F.col("target").alias("source")
     for _ in range(_STEPS_PER_PASS):
         values = values.join(links, "source").groupBy(receiver).agg(*received)
-    return checkpoint(values)
+    return checkpoint(values).coalesce(1) if is_small else checkpoint(values)
 
 
 def page_rank(

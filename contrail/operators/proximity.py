@@ -1,7 +1,8 @@
 """Exact searches for the nearest point on the globe, without pairing everything in an area.
 
 Points are filed in the cubes of a grid through the earth, and a search looks only in the cubes
-that its radius touches.
+that its radius touches. Candidates are compared by the straight line between them, which ranks
+them as the great circle does but needs no trigonometry.
 """
 
 import math
@@ -11,22 +12,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
+from contrail.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from contrail.sources.scratch import materialize
 
 _AXES = ["x", "y", "z"]
-_POINT = ["group", "id", "owner", "longitude", "latitude", "height"]
+_POINT = ["group", "id", "owner", "height", *_AXES]
 
 # A cell's size in search radii. Wider cells mean fewer probes per search but more pairs in each.
-_CUBE_RADII = 6
+_CUBE_RADII = 4
 _BAND_REACHES = 4
 
 # A crowd is first searched with a radius this many times smaller, down to a few metres.
 _ZOOM = 5
 _LEAST_RADIUS_KM = 0.001
 
-# A candidate's rank is one bigint: its distance, in two billionths of the radius, and then its id.
-# Unlike a struct, that lets Spark keep the best of each searcher in a hash table.
+# A candidate's rank is one bigint: its distance, in steps of the radius, and then its id. Unlike a
+# struct, that lets Spark keep the best of each searcher in a hash table.
 _DISTANCE_STEPS = 2**31
 _ID_RANGE = 2**31
 
@@ -34,6 +35,24 @@ _ID_RANGE = 2**31
 _SLACK = 1 + 1e-6
 
 
+def _in_space(points: DataFrame) -> DataFrame:
+    return points.withColumns(dict(zip(_AXES, cartesian_km())))
+
+
+def _chord_km() -> Column:
+    """The straight distance from the point to the one in the columns `other_x` and so on."""
+    dx, dy, dz = (F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
+def _chord_of(arc_km: float) -> float:
+    return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))
+
+
+def _arc_of(chord_km: Column) -> Column:
+    return 2 * EARTH_RADIUS_KM * F.asin(chord_km / (2 * EARTH_RADIUS_KM))
+
+
 def _slots_in_reach(coordinate: Column, reach: float, width: float) -> Column:
     low, high = coordinate - reach * _SLACK, coordinate + reach * _SLACK
     return F.explode(F.sequence(F.floor(low / width), F.floor(high / width)))
@@ -42,38 +61,38 @@ def _slots_in_reach(coordinate: Column, reach: float, width: float) -> Column:
 def _filed(points: DataFrame, radius_km: float, *also: Column | str) -> DataFrame:
     """Add `cell`, a hash of the cube that holds each point and of `also`.
 
-    One number shuffles and sorts faster than its parts. A collision only adds pairs that fail the
-    test of distance.
+    One number shuffles and sorts faster than its parts. A collision only adds pairs that then fail
+    the other tests.
     """
-    cube = (F.floor(km / (_CUBE_RADII * radius_km)) for km in cartesian_km())
+    cube = (F.floor(F.col(axis) / (_CUBE_RADII * radius_km)) for axis in _AXES)
     return points.withColumn("cell", F.xxhash64(*cube, *also))
 
 
 def _probing(points: DataFrame, radius_km: float, *also: Column | str) -> DataFrame:
     """One row for each `cell` within the radius of each point."""
-    probes = points.withColumns(dict(zip(_AXES, cartesian_km())))
-    for axis in _AXES:
+    cube = [f"cube_{axis}" for axis in _AXES]
+    for name, axis in zip(cube, _AXES):
         slots = _slots_in_reach(F.col(axis), radius_km, _CUBE_RADII * radius_km)
-        probes = probes.withColumn(axis, slots)
-    return probes.withColumn("cell", F.xxhash64(*_AXES, *also)).drop(*_AXES)
+        points = points.withColumn(name, slots)
+    return points.withColumn("cell", F.xxhash64(*cube, *also)).drop(*cube)
 
 
 def nearest_place(points: DataFrame, places: DataFrame, name: str, radius_km: float) -> DataFrame:
     """Add to each distinct point the `name` of the nearest place within the radius.
 
-    Ties go to the least name, and points without a place in reach are left out. The places do the
-    probing, so the points are neither multiplied nor, if the places are few, shuffled to the join.
+    Both have a `longitude` and a `latitude`. Ties go to the least name, and points without a place
+    in reach are left out. The places do the probing, so the points are neither multiplied nor, if
+    the places are few, shuffled to the join.
     """
-    sites = _probing(places, radius_km).select(
-        "cell", name, F.col("longitude").alias("site_lon"), F.col("latitude").alias("site_lat")
+    sites = _probing(_in_space(places), radius_km).select(
+        "cell", name, *(F.col(axis).alias(f"other_{axis}") for axis in _AXES)
     )
-    distance = distance_km("longitude", "latitude", "site_lon", "site_lat")
     return (
-        _filed(points, radius_km)
+        _filed(_in_space(points), radius_km)
         .join(sites, "cell")
-        .where(distance <= radius_km)
+        .where(_chord_km() <= _chord_of(radius_km))
         .groupBy(points.columns)
-        .agg(F.min_by(name, F.struct(distance, name)).alias(name))
+        .agg(F.min_by(name, F.struct(_chord_km(), name)).alias(name))
     )
 
 
@@ -95,17 +114,18 @@ class NeighbourSearch:
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """`group`, `id` and `owner`, with `other_id`, `other_owner` and `distance_km`."""
-        points = materialize(points.select(_POINT))
-        found = self._search(points, points, self.radius_km)
+        points = materialize(_in_space(points).select(_POINT))
         owners = points.select("group", "id", "owner").toDF("group", "other_id", "other_owner")
         return (
-            found.withColumn("other_id", (F.col("rank") % _ID_RANGE).cast("int"))
+            self._search(points, points, self.radius_km)
+            .withColumn("other_id", (F.col("rank") % _ID_RANGE).cast("int"))
+            .withColumn("distance_km", _arc_of(F.col("chord")))
             .join(owners, ["other_id", "group"])
             .select("group", "id", "owner", "other_id", "other_owner", "distance_km")
         )
 
     def _search(self, searchers: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
-        """The `rank` and `distance_km` of each searcher's best candidate within the radius."""
+        """The `rank` and `chord` of each searcher's best candidate within the radius."""
         probes, filed = self._probes(searchers, radius_km), self._cells(points, radius_km)
         crowded = materialize(self._overfull(filed, ["cell"]))
         if crowded.isEmpty():
@@ -142,19 +162,16 @@ class NeighbourSearch:
         """
         others = filed.withColumnsRenamed({name: f"other_{name}" for name in _POINT})
         keys = [name for name in others.columns if name in probes.columns]
-        degrees = math.degrees(radius_km / EARTH_RADIUS_KM) * _SLACK
-        distance = distance_km("longitude", "latitude", "other_longitude", "other_latitude")
-        steps = F.rint(F.col("distance_km") * (_DISTANCE_STEPS / self.radius_km)).cast("long")
-        rank = (steps * _ID_RANGE + F.col("other_id")).alias("rank")
+        steps = F.rint(F.col("chord") * (_DISTANCE_STEPS / self.radius_km)).cast("long")
         return (
             probes.join(others, keys)
-            .where(F.abs(F.col("latitude") - F.col("other_latitude")) <= degrees)
+            .withColumn("chord", _chord_km())
             .where(F.abs(F.col("height") - F.col("other_height")) <= self.height_reach)
+            .where(F.col("chord") <= _chord_of(radius_km))
             # Two inequalities, because an equality would become a second key to sort by.
             .where("owner != other_owner and group between other_group and other_group")
-            .withColumn("distance_km", distance)
-            .where(F.col("distance_km") <= radius_km)
-            .select("group", "id", "owner", rank, "distance_km")
+            .withColumn("rank", steps * _ID_RANGE + F.col("other_id"))
+            .select("group", "id", "owner", "rank", "chord")
         )
 
     def _pairs_in_crowd(
@@ -177,10 +194,11 @@ class NeighbourSearch:
         wins if, both ways, there are two lesser ids of different owners. Owners are split in two
         halves, and the least id of each half serves as such a pair.
         """
-        level = ["longitude", "latitude", "group", "height"]
+        spot = [*_AXES, "group"]
+        level = [*spot, "height"]
         half = F.pmod(F.xxhash64("owner"), F.lit(2))
         halves = {f"least_{side}": F.when(half == side, F.col("id")) for side in (0, 1)}
-        layer = Window.partitionBy(*level[:3], F.floor(F.col("height") / self.height_reach))
+        layer = Window.partitionBy(*spot, F.floor(F.col("height") / self.height_reach))
         shadows = [
             F.min(name).over(layer.orderBy(direction("height")))
             for direction in (F.asc, F.desc)
@@ -198,5 +216,5 @@ class NeighbourSearch:
 
 def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("group", "id", "owner").agg(
-        F.min("rank").alias("rank"), F.min_by("distance_km", "rank").alias("distance_km")
+        F.min("rank").alias("rank"), F.min_by("chord", "rank").alias("chord")
     )

@@ -7,7 +7,7 @@ narrow pass, and only their rows pay for a plan with more shuffles.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.frequent import frequent_values
@@ -59,11 +59,20 @@ def within_keys(rows: DataFrame, keys: Sequence[str], plan: Plan) -> DataFrame:
     return split_by_heat(rows, keys, lambda ordinary: plan(ordinary.repartition(*keys)), plan)
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, with its values untouched. Each task drops its copies before the shuffle.
+
+    This is faster than `dropDuplicates` on wide rows, and `distinct` would turn -0.0 into 0.0.
+    """
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
 def sorted_without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, in even ranges of the key, ready to be written as few and ordered files."""
     return split_by_heat(
         rows,
         key,
-        lambda ordinary: ordinary.repartitionByRange(*key).dropDuplicates(key),
-        lambda hot: hot.dropDuplicates(key),
+        lambda ordinary: without_copies(ordinary.repartitionByRange(*key), key),
+        lambda hot: without_copies(hot, key),
     )

@@ -1,4 +1,4 @@
-"""What the stored data looks like: its columns, its files, and how two copies differ."""
+"""What the stored data looks like: its columns and its files."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -84,30 +84,3 @@ def catalog_files(file_rows: DataFrame) -> DataFrame:
     )
     latest = files.where("is_snapshot").agg(F.max("file_name")).first()[0]
     return files.withColumn("is_latest", name.eqNullSafe(F.lit(latest)))
-
-
-def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
-    """Compare two copies snapshot by snapshot, as multisets of whole rows.
-
-    Null equals null and NaN equals NaN. A changed row is both missing and extra. Rows are grouped
-    on all their columns and not on a hash, so no difference can hide.
-    """
-    tagged = source.withColumn("in_source", F.lit(True)).unionByName(
-        lake.select(source.columns).withColumn("in_source", F.lit(False))
-    )
-    surplus = F.col("source_rows") - F.col("lake_rows")
-    return (
-        tagged.groupBy(source.columns)
-        .agg(
-            F.count_if("in_source").alias("source_rows"),
-            F.count_if(~F.col("in_source")).alias("lake_rows"),
-        )
-        .groupBy("snapshot_id")
-        .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("lake_rows").alias("lake_rows"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("extra_rows"),
-        )
-        .withColumn("in_sync", F.col("missing_rows") + F.col("extra_rows") == 0)
-    )

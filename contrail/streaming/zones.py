@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.jobs.extract import judged_once
 from contrail.operators.cleaning import clean_states, state_key
 from contrail.operators.responses import extract_states, rejected_responses
+from contrail.operators.skew import without_copies
 from contrail.sources.zones import processed_zone, raw_zone, rejects_zone
 from contrail.streaming.runner import start_batches
 
@@ -36,6 +37,6 @@ def start_transform(
     key = state_key(raw)
 
     def transform(batch: DataFrame, _: int) -> None:
-        zone.add_missing(batch.dropDuplicates(key), key)
+        zone.add_missing(without_copies(batch, key), key)
 
     return start_batches(clean_states(raw), transform, checkpoint, every)

@@ -26,6 +26,7 @@ def run(spark, tmp_path, capsys):
 
 def test_the_jobs_one_by_one(run, tmp_path):
     assert run("transform", status=1) == [f"error: no snapshot in {tmp_path}/raw"]
+    assert "does not exist" in run("extract --responses {}/nowhere", status=1)[-1]
     extracted = [f"{FIRST} written", f"{SECOND} written", f"{THIRD} empty"]
     assert run("extract --responses {}/landed") == extracted
     assert "needs 2" in run("transform --min-rows 2", status=1)[-1]
@@ -33,6 +34,7 @@ def test_the_jobs_one_by_one(run, tmp_path):
     assert run("backfill --last-day 2025-03-10 --max-velocity-kmh 800") == [f"{FIRST} WARN"]
     assert run("report") == run("catch-up") == [f"{FIRST} PASS", f"{SECOND} PASS"]
     assert run("load-raw --container box") == [f"{tmp_path}/lake/box/flights_raw_{SECOND}.parquet"]
+    assert run("reconcile --container box") == [f"{FIRST} missing=2 extra=0"]
     assert len(run("load-processed")) == 2
     assert run("analyze --output {}/analysis") == ["corr_speed_altitude None"]
 

@@ -13,6 +13,7 @@ from contrail.jobs.check import run_quarantine
 from contrail.jobs.extract import EmptySnapshotError, run_extract
 from contrail.jobs.history import compact_history, read_history, run_leg_delays
 from contrail.jobs.load import load_processed, load_raw
+from contrail.jobs.reconcile import reconcile
 from contrail.jobs.transform import (
     QualityError,
     handled_snapshots,
@@ -22,7 +23,6 @@ from contrail.jobs.transform import (
 )
 from contrail.operators.cleaning import clean_states
 from contrail.quality.checks import Thresholds
-from contrail.quality.profile import reconcile
 from contrail.sources.lake import Lake
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.reports import Reports

@@ -1,5 +1,7 @@
 """The speed to expect of an airborne aircraft, given its altitude and its climb."""
 
+from datetime import date
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -62,7 +64,7 @@ def predict_speeds(flights: DataFrame, path: str) -> DataFrame:
     return scored.select(*state_key(flights), "velocity_kmh", predicted)
 
 
-def backtest_speed_model(flights: DataFrame, last_day, path: str, days: int = 7) -> DataFrame:
+def backtest_speed_model(flights: DataFrame, last_day: date, path: str, days: int = 7) -> DataFrame:
     """Train on the states before the `days` that end with `last_day`, and score those days."""
     held_out = F.date_diff(F.lit(last_day), snapshot_day()) < days
     train_speed_model(flights.where(~held_out), path)

@@ -3,7 +3,7 @@
 Such a table grows with the calendar and not with the traffic, so a single window can order it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,6 @@ def every_day(daily: DataFrame) -> DataFrame:
     return span.select(F.explode("days").alias("day")).join(daily, "day", "left")
 
 
-def days_window(first: int, last: int):
+def days_window(first: int, last: int) -> WindowSpec:
     """A window over the calendar days from `first` to `last` days after each row's `day`."""
     return Window.orderBy(F.unix_date("day")).rangeBetween(first, last)

@@ -81,6 +81,12 @@ def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read().drop("response_id")
 
 
+def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw states read with their stored types and brought to the declared ones."""
+    stored = read_parts(spark, [table_path(data_dir, "raw_states")])
+    return conform.conform(stored, schemas.RAW_STATES)
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw states of the newest snapshot."""
     source = open_raw(spark, table_path(data_dir, "raw_states"))

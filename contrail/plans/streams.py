@@ -1,7 +1,10 @@
 """The streaming jobs, each run until it has caught up with a table of the data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from contrail import schemas
 from contrail.operators.cleaning import has_coordinates
@@ -20,7 +23,7 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_stream(spark, table_path(data_dir, "raw_states"))
 
 
-def _caught_up(start, stream: DataFrame) -> MergeTable:
+def _caught_up(start: Callable[..., StreamingQuery], stream: DataFrame) -> MergeTable:
     """Run a job that keeps a table until its input is used up, and return the table."""
     folder = scratch_folder(stream.sparkSession, "stream")
     table = MergeTable(stream.sparkSession, join(folder, "table"))

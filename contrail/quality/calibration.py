@@ -1,6 +1,6 @@
 """Speed limits learned from the data, as an alternative to one fixed threshold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contrail.functions.numbers import round_down
@@ -46,7 +46,7 @@ def calibrate_speed_limits(
             return bands.drop("left")
 
 
-def _clip(speeds: DataFrame, band, sigmas: float) -> DataFrame:
+def _clip(speeds: DataFrame, band: WindowSpec, sigmas: float) -> DataFrame:
     copies, offset = F.col("copies"), F.col("velocity_kmh") - F.col("mean_kmh")
     kept_rows = F.sum(copies).over(band)
     mean = F.sum(copies * F.col("velocity_kmh")).over(band) / kept_rows

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.naming import SNAPSHOT_ID_FORMAT
 from contrail.schemas import QUALITY_REPORT, THRESHOLDS
@@ -67,7 +68,7 @@ def export_csv(result: DataFrame, folder: str, name: str) -> str:
     return target
 
 
-def read_csv(spark: SparkSession, location: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """A result that `export_csv` wrote."""
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
     return reader.csv(location, multiLine=True, nullValue="\0", mode="FAILFAST")

@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,7 +108,7 @@ class Zone:
             rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
         self._writer(by_snapshot(rows)).mode("append").save()
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.to(self.schema).write.format("parquet")
         return writer.partitionBy("snapshot_id").option("path", self.folder)
 

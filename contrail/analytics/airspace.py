@@ -8,7 +8,13 @@ from contrail.functions.codes import tidy_code
 from contrail.functions.geo import on_map
 from contrail.functions.numbers import nan_to_null
 from contrail.functions.times import follows_within, snapshot_day
-from contrail.operators.cleaning import distinct_states, is_airborne, measured, state_key
+from contrail.operators.cleaning import (
+    distinct_states,
+    is_airborne,
+    measured,
+    numbered_within_snapshots,
+    state_key,
+)
 from contrail.operators.graph import connected_components
 from contrail.operators.proximity import NeighbourSearch, nearest_place
 from contrail.operators.runs import RunRule, label_runs
@@ -131,8 +137,12 @@ def airport_movements(raw: DataFrame, airports: DataFrame, radius_km: float = 10
 
 
 def nearest_traffic(raw: DataFrame, radius_km: float = 25, height_metres: float = 300) -> DataFrame:
-    """For each airborne state, the closest other aircraft at about its height in its snapshot."""
-    airborne = measured(raw.where(is_airborne() & on_map()), "icao24")
+    """For each airborne state, the closest other aircraft at about its height in its snapshot.
+
+    Both are identified by their position within the snapshot, not within a response.
+    """
+    states = numbered_within_snapshots(raw)
+    airborne = measured(states.where(is_airborne() & on_map()), "icao24")
     points = distinct_states(
         measured(airborne, "baro_altitude", keep_nan=False),
         F.col("icao24").alias("owner"),

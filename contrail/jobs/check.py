@@ -29,11 +29,12 @@ def run_quality_reports(
 def run_quarantine(
     flights: DataFrame, valid: str, quarantine: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Split processed states into two tables, replacing both, and return the quarantine.
+    """Split processed states into two new tables, and return the quarantine.
 
     The quarantine holds the invalid states whole, with the `reasons` that they are there for.
+    It is an error if either location exists.
     """
     judged = checks.with_reasons(flights, thresholds)
-    judged.where(F.isnull("reasons")).drop("reasons").write.parquet(valid, mode="overwrite")
-    judged.where(F.isnotnull("reasons")).write.parquet(quarantine, mode="overwrite")
+    judged.where(F.isnull("reasons")).drop("reasons").write.parquet(valid)
+    judged.where(F.isnotnull("reasons")).write.parquet(quarantine)
     return flights.sparkSession.read.schema(judged.schema).parquet(quarantine)

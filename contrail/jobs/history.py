@@ -11,7 +11,7 @@ from contrail.operators.conform import conform, conform_legacy
 from contrail.operators.legs import delay_table
 from contrail.operators.skew import sorted_without_copies
 from contrail.schemas import RAW_ZONE
-from contrail.sources.files import FileSystem
+from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import empty_frame
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.scratch import materialize
@@ -49,12 +49,13 @@ def compact_history(raw: DataFrame, legacy: DataFrame, history: str) -> None:
 
 
 def run_leg_delays(
-    revisions: DataFrame, carriers: DataFrame, airports: DataFrame, output: str
+    revisions: DataFrame, carriers: DataFrame, airports: DataFrame, folder: str
 ) -> DataFrame:
-    """Replace the table of leg delays, partitioned by `flight_date`, and return it as stored.
+    """Replace the table `leg_delays` in a folder, and return it as stored.
 
-    Legs without a date lie in Spark's default partition.
+    It is partitioned by `flight_date`. Legs without a date lie in Spark's default partition.
     """
+    output = join(folder, "leg_delays")
     delays = delay_table(revisions, carriers, airports)
     by_date = delays.hint("rebalance", "flight_date")
     by_date.write.option("partitionOverwriteMode", "static").parquet(

@@ -1,6 +1,6 @@
 """From raw aircraft states to processed ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import codes
@@ -65,6 +65,26 @@ def distinct_states(states: DataFrame, *columns: str | Column) -> DataFrame:
     return states.select(*state_key(states), *columns).distinct()
 
 
+def numbered_within_snapshots(states: DataFrame) -> DataFrame:
+    """The states with a `state_pos` that runs on through the responses of a snapshot, by their ids.
+
+    States without a `response_id` column are numbered that way already. The window sees one row per
+    response, not the states.
+    """
+    if "response_id" not in states.columns:
+        return states
+    response = F.struct("snapshot_id", "response_id")
+    sizes = states.groupBy("snapshot_id", "response_id").agg(F.max("state_pos").alias("last"))
+    size = F.col("last").cast("long") + 1
+    before = F.sum(size).over(Window.partitionBy("snapshot_id").orderBy("response_id")) - size
+    offsets = sizes.select(response.alias("response"), before.alias("offset"))
+    return (
+        states.join(offsets, response == F.col("response"))
+        .withColumn("state_pos", (F.col("state_pos") + F.col("offset")).cast("int"))
+        .drop("response_id", "response", "offset")
+    )
+
+
 def standardize(flights: DataFrame) -> DataFrame:
     """The times of each state as timestamps, and its callsign split into carrier and number."""
     contact_time = timestamp_at("last_contact")

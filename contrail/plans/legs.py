@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.analytics import delays, network
 from contrail.jobs.history import run_leg_delays
 from contrail.plans import inputs
-from contrail.sources.files import join
 from contrail.sources.scratch import scratch_folder
 from contrail.sources.tables import read_table
 
@@ -13,7 +12,7 @@ from contrail.sources.tables import read_table
 def leg_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean row per leg, with standard codes and delays, and return the table."""
     tables = (read_table(spark, data_dir, name) for name in ("flight_legs", "carriers", "airports"))
-    return run_leg_delays(*tables, join(scratch_folder(spark, "legs"), "delays"))
+    return run_leg_delays(*tables, scratch_folder(spark, "legs"))
 
 
 def delay_by_carrier_airport(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,13 @@ class FileSystem:
     def is_file(self, location: str) -> bool:
         return self._fs.isFile(self._path(location))
 
+    def real_name(self, location: str) -> str:
+        """The name of a file or folder, with `.` and `..` resolved. The root has none."""
+        name = self._fs.makeQualified(self._path(location)).getName()
+        if name in ("", ".", ".."):
+            raise ValueError(f"{location} has no name")
+        return name
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it doesn't exist."""
         if not self.exists(folder):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import SparkSession
 
 from contrail import naming, schemas
-from contrail.sources.files import FileSystem, base_name, join
+from contrail.sources.files import FileSystem, join
 from contrail.sources.named import NamedSnapshots, part_files, read_parts
 
 CONTAINER_VARIABLE = "CONTRAIL_LAKE_CONTAINER"
@@ -43,9 +43,9 @@ class Lake:
 
         An earlier copy is replaced. The rows are kept, the names of the part files are not.
         """
-        exists = FileSystem(self.spark, dataset).exists(dataset)
-        if not exists or not part_files(self.spark, [dataset]):
+        source = FileSystem(self.spark, dataset)
+        target = join(self.processed.folder, source.real_name(dataset))
+        if not source.exists(dataset) or not part_files(self.spark, [dataset]):
             raise FileNotFoundError(f"no Parquet files in {dataset}")
-        target = join(self.processed.folder, base_name(dataset))
         read_parts(self.spark, [dataset]).write.parquet(target, mode="overwrite")
         return target

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,6 +34,36 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, finished_cases):
+    """Gives the outcome of `check(session, name)` for a test that is parametrized by `name`.
+
+    On small data a query mostly waits for planning, so the first case runs all selected cases of
+    its test at once, each in its own session. Streams take turns, because PySpark sets up its
+    callbacks without a lock.
+    """
+
+    def outcome(check):
+        test = request.function
+        if test not in finished_cases:
+            cases = [item for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+                finished_cases[test] = {
+                    name: (streams if name.startswith("stream_") else batches).submit(
+                        check, spark.newSession(), name
+                    )
+                    for name in (case.callspec.params["name"] for case in cases)
+                }
+        return finished_cases[test][request.node.callspec.params["name"]].result()
+
+    return outcome
+
+
 @pytest.fixture
 def zones(tmp_path):
     return Locations.under(str(tmp_path))

@@ -64,14 +64,20 @@ def extreme_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_without_rows(spark, empty_dir, name):
+def test_without_rows(side_by_side, empty_dir, name):
+    def rows(spark, query):
+        return QUERIES[query](spark, empty_dir).collect()
+
     if name in NEED_A_SNAPSHOT:
         with pytest.raises(FileNotFoundError):
-            QUERIES[name](spark, empty_dir)
+            side_by_side(rows)
     else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert len(side_by_side(rows)) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", COMPUTE_WITH_STATES)
-def test_extreme_values_raise_no_error(spark, extreme_dir, name):
-    QUERIES[name](spark, extreme_dir).write.format("noop").mode("overwrite").save()
+def test_extreme_values_raise_no_error(side_by_side, extreme_dir, name):
+    def run(spark, query):
+        QUERIES[query](spark, extreme_dir).write.format("noop").mode("overwrite").save()
+
+    side_by_side(run)

@@ -62,6 +62,10 @@ def test_correlation(spark, pairs, expected):
     assert_same_rows(result.collect(), [(expected,)])
 
 
+def test_the_tests_do_not_run_in_utc(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def test_snapshot_ids_are_utc_even_in_an_hour_the_session_skips(spark):
     instants = [
         datetime(2025, 3, 9, 2, 30, 59, 999999, timezone.utc),

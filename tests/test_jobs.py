@@ -240,10 +240,12 @@ def test_the_delay_table_keeps_undated_legs_and_is_replaced_whole(spark, tmp_pat
     def run(*legs):
         tables = (schemas.FLIGHT_LEGS, legs), (schemas.CARRIERS, []), (schemas.AIRPORTS, [])
         inputs = (frame(spark, rows, schema) for schema, rows in tables)
-        return tuples(run_leg_delays(*inputs, str(tmp_path / "delays")), "leg_id", "flight_date")
+        return tuples(run_leg_delays(*inputs, str(tmp_path)), "leg_id", "flight_date")
 
+    (tmp_path / "other.txt").write_text("kept")
     assert run(leg(1), leg(2, sched_departure=None)) == [(1, date(2025, 3, 10)), (2, None)]
     assert run(leg(3, departs=720)) == [(3, date(2025, 3, 11))]
+    assert (tmp_path / "other.txt").read_text() == "kept"
 
 
 def test_an_older_state_never_replaces_a_newer_one(spark, tmp_path):

@@ -5,9 +5,11 @@ import random
 
 import pytest
 
+from contrail.analytics.airspace import nearest_traffic
 from contrail.operators.proximity import NeighbourSearch, nearest_place
+from contrail.schemas import RAW_ZONE
 from tests.comparison import assert_same_rows
-from tests.rows import frame
+from tests.rows import frame, state, tuples
 
 POINTS = "group string, id int, owner string, longitude double, latitude double, height double"
 
@@ -57,6 +59,22 @@ def test_nearest_neighbours_in_crowds_piles_and_at_the_edges_of_the_map(spark, c
     assert_same_rows(found.collect(), brute_force(points))
 
 
+def test_aircraft_from_different_responses_of_a_snapshot_find_each_other(spark):
+    places = [(7, 0, 8.0), (7, 1, 60.0), (9, 0, 60.1), (9, 0, 60.1), (9, 1, 8.1), (None, 0, 8.15)]
+    states = [
+        state(response_id=response, state_pos=position, icao24=f"at {east}", longitude=east)
+        for response, position, east in places
+    ]
+    found = nearest_traffic(frame(spark, states, RAW_ZONE))
+    assert tuples(found, "state_pos", "icao24", "other_state_pos", "other_icao24") == [
+        (0, "at 8.15", 4, "at 8.1"),
+        (1, "at 8.0", 4, "at 8.1"),
+        (2, "at 60.0", 3, "at 60.1"),
+        (3, "at 60.1", 2, "at 60.0"),
+        (4, "at 8.1", 0, "at 8.15"),
+    ]
+
+
 def test_nearest_place_across_the_meridian_and_on_a_tie(spark):
     located = "longitude double, latitude double"
     places = [("far", 179.95, 0), ("near", -179.99, 0), ("twin b", 5, 5), ("twin a", 5, 5)]

@@ -21,20 +21,23 @@ SPLIT_BY_HEAT = [
 ]
 
 
-def check(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+def matches_its_statement(data_dir):
+    def check(spark, name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
+
+    return check
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+def test_on_odd_rows(side_by_side, odd_dir, name):
+    side_by_side(matches_its_statement(odd_dir))
 
 
 @pytest.mark.parametrize("name", SPLIT_BY_HEAT)
 def test_with_hot_keys(spark, odd_dir, hot_keys, name):
-    check(spark, odd_dir, name)
+    matches_its_statement(odd_dir)(spark, name)
 
 
 @pytest.mark.parametrize("name", statement_names())
-def test_on_the_sample_feed(spark, data_root, name):
-    check(spark, f"{data_root}/sf0.01", name)
+def test_on_the_sample_feed(side_by_side, data_root, name):
+    side_by_side(matches_its_statement(f"{data_root}/sf0.01"))

@@ -117,6 +117,16 @@ def test_any_file_or_folder_can_be_published_as_a_dataset(spark, zones, tmp_path
             lake.publish_dataset(str(tmp_path / name))
 
 
+def test_a_dataset_is_never_published_over_the_folder_above(spark, zones, tmp_path):
+    lake = Lake(spark, zones.lake)
+    write_file(tmp_path / "set" / "inner" / "part.parquet", [state()], schemas.STATE)
+    assert lake.publish_dataset(f"{tmp_path}/set/inner/.") == f"{lake.root}/processed/inner"
+    assert lake.publish_dataset(f"{tmp_path}/set/inner/..") == f"{lake.root}/processed/set"
+    assert {path.name for path in Path(lake.root, "processed").iterdir()} == {"inner", "set"}
+    with pytest.raises(ValueError, match="no name"):
+        lake.publish_dataset("/")
+
+
 def test_reports_are_json_with_their_time_and_thresholds_and_are_all_kept(spark, zones):
     reports, raw = Reports(spark, zones.reports), snapshots(spark, first=1, second=2)
     now = datetime(2025, 3, 12, 1, 0, 0, 5, timezone(timedelta(hours=2)))

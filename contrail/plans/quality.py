@@ -60,6 +60,7 @@ def raw_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_custom_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot graded under each named set of threshold overrides."""
+    # The sets are a handful of settings, which become literals of the query.
     settings = [row.asDict() for row in read_table(spark, data_dir, "threshold_sets").collect()]
     names = [overrides.pop("set_name") for overrides in settings]
     sets = dict(zip(names, map(Thresholds.from_overrides, settings)))

@@ -41,6 +41,7 @@ from tests.rows import (
     response,
     responses,
     rows_per_snapshot,
+    session_setting,
     state,
     tuples,
     values,
@@ -244,7 +245,8 @@ def test_the_delay_table_keeps_undated_legs_and_is_replaced_whole(spark, tmp_pat
 
     (tmp_path / "other.txt").write_text("kept")
     assert run(leg(1), leg(2, sched_departure=None)) == [(1, date(2025, 3, 10)), (2, None)]
-    assert run(leg(3, departs=720)) == [(3, date(2025, 3, 11))]
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        assert run(leg(3, departs=720)) == [(3, date(2025, 3, 11))]
     assert (tmp_path / "other.txt").read_text() == "kept"
 
 

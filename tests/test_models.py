@@ -142,6 +142,25 @@ def test_the_forecast_ignores_held_out_counts(spark, odd_dir):
     assert full == thin and all(0 < row[-1] < math.inf for row in full)
 
 
+def test_corridors_follow_the_routes_that_carriers_record(spark, sample):
+    assigned = corridors.assign_corridors(corridors.straight_tracks(inputs.raw(spark, sample)))
+    select = """
+        SELECT icao24, origin || ' ' || destination AS route,
+            epoch(actual_departure) AS departure, epoch(actual_arrival) AS arrival
+        FROM legs WHERE NOT cancelled
+    """
+    tracks = assigned.select("corridor_id", "icao24", "track_start").toPandas()
+    flown = tracks.merge(exact(sample, select).dropna(), on="icao24")
+    flown = flown.query("departure <= track_start <= arrival")
+
+    def share_with_the_majority(group, label):
+        return flown.groupby([group, label]).size().groupby(group).max().sum() / len(flown)
+
+    assert len(flown) > 5000
+    assert share_with_the_majority("corridor_id", "route") > 0.5
+    assert share_with_the_majority("route", "corridor_id") > 0.5
+
+
 def test_partial_tracks_join_up_while_opposite_and_crossing_ones_stay_apart(spark):
     rng = random.Random(6)
     routes = {

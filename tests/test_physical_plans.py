@@ -52,7 +52,7 @@ def test_one_scan_and_few_shuffles(spark, odd_dir, name, shuffles):
 
 def test_a_good_body_is_parsed_once(spark, odd_dir):
     plan = plan_of(QUERIES["decode_states"](spark, odd_dir))
-    assert len(re.findall(r"StructField\(states,ArrayType", plan.split("from_json", 1)[1])) <= 2
+    assert plan.count("StructField(states,ArrayType") == 1
 
 
 def test_a_sample_is_cut_down_before_the_shuffle(spark, odd_dir):

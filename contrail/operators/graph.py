@@ -1,37 +1,23 @@
 """Iterative algorithms on edge tables with the columns `source` and `target`.
 
-Each runs until it has converged and checkpoints as it goes, so plans stay short and a lost
-executor costs one pass at most.
+Each runs until it has converged and stores its state as it goes, so plans stay short and a lost
+executor costs one pass at most. Edges are stored as tables, whose size Spark knows when it picks a
+join, and whose hot nodes it splits.
 """
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.sources.scratch import checkpoint, materialize
 
-# Up to this many links a graph is too small to spread. Its links are then broadcast and its values
-# stay in one partition, so the same steps run without a shuffle between them.
-SMALL_GRAPH = 200_000
-
 # How many steps along the links run between two checkpoints.
 _STEPS_PER_PASS = 6
 
 
-def _propagate(values: DataFrame, links: DataFrame, is_small: bool, *received: Column) -> DataFrame:
-    """One pass, in each step of which every node aggregates the values its links bring it."""
-    if is_small:
-        values, links = values.coalesce(1), F.broadcast(links)
-    receiver = F.col("target").alias("source")
-    for _ in range(_STEPS_PER_PASS):
-        values = values.join(links, "source").groupBy(receiver).agg(*received)
-    return checkpoint(values).coalesce(1) if is_small else checkpoint(values)
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, small: int = SMALL_GRAPH
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The outgoing `weight` and the PageRank `score` of each `node`. Edges are distinct pairs.
 
     A node passes its score on in proportion to the `weight` of its edges; one without edges
@@ -40,22 +26,25 @@ def page_rank(
     What is spread evenly only changes the scale of the fixed point. So each step gives every node 1
     plus what its edges bring, which needs no global sum, and the scores are scaled at the end.
     """
-    edges = checkpoint(edges)
+    edges = materialize(edges)
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
-    nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight").alias("total")))
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("total")))
     passing = edges.join(nodes, "source").select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
     # Each node also gets a link to itself that passes nothing on, which keeps it in every step.
-    links = checkpoint(passing.union(nodes.select("source", "source", F.lit(None))))
-    is_small = links.count() <= small
+    links = materialize(passing.union(nodes.select("source", "source", F.lit(None))))
 
     score, start = F.col("score"), F.col("start")
+    receiver = F.col("target").alias("source")
     received = (1 + F.coalesce(F.sum(score * F.col("share")), F.lit(0.0))).alias("score")
     kept = F.max(F.when(F.isnull("share"), start)).alias("start")
     scores, moved_before = nodes.withColumn("score", F.lit(1 / (1 - damping))), None
     while True:
-        scores = _propagate(scores.withColumn("start", score), links, is_small, received, kept)
+        scores = scores.withColumn("start", score)
+        for _ in range(_STEPS_PER_PASS):
+            scores = scores.join(links, "source").groupBy(receiver).agg(received, kept)
+        scores = materialize(scores)
         total, moved = scores.agg(F.sum(score), F.sum(F.abs(score - start))).first()
         if total is None or moved < tolerance * total:
             ranks = nodes.join(scores, "source").select("source", "total", score / total)
@@ -72,17 +61,17 @@ def page_rank(
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """The fewest `hops` from each `source` to every other `target` that it can reach.
 
-    A breadth-first search from all nodes at once, in which only the newest paths are extended.
+    A breadth-first search from all nodes at once. Only the newest paths are extended, and only
+    their extensions are grouped and looked up among the pairs found so far.
     """
-    edges = checkpoint(edges.select("source", "target").where("source != target").distinct())
+    pair = ["source", "target"]
+    edges = materialize(edges.select(pair).where("source != target").distinct())
     onward = edges.toDF("target", "next")
-    onward = F.broadcast(onward) if edges.count() <= SMALL_GRAPH else onward
     frontier = found = edges.withColumn("hops", F.lit(1))
     for hops in count(2):
-        extended = frontier.join(onward, "target").select("source", "next", F.col("hops") + 1)
-        paths = found.union(extended)
-        shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        frontier = checkpoint(shortest.where(f"hops = {hops} and source != target"))
+        reached = frontier.join(onward, "target").select("source", "next").toDF(*pair)
+        new = reached.where("source != target").distinct().join(found, pair, "left_anti")
+        frontier = materialize(new.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             return found
         found = found.union(frontier)
@@ -90,31 +79,29 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
             found = checkpoint(found)
 
 
-def connected_components(edges: DataFrame, small: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, the least node connected to it.
 
-    In each pass a node takes the label with the least hash within a few steps of it, and nodes with
-    equal labels are contracted to one. The hash makes any graph shrink by a constant factor, even a
-    long path, as in Bögeholz et al., "In-database connected component analysis" (2020).
+    In each pass a node takes as its label the neighbour with the least hash, and nodes with equal
+    labels are contracted to one. The hash makes any graph shrink by a constant factor, even a long
+    path, as in Bögeholz et al., "In-database connected component analysis" (2020).
     """
     ends = ("source", "target")
-    all_ways = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a in ends for b in ends]
-    links = checkpoint(edges.select(F.inline(F.array(*all_ways))).toDF(*ends).distinct())
-
-    def unlabelled(graph: DataFrame) -> DataFrame:
-        return graph.where("source = target").toDF("source", "label")
-
-    members = unlabelled(links).toDF("node", "source")
-    least = F.min_by("label", F.xxhash64("label")).alias("label")
-    while True:
-        size, unmerged = links.agg(F.count("*"), F.count_if(F.expr("source != target"))).first()
-        if not unmerged:
-            break
-        labels = _propagate(unlabelled(links), links, size <= small, least)
-        members = members.join(labels, "source").select("node", F.col("label").alias("source"))
-        relabelled = links.join(labels, "source").join(labels.toDF("target", "other"), "target")
-        # A checkpoint would inherit the joins' size estimate, whose digits multiply in each pass.
-        links = materialize(relabelled.select("label", "other").toDF(*ends).distinct())
-    members = checkpoint(members)
-    components = members.groupBy("source").agg(F.min("node").alias("component"))
-    return members.join(components, "source").drop("source")
+    all_ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a in ends for b in ends]
+    links, passes = materialize(edges.select(*ends)), []
+    while not (passes and links.isEmpty()):
+        least = F.min_by("near", F.xxhash64("near", F.lit(len(passes)))).alias("label")
+        labels = materialize(links.select(F.inline(F.array(*all_ways))).groupBy("node").agg(least))
+        passes.append(labels)
+        relabelled = links.join(labels.toDF("source", "a"), "source")
+        relabelled = relabelled.join(labels.toDF("target", "b"), "target").where("a != b")
+        contracted = relabelled.select(F.least("a", "b"), F.greatest("a", "b")).toDF(*ends)
+        links = materialize(contracted.distinct())
+
+    def followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        onward = earlier.join(later.toDF("label", "last"), "label", "left")
+        return onward.select("node", F.coalesce("last", "label").alias("label"))
+
+    members = materialize(reduce(followed, reversed(passes)))
+    components = materialize(members.groupBy("label").agg(F.min("node").alias("component")))
+    return members.join(components, "label").drop("label")

@@ -12,6 +12,7 @@ chance of at least `s / (t + w - 1)`, however the shingles are scattered over th
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +46,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _map_shingles(words: Column, length: Column | int, convert) -> Column:
-    count = F.greatest(F.size(words) - length + 1, F.lit(0))
-    return F.transform(F.slice(words, 1, count), lambda _, i: convert(F.slice(words, i + 1, length)))
+def _map_shingles(words: Column, length: Column, convert: Callable[[Column], Column]) -> Column:
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
+    return F.transform(firsts, lambda _, i: convert(F.slice(words, i + 1, length)))
 
 
 def _shingles(words: Column, length: Column) -> Column:
@@ -58,8 +59,11 @@ def _word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingle_hashes(word_hashes: Column, length: Column | int) -> Column:
-    return _map_shingles(word_hashes, length, F.xxhash64)
+def _shingle_hashes(word_hashes: Column, length: int) -> Column:
+    """The same values as hashing slices of this length, in less than half the time."""
+    count = F.greatest(F.size(word_hashes) - length + 1, F.lit(0))
+    shifted = (F.slice(word_hashes, skip + 1, count) for skip in range(length))
+    return F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
 
 
 def _permuted(shingle_hash: Column) -> Column:
@@ -94,10 +98,10 @@ class PassageIndex:
             "passage_id",
             "length",
             F.array_distinct(_shingles(words, length)).alias("shingles"),
-            _shingle_hashes(F.col("hashes"), length).alias("hashes"),
+            _map_shingles(F.col("hashes"), length, F.xxhash64).alias("hashes"),
         )
         size = F.size("shingles")
-        width = F.when(size == 1, 1).when(size < 4, 4).when(size < 16, 8).otherwise(MAX_WIDTH)
+        width = F.when(size == 1, 1).when(size < MAX_WIDTH, MAX_WIDTH // 2).otherwise(MAX_WIDTH)
         self._passages = store(shingled.withColumn("width", width))
 
         least_shared = F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1))

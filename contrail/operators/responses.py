@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 
 from contrail.functions.numbers import is_finite
 from contrail.functions.times import snapshot_id_at
+from contrail.operators.marks import by_mark
 from contrail.schemas import REJECTS, RESPONSES, STATE
 
 ACCEPTED = "accepted"
@@ -55,19 +56,38 @@ def _outcome(failed: Column, parsed: Column, states: Column) -> Column:
     )
 
 
+def _request_failed() -> Column:
+    return F.isnull("http_status") | F.col("http_status").between(400, 599)
+
+
+def _once_each(responses: DataFrame) -> DataFrame:
+    """One delivery of each `response_id`, and the number of its `deliveries`.
+
+    If they differ, the earliest one that didn't fail counts. Repeated ids are found on the id
+    column alone, and only their bodies are shuffled.
+    """
+    responses, id_hash = responses.select(RESPONSES.fieldNames()), F.xxhash64("response_id")
+    repeated = responses.groupBy("response_id").count().where("count > 1").select(id_hash)
+    single, suspects = (by_mark(responses, id_hash, repeated, hit) for hit in (False, True))
+    details = [name for name in responses.columns if name != "response_id"]
+    best = F.min(F.struct(_request_failed().alias("failed"), *details)).alias("best")
+    chosen = suspects.groupBy("response_id").agg(best, F.count("*").alias("deliveries"))
+    chosen = chosen.select("response_id", *(f"best.{name}" for name in details), "deliveries")
+    return chosen.unionByName(single.withColumn("deliveries", F.lit(1)))
+
+
 def judge_responses(responses: DataFrame) -> DataFrame:
     """One row per response, however often it was delivered, with its outcome.
 
     A response is accepted or rejected as a whole. Its longest state must have exactly the declared
     number of values. `states` is kept, as text, for accepted responses, `body` for rejected ones.
     """
-    failed = F.isnull("http_status") | F.col("http_status").between(400, 599)
+    failed = _request_failed()
     document = _parse(F.when(~failed, F.col("body")), "array<array<string>>")
     states = F.get(F.col("parsed.documents"), 0)["states"]
     outcome = F.col("outcome")
     return (
-        responses.groupBy(RESPONSES.fieldNames())
-        .agg(F.count("*").alias("deliveries"))
+        _once_each(responses)
         # A generator keeps the optimizer from copying the parse into each filter that follows.
         .select("*", F.explode(F.array(document)).alias("parsed"))
         .withColumn("outcome", _outcome(failed, F.col("parsed"), states))

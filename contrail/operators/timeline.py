@@ -9,14 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.bits import bit_of, word_of
 from contrail.functions.numbers import floor_div
 from contrail.functions.times import follows_within
+from contrail.operators.marks import by_mark
 from contrail.operators.skew import within_keys
 
-# The most rows that the filter in `near_in_time` can have.
-_FILTER_WORDS = 2**20
-
 # `summarize_intervals` joins on blocks of this many cells, each of which is a cell of the next
 # level. It adds levels until no interval spans more than so many blocks.
 _CELLS_PER_BLOCK = 4096
@@ -63,22 +60,11 @@ def merge_spans(
 def near_in_time(rows: DataFrame, marks: DataFrame, key: str, time: str, reach: int) -> DataFrame:
     """The rows at most `reach` seconds after one of the `marks` of their key, and a few others.
 
-    It thins out a table before a shuffle. The marks are hashed into a bit set of a fixed size, so
-    their broadcast is bounded; with very many marks the filter just lets more through.
+    It thins out a table before a shuffle, and shuffles none of it.
     """
-
-    def hashed(slot: Column) -> Column:
-        return F.pmod(F.xxhash64(key, slot), F.lit(64 * _FILTER_WORDS))
-
     slot = floor_div(time, reach)
-    words = (
-        marks.select(F.explode(F.array(hashed(slot), hashed(slot + 1))).alias("mark"))
-        .groupBy(word_of("mark").alias("word"))
-        .agg(F.bit_or(bit_of("mark")).alias("bits"))
-    )
-    is_marked = F.col("bits").bitwiseAND(bit_of(hashed(slot))) != 0
-    in_word = word_of(hashed(slot)) == F.col("word")
-    return rows.join(F.broadcast(words), in_word & is_marked, "left_semi")
+    reached = F.explode(F.array(F.xxhash64(key, slot), F.xxhash64(key, slot + 1)))
+    return by_mark(rows, F.xxhash64(key, slot), marks.select(reached))
 
 
 def summarize_intervals(

@@ -52,6 +52,14 @@ def test_a_response_counts_once_but_its_repeated_states_all_count(spark):
     assert tuples(unnest_states(judged), "state_pos") == [(0,), (1,)]
 
 
+def test_of_differing_deliveries_the_earliest_that_did_not_fail_counts(spark):
+    deliveries = [response(1, body(*[values()] * (3 - day)), day) for day in (2, 0, 1)]
+    rows = [*deliveries, response(1, GOOD, day=-1, status=503), response(2, GOOD)]
+    judged = judge_responses(responses(spark, rows).repartition(3))
+    found = tuples(judged, "response_id", "snapshot_id", "deliveries", "state_count")
+    assert found == [(1, FIRST, 4, 3), (2, FIRST, 1, 1)]
+
+
 def test_values_survive_the_trip_through_json(spark):
     sent = values(origin_country='Côte "d\\u" 𝒁', sensors=[3, None, 3], last_contact=2**63 - 1)
     (state,) = decoded(spark, sent)

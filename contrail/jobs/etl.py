@@ -13,6 +13,8 @@ from contrail.jobs.locations import Locations
 from contrail.jobs.transform import process_snapshots
 from contrail.quality.checks import DEFAULT_THRESHOLDS, FAIL, Thresholds
 from contrail.sources.files import FileSystem, join
+from contrail.sources.lake import Lake
+from contrail.sources.zones import processed_zone
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +62,10 @@ def run_etl(
 ) -> dict[str, str]:
     """Take landed responses all the way to the lake, and return the status of each snapshot.
 
-    A snapshot that is empty or fails its checks is published neither raw nor processed, and
-    doesn't stop the others. With the journal of a run that stopped, finished stages are skipped.
-    A stage that was cut off is run again, which is safe because each replaces its own output.
+    A snapshot that is empty or fails its checks is published neither raw nor processed, loses
+    the copies that an earlier run published, and doesn't stop the others. With the journal of a run
+    that stopped, finished stages are skipped. A stage that was cut off is run again, which is safe
+    because each replaces its own output.
     """
     spark = responses.sparkSession
     journal = journal or Journal(spark, locations, uuid.uuid4().hex)
@@ -76,6 +79,14 @@ def run_etl(
         "transform", lambda: process_snapshots(spark, locations, extracted, thresholds).statuses
     )
     cleared = [snapshot_id for snapshot_id, status in statuses.items() if status != FAIL]
+
+    def withdraw() -> None:
+        published, held_back = Lake(spark, *lake), sorted(set(written) - set(cleared))
+        processed_zone(spark, locations.processed).withdraw(sorted(set(written) - set(extracted)))
+        published.raw.withdraw(held_back)
+        published.processed.withdraw(held_back)
+
+    journal.once("withdraw", withdraw)
     if cleared:
         journal.once("load_raw", lambda: load_raw(spark, locations.raw, *lake, cleared))
         journal.once(

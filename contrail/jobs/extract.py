@@ -41,7 +41,7 @@ def record_rejects(judged: DataFrame, rejects: str) -> dict[str, tuple[int, int]
     counts = {snapshot_id: (states, bad) for snapshot_id, states, bad in tallies.collect()}
     zone = rejects_zone(judged.sparkSession, rejects)
     zone.replace(by_snapshot(rejected_responses(judged)))
-    zone.clear([snapshot_id for snapshot_id, (_, bad) in counts.items() if not bad])
+    zone.withdraw([snapshot_id for snapshot_id, (_, bad) in counts.items() if not bad])
     return counts
 
 
@@ -56,19 +56,22 @@ def run_extract(
 
     Responses fetched in the same second form a snapshot, which replaces an earlier one with its id
     and no other. `limit` keeps only the first states of each response. A snapshot without states
-    is never written; with `on_empty="raise"` it is an error once the others are stored.
+    is never written, and what an earlier run stored for it is withdrawn; with `on_empty="raise"`
+    it is an error once the others are stored.
 
     Returns, for the snapshot of every response, whether it was written.
     """
     if on_empty not in ("skip", "raise"):
         raise ValueError(f"on_empty must be 'skip' or 'raise', not {on_empty!r}")
+    zone = raw_zone(responses.sparkSession, raw)
     with judged_once(responses) as judged:
         states = extract_states(judged, limit)
         counts = record_rejects(judged, rejects)
-        raw_zone(responses.sparkSession, raw).replace(by_snapshot(states))
+        zone.replace(by_snapshot(states))
 
     written = {snapshot_id: accepted > 0 for snapshot_id, (accepted, _) in sorted(counts.items())}
     empty = [snapshot_id for snapshot_id, has_rows in written.items() if not has_rows]
+    zone.withdraw(empty)
     log.info("extracted %d snapshots and skipped %d", len(written) - len(empty), len(empty))
     if on_empty == "raise" and (empty or not written):
         raise EmptySnapshotError(f"no states in {', '.join(empty) or 'any response'}")

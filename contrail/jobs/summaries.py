@@ -21,6 +21,9 @@ _CURRENT_STATE = (
     "velocity_kmh",
 )
 
+# A load rewrites only the buckets of its own aircraft.
+_AIRCRAFT_BUCKETS = 32
+
 _MEASURES = {"velocity": "velocity_kmh", "altitude": "baro_altitude"}
 
 
@@ -37,7 +40,12 @@ def merge_current_states(flights: DataFrame, table: MergeTable, load: str) -> bo
     """
     states = measured(flights, "icao24", "last_contact")
     changes = _newest_states(states.select("icao24", *state_key(states), *_CURRENT_STATE))
-    return table.merge(changes, lambda stored, new: _newest_states(stored.unionByName(new)), load)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _newest_states(stored.unionByName(new))
+
+    bucket = F.pmod(F.xxhash64("icao24"), F.lit(_AIRCRAFT_BUCKETS))
+    return table.merge(changes, combine, load, bucket=bucket)
 
 
 def merge_country_totals(flights: DataFrame, table: MergeTable, load: str) -> bool:

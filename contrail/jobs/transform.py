@@ -14,6 +14,7 @@ from contrail.operators.cleaning import clean_states
 from contrail.quality import checks
 from contrail.quality.checks import DEFAULT_THRESHOLDS, FAIL, Thresholds
 from contrail.sources.files import join
+from contrail.sources.lake import Lake
 from contrail.sources.literals import empty_frame, text_frame
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.reports import Reports
@@ -74,7 +75,7 @@ def process_delivery(
     if verdicts:
         zone = processed_zone(spark, locations.processed)
         zone.replace(grouped(clean_states(raw)))
-        zone.clear([verdict.snapshot_id for verdict in verdicts if not verdict.row_count])
+        zone.withdraw([verdict.snapshot_id for verdict in verdicts if not verdict.row_count])
         Reports(spark, locations.reports).write(grades)
     return Outcome(grades, {verdict.snapshot_id: verdict.status for verdict in verdicts})
 
@@ -103,6 +104,7 @@ def _process_and_publish(
             spark, locations.processed, locations.lake, locations.container, outcome.cleared
         )
     if outcome.blocked:
+        Lake(spark, locations.lake, locations.container).processed.withdraw(outcome.blocked)
         log.warning("held back from the lake: %s", ", ".join(outcome.blocked))
     return outcome
 
@@ -116,7 +118,8 @@ def run_transform(
     """Process and publish one snapshot, by default the latest.
 
     Raises FileNotFoundError if there is none. If it fails its checks, its output and report are
-    stored, nothing is published, and QualityError is raised.
+    stored, nothing is published, a copy from an earlier run is withdrawn from the lake, and
+    QualityError is raised.
     """
     snapshot_id = snapshot_id or open_raw(spark, locations.raw).latest_id()
     outcome = _process_and_publish(spark, locations, [snapshot_id], thresholds)

@@ -5,13 +5,26 @@ They handle names, footers and small bookkeeping files. Rows never pass through
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Where replaced and withdrawn entries of a folder are kept. Spark doesn't read such a name.
+SUPERSEDED = "_superseded"
+
+_CONCURRENCY = 8
+
+
+def concurrently(call: Callable, items: Iterable) -> list:
+    """Make a file-system call for each item, several at a time."""
+    with ThreadPoolExecutor(_CONCURRENCY) as pool:
+        return list(pool.map(call, items))
+
 
 def join(root: str, *names: str) -> str:
     """The location of `names` below `root`."""
@@ -61,6 +74,36 @@ class FileSystem:
         if self._fs.exists(new_name) or not self._fs.rename(self._path(source), new_name):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder."""
+        ends = self._fs, self._path(source), self._fs, self._path(target)
+        if not self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self._conf):
+            raise OSError(f"could not copy {source} to {target}")
+
+    def supersede(self, folder: str, successors: Mapping[str, str | None]) -> None:
+        """Put other files or folders, or nothing, in the place of the named entries of a folder.
+
+        No data is deleted: the old entries are kept below `_superseded`, by the time of this call,
+        for their owner to restore or expire. One whose successor can't be moved is put back.
+        """
+        present = set(self.names(folder)) & set(successors)
+        stamp = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}-"
+        attic = self._make_folder(join(folder, SUPERSEDED), stamp) if present else None
+
+        def swap(name: str) -> None:
+            entry = join(folder, name)
+            if name in present:
+                self.move(entry, join(attic, name))
+            try:
+                if successors[name]:
+                    self.move(successors[name], entry)
+            except Exception:
+                if name in present:
+                    self.move(join(attic, name), entry)
+                raise
+
+        concurrently(swap, successors)
+
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a fresh name, which is removed when the application ends."""
         folder = self._make_folder(parent, prefix)

@@ -4,9 +4,15 @@ The table is cut into buckets, and each bucket has two slots. A merge writes the
 changes to their spare slots, then commits a small file that names the slots in use. A merge that
 stops earlier leaves the previous table readable, and storage stays within twice the table's size.
 There must be one writer at a time.
+
+A commit names only its own load, and every earlier load has a receipt of its own. So a commit has a
+fixed size, and neither commits nor receipts are ever listed.
 """
 
+import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +27,10 @@ MAX_BUCKETS = 512
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class MergeTable:
     """A stored table into which loads are merged exactly once."""
 
@@ -28,6 +38,7 @@ class MergeTable:
         self.spark = spark
         self.folder = folder
         self._commits = join(folder, "_commits")
+        self._receipts = join(folder, "_receipts")
         self._fs = FileSystem(spark, folder)
 
     def version(self) -> int:
@@ -53,12 +64,15 @@ class MergeTable:
 
         `combine(stored, changes)` returns the new rows of the buckets that the changes fall in; it
         may add and change rows, but must leave some in each.
-        A load is known by its `source` and by a `sequence` number that rises within the source;
-        one that was merged before is skipped. `bucket` is an integer computed from the table's
-        key. Choosing one that follows time spares a merge the older parts of the table.
+        A load is known by its `source` and its `sequence` number within the source; one that was
+        merged before is skipped. `bucket` is an integer computed from the table's key. Choosing
+        one that follows time spares a merge the older parts of the table.
         """
         commit = self._last_commit()
-        if commit["loads"].get(source, -1) >= sequence:
+        receipt = f"{hashlib.sha256(source.encode()).hexdigest()}-{sequence}.json"
+        if commit["receipt"] and not self._fs.exists(join(self._receipts, commit["receipt"])):
+            self._fs.create_json(self._receipts, commit["receipt"], commit["version"])
+        if self._fs.exists(join(self._receipts, receipt)):
             return False
         bucket = F.coalesce(F.pmod(F.lit(bucket), F.lit(MAX_BUCKETS)).cast("int"), F.lit(0))
         bucket = bucket.cast("string")
@@ -70,21 +84,27 @@ class MergeTable:
         version = commit["version"] + 1
         self._fs.create_json(
             self._commits,
-            f"{version:012d}.json",
+            _commit_name(version),
             {
                 "version": version,
                 "schema": changes.schema.jsonValue(),
                 "slots": commit["slots"] | spare,
-                "loads": commit["loads"] | {source: sequence},
+                "receipt": receipt,
             },
         )
         return True
 
     def _last_commit(self) -> dict:
-        names = [name for name in self._fs.names(self._commits) if not name.startswith(".")]
-        if not names:
-            return {"version": 0, "slots": {}, "loads": {}}
-        return self._fs.read_json(join(self._commits, names[-1]))
+        """Versions have no gaps, so doubling and then bisecting finds the last in a few probes."""
+
+        def is_missing(version: int) -> bool:
+            return not self._fs.exists(join(self._commits, _commit_name(version)))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if not version:
+            return {"version": 0, "slots": {}, "receipt": None}
+        return self._fs.read_json(join(self._commits, _commit_name(version)))
 
     def _read(self, commit: dict, buckets: Iterable[str], schema: StructType) -> DataFrame:
         slots = commit["slots"]
@@ -99,7 +119,7 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, bucket: Column, slots: dict[str, int]) -> None:
         in_second_slot = [name for name, slot in slots.items() if slot]
-        placed = rows.withColumn("bucket", bucket)
+        placed = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
         placed = placed.withColumn("slot", F.col("bucket").isin(in_second_slot).cast("int"))
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder, mode="overwrite", partitionBy=["bucket", "slot"]

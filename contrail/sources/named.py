@@ -5,9 +5,8 @@ This is the form in which snapshots lie in the lake, and in which older tools le
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,9 @@ from pyspark.sql.types import StructType
 from contrail.functions.times import is_snapshot
 from contrail.naming import snapshot_name, snapshot_name_pattern
 from contrail.operators.conform import conform
-from contrail.sources.files import FileSystem, join
+from contrail.sources.files import FileSystem, concurrently, join
 from contrail.sources.literals import empty_frame
 
-# How many footers are read, or snapshots moved or replaced, at the same time.
-_CONCURRENCY = 8
-
 
 def read_parts(
     spark: SparkSession, locations: Sequence[str], schema: StructType | str | None = None
@@ -36,11 +32,6 @@ def part_files(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     return read_parts(spark, locations, "unread int").inputFiles()
 
 
-def _concurrently(work: Callable, items: Iterable) -> list:
-    with ThreadPoolExecutor(_CONCURRENCY) as pool:
-        return list(pool.map(work, items))
-
-
 class NamedSnapshots:
     """The entries of a folder that are called `<prefix><snapshot id>.parquet`."""
 
@@ -75,7 +66,7 @@ class NamedSnapshots:
         """
         samples = self._sample_files(snapshot_ids)
         groups = defaultdict(list)
-        stored_schemas = _concurrently(self._fs.parquet_schema, samples.values())
+        stored_schemas = concurrently(self._fs.parquet_schema, samples.values())
         for snapshot_id, stored in zip(samples, stored_schemas):
             groups[stored].append(self.location(snapshot_id))
         scans = [self._conformed(read_parts(self.spark, group)) for group in groups.values()]
@@ -84,30 +75,26 @@ class NamedSnapshots:
     def write(self, rows: DataFrame, snapshot_ids: Sequence[str]) -> None:
         """Store the rows of the given snapshots, each replacing an entry of the same name.
 
-        New snapshots, however many, are written by a single job and then moved into place, so
-        that each appears whole. One that is already there is overwritten by a job of its own.
+        However many there are, a single job writes them aside, and they are then moved into
+        place. Each appears whole, and a write that fails leaves all earlier copies as they were.
         """
-        new = sorted(set(snapshot_ids) - set(self.snapshot_ids()))
-        placed = self._write_new(rows, new) if new else set()
-
-        def overwrite(snapshot_id: str) -> None:
-            snapshot = rows.where(F.col("snapshot_id") == snapshot_id)
-            snapshot.write.parquet(self.location(snapshot_id), mode="overwrite")
-
-        _concurrently(overwrite, sorted(set(snapshot_ids) - placed))
-
-    def _write_new(self, rows: DataFrame, snapshot_ids: Sequence[str]) -> set[str]:
         wanted = rows.where(is_snapshot(snapshot_ids)).withColumn("entry", F.col("snapshot_id"))
         with self._fs.temporary_folder(self.folder, "_staging-") as staging:
             wanted.write.parquet(staging, mode="append", partitionBy="entry")
-            staged = {name.removeprefix("entry=") for name in self._fs.names(staging)}
-            placed = staged.intersection(snapshot_ids)
-
-            def place(snapshot_id: str) -> None:
-                self._fs.move(join(staging, f"entry={snapshot_id}"), self.location(snapshot_id))
-
-            _concurrently(place, placed)
-        return placed
+            staged = {id_: join(staging, f"entry={id_}") for id_ in snapshot_ids}
+            with_rows = {join(staging, name) for name in self._fs.names(staging)}
+            if without_rows := sorted(set(staged.values()) - with_rows):
+                rows.limit(0).write.parquet(without_rows[0])
+                concurrently(partial(self._fs.copy, without_rows[0]), without_rows[1:])
+            self._supersede(staged)
+
+    def withdraw(self, snapshot_ids: Sequence[str]) -> None:
+        """Take these snapshots out of the folder, if they are in it."""
+        self._supersede(dict.fromkeys(snapshot_ids))
+
+    def _supersede(self, successors: dict[str, str | None]) -> None:
+        by_name = {snapshot_name(self.prefix, id_): new for id_, new in successors.items()}
+        self._fs.supersede(self.folder, by_name)
 
     def _id_in_path(self) -> str:
         return f".*/{snapshot_name_pattern(self.prefix)}(?:/|$)"

@@ -90,11 +90,11 @@ class Zone:
         """Replace each snapshot that has rows here and leave all others as they are."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def clear(self, snapshot_ids: Sequence[str]) -> None:
-        """Replace the stored rows of these snapshots with none, which `replace` can't do."""
-        for snapshot_id in self.listed(snapshot_ids):
-            nothing = empty_frame(self.spark, self.schema).drop("snapshot_id")
-            nothing.write.parquet(self._partition(snapshot_id), mode="overwrite")
+    def withdraw(self, snapshot_ids: Sequence[str]) -> None:
+        """Take these snapshots out of the zone, which `replace` can't do. It runs no Spark job."""
+        if self._named:
+            self._named.withdraw(snapshot_ids)
+        self._fs.supersede(self.folder, {f"snapshot_id={id_}": None for id_ in snapshot_ids})
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet stored in their snapshot.

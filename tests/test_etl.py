@@ -8,6 +8,7 @@ from contrail.jobs import etl
 from contrail.jobs.etl import Journal, run_etl
 from contrail.sources.lake import Lake
 from contrail.sources.reports import Reports
+from contrail.sources.zones import processed_zone
 from tests.rows import FIRST, SECOND, THIRD, body, response, responses, rows_per_snapshot, values
 
 POLLS = [
@@ -78,3 +79,10 @@ def test_a_failed_stage_is_tried_once_more(spark, zones, stages):
     with pytest.raises(OSError, match="twice"):
         run_etl(responses(spark, POLLS), zones)
     assert calls == {"run_extract": 2, "process_snapshots": 1, "load_raw": 2}
+
+
+def test_polls_that_fail_or_are_empty_in_a_rerun_leave_the_lake(spark, zones):
+    run_etl(responses(spark, [response(day, body(values()), day) for day in range(3)]), zones)
+    assert run_etl(responses(spark, POLLS), zones) == STATUSES
+    assert in_lake(spark, zones) == LAKE
+    assert processed_zone(spark, zones.processed).snapshot_ids() == [FIRST]

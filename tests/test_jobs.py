@@ -78,6 +78,14 @@ def test_an_extract_replaces_its_own_snapshots_and_rejects(spark, zones):
     assert rejects.read().isEmpty()
 
 
+def test_a_poll_that_is_now_rejected_loses_its_earlier_states(spark, zones):
+    polls = [response(day, body(values()), day) for day in (0, 1)]
+    run_extract(responses(spark, polls), zones.raw, zones.rejects)
+    rerun = run_extract(responses(spark, [response(1, "<html>", 1)]), zones.raw, zones.rejects)
+    assert rerun == {SECOND: False}
+    assert raw_zone(spark, zones.raw).snapshot_ids() == [FIRST]
+
+
 @pytest.mark.parametrize("rows", [[], [response(1, body(values())), response(2, None, day=1)]])
 def test_an_empty_poll_can_be_an_error(spark, zones, rows):
     with pytest.raises(EmptySnapshotError):
@@ -109,6 +117,14 @@ def test_a_failing_snapshot_is_reported_and_no_older_one_stands_in(spark, zones)
     assert published(spark, zones) == {}
 
 
+def test_a_published_snapshot_that_now_fails_leaves_the_lake(spark, zones):
+    land(spark, zones, PASSING, WARNING)
+    run_backfill(spark, zones)
+    with pytest.raises(QualityError):
+        run_transform(spark, zones, thresholds=Thresholds(min_rows=3))
+    assert published(spark, zones) == {FIRST: 1}
+
+
 def test_a_raw_file_without_rows_fails(spark, zones):
     write_file(Path(zones.raw, f"flights_raw_{FIRST}.parquet"), [], schemas.STATE)
     with pytest.raises(QualityError):
@@ -264,6 +280,18 @@ def test_an_older_state_never_replaces_a_newer_one(spark, tmp_path):
         assert stored == [("abc001", FIRST, None), ("other", FIRST, 10000)]
 
 
+def test_a_small_load_rewrites_only_the_bucket_of_its_aircraft(spark, tmp_path):
+    def load(name, aircraft, contact):
+        states = [state(icao24=str(n), last_contact=contact) for n in range(aircraft)]
+        summaries.merge_current_states(clean_states(raw_states(spark, states)), table, name)
+        return data_files(tmp_path)
+
+    table = MergeTable(spark, str(tmp_path))
+    before, after = load("all", 200, 1), load("one", 1, 2)
+    assert len(before) > 20 and before < after and len(after - before) == 1
+    assert tuples(table.read().groupBy("last_contact").count()) == [(1, 199), (2, 1)]
+
+
 def test_country_totals_count_a_retried_load_once(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path))
     loads = {"a": [state(velocity=100), state(velocity=NAN)], "b": [state(snapshot_id=THIRD)] * 3}

@@ -15,6 +15,7 @@ from contrail.jobs.check import check_dataset
 from contrail.operators.cleaning import clean_states
 from contrail.quality.checks import Thresholds, grade_snapshots
 from contrail.sources import scratch
+from contrail.sources.files import FileSystem
 from contrail.sources.lake import CONTAINER_VARIABLE, Lake
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.reports import Reports, export_csv
@@ -47,10 +48,12 @@ def test_replacing_a_snapshot_leaves_the_files_of_others(spark, zones):
     zone.replace(snapshots(spark, first=2, second=3))
     untouched = data_files(f"{zones.raw}/snapshot_id={FIRST}")
     zone.replace(snapshots(spark, second=1, third=1))
-    zone.clear([THIRD, "20300101_000000"])
+    zone.withdraw([THIRD, "20300101_000000"])
     assert rows_per_snapshot(zone.read()) == {FIRST: 2, SECOND: 1}
     assert rows_per_snapshot(zone.read([SECOND])) == {SECOND: 1}
-    assert zone.snapshot_ids() == [FIRST, SECOND, THIRD]
+    assert zone.snapshot_ids() == [FIRST, SECOND]
+    assert spark.read.parquet(zones.raw).count() == 3
+    assert len(data_files(f"{zones.raw}/_superseded")) == 1
     assert data_files(f"{zones.raw}/snapshot_id={FIRST}") == untouched
 
 
@@ -100,6 +103,34 @@ def test_the_container_is_the_argument_or_the_environment_or_raw(spark, monkeypa
         Lake(spark, None)
 
 
+def test_republishing_takes_the_same_jobs_for_any_number_of_snapshots(spark, zones):
+    def jobs(days):
+        ids = [f"202503{day:02d}_120000" for day in range(1, days + 1)]
+        rows = raw_states(spark, [state(snapshot_id=id_) for id_ in ids[2:]])
+        lake = Lake(spark, zones.lake)
+        lake.raw.write(rows.union(rows), ids)
+        spark.sparkContext.setJobGroup(zones.lake + str(days), "republish")
+        lake.raw.write(rows, ids)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows_per_snapshot(lake.raw.read()) == dict.fromkeys(ids[2:], 1)
+        assert spark.read.parquet(lake.raw.location(ids[1])).columns == rows.columns
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(zones.lake + str(days)))
+
+    assert 0 < jobs(3) == jobs(12) <= 2
+
+
+def test_a_failed_republication_leaves_the_earlier_copy(spark, zones, monkeypatch):
+    published, move = Lake(spark, zones.lake).raw, FileSystem.move
+    published.write(snapshots(spark, first=2), [FIRST])
+    rows = snapshots(spark, first=3)
+    with pytest.raises(PySparkException):
+        published.write(rows.withColumn("squawk", F.raise_error("lost").cast("string")), [FIRST])
+    monkeypatch.setattr(FileSystem, "move", lambda fs, old, to: move(fs, old.replace("=", ""), to))
+    with pytest.raises(Exception, match="entry"):
+        published.write(rows, [FIRST])
+    assert rows_per_snapshot(published.read()) == {FIRST: 2}
+
+
 def test_any_file_or_folder_can_be_published_as_a_dataset(spark, zones, tmp_path):
     lake, folder = Lake(spark, zones.lake), tmp_path / "set"
     write_file(folder / "a" / "b" / "deep.parquet", [state()] * 2, schemas.STATE)
@@ -187,6 +218,15 @@ def test_a_load_is_merged_once_and_only_into_its_buckets(spark, tmp_path):
     assert len(data_files(tmp_path / "bucket=1")) == 2
 
 
+def test_commits_neither_grow_nor_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "names", None)
+    table = MergeTable(spark, str(tmp_path))
+    for number in range(9):
+        assert table.version() == number and merge(table, [], f"load {number}")
+    assert not any(merge(table, [], f"load {number}") for number in range(9))
+    assert len({path.stat().st_size for path in (tmp_path / "_commits").glob("*.json")}) == 1
+
+
 def test_a_merge_that_stops_leaves_the_previous_table(spark, tmp_path, monkeypatch):
     table = MergeTable(spark, str(tmp_path))
     merge(table, [(1, 1)], "first")

@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.codes import tidy_code
+from contrail.functions.numbers import floor_div
 from contrail.functions.times import minutes_between, utc_date
 
 # A departure or arrival is late from this delay on.
 LATE_MINUTES = 15
 
+_IDS_PER_BUCKET = 2**24
+
+
+def leg_bucket() -> Column:
+    """A bucket that neighbouring ids share, so that revisions of recent legs touch few buckets."""
+    return floor_div("leg_id", _IDS_PER_BUCKET)
+
 
 def current_legs(revisions: DataFrame) -> DataFrame:
     """The highest revision of each leg. Columns that a query doesn't use are never read."""

@@ -79,7 +79,8 @@ def stream_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and mean speed per country in sliding one-hour windows of report time."""
-    return _caught_up(monitors.start_country_traffic, _raw_stream(spark, data_dir)).read()
+    table = _caught_up(monitors.start_country_traffic, _raw_stream(spark, data_dir))
+    return table.read().drop("speed_rows")
 
 
 def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

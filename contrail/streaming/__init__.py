@@ -1,8 +1,8 @@
 """Structured Streaming jobs over folders in which Parquet files land.
 
-Reports arrive days late and none may be dropped, so there are no watermarks. State that stays small
-lives in Spark's state store. State that would grow with the data lives in the output table, of
-which each batch reads only the part it touches.
+Reports arrive days late and none may be dropped, so there are no watermarks, and a state store
+could never forget anything. All state therefore lives in the output table, of which each batch
+reads only the part it touches.
 
 Every `start_*` function returns the running query. It processes what has landed and stops, unless
 `every` asks it to keep polling. Started again with the same checkpoint it resumes, and a batch that

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.functions.numbers import floor_div
-from contrail.operators.legs import current_legs
+from contrail.operators.legs import current_legs, leg_bucket
 from contrail.sources.merge_table import MergeTable
 from contrail.streaming.runner import start_merging
 
-# Legs with neighbouring ids share a bucket, so that revisions of recent legs touch few buckets.
-_IDS_PER_BUCKET = 2**24
-
 
 def start_leg_upsert(
     revisions: DataFrame, table: MergeTable, checkpoint: str, every: str | None = None
@@ -20,5 +16,4 @@ def start_leg_upsert(
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return current_legs(stored.unionByName(changes))
 
-    bucket = floor_div("leg_id", _IDS_PER_BUCKET)
-    return start_merging(revisions, table, checkpoint, every, combine, bucket)
+    return start_merging(revisions, table, checkpoint, every, combine, leg_bucket())

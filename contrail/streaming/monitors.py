@@ -1,29 +1,27 @@
 """Streams that keep a table of live results: quality reports, traffic, sessions and alerts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.analytics.tracks import MAX_SILENCE
 from contrail.functions.numbers import floor_div, nan_to_null
-from contrail.functions.times import HOUR, WEEK
+from contrail.functions.times import HOUR, WEEK, snapshot_seconds
 from contrail.operators.cleaning import clean_states, measured
 from contrail.operators.timeline import merge_spans
-from contrail.quality.checks import DEFAULT_THRESHOLDS, Thresholds, breaks_limits, grade_snapshots
-from contrail.sources.merge_table import Combine, MergeTable
+from contrail.quality import checks
+from contrail.quality.checks import DEFAULT_THRESHOLDS, Thresholds, breaks_limits
+from contrail.sources.merge_table import MergeTable
 from contrail.streaming.runner import start_merging
 
 _SESSION_TOTALS = ("reports", "ground_reports")
 
 
-def _replacing(key: Sequence[str]) -> Combine:
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(F.struct(*key).alias("changed"))
-        return stored.join(changed, F.struct(*key) == F.col("changed"), "left_anti").union(changes)
-
-    return combine
+def _added_up(rows: DataFrame, key: list[str], mean: str, weight: str) -> DataFrame:
+    """One row per key, with the sums of all other counts, and the `mean` by its `weight`."""
+    counts = [name for name, kind in rows.dtypes if kind == "bigint" and name not in key]
+    overall = F.try_divide(F.sum(F.col(mean) * F.col(weight)), F.sum(weight)).alias(mean)
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts), overall)
 
 
 def _start_of_period(seconds: int) -> Column:
@@ -39,8 +37,17 @@ def start_quality_reports(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep one current report per snapshot while its rows are still arriving."""
-    reports = grade_snapshots(raw, thresholds)
-    return start_merging(reports, table, checkpoint, every, _replacing(["snapshot_id"]))
+
+    def graded(batch: DataFrame) -> DataFrame:
+        return checks.grade_snapshots(batch, thresholds)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        counts = stored.unionByName(changes).drop(*thresholds.columns())
+        totals = _added_up(counts, ["snapshot_id"], "mean_altitude", "altitude_rows")
+        return checks.with_status(totals, thresholds)
+
+    week = floor_div(snapshot_seconds(), WEEK)
+    return start_merging(raw, table, checkpoint, every, combine, week, graded)
 
 
 def start_country_traffic(
@@ -50,18 +57,22 @@ def start_country_traffic(
     slide = HOUR // 2
     latest = _start_of_period(slide)
     starts = F.array(latest, F.try_subtract(latest, F.lit(slide)))
-    windows = (
-        measured(clean_states(raw), "last_contact")
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("window_start", "origin_country")
-        .agg(
+    key, speed = ["window_start", "origin_country"], nan_to_null("velocity_kmh")
+
+    def windows(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(key).agg(
             F.count("*").alias("flight_count"),
-            F.avg(nan_to_null("velocity_kmh")).alias("avg_velocity"),
+            F.count(speed).alias("speed_rows"),
+            F.avg(speed).alias("avg_velocity"),
         )
-    )
-    combine = _replacing(["window_start", "origin_country"])
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _added_up(stored.unionByName(changes), key, "avg_velocity", "speed_rows")
+
+    flights = measured(clean_states(raw), "last_contact")
+    placed = flights.withColumn("window_start", F.explode(starts)).select(*key, "velocity_kmh")
     week = floor_div("window_start", WEEK)
-    return start_merging(windows, table, checkpoint, every, combine, week)
+    return start_merging(placed, table, checkpoint, every, combine, week, windows)
 
 
 def start_contact_sessions(

@@ -47,8 +47,8 @@ def start_batches(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call `handle` with each batch and its number. An aggregated stream gives the changed rows."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    """Call `handle` with each batch and its number."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle).start()
 
@@ -65,8 +65,6 @@ def start_merging(
     """Merge each batch into a table exactly once, after `reduce_batch` has made it small."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        if not table.merge(reduce_batch(batch), combine, checkpoint, number, bucket):
-            # The table already has this batch, but Spark's own state only advances if it is run.
-            batch.write.format("noop").mode("append").save()
+        table.merge(reduce_batch(batch), combine, checkpoint, number, bucket)
 
     return start_batches(stream, merge, checkpoint, every)

@@ -43,6 +43,7 @@ class Feed:
         query = start()
         query.awaitTermination()
         assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2]
+        assert not any(progress.stateOperators for progress in query.recentProgress)
 
     def _forget_that_the_batch_finished(self) -> None:
         """As if the process had died between writing the output and noting that it had."""

@@ -87,11 +87,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     path, as in Bögeholz et al., "In-database connected component analysis" (2020).
     """
     ends = ("source", "target")
-    all_ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a in ends for b in ends]
+    ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("near")) for a in ends for b in ends]
     links, passes = materialize(edges.select(*ends)), []
     while not (passes and links.isEmpty()):
         least = F.min_by("near", F.xxhash64("near", F.lit(len(passes)))).alias("label")
-        labels = materialize(links.select(F.inline(F.array(*all_ways))).groupBy("node").agg(least))
+        labels = materialize(links.select(F.inline(F.array(*ways))).groupBy("node").agg(least))
         passes.append(labels)
         relabelled = links.join(labels.toDF("source", "a"), "source")
         relabelled = relabelled.join(labels.toDF("target", "b"), "target").where("a != b")

@@ -7,7 +7,7 @@ from contrail.jobs.check import check_dataset, run_quarantine
 from contrail.operators.cleaning import with_speed_kmh
 from contrail.plans import inputs
 from contrail.quality import calibration, checks, feed, identifiers, profile
-from contrail.quality.checks import NULL_COUNTS, RANGE_COUNTS, Thresholds
+from contrail.quality.checks import NULL_COUNTS, RANGE_COUNTS
 from contrail.schemas import STATE_COLUMNS, THRESHOLDS
 from contrail.sources.files import join
 from contrail.sources.reports import Reports
@@ -60,10 +60,7 @@ def raw_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_custom_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot graded under each named set of threshold overrides."""
-    # The sets are a handful of settings, which become literals of the query.
-    settings = [row.asDict() for row in read_table(spark, data_dir, "threshold_sets").collect()]
-    names = [overrides.pop("set_name") for overrides in settings]
-    sets = dict(zip(names, map(Thresholds.from_overrides, settings)))
+    sets = read_table(spark, data_dir, "threshold_sets")
     return checks.grade_under_sets(inputs.raw(spark, data_dir), sets).select(
         "set_name", "snapshot_id", *THRESHOLDS.fieldNames(), "row_count", *RANGE_COUNTS, "status"
     )

@@ -9,13 +9,14 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.geo import on_map
 from contrail.functions.numbers import nan_to_null
 from contrail.operators.cleaning import has_coordinates, is_complete, is_positioned, with_speed_kmh
 from contrail.schemas import THRESHOLDS
+from contrail.sources.scratch import materialize
 
 PASS = "PASS"
 WARN = "WARN"
@@ -24,9 +25,6 @@ FAIL = "FAIL"
 NULL_COUNTS = ("null_longitude", "null_latitude", "null_origin_country")
 RANGE_COUNTS = ("negative_speed_rows", "overspeed_rows", "over_altitude_rows")
 
-# How many sets of thresholds share one pass over the states.
-_SETS_PER_PASS = 25
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -123,28 +121,47 @@ def grade_snapshots(raw: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     return with_status(count_snapshots(raw, thresholds), thresholds)
 
 
-def grade_under_sets(raw: DataFrame, sets: Mapping[str, Thresholds]) -> DataFrame:
-    """Grade every snapshot under each named set of thresholds.
+def grade_under_sets(raw: DataFrame, sets: DataFrame) -> DataFrame:
+    """Grade every snapshot under each `set_name` of a table of thresholds. Null keeps a default.
 
-    The sets become conditional counts in a shared pass, so no state is multiplied or shuffled.
+    However many sets there are, one pass reduces the states to a histogram of the values that
+    break some limit. The limits are then sorted into it, where a running sum counts what is above.
     """
-    if not sets:
-        return grade_under_sets(raw, {"": DEFAULT_THRESHOLDS}).limit(0)
-    kept = is_positioned() & is_complete()
+    defaults = DEFAULT_THRESHOLDS.columns()
+    sets = sets.select("set_name", *_named({n: F.coalesce(n, defaults[n]) for n in defaults}))
+    limited = {
+        "overspeed_rows": ("velocity_kmh", "max_velocity_kmh"),
+        "over_altitude_rows": ("baro_altitude", "max_baro_altitude"),
+    }
 
-    def outcome(name: str) -> Column:
-        counts = check_counts(sets[name], kept)
-        values = sets[name].columns() | {key: counts[key] for key in ("row_count", *RANGE_COUNTS)}
-        return F.struct(F.lit(name).alias("set_name"), *_named(values))
+    def per_check(values: list[Column]) -> Column:
+        rows = ({"check": F.lit(name), "value": value} for name, value in zip(limited, values))
+        return F.inline(F.array(*(F.struct(*_named(row)) for row in rows)))
 
-    names = list(sets)
-    snapshots = with_speed_kmh(raw).groupBy("snapshot_id")
-    passes = [
-        snapshots.agg(F.array(*map(outcome, names[start : start + _SETS_PER_PASS])).alias("sets"))
-        for start in range(0, len(names), _SETS_PER_PASS)
+    kept = is_positioned() & is_complete()
+    suspects = [
+        F.when(kept & (F.col(measure) > sets.agg(F.min(limit)).scalar()), F.col(measure))
+        for measure, limit in limited.values()
     ]
-    graded = reduce(DataFrame.unionByName, passes).select("snapshot_id", F.inline("sets"))
-    return with_status(graded)
+    counts = check_counts(DEFAULT_THRESHOLDS, kept)
+    general = {name: counts[name] for name in ("row_count", "negative_speed_rows")}
+    values = with_speed_kmh(raw).select("*", per_check(suspects))
+    histogram = materialize(values.groupBy("snapshot_id", "check", "value").agg(*_named(general)))
+
+    # Every check has counted every state, so any one of them gives the totals.
+    snapshots = histogram.where(F.col("check") == next(iter(limited))).groupBy("snapshot_id")
+    totals = snapshots.agg(*(F.sum(name).alias(name) for name in general))
+    # One row for each snapshot and set, which is just the size of the result.
+    grades = totals.join(sets)
+    limits = grades.select("*", per_check([F.col(limit) for _, limit in limited.values()]))
+    steps = histogram.select("snapshot_id", "check", "value", F.col("row_count").alias("rows"))
+    # On a tie the limit comes first, which makes the comparison strict.
+    from_above = Window.partitionBy("snapshot_id", "check").orderBy(F.desc("value"), "rows")
+    ranked = limits.unionByName(steps, allowMissingColumns=True).withColumn(
+        "above", F.coalesce(F.sum("rows").over(from_above), F.lit(0))
+    )
+    broken = {name: F.max(F.when(F.col("check") == name, F.col("above"))) for name in limited}
+    return with_status(ranked.where(F.isnull("rows")).groupBy(grades.columns).agg(*_named(broken)))
 
 
 def relative_min_rows(raw: DataFrame, share: float = 0.5) -> int:

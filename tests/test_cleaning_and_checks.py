@@ -9,8 +9,8 @@ from contrail.operators.conform import conform
 from contrail.quality import checks
 from contrail.quality.checks import Thresholds
 from contrail.quality.identifiers import country_variants
-from contrail.schemas import RAW_STATES
-from tests.rows import FIRST, NAN, SECOND, raw_states, state, tuples
+from contrail.schemas import RAW_STATES, THRESHOLD_SETS
+from tests.rows import FIRST, NAN, SECOND, frame, raw_states, state, tuples
 
 COLUMNS = ("callsign", "origin_country", "longitude", "latitude", "baro_altitude", "velocity")
 ROWS = [
@@ -125,11 +125,17 @@ def test_overrides_keep_the_other_defaults(flights):
         Thresholds.from_overrides({"max_speed": 1})
 
 
-def test_any_number_of_threshold_sets(raw):
-    sets = {f"set {rows}": Thresholds(min_rows=rows) for rows in range(30)}
-    statuses = dict(tuples(checks.grade_under_sets(raw, sets), "min_rows", "status"))
-    assert statuses == {rows: "WARN" if rows <= 7 else "FAIL" for rows in range(30)}
-    assert checks.grade_under_sets(raw, {}).collect() == []
+def test_a_hundred_threshold_sets_read_the_states_once(spark, raw, tmp_path):
+    sets = [(f"set {n}", 20.0 * n - 100, [None, 10000, NAN][n % 3], n) for n in range(100)]
+    raw.write.parquet(folder := str(tmp_path / "states"))
+    grades = checks.grade_under_sets(spark.read.parquet(folder), frame(spark, sets, THRESHOLD_SETS))
+    assert not any(folder in file for file in grades.inputFiles())
+    speeds = [900, 945, 0, 1500, 1620, -45]
+    assert tuples(grades, "min_rows", "overspeed_rows", "over_altitude_rows", "status") == [
+        (n, sum(speed > limit for speed in speeds), [1, 2, 0][n % 3], "WARN" if n <= 7 else "FAIL")
+        for _, limit, _, n in sets
+    ]
+    assert checks.grade_under_sets(raw, frame(spark, [], THRESHOLD_SETS)).collect() == []
 
 
 def test_the_relative_minimum_counts_snapshots_that_clean_to_nothing(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from contrail.plans.catalog import all_queries
+from contrail.sources import scratch
 from contrail.sources.zones import open_raw, raw_zone
 from tests.rows import FIRST, SECOND, raw_states, session_setting, state
 
@@ -16,6 +17,19 @@ def plan_of(result) -> str:
         return result._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plan of each step that is stored in scratch space."""
+    plans, store = [], scratch._stored
+
+    def recording(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_stored", recording)
+    return plans
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
@@ -37,9 +51,7 @@ def test_current_legs_read_only_the_columns_in_use(spark, odd_dir):
         ("clean_states", 0),
         ("standardize_states", 0),
         ("quality_status", 1),
-        ("quality_custom_thresholds", 1),
         ("dedupe_reports", 1),
-        ("decode_states", 1),
         ("flight_segments", 1),
         ("position_jumps", 1),
     ],
@@ -50,6 +62,27 @@ def test_one_scan_and_few_shuffles(spark, odd_dir, name, shuffles):
     assert "Python" not in plan
 
 
+def test_threshold_sets_share_one_scan_of_the_states(spark, odd_dir, stored_plans):
+    plan = plan_of(QUERIES["quality_custom_thresholds"](spark, odd_dir))
+    assert "raw_states" not in plan and "".join(stored_plans).count("raw_states") == 1
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(spark, odd_dir):
+    result = QUERIES["decode_states"](spark, odd_dir)
+    result.collect()
+    final = plan_of(result).partition("Initial Plan")[0]
+    (shuffle,) = re.findall(r"Exchange hash.*\n.*partial_min\(struct.*body.*\n.*\n.*", final)
+    assert "BroadcastHashJoin" in shuffle and "LeftSemi" in shuffle
+    assert "SortMergeJoin" not in final and "Python" not in final
+
+
+def test_no_graph_step_is_forced_into_one_partition(spark, odd_dir, stored_plans):
+    for name in ("airport_hub_rank", "airport_hops", "traffic_hotspots"):
+        QUERIES[name](spark, odd_dir)
+    assert len(stored_plans) > 10
+    assert not re.search(r"Coalesce 1|SinglePartition", "".join(stored_plans))
+
+
 def test_a_good_body_is_parsed_once(spark, odd_dir):
     plan = plan_of(QUERIES["decode_states"](spark, odd_dir))
     assert plan.count("StructField(states,ArrayType") == 1

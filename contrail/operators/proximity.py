@@ -6,6 +6,7 @@ them as the great circle does but needs no trigonometry.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,9 @@ _BAND_REACHES = 4
 _ZOOM = 5
 _LEAST_RADIUS_KM = 0.001
 
+# The boxes that bound the points of a crowd shrink by this factor at each level.
+_BOX_SPLIT = 4
+
 # A candidate's rank is one bigint: its distance, in steps of the radius, and then its id. Unlike a
 # struct, that lets Spark keep the best of each searcher in a hash table.
 _DISTANCE_STEPS = 2**31
@@ -39,10 +43,14 @@ def _in_space(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, cartesian_km())))
 
 
+def _length(vector: list[Column]) -> Column:
+    dx, dy, dz = vector
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
 def _chord_km() -> Column:
     """The straight distance from the point to the one in the columns `other_x` and so on."""
-    dx, dy, dz = (F.col(axis) - F.col(f"other_{axis}") for axis in _AXES)
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    return _length([F.col(axis) - F.col(f"other_{axis}") for axis in _AXES])
 
 
 def _chord_of(arc_km: float) -> float:
@@ -105,7 +113,8 @@ class NeighbourSearch:
 
     A join on cells alone is quadratic where a cell holds more than `crowd` points. But a point with
     a neighbour very close by needs no wider search. So crowds are searched with ever smaller radii
-    first, and only the points left over, which lie far apart, look through the whole cell.
+    first. The points left over descend through ever smaller boxes around the crowd, and skip each
+    box that is farther off than a neighbour they already know.
     """
 
     radius_km: float
@@ -140,7 +149,7 @@ class NeighbourSearch:
             found = materialize(self._search(facing, crowd, radius_km / _ZOOM))
             facing = materialize(facing.join(found, ["id", "group"], "left_anti"))
             candidates.append(found)
-        candidates.append(self._pairs_in_crowd(facing, crowd, radius_km))
+        candidates += self._pairs_in_crowd(facing, crowd, radius_km)
         return _closest(reduce(DataFrame.unionByName, candidates))
 
     def _cells(self, points: DataFrame, radius_km: float) -> DataFrame:
@@ -156,15 +165,11 @@ class NeighbourSearch:
         return filed.groupBy(keys).count().where(F.col("count") > self.crowd).select(keys)
 
     def _pairs(self, probes: DataFrame, filed: DataFrame, radius_km: float) -> DataFrame:
-        """Each searcher with the points in reach in the cells it probes.
-
-        Probes that name an `other_owner` meet only that owner's points.
-        """
-        others = filed.withColumnsRenamed({name: f"other_{name}" for name in _POINT})
-        keys = [name for name in others.columns if name in probes.columns]
+        """Each searcher with the points in reach in the cells it probes."""
+        others = filed.select("cell", *(F.col(name).alias(f"other_{name}") for name in _POINT))
         steps = F.rint(F.col("chord") * (_DISTANCE_STEPS / self.radius_km)).cast("long")
         return (
-            probes.join(others, keys)
+            probes.join(others, "cell")
             .withColumn("chord", _chord_km())
             .where(F.abs(F.col("height") - F.col("other_height")) <= self.height_reach)
             .where(F.col("chord") <= _chord_of(radius_km))
@@ -176,15 +181,61 @@ class NeighbourSearch:
 
     def _pairs_in_crowd(
         self, searchers: DataFrame, crowd: DataFrame, radius_km: float
-    ) -> DataFrame:
-        """Like `_pairs`, but an owner that crowds a cell by itself never meets its own points."""
-        probes, filed = self._probes(searchers, radius_km), self._cells(crowd, radius_km)
-        herd = ["cell", "owner"]
-        herds = materialize(self._overfull(filed, herd))
-        loose, herded = (filed.join(herds, herd, how) for how in ("left_anti", "left_semi"))
-        to_herds = probes.join(herds.toDF("cell", "other_owner"), "cell")
-        to_herds = to_herds.where("owner != other_owner")
-        return self._pairs(probes, loose, radius_km).union(self._pairs(to_herds, herded, radius_km))
+    ) -> Iterator[DataFrame]:
+        """Like `_pairs`, level by level, but only in the boxes that may hold the nearest point.
+
+        A box lies within one layer as thick as the height reach, so whoever reaches into it reaches
+        its lowest or its highest point. An owner that crowds a cell gets boxes of its own, which
+        its other points skip.
+        """
+        probes = self._probes(searchers, radius_km).withColumn("bound", F.lit(float(radius_km)))
+        filed, herd = self._cells(crowd, radius_km), ["cell", "owner"]
+        herds = self._overfull(filed, herd).withColumn("herd", F.col("owner"))
+        filed = filed.join(herds, herd, "left")
+        layer, side_km = F.floor(F.col("height") / self.height_reach), _CUBE_RADII * radius_km
+        while not probes.isEmpty():
+            side_km /= _BOX_SPLIT
+            cube = (F.floor(F.col(axis) / side_km) for axis in _AXES)
+            filed = materialize(filed.withColumn("box", F.xxhash64("cell", "herd", layer, *cube)))
+            is_leaf = (F.count("*") <= self.crowd) | F.lit(side_km < _LEAST_RADIUS_KM)
+            near = materialize(self._boxes_in_bound(probes, filed, is_leaf.alias("is_leaf")))
+            filed = filed.withColumn("cell", F.col("box"))
+            yield self._pairs(near.where("is_leaf"), filed, radius_km)
+            probes = near.where("not is_leaf").drop("is_leaf")
+
+    def _boxes_in_bound(self, probes: DataFrame, filed: DataFrame, is_leaf: Column) -> DataFrame:
+        """Each searcher with a tighter `bound`, once for each box within it, as its new `cell`."""
+        point, extent = F.struct(*_POINT), [*_AXES, "height"]
+        boxes = filed.groupBy("cell", "box").agg(
+            is_leaf,
+            F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("sole_owner"),
+            F.min_by(point, "height").alias("lowest"),
+            F.max_by(point, "height").alias("highest"),
+            *(F.min(name).alias(f"min_{name}") for name in extent),
+            *(F.max(name).alias(f"max_{name}") for name in extent),
+        )
+
+        def gap(name: str) -> Column:
+            own = F.col(name)
+            return F.greatest(F.col(f"min_{name}") - own, own - F.col(f"max_{name}"), F.lit(0.0))
+
+        def known(other: Column) -> Column:
+            in_reach = F.abs(other["height"] - F.col("height")) <= self.height_reach
+            counts = (other["group"] == F.col("group")) & (other["owner"] != F.col("owner"))
+            return F.when(in_reach & counts, _length([other[axis] - F.col(axis) for axis in _AXES]))
+
+        # Candidates within one step of the rank tie, so their boxes have to stay too.
+        limit = F.col("bound") * _SLACK + self.radius_km / _DISTANCE_STEPS
+        in_bound = _length([gap(axis) for axis in _AXES]) <= limit
+        best = F.least("bound", known(F.col("lowest")), known(F.col("highest")))
+        return (
+            probes.join(materialize(boxes), "cell")
+            .where(in_bound & (gap("height") <= self.height_reach))
+            .where(~F.col("owner").eqNullSafe(F.col("sole_owner")))
+            .withColumn("bound", F.min(best).over(Window.partitionBy("group", "id")))
+            .where(in_bound)
+            .select(*_POINT, "bound", F.col("box").alias("cell"), "is_leaf")
+        )
 
     def _without_shadowed(self, points: DataFrame) -> DataFrame:
         """Drop points that can't be anyone's nearest because others at the same spot win the tie.

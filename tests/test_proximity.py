@@ -20,8 +20,8 @@ def distance(a, b):
     return 2 * 6371 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across))
 
 
-def brute_force(points):
-    for group, id_, owner, *place, height in points:
+def brute_force(points, searchers=None):
+    for group, id_, owner, *place, height in searchers or points:
         candidates = [
             (distance(place, other[3:5]), other[1], other[2])
             for other in points
@@ -59,6 +59,23 @@ def test_nearest_neighbours_in_crowds_piles_and_at_the_edges_of_the_map(spark, c
     assert_same_rows(found.collect(), brute_force(points))
 
 
+def test_two_large_piles_are_not_compared_point_by_point(spark, monkeypatch):
+    rng, size = random.Random(8), 3000
+    piles = [*cloud(rng, size, 8, 47, 0.03, ["one"]), *cloud(rng, size, 8.15, 47.1, 0.03, ["two"])]
+    points = [("a", id_, *point) for id_, point in enumerate(piles)]
+    compared, pairs = [], NeighbourSearch._pairs
+
+    def counting(search, probes, filed, radius_km):
+        compared.append(probes.select("cell").join(filed.select("cell"), "cell").count())
+        return pairs(search, probes, filed, radius_km)
+
+    monkeypatch.setattr(NeighbourSearch, "_pairs", counting)
+    found = NeighbourSearch(25, 300, crowd=32).nearest(frame(spark, points, POINTS)).collect()
+    assert len(found) == 2 * size and sum(compared) < 0.05 * 2 * size * size
+    searchers = points[::20]
+    assert_same_rows([row for row in found if row.id % 20 == 0], brute_force(points, searchers))
+
+
 def test_aircraft_from_different_responses_of_a_snapshot_find_each_other(spark):
     places = [(7, 0, 8.0), (7, 1, 60.0), (9, 0, 60.1), (9, 0, 60.1), (9, 1, 8.1), (None, 0, 8.15)]
     states = [

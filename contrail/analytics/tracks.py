@@ -1,12 +1,13 @@
 """What single aircraft did, put together from their reports across snapshots and days."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.codes import tidy_code
-from contrail.functions.geo import FARTHEST_KM, distance_km, on_map
+from contrail.functions.geo import FARTHEST_KM, distance_km, on_map, wrap_degrees
 from contrail.functions.numbers import floor_div, nan_to_null
 from contrail.functions.times import DAY, HOUR, WEEK, follows_within
 from contrail.operators.cleaning import is_airborne, measured, state_key
@@ -100,6 +101,14 @@ def emergency_episodes(raw: DataFrame, max_silence: int = MAX_SILENCE) -> DataFr
     )
 
 
+def _fixes(positions: DataFrame, *measures: str) -> DataFrame:
+    """One position per aircraft and second: the first that was delivered."""
+    kept = ["longitude", "latitude", *measures]
+    first = F.min(F.struct(*state_key(positions), *kept)).alias("first")
+    seconds = positions.groupBy("icao24", "time_position").agg(first)
+    return seconds.select("icao24", "time_position", *(f"first.{name}" for name in kept))
+
+
 def position_jumps(
     raw: DataFrame, max_kmh: float = DEFAULT_THRESHOLDS.max_velocity_kmh
 ) -> DataFrame:
@@ -109,17 +118,11 @@ def position_jumps(
     places can be linked, so each position needs to look back only that long.
     """
     reach = math.ceil(FARTHEST_KM / max_kmh * HOUR)
-    key = state_key(raw)
     track = Window.partitionBy("icao24", "block").orderBy("time_position")
     before = F.lag(F.struct("time_position", "longitude", "latitude")).over(track)
 
     def with_previous(positions: DataFrame) -> DataFrame:
-        fixes = (
-            positions.groupBy("icao24", "time_position")
-            .agg(F.min(F.struct(*key, "longitude", "latitude")).alias("first"))
-            .select("icao24", "time_position", "first.longitude", "first.latitude")
-        )
-        blocks = in_blocks(fixes, "time_position", max(WEEK, reach), back=reach)
+        blocks = in_blocks(_fixes(positions), "time_position", max(WEEK, reach), back=reach)
         return blocks.withColumn("previous", before).where("at_home")
 
     positions = measured(raw.where(on_map()), "icao24", "time_position")
@@ -137,6 +140,63 @@ def position_jumps(
     )
 
 
+def resample_tracks(
+    raw: DataFrame,
+    interval: int = 300,
+    max_silence: int = MAX_SILENCE,
+    max_kmh: float = DEFAULT_THRESHOLDS.max_velocity_kmh,
+) -> DataFrame:
+    """Each aircraft's position at every `grid_time`, a multiple of `interval` seconds, on a step.
+
+    A step joins consecutive positions at most `max_silence` apart that imply at most `max_kmh`, so
+    gaps and jumps are not bridged and nothing is extrapolated. At the time of a report the values
+    are `observed`. In between they are linear in time, and longitude goes the shorter way round.
+    """
+    if interval < 1:
+        raise ValueError(f"the interval must be at least 1 second, got {interval}")
+    time, since = F.col("time_position"), F.col("previous.time_position")
+    track = Window.partitionBy("icao24", "block").orderBy(time)
+    before = F.lag(F.struct(time, "longitude", "latitude", "baro_altitude")).over(track)
+    possible = _distance_from_previous() / ((time - since) / HOUR) <= max_kmh
+    ends_step = F.when(follows_within(since, time, max_silence), possible).otherwise(False)
+
+    def with_steps(positions: DataFrame) -> DataFrame:
+        fixes = _fixes(positions, "baro_altitude")
+        return (
+            in_blocks(fixes, "time_position", max(WEEK, max_silence), max_silence, max_silence)
+            .withColumn("previous", before)
+            .withColumn("ends_step", ends_step)
+            .withColumn("starts_step", F.lead("ends_step", 1, False).over(track))
+            .where("at_home and (ends_step or starts_step)")
+        )
+
+    positions = measured(raw.where(on_map()), "icao24", "time_position")
+    positions = positions.withColumn("baro_altitude", nan_to_null("baro_altitude"))
+    # A position gives the ticks after the start of its step and its own time, so none comes twice.
+    last = floor_div(time, interval)
+    own = (time % interval == 0).cast("long")
+    count = F.when(F.col("ends_step"), last - floor_div(since, interval)).otherwise(own)
+    ticks = F.when(count > 0, F.sequence(last - (count - 1), last))
+    sampled = within_keys(positions, ["icao24"], with_steps).withColumn("tick", F.explode(ticks))
+
+    grid_time = F.col("tick") * interval
+    observed = grid_time == time
+
+    def value(name: str, wrap: Callable[[Column], Column] = lambda plain: plain) -> Column:
+        start, part = F.col(f"previous.{name}"), (grid_time - since) / (time - since)
+        between = wrap(start + part * wrap(F.col(name) - start))
+        return F.when(observed, F.col(name)).otherwise(between).alias(name)
+
+    return sampled.select(
+        "icao24",
+        grid_time.alias("grid_time"),
+        value("longitude", wrap_degrees),
+        value("latitude"),
+        value("baro_altitude"),
+        observed.alias("observed"),
+    )
+
+
 def fill_altitudes(raw: DataFrame, reach: int = 900) -> DataFrame:
     """An estimate for each airborne state that lacks its altitude; null if there is no basis.
 

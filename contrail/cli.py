@@ -5,15 +5,17 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contrail import schemas
-from contrail.jobs import analysis, check, etl, extract, load, reconcile, transform
+from contrail.jobs import analysis, check, etl, extract, history, load, reconcile, transform
+from contrail.jobs.leg_history import legs_as_of, merge_leg_history
 from contrail.jobs.locations import Locations
+from contrail.jobs.warehouse import Warehouse
 from contrail.plans.catalog import all_queries
 from contrail.quality.checks import Thresholds
 from contrail.session import build_session
@@ -21,6 +23,7 @@ from contrail.sources.files import join
 from contrail.sources.lake import Lake
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.tables import read_responses
+from contrail.sources.zones import open_raw
 from contrail.streaming import legs, monitors, zones
 from contrail.streaming.runner import read_raw_stream, read_stream
 
@@ -121,6 +124,28 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_pairs(answers["correlation"].first().asDict())
 
 
+def _resample(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the tracks of all aircraft on a common clock."""
+    history.run_track_resample(open_raw(spark, args.input).read(), args.output, args.interval)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load raw snapshots into a fact table with aircraft and country dimensions."""
+    Warehouse(spark, args.output).load(open_raw(spark, args.input).read(args.snapshot))
+
+
+def _leg_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge leg revisions into the history of all their versions."""
+    revisions = spark.read.schema(schemas.FLIGHT_LEGS).parquet(args.input)
+    merge_leg_history(revisions, MergeTable(spark, args.output))
+
+
+def _legs_as_of(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the legs of a history as they stood at an instant."""
+    instant = args.instant.replace(tzinfo=args.instant.tzinfo or timezone.utc)
+    legs_as_of(MergeTable(spark, args.input), instant).write.parquet(args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job. Its checkpoint, and its table if it keeps one, lie in the state zone."""
     at = _locations(args)
@@ -156,7 +181,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("zones", "checks", "feed")}
+    names = "zones", "checks", "feed", "paths"
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
+    groups["paths"].add_argument("--input", required=True)
+    groups["paths"].add_argument("--output", required=True)
     groups["zones"].add_argument("--root", required=True, help="the folder that holds the zones")
     for zone in _ZONES:
         groups["zones"].add_argument(f"--{zone}", help=f"another {zone} than the usual one")
@@ -198,6 +226,12 @@ def _parser() -> argparse.ArgumentParser:
     analysing = command(_analyze, "zones")
     analysing.add_argument("--output", required=True)
     analysing.add_argument("--snapshot", help="one snapshot instead of all")
+    command(_resample, "paths").add_argument("--interval", type=int, default=300, help="in seconds")
+    command(_warehouse, "paths").add_argument("--snapshot", nargs="+", help="instead of all")
+    command(_leg_history, "paths")
+    command(_legs_as_of, "paths").add_argument(
+        "--instant", required=True, type=datetime.fromisoformat, help="UTC unless it has an offset"
+    )
     streaming = command(_stream, "zones")
     streaming.add_argument("job", choices=["extract", "transform", "legs", *_MONITORS])
     streaming.add_argument("--input", help="where the files land; by default the raw zone")

@@ -16,6 +16,11 @@ def on_map(longitude: ColumnOrName = "longitude", latitude: ColumnOrName = "lati
     return as_column(longitude).between(-180, 180) & as_column(latitude).between(-90, 90)
 
 
+def wrap_degrees(angle: Column) -> Column:
+    """An angle within one turn of the range from -180 up to 180, brought into that range."""
+    return F.when(angle >= 180, angle - 360).when(angle < -180, angle + 360).otherwise(angle)
+
+
 def distance_km(
     from_longitude: ColumnOrName,
     from_latitude: ColumnOrName,

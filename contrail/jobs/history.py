@@ -1,11 +1,12 @@
-"""Tables that are kept by day: the compacted history, the leg delays and the aircraft sketches."""
+"""Tables that are kept by day: the compacted history, leg delays, tracks and aircraft sketches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.analytics.estimates import daily_aircraft_sketches
-from contrail.functions.times import snapshot_day
+from contrail.analytics.tracks import resample_tracks
+from contrail.functions.times import snapshot_day, timestamp_at, utc_date
 from contrail.operators.cleaning import state_key
 from contrail.operators.conform import conform, conform_legacy
 from contrail.operators.legs import delay_table
@@ -48,6 +49,12 @@ def compact_history(raw: DataFrame, legacy: DataFrame, history: str) -> None:
     rows.write.parquet(history, mode="append", partitionBy="day")
 
 
+def _replace_by_date(rows: DataFrame, output: str, date: str) -> DataFrame:
+    writer = rows.hint("rebalance", date).write.option("partitionOverwriteMode", "static")
+    writer.parquet(output, mode="overwrite", partitionBy=date)
+    return rows.sparkSession.read.schema(rows.schema).parquet(output).select(rows.columns)
+
+
 def run_leg_delays(
     revisions: DataFrame, carriers: DataFrame, airports: DataFrame, folder: str
 ) -> DataFrame:
@@ -55,13 +62,17 @@ def run_leg_delays(
 
     It is partitioned by `flight_date`. Legs without a date lie in Spark's default partition.
     """
-    output = join(folder, "leg_delays")
     delays = delay_table(revisions, carriers, airports)
-    by_date = delays.hint("rebalance", "flight_date")
-    by_date.write.option("partitionOverwriteMode", "static").parquet(
-        output, mode="overwrite", partitionBy="flight_date"
-    )
-    return revisions.sparkSession.read.schema(delays.schema).parquet(output).select(delays.columns)
+    return _replace_by_date(delays, join(folder, "leg_delays"), "flight_date")
+
+
+def run_track_resample(raw: DataFrame, folder: str, interval: int = 300) -> DataFrame:
+    """Replace the table `tracks` in a folder with positions on a common clock, and return it.
+
+    It is partitioned by the UTC `day` of the `grid_time`.
+    """
+    tracks = resample_tracks(raw, interval).withColumn("day", utc_date(timestamp_at("grid_time")))
+    return _replace_by_date(tracks, join(folder, "tracks"), "day")
 
 
 def merge_aircraft_sketches(raw: DataFrame, table: MergeTable, load: str) -> bool:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.analytics import airspace, tracks
+from contrail.jobs.history import run_track_resample
 from contrail.plans import inputs
+from contrail.sources.scratch import scratch_folder
 from contrail.sources.tables import read_table
 
 
@@ -22,6 +24,12 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.position_jumps(inputs.raw(spark, data_dir))
 
 
+def track_resample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each aircraft's track on a five-minute clock, without gaps or jumps, and return it."""
+    folder = scratch_folder(spark, "tracks")
+    return run_track_resample(inputs.raw(spark, data_dir), folder).drop("day")
+
+
 def fill_missing_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing altitudes of airborne aircraft, filled from their neighbouring reports."""
     return tracks.fill_altitudes(inputs.raw(spark, data_dir))

@@ -53,6 +53,18 @@ def test_streams(spark, run, tmp_path):
     assert dict(reports.select("snapshot_id", "row_count").collect()) == {FIRST: 2, SECOND: 1}
 
 
+def test_tables_built_from_an_input(spark, odd_dir, tmp_path):
+    for line in [
+        f"resample --input {odd_dir}/raw_states.parquet --output {tmp_path} --interval 60",
+        f"warehouse --input {odd_dir}/raw_states.parquet --output {tmp_path}",
+        f"leg-history --input {odd_dir}/flight_legs.parquet --output {tmp_path}/history",
+        f"legs-as-of --input {tmp_path}/history --output {tmp_path}/legs --instant 2030-01-01",
+    ]:
+        assert main(line.split()) == 0
+    for name in ("tracks", "facts", "legs"):
+        assert spark.read.parquet(f"{tmp_path}/{name}").count()
+
+
 def test_queries(spark, odd_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "top_countries: The 20 countries" in capsys.readouterr().out

@@ -18,6 +18,7 @@ SPLIT_BY_HEAT = [
     "knock_on_delays",
     "leg_tracking_coverage",
     "position_jumps",
+    "track_resample_job",
 ]
 
 

@@ -22,24 +22,25 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     Every row becomes a message, repeated ones too. Rows with the same turn follow each other by
     role and text, and rows without a turn come last.
     """
-    rows = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
+    rows = turns.withColumns({name: or_empty(name) for name in ("role", "text")})
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = rows.withColumn("message_id", F.row_number().over(order))
     parent_id = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
-    return numbered.select("conv_id", "message_id", parent_id, "role", "text", F.lit(0.0).alias("score"))
+    score = F.lit(0.0).alias("score")
+    return numbered.select("conv_id", "message_id", parent_id, "role", "text", score)
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best `branches` root-to-leaf paths of each conversation, each as one formatted text.
 
     Messages have `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`. The result has
-    `conv_id`, `branch` (its rank, from 1), `leaf_id`, `score`, `formatted` (see `chat_template`) and
-    `loss_spans`, the `start` and `length` in code points of each assistant text in `formatted`.
+    `conv_id`, `branch` (its rank, from 1), `leaf_id`, `score`, `formatted` (see `chat_template`)
+    and `loss_spans`, the `start` and `length` in code points of each assistant text in `formatted`.
 
-    Paths rank by their mean score, then by length, then by the least leaf id. A null or NaN score is
-    0, and a null role or text is empty. A message whose parent is null or unknown is a root. Rows
-    that share an id are one message, the least by parent, role, text and score. Messages without
-    ids, and those in or below a cycle, lie on no path.
+    Paths rank by their mean score, then by length, then by the least leaf id. A null or NaN score
+    is 0, and a null role or text is empty. A message whose parent is null or unknown is a root.
+    Rows that share an id are one message, the least by parent, role, text and score. Messages
+    without ids, and those in or below a cycle, lie on no path.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     content = F.struct(
@@ -57,7 +58,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     scored = leaves.withColumn("score", F.col("total") / F.col("depth"))
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
     ranked = scored.withColumn("branch", F.row_number().over(best_first))
-    chosen = store(ranked.where(F.col("branch") <= branches).select(*_NODE, "branch", "depth", "score"))
+    chosen = store(ranked.where(F.col("branch") <= branches).drop("up", "total"))
 
     turns = _path_members(chosen, jumps).join(nodes.select(*_NODE, "role", "text"), _NODE)
     summaries = chosen.select(*_BRANCH, F.col("node").alias("leaf_id"), "score")

@@ -2,8 +2,8 @@
 
     <s>[SYSTEM]Be brief.[/SYSTEM][INST]Hello[/INST]Hi.</s>[ROLE]tool[/ROLE]42[/TURN]
 
-Inside a text or a role's name, a backslash is doubled, and a control string is broken by a backslash
-after its first character. No text can therefore open or close a turn, and nothing is lost.
+Inside a text or a role's name, a backslash is doubled, and a control string is broken by a
+backslash after its first character. So no text can open or close a turn, and nothing is lost.
 """
 
 import re
@@ -15,7 +15,11 @@ ASSISTANT = "assistant"
 
 BEGIN = "<s>"
 # What opens and closes a turn of each role. Any other role is spelled out.
-MARKS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("", "</s>")}
+MARKS = {
+    "system": ("[SYSTEM]", "[/SYSTEM]"),
+    "user": ("[INST]", "[/INST]"),
+    ASSISTANT: ("", "</s>"),
+}
 ROLE_OPEN, ROLE_CLOSE, TURN_CLOSE = "[ROLE]", "[/ROLE]", "[/TURN]"
 
 _CLOSERS = [*(closer for _, closer in MARKS.values()), TURN_CLOSE]

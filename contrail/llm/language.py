@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.common import store, values_of
+from contrail.llm.common import values_of
 
 UNDETERMINED = "und"
 
@@ -61,7 +61,9 @@ def features(text: str) -> np.ndarray:
     return np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def fit_machine(vectors: np.ndarray, signs: np.ndarray, cost: float, epochs: int = 12) -> np.ndarray:
+def fit_machine(
+    vectors: np.ndarray, signs: np.ndarray, cost: float, epochs: int = 12
+) -> np.ndarray:
     """The weights of a linear machine with squared hinge loss, for unit vectors and signs of ±1.
 
     This is the dual coordinate descent of Hsieh et al. (2008). The n-grams that all texts share
@@ -202,7 +204,8 @@ def _fit_machines(usable: DataFrame, duels: list[tuple], limit: int, cost: float
     columns = dict(zip(("lang", "duel", "sign"), zip(*parts)))
     roles = usable.sparkSession.createDataFrame(pa.table(columns))
     examples = _sample(usable, limit).select("lang", "draw", vector("text").alias("vector"))
-    fitted = examples.join(roles, "lang").groupBy("duel").applyInArrow(fit, "duel long, weights binary")
+    by_duel = examples.join(roles, "lang").groupBy("duel")
+    fitted = by_duel.applyInArrow(fit, "duel long, weights binary")
     return np.stack([np.frombuffer(row.weights, np.float32) for row in sorted(fitted.collect())])
 
 
@@ -214,7 +217,7 @@ def _sample(usable: DataFrame, limit: int) -> DataFrame:
     drawn = usable.withColumn("draw", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    last = store(ranked.where(F.col("rank") <= limit)).groupBy("lang").agg(F.max("draw").alias("last"))
+    last = ranked.where(F.col("rank") <= limit).groupBy("lang").agg(F.max("draw").alias("last"))
     # There is one row for each language, and `MAX_MACHINES` bounds those.
     chosen = drawn.join(F.broadcast(last), "lang").where("draw <= last")
     return chosen.groupBy("lang", "draw").agg(F.min("text").alias("text"))

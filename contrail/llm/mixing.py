@@ -27,7 +27,8 @@ def prose_share(text: Column) -> Column:
 
 def cycling_weights(*weights: float) -> Callable[[Column, Column], Column]:
     """Give the sources these weights in the order of their names, over and over."""
-    return lambda _, rank: F.get(F.lit([float(w) for w in weights]), (rank % len(weights)).cast("int"))
+    cycle = [float(weight) for weight in weights]
+    return lambda _, rank: F.get(F.lit(cycle), (rank % len(cycle)).cast("int"))
 
 
 def named_weights(weights: dict[str, float]) -> Callable[[Column, Column], Column]:
@@ -107,7 +108,9 @@ def _exponential_key(seed: int) -> Column:
     return F.when(usable, -F.log(uniform) / F.col("quality")).otherwise(float("inf"))
 
 
-def _targets(sized: DataFrame, weigh: Callable, budget_share: float, max_epochs: float) -> DataFrame:
+def _targets(
+    sized: DataFrame, weigh: Callable, budget_share: float, max_epochs: float
+) -> DataFrame:
     """The `name`, `source_size` and `target` of each source."""
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     counted = totals.withColumns({"unnamed": F.isnull("source"), "one": F.lit(1)})
@@ -125,5 +128,5 @@ def _targets(sized: DataFrame, weigh: Callable, budget_share: float, max_epochs:
             F.sum(F.when(~capped, weight)),
         ).first()
         if not free_weight or unshared / free_weight <= rate:
-            return sources.select("name", "source_size", F.least(weight * rate, cap).alias("target"))
+            return sources.withColumn("target", F.least(weight * rate, cap))
         rate = unshared / free_weight

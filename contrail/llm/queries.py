@@ -56,8 +56,8 @@ document_words AS (
     SELECT doc_id, n, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM documents, (SELECT DISTINCT n FROM item_words WHERE n > 0)),
 document_shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS shingle
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + n - 1], ' ')
+                                    FOR i IN range(1, len(words) - n + 2)]) AS shingle
     FROM document_words)
 SELECT doc_id, item_id, count(*) / any_value(size) AS containment
 FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM item_shingles)
@@ -115,7 +115,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records, payload = store(records), ["payload_bytes", "payload_digest"]
     responses = records.where("record_type = 'response'")
     originals = responses.select("holder", *payload, F.col("page_id").alias("refers_to")).distinct()
-    revisits = records.where("record_type = 'revisit'").drop(*payload).join(store(originals), "holder")
+    revisits = records.where("record_type = 'revisit'").drop(*payload)
+    revisits = revisits.join(store(originals), "holder")
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", *payload, "record_type", "refers_to")
 
@@ -149,7 +150,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_language_model(documents.where("not held_out"))
-    return language.with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+    predicted = language.with_language(documents, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,9 @@ def near_duplicates(
 def ball_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Links from `source` to `target` that connect all `node`s with close `fingerprint`s.
 
-    Fingerprints are distinct, so a variant gathers no more of them than its ball holds. Those within
-    half the distance, rounded down, are close enough to all others. Each is therefore linked to one
-    such hub, which connects the same nodes as linking all pairs would.
+    Fingerprints are distinct, so a variant gathers no more of them than its ball holds. Those
+    within half the distance, rounded down, are close enough to all others. Each is therefore linked
+    to one such hub, which connects the same nodes as linking all pairs would.
     """
     inner, outer = max_distance // 2, (max_distance + 1) // 2
     own, variant = F.col("fingerprint"), F.col("variant")

@@ -1,7 +1,7 @@
 """Two-stage suffix sorting, after Itoh and Tanaka (1999), for the bytes that one task holds.
 
-Only the suffixes that are smaller than their successors are sorted by comparison. Each of the others
-is one byte before a smaller suffix, so a scan over the buckets of first bytes puts it in its place.
+Only the suffixes that are smaller than their successors are sorted by comparison. Each of the
+others is one byte before a smaller suffix, so a scan over the buckets of first bytes places it.
 """
 
 import numpy as np

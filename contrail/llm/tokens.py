@@ -26,7 +26,7 @@ class Encoder:
     """`lengths` counts the tokens of each text in a batch.
 
     `skip` is how many characters of a boundary the next piece leaves out: 1 if the tokenizer puts a
-    space before every text itself, 0 if not, and None if texts can't be split without changing them.
+    space before every text itself, 0 if not, and None if no split is safe.
     """
 
     lengths: Callable[[list[str]], list[int]]
@@ -40,11 +40,15 @@ class Encoder:
             start = cut.start() + self.skip
         yield text[start:]
 
-    def count(self, texts: Iterable[str], size: int, piece_chars: int, batch_bytes: int) -> np.ndarray:
+    def count(
+        self, texts: Iterable[str], size: int, piece_chars: int, batch_bytes: int
+    ) -> np.ndarray:
         """The tokens of each of `size` texts."""
         totals = np.zeros(size, np.int64)
         pieces = (
-            (row, piece) for row, text in enumerate(texts) for piece in self.pieces(text, piece_chars)
+            (row, piece)
+            for row, text in enumerate(texts)
+            for piece in self.pieces(text, piece_chars)
         )
         for batch in packed(pieces, lambda item: len(item[1].encode()) + 1, batch_bytes):
             rows, parts = zip(*batch)
@@ -69,7 +73,11 @@ def _sentencepiece(model: bytes) -> tuple[Callable, bool]:
     processor = SentencePieceProcessor(model_proto=model)
     vocabulary = processor.id_to_piece(list(range(len(processor))))
     spans_words = any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in vocabulary)
-    return lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)], not spans_words
+
+    def lengths(texts: list[str]) -> list[int]:
+        return [len(ids) for ids in processor.encode(texts, num_threads=1)]
+
+    return lengths, not spans_words
 
 
 def _tokenizers(model: bytes) -> tuple[Callable, bool]:

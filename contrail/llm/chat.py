@@ -1,7 +1,8 @@
 """Turning reply trees into training conversations, in built-in functions only.
 
 Paths are found by self-joins that double their reach, so a thread of n replies takes about log n
-passes. The passes move ids and scores; texts are joined once, to the paths that were chosen.
+passes. The passes move ids and scores; texts are joined once, to the paths that were chosen. A tree
+may be as large as the table, but a chosen path becomes one text and so has to fit into one row.
 """
 
 from functools import reduce

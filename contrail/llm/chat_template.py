@@ -26,6 +26,8 @@ _CLOSERS = [*(closer for _, closer in MARKS.values()), TURN_CLOSE]
 _OPENERS = [opener for opener, _ in MARKS.values() if opener]
 CONTROL_STRINGS = [BEGIN, ROLE_OPEN, ROLE_CLOSE, *_OPENERS, *_CLOSERS]
 
+_BLOCK = 1024
+
 
 def _any_of(strings: list[str]) -> str:
     return "|".join(map(re.escape, strings))
@@ -81,6 +83,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped."""
-    spans = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))
-    return unescape(F.array_join(spans, ""))
+    """All text under the loss mask, unescaped.
+
+    Finding a code point means reading all before it, so spans are looked up in blocks of the text.
+    """
+
+    def masked(blocks: Column) -> Column:
+        def read(span: Column) -> Column:
+            first, last = (F.floor(at / _BLOCK) for at in (span.start, span.start + span.length))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substr(around, span.start % _BLOCK + 1, span.length)
+
+        return F.array_join(F.transform(loss_spans, read), "")
+
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    # As the element of an array, the blocks are computed once and not for each span.
+    return unescape(F.transform(F.array(blocks), masked)[0])

@@ -133,10 +133,11 @@ def train_language_model(
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string").alias("lang"), "text")
-    counts = dict(usable.groupBy("lang").count().limit(MAX_MACHINES + 1).collect())
+    # More labels than this need too many machines however they are grouped, which is refused below.
+    labels = usable.select("lang").distinct().limit(MAX_MACHINES + 2).collect()
     family_of = {language: name for name, members in families.items() for language in members}
     members = defaultdict(list)
-    for language in sorted(counts):
+    for (language,) in sorted(labels):
         members[family_of.get(language, f"only {language}")].append(language)
     if not members:
         return LanguageModel({})

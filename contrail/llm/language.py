@@ -132,12 +132,14 @@ def train_language_model(
     Rows without a label or a letter teach nothing. Each machine is fitted in a task of its own.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select(F.col("lang").cast("string").alias("lang"), "text")
+    draw = F.xxhash64("text").alias("draw")
+    usable = usable.select(F.col("lang").cast("string").alias("lang"), "text", draw)
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw"))
     # More labels than this need too many machines however they are grouped, which is refused below.
-    labels = usable.select("lang").distinct().limit(MAX_MACHINES + 2).collect()
+    sizes = dict(sizes.limit(MAX_MACHINES + 2).collect())
     family_of = {language: name for name, members in families.items() for language in members}
     members = defaultdict(list)
-    for (language,) in sorted(labels):
+    for language in sorted(sizes):
         members[family_of.get(language, f"only {language}")].append(language)
     if not members:
         return LanguageModel({})
@@ -148,7 +150,8 @@ def train_language_model(
     if sum(len(side) * (len(side) - 1) // 2 for side in sides.values()) > MAX_MACHINES:
         raise ValueError(f"these labels need over {MAX_MACHINES} machines; group them in families")
     duels = [(name, pair) for name in sides for pair in combinations(sides[name].values(), 2)]
-    weights = _fit_machines(usable, [pair for _, pair in duels], examples_per_language, cost)
+    sample = _sample(usable, sizes, examples_per_language)
+    weights = _fit_machines(sample, [pair for _, pair in duels], cost)
     return LanguageModel(
         {
             name: Tournament(list(side), weights[[i for i, d in enumerate(duels) if d[0] == name]])
@@ -179,7 +182,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return identify(text.cast("string"))
 
 
-def _fit_machines(usable: DataFrame, duels: list[tuple], limit: int, cost: float) -> np.ndarray:
+def _fit_machines(sample: DataFrame, duels: list[tuple], cost: float) -> np.ndarray:
     """One row of weights for each duel, a pair of lists of languages."""
     if not duels:
         return np.zeros((0, 1 << FEATURE_BITS), np.float32)
@@ -203,22 +206,21 @@ def _fit_machines(usable: DataFrame, duels: list[tuple], limit: int, cost: float
         for language in languages
     ]
     columns = dict(zip(("lang", "duel", "sign"), zip(*parts)))
-    roles = usable.sparkSession.createDataFrame(pa.table(columns))
-    examples = _sample(usable, limit).select("lang", "draw", vector("text").alias("vector"))
+    roles = sample.sparkSession.createDataFrame(pa.table(columns))
+    examples = sample.select("lang", "draw", vector("text").alias("vector"))
     by_duel = examples.join(roles, "lang").groupBy("duel")
     fitted = by_duel.applyInArrow(fit, "duel long, weights binary")
     return np.stack([np.frombuffer(row.weights, np.float32) for row in sorted(fitted.collect())])
 
 
-def _sample(usable: DataFrame, limit: int) -> DataFrame:
+def _sample(usable: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """For each language, the `limit` distinct texts with the least hash, which is their `draw`.
 
-    The draws are chosen without the texts, and Spark limits them in each task before it ranks them.
+    From a language's rough size follows a hash that about twice as many stay under. Only those
+    leave the scan, so the texts that are shuffled and ranked don't grow with the corpus.
     """
-    drawn = usable.withColumn("draw", F.xxhash64("text"))
+    shares = (F.lit(x) for name, size in sizes.items() for x in (name, (2 * limit + 50) / size))
+    low = F.col("draw") / 2.0**64 + 0.5 <= F.create_map(*shares)[F.col("lang")]
+    distinct = usable.where(low).groupBy("lang", "draw").agg(F.min("text").alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    last = ranked.where(F.col("rank") <= limit).groupBy("lang").agg(F.max("draw").alias("last"))
-    # There is one row for each language, and `MAX_MACHINES` bounds those.
-    chosen = drawn.join(F.broadcast(last), "lang").where("draw <= last")
-    return chosen.groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    return distinct.withColumn("rank", rank).where(F.col("rank") <= limit)

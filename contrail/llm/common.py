@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.marks import by_mark
 from contrail.sources.scratch import materialize
 
 T = TypeVar("T")
@@ -42,6 +43,20 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_few(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of wide rows with a stored table that matches few of them.
+
+    A bit set of fixed size picks the rows that may match, and only those are shuffled. `few` grows
+    with the corpus, so it is never broadcast, and the plan is the same at every size.
+    """
+    key_hash = F.xxhash64(*keys)
+    suspects, others = (by_mark(rows, key_hash, few.select(key_hash), hit) for hit in (True, False))
+    joined = suspects.join(few.hint("merge"), keys, how)
+    if how == "inner":
+        return joined
+    return others.unionByName(joined, allowMissingColumns=how == "left")
+
+
 def values_of(column: pa.Array, step: int = 256) -> Iterator:
     """The values of an Arrow column, of which only a few are Python objects at a time."""
     for start in range(0, len(column), step):

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import ASCII_SPACE, identified_texts, store
+from contrail.llm.common import ASCII_SPACE, identified_texts, join_few, store
 
 # Most texts differ within their first bytes, and those that agree for long are mostly copies. So
 # the digits widen quickly, and even a long text takes only a few passes.
@@ -44,26 +44,30 @@ def exact_duplicates(documents: DataFrame, first_digit: int = 64) -> DataFrame:
     )
     decided, width = [], first_digit
     while not (decided and undecided.isEmpty()):
-        split = store(_split(undecided, width))
-        decided.append(split.where(F.isnull("rest")).select("doc_id", "keep_id", "group_size"))
-        undecided = split.where(F.isnotnull("rest"))
+        alone, together = _split(undecided, width)
+        decided += [alone, together.where(F.isnull("rest")).select(alone.columns)]
+        undecided = together.where(F.isnotnull("rest")).drop("keep_id", "group_size")
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
     kept = F.col("doc_id") == F.col("keep_id")
     return reduce(DataFrame.union, decided).withColumn("kept", kept)
 
 
-def _split(undecided: DataFrame, width: int) -> DataFrame:
-    """One pass. The `rest` of a text is what follows the digit, or null if its group is final."""
+def _split(undecided: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: the results of the texts that are now alone, and the others in their new groups.
+
+    A text that is alone is known from the counts of the digits, and is never shuffled. The `rest`
+    of the others is what follows the digit, or null if their group has ended.
+    """
     digits = undecided.withColumn("digit", F.substring("rest", 1, width))
-    best = F.min(F.struct("shortness", "doc_id"))["doc_id"]
-    groups = digits.groupBy("group", "digit").agg(best.alias("best"), F.count("*").alias("size"))
-    numbered = groups.where("size > 1").withColumn("subgroup", F.monotonically_increasing_id())
-    goes_on = F.isnotnull("size") & (F.length("digit") == width)
-    return digits.join(store(numbered), ["group", "digit"], "left").select(
-        "doc_id",
-        "shortness",
-        F.col("subgroup").alias("group"),
-        F.when(goes_on, F.substr("rest", F.lit(width + 1))).alias("rest"),
-        F.coalesce("best", "doc_id").alias("keep_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    best = F.min(F.struct("shortness", "doc_id"))["doc_id"].alias("keep_id")
+    groups = digits.groupBy("group", "digit").agg(best, F.count("*").alias("group_size"))
+    is_shared = F.col("group_size") > 1
+    numbered = {"digit": F.when(is_shared, F.col("digit")), "part": F.monotonically_increasing_id()}
+    groups = store(groups.withColumns(numbered))
+
+    alone = groups.where(~is_shared).selectExpr("keep_id as doc_id", "keep_id", "group_size")
+    rest = F.when(F.length("digit") == width, F.substr("rest", F.lit(width + 1))).alias("rest")
+    together = join_few(digits, groups.where(is_shared), ["group", "digit"]).select(
+        "doc_id", "shortness", F.col("part").alias("group"), rest, "keep_id", "group_size"
     )
+    return alone, store(together)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from contrail.llm import warc_format
-from contrail.llm.common import batch_of, or_empty, packed, rows_of, store
+from contrail.llm.common import batch_of, join_few, or_empty, packed, rows_of, store
 from contrail.sources.files import FileSystem, join
 
 SUFFIX = ".warc.zst"
@@ -36,7 +36,9 @@ RECORDS = pa.schema(
 )
 
 _PAGE_FIELDS = ["page_id", "url", "payload", "original_id", "original_url"]
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
 _DICTIONARY_BYTES = 64 << 10
 _SAMPLE_BYTES = 8 << 10
@@ -56,8 +58,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty if that is null. Of pages with equal payloads of at
     least `min_revisit_bytes`, the one with the greatest id is a `response`, and the others are
     `revisit` records that refer to it and hold no payload. Every record names its page in
-    `WARC-Page-ID`. A missing URL becomes `urn:page:<id>`, and unsafe characters are percent-encoded.
-    Repeated rows give repeated records, and rows without an id are left out.
+    `WARC-Page-ID`. A missing URL becomes `urn:page:<id>`, and unsafe characters are
+    percent-encoded. Repeated rows give repeated records, and rows without an id are left out.
 
     The dictionary is trained on at most `dictionary_pages` pages, and left out if they are too few.
     An archive is closed when it reaches `archive_bytes`. `captured` defaults to the present.
@@ -81,7 +83,7 @@ def write_archives(
             yield pa.record_batch({"archive": [b"".join([lead, *pack])]})
 
     planned = _with_originals(payloads, min_revisit_bytes).select(_PAGE_FIELDS)
-    archives = planned.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
+    archives = planned.mapInArrow(compress, "archive binary").selectExpr("cast(archive as string)")
     # The text writer copies bytes as they are and ends each row with a separator. An empty
     # skippable frame is one that every Zstandard reader passes over.
     writer = archives.write.mode("append").option("maxRecordsPerFile", 1)
@@ -94,13 +96,15 @@ def write_archives(
         list(pool.map(name_as_archive, (n for n in files.names(folder) if n.endswith(".txt"))))
 
 
-def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, location: str, max_record_bytes: int = 256 << 20
+) -> DataFrame:
     """One row of `RECORDS` for each record in the `.warc.zst` files at or below a location.
 
-    `headers` has lower-case names, and `payload` is the block without its HTTP headers. A frame that
-    is damaged, cut off or larger than `max_record_bytes`, and a record with bad headers, a wrong
-    length or a wrong digest, gives a row with an `error` and no payload. Its neighbours are still
-    read. A task holds one compressed archive at a time, so archives have to fit into its memory.
+    `headers` has lower-case names, and `payload` is the block without its HTTP headers. A frame
+    that is damaged, cut off or larger than `max_record_bytes`, and a record with bad headers, a
+    wrong length or a wrong digest, gives a row with an `error` and no payload. Its neighbours are
+    still read. Spark hands over an archive as one row, so it has to fit into a task's memory.
     """
 
     def records(archives: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -109,7 +113,8 @@ def read_archives(spark: SparkSession, location: str, max_record_bytes: int = 25
                 name = path.as_py()
                 for record in warc_format.decode_archive(content.as_py(), max_record_bytes):
                     identity = map(record.headers.get, ("warc-type", "warc-record-id"))
-                    yield name, record.offset, *identity, record.headers, record.payload, record.error
+                    found = record.headers, record.payload, record.error
+                    yield name, record.offset, *identity, *found
 
     def decode(archives: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in packed(records(archives), lambda row: 1024 + len(row[5] or b""), _BATCH_BYTES):
@@ -124,19 +129,21 @@ def _with_originals(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with the `original_id` and `original_url` of their payload, if it has copies."""
     digested = payloads.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     large = digested.where(F.length("payload") >= min_revisit_bytes)
-    original = F.max(F.struct(F.col("page_id").alias("original_id"), F.col("url").alias("original_url")))
-    groups = large.groupBy("digest").agg(original.alias("original"), F.count("*").alias("copies"))
-    copied = store(groups.where("copies > 1").select("digest", "original.*"))
-    return digested.join(copied, "digest", "left")
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    groups = large.groupBy("digest").agg(original, F.count("*").alias("copies"))
+    copied = groups.where("copies > 1").select("digest", "original.*")
+    copied = store(copied.toDF("digest", "original_id", "original_url"))
+    return join_few(digested, copied, ["digest"], "left")
 
 
 def _train_dictionary(payloads: DataFrame, pages: int, date: str) -> bytes | None:
     """A dictionary from the beginnings of some pages, where markup and boilerplate repeat most."""
-    heads = payloads.select(
-        "page_id", F.substring("url", 1, _SAMPLE_BYTES), F.substring("payload", 1, _SAMPLE_BYTES)
-    )
-    sample = heads.orderBy(F.xxhash64("page_id")).limit(pages).collect()
-    records = [_record(date, page_id, url, bytes(head), None, None) for page_id, url, head in sample]
+    draw = F.xxhash64("page_id").alias("draw")
+    # The pages are chosen by their ids alone, so only the chosen ones leave their tasks.
+    last = payloads.select(draw).orderBy("draw").limit(pages).agg(F.max("draw")).scalar()
+    heads = (F.substring(name, 1, _SAMPLE_BYTES) for name in ("url", "payload"))
+    sample = sorted(payloads.where(draw <= last).select("page_id", *heads).limit(pages).collect())
+    records = [_record(date, *page, None, None) for page in sample]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, records, k=200, d=8).as_bytes()
     except zstandard.ZstdError:

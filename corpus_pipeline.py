@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import language, mixing, simhash
-from contrail.llm.common import store
+from contrail.llm.common import join_few, store
 from contrail.llm.decontamination import leaked_items
 from contrail.llm.exact_dedup import exact_duplicates
 from contrail.llm.queries import SOURCE_WEIGHTS
@@ -34,7 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of repeated rows one stays, and rows without an id go.
     """
-    return _once_each(_without(docs, exact_duplicates(docs).where("not kept")))
+    return _without(_once_each(docs), exact_duplicates(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Of repeated rows one stays, and rows without an id go.
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return _once_each(_without(docs, groups.where("doc_id != component_id")))
+    return _without(_once_each(docs), groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     docs = _once_each(docs.where(F.isnotnull("doc_id")).drop("epoch"))
     taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0")
     epochs = taken.select("doc_id", F.sequence(F.lit(1), "copies").alias("epoch"))
-    return docs.join(store(epochs), "doc_id").withColumn("epoch", F.explode("epoch"))
+    return docs.join(epochs.hint("merge"), "doc_id").withColumn("epoch", F.explode("epoch"))
 
 
 STAGES = [
@@ -84,9 +84,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents with an id that is not in `dropped`. Stored ids tell Spark how few they are."""
-    kept = docs.join(store(dropped.select("doc_id")), "doc_id", "left_anti")
-    return kept.where(F.isnotnull("doc_id")).select(*(docs[f"`{name}`"] for name in docs.columns))
+    """The documents with an id that is not in `dropped`, with their columns in the same order."""
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    return join_few(rows, store(dropped.select("doc_id")), ["doc_id"], "anti").select("row.*")
 
 
 def _once_each(docs: DataFrame) -> DataFrame:
@@ -95,6 +95,6 @@ def _once_each(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    ranked = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"), rank == 1)
-    firsts = ranked.toDF("row", "first").where("first").select("row.*")
-    return _without(docs, repeated).unionByName(firsts)
+    rows = join_few(docs.select("doc_id", "text", F.struct("*").alias("row")), repeated, ["doc_id"])
+    firsts = rows.withColumn("rank", rank).where("rank = 1").select("row.*")
+    return _without(docs, repeated).union(firsts)

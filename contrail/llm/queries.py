@@ -53,12 +53,15 @@ item_shingles AS (
     SELECT DISTINCT item_id, array_to_string(words[i : i + n - 1], ' ') AS shingle
     FROM (SELECT *, unnest(range(1, len(words) - n + 2)) AS i FROM item_words WHERE n > 0)),
 document_words AS (
-    SELECT doc_id, n, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
-    FROM documents, (SELECT DISTINCT n FROM item_words WHERE n > 0)),
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT DISTINCT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+          FROM documents)),
 document_shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + n - 1], ' ')
-                                    FOR i IN range(1, len(words) - n + 2)]) AS shingle
-    FROM document_words)
+    SELECT DISTINCT doc_id, array_to_string(ahead[1 : n], ' ') AS shingle
+    FROM (SELECT doc_id, list(word) OVER (PARTITION BY doc_id ORDER BY place
+                                          ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+          FROM document_words),
+         (SELECT DISTINCT n FROM item_words WHERE n > 0))
 SELECT doc_id, item_id, count(*) / any_value(size) AS containment
 FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM item_shingles)
 JOIN document_shingles USING (shingle)

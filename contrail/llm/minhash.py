@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import identified_texts, store
+from contrail.llm.common import identified_texts, join_few, store
 
 # Every shingle of a window is a term in generated code, which has to stay small to be compiled.
 MAX_WIDTH = 16
@@ -122,15 +122,16 @@ class PassageIndex:
         wanted = F.collect_list(F.struct("passage_id", "shingles")).alias("wanted")
         by_document = store(candidates.groupBy("doc_id", "length").agg(wanted))
 
-        suspects = texts.join(by_document, "doc_id").withColumn("words", words_of(F.col("text")))
+        suspects = join_few(texts, by_document, ["doc_id"])
+        suspects = suspects.withColumn("words", words_of(F.col("text")))
         held = F.array_distinct(_shingles(F.col("words"), F.col("length"))).alias("held")
-        pairs = suspects.select("doc_id", held, "wanted").select("doc_id", "held", F.inline("wanted"))
+        pairs = suspects.select("doc_id", held, "wanted").select("*", F.inline("wanted"))
         share = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
         best = pairs.groupBy("doc_id", "passage_id").agg(F.max(share).alias("containment"))
         return best.where(F.col("containment") >= self.threshold)
 
     def candidates(self, texts: DataFrame, overlap: float) -> DataFrame:
-        """The distinct `doc_id` and `passage_id` for which a window and the passage share a band."""
+        """Each `doc_id` and `passage_id` for which a window and the passage share a band."""
         if not self.partitions:
             no_id = F.lit(None).cast(self._passages.schema["passage_id"].dataType)
             return texts.select("doc_id", no_id.alias("passage_id")).limit(0)

@@ -1,10 +1,11 @@
 """What several operators share: reading texts, storing steps and feeding Arrow functions."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.marks import by_mark
@@ -28,19 +29,25 @@ def identified_texts(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.where(F.isnotnull(id_column)).select(id_column, or_empty("text").alias("text"))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Keep a step's result as a table in shared space, and let Spark release the step's shuffles.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark release the shuffles of each table that is written in this block.
 
-    Once the table exists, nothing is recomputed from them. They would otherwise stay on the
+    Once a table exists, nothing is recomputed from them. They would otherwise stay on the
     executors' disks until the next garbage collection, one copy of the corpus for each step.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Keep a step's result as a table in shared space, and nothing else of the step."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def join_few(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

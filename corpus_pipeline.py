@@ -5,14 +5,17 @@ All but the last return a subset of their rows with all of their columns, whatev
 A null text counts as empty, and no documents give no documents.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import language, mixing, simhash
-from contrail.llm.common import join_few, store
+from contrail.llm.common import join_few, releasing_shuffles, store
 from contrail.llm.decontamination import leaked_items
 from contrail.llm.exact_dedup import exact_duplicates
 from contrail.llm.queries import SOURCE_WEIGHTS
+from contrail.sources.scratch import materialized
 from contrail.sources.tables import read_table
 
 # Two coin tosses, for the family and for the language, would score 0.25.
@@ -76,11 +79,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is stored and read again."""
+    """Apply the stages to the table `documents`. Each one's result is stored and read again.
+
+    A stage's table is given up as soon as the next one exists, so at most two are kept at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with releasing_shuffles(spark), ExitStack() as newest:
+        for stage in filters:
+            with newest.pop_all():
+                docs = newest.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return store(last(spark, docs, sf_dir))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

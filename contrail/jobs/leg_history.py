@@ -25,7 +25,8 @@ def merge_leg_history(revisions: DataFrame, table: MergeTable) -> None:
     """
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        touched, untouched = (stored.join(changes, "leg_id", how) for how in ("semi", "anti"))
+        legs = changes.select("leg_id").distinct()
+        touched, untouched = (stored.join(legs, "leg_id", how) for how in ("semi", "anti"))
         return untouched.unionByName(with_validity(touched.unionByName(changes)))
 
     unknown = {"valid_to": "timestamp", "is_current": "boolean", "changed": "string"}

@@ -6,7 +6,7 @@ in which they differ.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -62,7 +62,7 @@ def features(text: str) -> np.ndarray:
 
 
 def fit_machine(
-    vectors: np.ndarray, signs: np.ndarray, cost: float, epochs: int = 12
+    vectors: Sequence[np.ndarray], signs: np.ndarray, cost: float, epochs: int = 12
 ) -> np.ndarray:
     """The weights of a linear machine with squared hinge loss, for unit vectors and signs of ±1.
 
@@ -71,15 +71,16 @@ def fit_machine(
     """
     class_sizes = np.where(signs > 0, (signs > 0).sum(), (signs < 0).sum())
     slack = class_sizes / (cost * len(signs))
-    weights, duals = np.zeros(vectors.shape[1], np.float32), np.zeros(len(signs))
+    weights, duals = np.zeros(len(vectors[0]), np.float32), np.zeros(len(signs))
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(signs)):
-            gradient = signs[i] * (vectors[i] @ weights) - 1 + slack[i] * duals[i]
+            vector = vectors[i].astype(np.float32)
+            gradient = signs[i] * (vector @ weights) - 1 + slack[i] * duals[i]
             step = max(-gradient / (1 + slack[i]), -duals[i])
             if step:
                 duals[i] += step
-                weights += np.float32(step * signs[i]) * vectors[i]
+                weights += np.float32(step * signs[i]) * vector
     return weights
 
 
@@ -193,10 +194,11 @@ def _fit_machines(sample: DataFrame, duels: list[tuple], cost: float) -> np.ndar
         return pa.array(packed, pa.binary())
 
     def fit(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
-        vectors = np.frombuffer(b"".join(examples["vector"].to_pylist()), np.float16)
-        vectors = vectors.reshape(len(examples), -1).astype(np.float32)
-        weights = fit_machine(vectors, examples["sign"].to_numpy(), cost)
+        # The vectors are read where Arrow holds them. Sorting or widening them would copy them all.
+        views = [np.frombuffer(cell.as_buffer(), np.float16) for cell in examples["vector"]]
+        signs = examples["sign"].to_numpy()
+        order = np.lexsort((signs, examples["draw"].to_numpy()))
+        weights = fit_machine([views[i] for i in order], signs[order], cost)
         return pa.table({"duel": [key[0].as_py()], "weights": [weights.tobytes()]})
 
     parts = [

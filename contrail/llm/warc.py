@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -44,6 +46,17 @@ _DICTIONARY_BYTES = 64 << 10
 _SAMPLE_BYTES = 8 << 10
 _BATCH_BYTES = 4 << 20
 
+# Options with which the text reader streams a file's raw bytes, cut at each frame's magic number.
+# The codec keeps Hadoop from decompressing the file by its suffix, and from splitting it.
+_CUT_AT_FRAMES = {
+    "lineSep": warc_format.FRAME_MAGIC.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same option, as it is called in the shaded Hadoop client that Spark ships with.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 
 def write_archives(
     pages: DataFrame,
@@ -104,25 +117,36 @@ def read_archives(
     `headers` has lower-case names, and `payload` is the block without its HTTP headers. A frame
     that is damaged, cut off or larger than `max_record_bytes`, and a record with bad headers, a
     wrong length or a wrong digest, gives a row with an `error` and no payload. Its neighbours are
-    still read. Spark hands over an archive as one row, so it has to fit into a task's memory.
+    still read. Each archive streams through one task frame by frame, so it can be of any size.
     """
 
-    def records(archives: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in archives:
-            for path, content in zip(*batch.columns):
-                name = path.as_py()
-                for record in warc_format.decode_archive(content.as_py(), max_record_bytes):
-                    identity = map(record.headers.get, ("warc-type", "warc-record-id"))
-                    found = record.headers, record.payload, record.error
-                    yield name, record.offset, *identity, *found
-
-    def decode(archives: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pack in packed(records(archives), lambda row: 1024 + len(row[5] or b""), _BATCH_BYTES):
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (name, size), rows in groupby(rows_of(batches), itemgetter(0, 1)):
+            chunks = _rejoined(map(itemgetter(2), rows), size)
+            for record in warc_format.decode_archive(chunks, max_record_bytes):
+                identity = map(record.headers.get, ("warc-type", "warc-record-id"))
+                found = record.headers, record.payload, record.error
+                yield name, record.offset, *identity, *found
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack in packed(records(batches), lambda row: 1024 + len(row[5] or b""), _BATCH_BYTES):
             yield batch_of(pack, RECORDS)
 
-    reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    archives = reader.format("binaryFile").load(location).select("path", "content")
-    return archives.mapInArrow(decode, from_arrow_schema(RECORDS))
+    reader = spark.read.options(**_CUT_AT_FRAMES)
+    pieces = reader.text(location, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    )
+    return pieces.mapInArrow(decode, from_arrow_schema(RECORDS))
+
+
+def _rejoined(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """A file's bytes, with the magic numbers at which it was cut. One may have ended the file."""
+    separator, missing = b"", file_size
+    for piece in pieces:
+        yield separator + piece
+        missing -= len(separator) + len(piece)
+        separator = warc_format.FRAME_MAGIC
+    yield separator[:missing]
 
 
 def _with_originals(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -8,7 +8,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import zstandard
@@ -29,6 +29,7 @@ _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _RUN_LENGTH_BLOCK = 1
+_LONGEST_FRAME_HEADER = 18
 
 
 class FormatError(ValueError):
@@ -45,6 +46,46 @@ class Record:
     error: str | None = None
 
 
+class _Window:
+    """An archive that arrives in chunks. Only the bytes since the last `release` are held."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self._origin = iter(chunks), bytearray(), 0
+
+    def reaches(self, end: int) -> bool:
+        """Whether the archive has at least `end` bytes."""
+        while self._origin + len(self._held) < end:
+            if (chunk := next(self._chunks, None)) is None:
+                return False
+            self._held += chunk
+        return True
+
+    def read(self, offset: int, size: int) -> bytes:
+        """`size` bytes, or fewer at the end of the archive."""
+        self.reaches(offset + size)
+        start = offset - self._origin
+        return bytes(self._held[start : start + size])
+
+    def number(self, offset: int, size: int) -> int:
+        return int.from_bytes(self.read(offset, size), "little")
+
+    def release(self, offset: int) -> None:
+        """Forget the bytes before an offset that has been reached."""
+        del self._held[: offset - self._origin]
+        self._origin = offset
+
+    def next_frame(self, offset: int) -> int:
+        """Where the first magic number from `offset` on stands, or else the archive's end."""
+        while True:
+            self.release(offset)
+            if (found := self._held.find(FRAME_MAGIC)) >= 0:
+                return offset + found
+            end = offset + len(self._held)
+            if not self.reaches(end + 1):
+                return end
+            offset = max(offset, end - len(FRAME_MAGIC) + 1)
+
+
 def labelled_digest(data: bytes) -> str:
     """A SHA-1 as WARC headers state it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -85,59 +126,68 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return struct.pack("<II", DICTIONARY_FRAME, len(compressed)) + compressed
 
 
-def decode_archive(archive: bytes, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of an archive. After a damaged frame, reading resumes at the next one."""
+def decode_archive(chunks: Iterable[bytes], max_record_bytes: int) -> Iterator[Record]:
+    """Every record of an archive. After a damaged frame, reading resumes at the next one.
+
+    The archive may be cut into chunks anywhere, and only the frame that is being read is held.
+    """
+    archive = _Window(chunks)
     try:
         decompressor, offset = _load_dictionary(archive)
     except (FormatError, zstandard.ZstdError) as error:
         yield Record(0, error=f"dictionary: {error}")
         return
-    while 0 <= offset < len(archive):
+    while archive.reaches(offset + 1):
+        archive.release(offset)
         try:
-            end = _frame_end(archive, offset)
-            is_record = archive.startswith(FRAME_MAGIC, offset)
-            content = is_record and _decompress(decompressor, archive[offset:end], max_record_bytes)
+            frame = _frame_at(archive, offset, max_record_bytes)
+            is_record = frame.startswith(FRAME_MAGIC)
+            content = is_record and _decompress(decompressor, frame, max_record_bytes)
         except (FormatError, zstandard.ZstdError) as error:
             yield Record(offset, error=f"frame: {error}")
-            offset = archive.find(FRAME_MAGIC, offset + 1)
+            offset = archive.next_frame(offset + 1)
             continue
         if is_record:
             try:
                 yield Record(offset, *decode_record(content))
             except FormatError as error:
                 yield Record(offset, error=f"record: {error}")
-        offset = end
+        offset += len(frame)
 
 
-def _load_dictionary(archive: bytes) -> tuple[zstandard.ZstdDecompressor, int]:
+def _load_dictionary(archive: _Window) -> tuple[zstandard.ZstdDecompressor, int]:
     """The archive's decompressor, and where its records begin."""
     plain = zstandard.ZstdDecompressor()
-    if _number(archive, 0, 4) != DICTIONARY_FRAME:
+    if archive.number(0, 4) != DICTIONARY_FRAME:
         return plain, 0
-    end = _frame_end(archive, 0)
-    content = archive[len(EMPTY_FRAME) : end]
+    frame = _frame_at(archive, 0, MAX_DICTIONARY_BYTES)
+    content = frame[len(EMPTY_FRAME) :]
     if content.startswith(FRAME_MAGIC):
         content = _decompress(plain, content, MAX_DICTIONARY_BYTES)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content)), end
-
-
-def _frame_end(archive: bytes, offset: int) -> int:
-    """Where the frame at `offset` ends, found from its block headers without decompressing."""
-    if _number(archive, offset, 4) in SKIPPABLE_FRAMES:
-        end = offset + len(EMPTY_FRAME) + _number(archive, offset + 4, 4)
-    elif archive.startswith(FRAME_MAGIC, offset):
-        header = archive[offset : offset + 18]
-        end, is_last = offset + zstandard.frame_header_size(header), False
-        while not is_last and end <= len(archive):
-            block = _number(archive, end, 3)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content)), len(frame)
+
+
+def _frame_at(archive: _Window, offset: int, limit: int) -> bytes:
+    """The frame at `offset`, whose end is found from its block headers without decompressing."""
+    header = archive.read(offset, _LONGEST_FRAME_HEADER)
+    # Content that doesn't compress grows a little, by the headers of the frame and its blocks.
+    longest = limit + limit // 128 + 64
+    if header.startswith(FRAME_MAGIC):
+        length, is_last = zstandard.frame_header_size(header), False
+        while not is_last and length <= longest and archive.reaches(offset + length):
+            block = archive.number(offset + length, 3)
             is_last, kind, size = block & 1, (block >> 1) & 3, block >> 3
-            end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
-        end += 4 * zstandard.get_frame_parameters(header).has_checksum
+            length += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
+        length += 4 * zstandard.get_frame_parameters(header).has_checksum
+    elif archive.number(offset, 4) in SKIPPABLE_FRAMES:
+        length = len(EMPTY_FRAME) + archive.number(offset + 4, 4)
     else:
         raise FormatError("no frame starts here")
-    if end > len(archive):
+    if length > longest:
+        raise FormatError(f"more than {limit} bytes")
+    if not archive.reaches(offset + length):
         raise FormatError("cut off")
-    return end
+    return archive.read(offset, length)
 
 
 def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
@@ -146,10 +196,6 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: i
     return decompressor.decompress(frame, max_output_size=limit)
 
 
-def _number(data: bytes, offset: int, size: int) -> int:
-    return int.from_bytes(data[offset : offset + size], "little")
-
-
 def _check_digest(stated: str, block: bytes) -> None:
     algorithm, _, value = stated.lower().partition(":")
     if algorithm in _DIGESTS:

@@ -1,7 +1,9 @@
 """Round trips, and archives that are damaged on purpose. All pages are made up."""
 
 import io
+import random
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
@@ -9,7 +11,7 @@ import zstandard
 from contrail.llm import warc_format
 from contrail.llm.warc import read_archives, write_archives
 from tests.llm.texts import prose, with_clashes
-from tests.rows import frame
+from tests.rows import frame, session_setting
 
 PAGES = "page_id long, url string, html string"
 HEADERS = {
@@ -25,7 +27,10 @@ def page(number):
 
 
 def decoded(archive, limit=1000):
-    return [record.error or record.payload for record in warc_format.decode_archive(archive, limit)]
+    """What an archive holds, which is the same whether it arrives whole or byte by byte."""
+    records = list(warc_format.decode_archive([archive], limit))
+    assert list(warc_format.decode_archive((bytes([byte]) for byte in archive), limit)) == records
+    return [record.error or record.payload for record in records]
 
 
 def compressed(*records):
@@ -118,3 +123,36 @@ def test_a_plain_dictionary_folded_headers_and_foreign_skippable_frames():
     foreign = struct.pack("<II", 0x184D2A51, 4) + warc_format.FRAME_MAGIC
     assert decoded(lead + record + foreign + record) == [b"good", b"good"]
     assert decoded(record)[0].startswith("frame")
+
+
+def test_files_are_streamed_byte_for_byte_whatever_they_hold(spark, tmp_path):
+    rng, magic, one = random.Random(1), warc_format.FRAME_MAGIC, compressed(GOOD)
+    # Noise doesn't compress, so the magic numbers in these blocks stand inside their frames too.
+    noisy = [magic.join(rng.randbytes(rng.randrange(3000)) for _ in range(3)) for _ in range(300)]
+    large = compressed(*(warc_format.encode_record(HEADERS, block) for block in noisy))
+    assert large.count(magic) > len(noisy)
+    archives = [large, b"", b"junk\r\n" + one, magic * 2 + one, one + b"(" + one]
+    archives += [one + one[:size] for size in range(1, 7)]
+    for number, archive in enumerate(archives):
+        (tmp_path / f"{number:02}.warc.zst").write_bytes(archive)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "50000"):
+        rows = read_archives(spark, str(tmp_path)).collect()
+    found = [(int(r.archive[-11:-9]), r.offset, r.payload, r.error) for r in rows]
+    assert [payload for number, _, payload, _ in found if number == 0] == noisy
+    assert sorted(found) == [
+        (number, record.offset, record.payload, record.error)
+        for number, archive in enumerate(archives)
+        for record in warc_format.decode_archive([archive], 256 << 20)
+    ]
+
+
+def test_memory_does_not_grow_with_the_archive():
+    one = compressed(warc_format.encode_record(HEADERS, random.Random(2).randbytes(50_000)))
+    endless = struct.pack("<II", 0x184D2A51, 2**32 - 1)
+    chunks = [one] * 500 + [endless] + [bytes(50_000)] * 500 + [one]
+    tracemalloc.start()
+    errors = [record.error for record in warc_format.decode_archive(chunks, 100_000)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert errors == [None] * 500 + ["frame: more than 100000 bytes", None]
+    assert peak < 2 << 20

@@ -5,7 +5,7 @@ are skipped, and a NaN makes its mean NaN. Countries compare exactly, and ties g
 byte order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.numbers import correlation, mean_to_hundredths, round_half_away
@@ -44,11 +44,67 @@ def fastest_countries(totals: DataFrame, k: int = 10, more_than: int = 30) -> Da
 
 def speed_histogram(flights: DataFrame) -> DataFrame:
     """The number of speeds nearest to each multiple of 10 km/h, from slowest to fastest."""
-    bins = round_half_away("velocity_kmh", -1).alias("speed_bin")
-    return measured(flights, "velocity_kmh").groupBy(bins).count().orderBy("speed_bin")
+    return measured(flights, "velocity_kmh").groupBy(_speed_bin()).count().orderBy("speed_bin")
 
 
 def speed_altitude_correlation(flights: DataFrame) -> DataFrame:
     """One row with Pearson's r of speed and barometric altitude; null where it is undefined."""
     pairs = measured(flights, "velocity_kmh", "baro_altitude")
     return pairs.agg(correlation("velocity_kmh", "baro_altitude").alias("corr_speed_altitude"))
+
+
+def speed_cells(flights: DataFrame) -> DataFrame:
+    """Sums and moments for each country and speed bin, so that one scan answers all questions."""
+    paired = F.isnotnull("velocity_kmh") & F.isnotnull("baro_altitude")
+    speed, altitude = (F.when(paired, F.col(name)) for name in ("velocity_kmh", "baro_altitude"))
+
+    def spread(value: Column) -> Column:
+        measures = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*(measure(value).alias(name) for name, measure in measures.items()))
+
+    return flights.groupBy("origin_country", _speed_bin()).agg(
+        F.count("*").alias("reports"),
+        F.count("velocity_kmh").alias("speeds"),
+        F.sum(F.rint(F.col("velocity_kmh") * 100)).alias("hundredths"),
+        F.count("baro_altitude").alias("altitudes"),
+        F.sum("baro_altitude").alias("metres"),
+        F.count(speed).alias("pairs"),
+        spread(speed).alias("speed"),
+        spread(altitude).alias("altitude"),
+        F.covar_pop(speed, altitude).alias("covariance"),
+    )
+
+
+def totals_of_cells(cells: DataFrame) -> DataFrame:
+    """`country_totals` from `speed_cells`."""
+    return cells.groupBy("origin_country").agg(
+        F.sum("reports").alias("flight_count"),
+        F.sum("speeds").alias("speed_rows"),
+        (F.round(F.try_divide(F.sum("hundredths"), F.sum("speeds"))) / 100).alias("avg_velocity"),
+        F.round(F.try_divide(F.sum("metres"), F.sum("altitudes"))).alias("avg_altitude"),
+    )
+
+
+def histogram_of_cells(cells: DataFrame) -> DataFrame:
+    """`speed_histogram` from `speed_cells`."""
+    bins = measured(cells, "speed_bin").groupBy("speed_bin")
+    return bins.agg(F.sum("speeds").alias("count")).orderBy("speed_bin")
+
+
+def correlation_of_cells(cells: DataFrame) -> DataFrame:
+    """`speed_altitude_correlation` from `speed_cells`: the spread within and between the cells."""
+
+    def pooled(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("pairs") * value), F.sum("pairs"))
+
+    x, y = F.col("speed"), F.col("altitude")
+    mean_x, mean_y = cells.agg(pooled(x.mean), pooled(y.mean)).first()
+    dx, dy = x.mean - mean_x, y.mean - mean_y
+    deviations = F.sqrt(pooled(x.variance + dx * dx)) * F.sqrt(pooled(y.variance + dy * dy))
+    varies = (F.min(x.low) < F.max(x.high)) & (F.min(y.low) < F.max(y.high))
+    r = F.when(varies, F.try_divide(pooled(F.col("covariance") + dx * dy), deviations))
+    return cells.agg(r.alias("corr_speed_altitude"))
+
+
+def _speed_bin() -> Column:
+    return round_half_away("velocity_kmh", -1).alias("speed_bin")

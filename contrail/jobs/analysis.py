@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from contrail.analytics import standard
 from contrail.quality.checks import FAIL
 from contrail.sources.reports import Reports, export_csv
-from contrail.sources.scratch import checkpoint
+from contrail.sources.scratch import materialize
 from contrail.sources.zones import processed_zone
 
 log = logging.getLogger(__name__)
@@ -43,18 +43,22 @@ def run_analysis(
     snapshot_id: str | None = None,
     reports: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the four tables as `<name>.csv` below `output`, and return all five answers."""
+    """Write the four tables as `<name>.csv` below `output`, and return all five answers.
+
+    The flights are scanned once.
+    """
     flights = register_flights(spark, processed, snapshot_id, reports)
-    totals = checkpoint(standard.country_totals(flights))
+    cells = materialize(standard.speed_cells(flights))
+    totals = standard.totals_of_cells(cells)
     answers = {
         "top_countries": standard.top_countries(totals),
-        "speed_distribution": checkpoint(standard.speed_histogram(flights)),
+        "speed_distribution": standard.histogram_of_cells(cells),
         "avg_altitude": standard.highest_countries(totals),
         "fastest_countries": standard.fastest_countries(totals),
     }
     for name, answer in answers.items():
         export_csv(answer, output, name)
-    correlation = checkpoint(standard.speed_altitude_correlation(flights))
+    correlation = standard.correlation_of_cells(cells)
     log.info("correlation between speed and altitude: %s", correlation.first()[0])
     return answers | {"correlation": correlation}
 

@@ -1,8 +1,11 @@
 """Turning reply trees into training conversations, in built-in functions only.
 
-Paths are found by self-joins that double their reach, so a thread of n replies takes about log n
-passes. The passes move ids and scores; texts are joined once, to the paths that were chosen. A tree
-may be as large as the table, but a chosen path becomes one text and so has to fit into one row.
+Paths are found by self-joins that double their reach, so n replies take about log n passes. Messages
+that follow each other without a fork form a thread, which a path takes whole or not at all, so
+branches are ranked and listed on the much smaller tree of threads.
+
+The passes move ids and scores; texts are joined once, to the paths that were chosen. A tree may be
+as large as the table, but a chosen path becomes one text and so has to fit into one row.
 """
 
 from functools import reduce
@@ -14,6 +17,8 @@ from contrail.llm import chat_template
 from contrail.llm.common import or_empty, store
 
 _NODE = ["conv_id", "node"]
+_PARENT = ["conv_id", "up"]
+_THREAD = ["conv_id", "top"]
 _BRANCH = ["conv_id", "branch"]
 
 
@@ -54,28 +59,63 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     distinct = identified.groupBy("conv_id", F.col("message_id").alias("node"))
     nodes = store(distinct.agg(F.min(content).alias("content")).select(*_NODE, "content.*"))
 
-    paths, jumps = _paths_to_roots(nodes)
-    leaves = paths.join(nodes.select("conv_id", F.col("up").alias("node")), _NODE, "left_anti")
+    places, threads = _threads(nodes)
+    paths, jumps = _paths_to_roots(threads)
+    leaves = paths.join(threads.where("is_leaf").select(*_NODE, "last"), _NODE)
     scored = leaves.withColumn("score", F.col("total") / F.col("depth"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "node")
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("depth"), "last")
     ranked = scored.withColumn("branch", F.row_number().over(best_first))
-    chosen = store(ranked.where(F.col("branch") <= branches).drop("up", "total"))
+    chosen = store(ranked.where(F.col("branch") <= branches).drop("up", "top", "total"))
 
-    turns = _path_members(chosen, jumps).join(nodes.select(*_NODE, "role", "text"), _NODE)
-    summaries = chosen.select(*_BRANCH, F.col("node").alias("leaf_id"), "score")
+    taken = _path_members(chosen, jumps).toDF(*_BRANCH, "top", "stretch")
+    order = F.struct("stretch", "depth").alias("place")
+    members = taken.join(places, _THREAD).select(*_BRANCH, "node", order)
+    turns = members.join(nodes.select(*_NODE, "role", "text"), _NODE)
+    summaries = chosen.select(*_BRANCH, F.col("last").alias("leaf_id"), "score")
     return summaries.join(_format(turns), _BRANCH)
 
 
-def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The `depth` and `total` score of each node's path, and the jumps of 1, 2, 4, ... replies.
+def _threads(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each message's `depth` below the `top` of its thread, and the tree of the threads.
+
+    A thread is the `node` of its top message and hangs below the thread `up`. It has the `depth`
+    and `total` score of its own messages, of which `last` is the lowest.
+    """
+    replies = nodes.where(F.isnotnull("up")).groupBy(_PARENT).agg(F.count("*").alias("replies"))
+    known = nodes.select("conv_id", F.col("node").alias("up"))
+    answered = store(replies.join(known, _PARENT, "left_semi"))
+    steps = nodes.join(answered, _PARENT, "left").select(
+        *_NODE,
+        F.when(F.col("replies") == 1, F.col("up")).alias("up"),
+        F.lit(1).alias("depth"),
+        F.col("score").alias("total"),
+    )
+    places, _ = _paths_to_roots(steps)
+
+    # The last message of a thread has no reply, or several, each of which is the top of another.
+    counted = places.join(answered.toDF(*_NODE, "replies"), _NODE, "left")
+    ends = store(counted.where(~F.col("replies").eqNullSafe(1)).drop("up"))
+    above = ends.select("conv_id", F.col("node").alias("up"), F.col("top").alias("above"))
+    links = nodes.join(above, _PARENT).select("conv_id", F.col("node").alias("top"), "above")
+    threads = ends.join(links, _THREAD, "left").select(
+        "conv_id",
+        F.col("top").alias("node"),
+        F.col("above").alias("up"),
+        "depth",
+        "total",
+        F.col("node").alias("last"),
+        F.isnull("replies").alias("is_leaf"),
+    )
+    return places, store(threads)
+
+
+def _paths_to_roots(steps: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The `top`, `depth` and `total` of each node's path, and the jumps of 1, 2, 4, ... nodes.
 
     A climbing node has summed itself and its ancestors below `up`. Joining it with the row of `up`
     doubles that stretch, until `up` is null.
     """
-    known = nodes.select("conv_id", F.col("node").alias("up"), F.col("node").alias("parent"))
-    state = nodes.join(known, ["conv_id", "up"], "left").select(
-        *_NODE, F.col("parent").alias("up"), F.lit(1).alias("depth"), F.col("score").alias("total")
-    )
+    state = steps.select(*_NODE, "up", F.col("node").alias("top"), "depth", "total")
     arrived, jumps = [], []
     while True:
         state = store(state)
@@ -87,20 +127,25 @@ def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if still_climbing in (0, rows):
             return paths, jumps
         jumps.append(climbing.select(*_NODE, "up"))
-        above = paths.union(climbing).toDF("conv_id", "up", "next", "more_depth", "more_total")
-        state = climbing.join(above, ["conv_id", "up"]).select(
+        above = paths.union(climbing).toDF(*_PARENT, "next", "top", "more_depth", "more_total")
+        state = climbing.drop("top").join(above, _PARENT)
+        state = state.select(
             *_NODE,
             F.col("next").alias("up"),
+            "top",
             (F.col("depth") + F.col("more_depth")).alias("depth"),
             (F.col("total") + F.col("more_total")).alias("total"),
         )
 
 
 def _path_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every `node` on the path of each branch, with its `depth`. Each jump doubles those found."""
-    members = leaves.select(*_BRANCH, "node", "depth")
+    """Every `node` on the path of each branch, with a `number` that rises to 0 at the leaf.
+
+    Each jump doubles those found.
+    """
+    members = leaves.select(*_BRANCH, "node", F.lit(0).alias("number"))
     for level, jump in enumerate(jumps):
-        ancestors = members.join(jump, _NODE).select(*_BRANCH, "up", F.col("depth") - 2**level)
+        ancestors = members.join(jump, _NODE).select(*_BRANCH, "up", F.col("number") - 2**level)
         members = members.union(store(ancestors.toDF(*members.columns)))
     return members
 
@@ -114,16 +159,16 @@ def _format(turns: DataFrame) -> DataFrame:
     }
     rendered = turns.withColumns(parts).select(
         *_BRANCH,
-        "depth",
+        "place",
         F.concat(*parts).alias("turn"),
         (role == chat_template.ASSISTANT).alias("learned"),
         F.length("opener").alias("lead"),
         F.length("body").alias("length"),
     )
-    so_far = Window.partitionBy(_BRANCH).orderBy("depth").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_BRANCH).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     before = F.sum(F.length("turn")).over(so_far) - F.length("turn") + len(chat_template.BEGIN)
     placed = rendered.withColumn("start", (before + F.col("lead")).cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"]
     spans = F.sort_array(F.collect_list(F.when(F.col("learned"), F.struct("start", "length"))))
     return placed.groupBy(_BRANCH).agg(
         F.concat(F.lit(chat_template.BEGIN), F.array_join(in_order, "")).alias("formatted"),

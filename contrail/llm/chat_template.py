@@ -7,6 +7,7 @@ backslash after its first character. So no text can open or close a turn, and no
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,14 +30,24 @@ CONTROL_STRINGS = [BEGIN, ROLE_OPEN, ROLE_CLOSE, *_OPENERS, *_CLOSERS]
 _BLOCK = 1024
 
 
-def _any_of(strings: list[str]) -> str:
-    return "|".join(map(re.escape, strings))
+def _start_of(strings: list[str]) -> str:
+    """A pattern for the first character of any of the strings.
+
+    Most places of a text fail its character class, and no string is tried there.
+    """
+    firsts = "".join(sorted({re.escape(string[0]) for string in strings}))
+    return f"[{firsts}](?<=(?={'|'.join(map(re.escape, strings))}).)"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often and wherever `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def escape(text: Column) -> Column:
     """A text in which no control string occurs."""
     doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    return F.regexp_replace(doubled, rf"(?={_any_of(CONTROL_STRINGS)})(.)", r"$1\\")
+    return F.regexp_replace(doubled, _start_of(CONTROL_STRINGS), r"$0\\")
 
 
 def unescape(text: Column) -> Column:
@@ -61,9 +72,10 @@ def closer(role: Column) -> Column:
 
 def parse_turns(formatted: Column) -> Column:
     """The `role` and `text` of each turn of a formatted conversation."""
-    turns = F.substr(formatted, F.lit(len(BEGIN) + 1))
-    # With the last closer gone, the others stand between the turns.
-    between = F.regexp_replace(turns, rf"(?:{_any_of(_CLOSERS)})\z", "")
+    tails = "|".join(re.escape(closer[1:]) for closer in _CLOSERS)
+    parts = F.split(F.substr(formatted, F.lit(len(BEGIN) + 1)), f"{_start_of(_CLOSERS)}(?:{tails})")
+    # Nothing follows the last closer.
+    closed = _once(parts, lambda parts: F.slice(parts, 1, F.size(parts) - 1))
 
     def turn(role: Column, text: Column) -> Column:
         return F.struct(role.alias("role"), unescape(text).alias("text"))
@@ -79,7 +91,7 @@ def parse_turns(formatted: Column) -> Column:
                 parsed = parsed.when(part.startswith(mark), turn(F.lit(role), after(mark)))
         return parsed.otherwise(turn(F.lit(ASSISTANT), part))
 
-    return F.transform(F.split(between, _any_of(_CLOSERS)), parse)
+    return F.transform(closed, parse)
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
@@ -97,5 +109,4 @@ def masked_text(formatted: Column, loss_spans: Column) -> Column:
         return F.array_join(F.transform(loss_spans, read), "")
 
     blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
-    # As the element of an array, the blocks are computed once and not for each span.
-    return unescape(F.transform(F.array(blocks), masked)[0])
+    return unescape(_once(blocks, masked))

@@ -56,6 +56,18 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     ]
 
 
+def test_long_threads_between_forks_and_a_cycle_with_a_fork(spark):
+    parents = {n: n - 1 for n in range(1, 20)} | {0: None, 20: 9, 21: 20, 22: 21, 23: 21, 24: 23}
+    parents |= {30: 32, 31: 30, 32: 31, 33: 31, 34: 33}
+    rows = [(1, n, parent, "user", str(n), float(n == 24)) for n, parent in parents.items()]
+    chosen = read_back(format_reply_trees(frame(spark, rows, MESSAGES), branches=9), "branch")
+    assert [[int(text) for _, text in turns] for _, turns, _ in chosen] == [
+        [*range(10), 20, 21, 23, 24],
+        [*range(20)],
+        [*range(10), 20, 21, 22],
+    ]
+
+
 def test_no_text_or_role_escapes_its_turn(spark):
     rng = random.Random(5)
     parts = [*chat_template.CONTROL_STRINGS, *"\\<[]>/s\n$😀", "$1", "\\\\", "INST]", "<\\/s>"]

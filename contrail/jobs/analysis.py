@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from contrail.analytics import standard
 from contrail.quality.checks import FAIL
 from contrail.sources.reports import Reports, export_csv
-from contrail.sources.scratch import materialize
+from contrail.sources.scratch import checkpoint, materialize
 from contrail.sources.zones import processed_zone
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def run_analysis(
     """
     flights = register_flights(spark, processed, snapshot_id, reports)
     cells = materialize(standard.speed_cells(flights))
-    totals = standard.totals_of_cells(cells)
+    totals = checkpoint(standard.totals_of_cells(cells))
     answers = {
         "top_countries": standard.top_countries(totals),
         "speed_distribution": standard.histogram_of_cells(cells),
@@ -58,7 +58,7 @@ def run_analysis(
     }
     for name, answer in answers.items():
         export_csv(answer, output, name)
-    correlation = standard.correlation_of_cells(cells)
+    correlation = checkpoint(standard.correlation_of_cells(cells))
     log.info("correlation between speed and altitude: %s", correlation.first()[0])
     return answers | {"correlation": correlation}
 

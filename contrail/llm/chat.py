@@ -1,8 +1,8 @@
 """Turning reply trees into training conversations, in built-in functions only.
 
-Paths are found by self-joins that double their reach, so n replies take about log n passes. Messages
-that follow each other without a fork form a thread, which a path takes whole or not at all, so
-branches are ranked and listed on the much smaller tree of threads.
+Paths are found by self-joins that double their reach, so n replies take about log n passes.
+Messages that follow each other without a fork form a thread, which a path takes whole or not at
+all, so branches are ranked and listed on the much smaller tree of threads.
 
 The passes move ids and scores; texts are joined once, to the paths that were chosen. A tree may be
 as large as the table, but a chosen path becomes one text and so has to fit into one row.

@@ -4,21 +4,28 @@ The tables are `documents` (doc_id, text, lang, source), `pages` (page_id, url,
 `benchmark` (item_id, text). The SQL is DuckDB's.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import chat, chat_template, exact_dedup, language, mixing, simhash, warc
+from contrail.llm.byte_bpe import with_decoded, with_token_ids
 from contrail.llm.common import identified_texts, or_empty, store
 from contrail.llm.decontamination import leaked_items
 from contrail.llm.licenses import scan_licenses
+from contrail.llm.periodic_runs import with_periodic_runs
+from contrail.llm.spelling import count_words, spelling_variants
 from contrail.llm.substring_dedup import remove_repeats
 from contrail.llm.tokens import with_token_counts
 from contrail.sources.scratch import scratch_folder
 from contrail.sources.tables import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = mixing.cycling_weights(1, 2, 3)
 
@@ -94,7 +101,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows the context."""
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    model = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     return with_token_counts(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
@@ -174,3 +181,60 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(exact_dedup.without_spaces(F.col("text")), 256).alias("text_sha256")
     digests = identified_texts(documents).select("doc_id", digest).distinct()
     return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest, and digests of all and the rest.
+
+    Of equally long runs, the one with the least start and then the least period is shown.
+    """
+    order = F.transform("runs", lambda run: F.struct(-run.length, run.alias("run")))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    digests = with_periodic_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.array_min(order)["run"].alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    exponent = F.expr("1000 * longest.length div longest.period").alias("exponent_milli")
+    return digests.select(
+        "doc_id", "n_runs", "longest.*", exponent, "runs_sha256", "collapsed_sha256"
+    )
+
+
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again, and digest both results."""
+    ranks = _tokenizer_path(tokenizer_dir, RANKS_FILE)
+    encoded = with_token_ids(read_table(spark, data_dir, "documents"), ranks)
+    return with_decoded(encoded, ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _digest_of_ids(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_groups(documents: DataFrame) -> DataFrame:
+    """The longer words that documents use repeatedly, each with its usual spelling."""
+    return spelling_variants(count_words(documents))
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _digest_of_ids(ids: Column) -> Column:
+    """The SHA-256 of ids as little-endian unsigned 32-bit numbers."""
+
+    @F.arrow_udf("string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            packed = (cell.values.to_numpy().astype("<u4") for cell in lists)
+            yield pa.array([hashlib.sha256(values).hexdigest() for values in packed], pa.string())
+
+    return digest(ids)

@@ -6,9 +6,10 @@ their names, and other columns stay as they are.
 """
 
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import takewhile
+from itertools import count, takewhile
 from operator import eq
 from pathlib import Path
 
@@ -26,50 +27,24 @@ from contrail.llm.tokens import MAX_MODEL_BYTES
 # The customary pieces of byte-level BPE: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of this many pieces, if they are no longer than this.
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 64
-# The pieces of a longer text are found one by one, which is slower but keeps none of them.
+# The pieces of a longer text are found one by one, which is slower but keeps no repeated ones.
 _LONGEST_SPLIT_AT_ONCE = 1 << 20
 
-_ID = np.dtype(np.int32)
-
-
-class _PieceIds(dict):
-    """The packed ids of any piece. One that is a token stays whole, whatever merging would give."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-
-    def __missing__(self, piece: str) -> bytes:
-        data, ranks = piece.encode(), self._vocabulary.ranks
-        tokens = [data] if data in ranks else PrefixTable(self._vocabulary, data).tokens()
-        ids = array(_ID.char, [ranks[token] for token in tokens]).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = ids
-        return ids
+_ID_LIST = pa.list_(pa.int32())
 
 
 class Encoder:
-    """Encodes each match of a pattern on its own, with a prefix table."""
+    """Encodes each match of a pattern on its own. A piece that is a token always stays whole."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
         self._vocabulary = Vocabulary(parse_ranks(rank_lines))
         self._pattern = regex.compile(pattern)
-        self._piece_ids = _PieceIds(self._vocabulary)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        if len(text) <= _LONGEST_SPLIT_AT_ONCE:
-            return self._encode_pieces(self._pattern.findall(text))
-        ids = bytearray()
-        for match in self._pattern.finditer(text):
-            ids += self._piece_ids[match[0]]
-        return np.frombuffer(ids, _ID)
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text of a batch."""
+        return self._encode_split(map(self._split, texts))
 
-    def re_encode(self, old_text: str, old_ids: Sequence[int], text: str) -> np.ndarray:
+    def re_encode(self, old_text: str, old_ids: Sequence[int], text: str) -> list[int]:
         """The ids of `text`, of which only those near its changes from `old_text` are new."""
         old, new = self._pattern.findall(old_text), self._pattern.findall(text)
         before, after = _common_ends(old, new)
@@ -80,11 +55,39 @@ class Encoder:
         if len(changed_from) == len(changed_to) == 1:
             fresh = self._edit_piece(tokens[first:end], changed_to[0].encode())
         else:
-            fresh = self._encode_pieces(changed_to)
-        return np.array([*old_ids[:first], *fresh, *old_ids[end:]], _ID)
+            (fresh,) = self._encode_split([changed_to]).to_pylist()
+        return [*old_ids[:first], *fresh, *old_ids[end:]]
 
-    def _encode_pieces(self, pieces: Iterable[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), _ID)
+    def _split(self, text: str) -> Iterable[str]:
+        if len(text) <= _LONGEST_SPLIT_AT_ONCE:
+            return self._pattern.findall(text, concurrent=False)
+        return (match[0] for match in self._pattern.finditer(text, concurrent=False))
+
+    def _encode_split(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
+        """Number the distinct pieces of some texts, encode each once, and put the ids together."""
+        numbers = defaultdict(count().__next__)
+        numbered = (np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in texts)
+        numbered = pa.array(numbered, _ID_LIST)
+        distinct = pa.array(list(numbers), pa.string()).cast(pa.binary())
+        order = pc.sort_indices(distinct)
+        ids = self._encode_sorted(values_of(distinct.take(order)))
+        ids = ids.take(pc.sort_indices(order)).take(numbered.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(numbered.offsets), ids.values)
+
+    def _encode_sorted(self, pieces: Iterable[bytes]) -> pa.ListArray:
+        """One table serves all pieces: each appends only what it doesn't share with the last."""
+        ranks, table, previous = self._vocabulary.ranks, PrefixTable(self._vocabulary), b""
+        ids, offsets = array("i"), array("i", [0])
+        for piece in pieces:
+            if piece in ranks:
+                ids.append(ranks[piece])
+            else:
+                shared, previous = _shared_bytes(previous, piece), piece
+                table.truncate(shared)
+                table.append(piece[shared:])
+                ids.extend(map(ranks.__getitem__, table.tokens()))
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
     def _edit_piece(self, old: list[bytes], data: bytes) -> list[int]:
         ranks = self._vocabulary.ranks
@@ -119,7 +122,7 @@ def with_token_ids(
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(rank_lines, pattern)
         for batch in texts:
-            yield _id_lists(map(encoder.encode, values_of(batch)))
+            yield encoder.encode(values_of(batch))
 
     return documents.withColumn("token_ids", encode(_valid(or_empty("text"))))
 
@@ -140,7 +143,7 @@ def with_edited_text(
     def re_encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = Encoder(rank_lines, pattern)
         for columns in batches:
-            yield _id_lists(map(encoder.re_encode, *map(values_of, columns)))
+            yield pa.array(map(encoder.re_encode, *map(values_of, columns)), _ID_LIST)
 
     old_text = F.when(F.isnotnull("token_ids"), or_empty("text")).otherwise("")
     old_ids = F.coalesce("token_ids", F.array())
@@ -188,8 +191,11 @@ def _valid(text: Column) -> Column:
     return F.make_valid_utf8(text)
 
 
-def _id_lists(lists: Iterable[np.ndarray]) -> pa.Array:
-    return pa.array(lists, pa.list_(pa.int32()))
+def _shared_bytes(first: bytes, second: bytes) -> int:
+    """The length of the common prefix, from the highest bit in which the two differ."""
+    size = min(len(first), len(second))
+    differing = int.from_bytes(first[:size], "big") ^ int.from_bytes(second[:size], "big")
+    return size - (differing.bit_length() + 7) // 8
 
 
 def _common_ends(old: Sequence, new: Sequence) -> tuple[int, int]:

@@ -88,8 +88,8 @@ class PrefixTable:
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self._vocabulary = vocabulary
         self._last = [b""]
-        # The longest suffix with which a token starts: the state of an Aho-Corasick search.
-        self._suffix = b""
+        # Each prefix's longest suffix with which a token starts, as in an Aho-Corasick search.
+        self._suffixes = [b""]
         self.append(data)
 
     def __len__(self) -> int:
@@ -97,17 +97,21 @@ class PrefixTable:
 
     def append(self, more: bytes) -> None:
         """Add bytes, in time that doesn't depend on how many there are already."""
-        last, suffix = self._last, self._suffix
+        last, suffixes, suffix = self._last, self._suffixes, self._suffixes[-1]
         endings, can_follow = self._vocabulary.endings, self._vocabulary.can_follow
         for byte in more:
             suffix += _BYTES[byte]
             while (candidates := endings.get(suffix)) is None:
                 suffix = suffix[1:]
+            suffixes.append(suffix)
             for token in candidates:
                 if can_follow(last[-len(token)], token):
                     last.append(token)
                     break
-        self._suffix = suffix
+
+    def truncate(self, end: int) -> None:
+        """Keep only the first `end` bytes."""
+        del self._last[end + 1 :], self._suffixes[end + 1 :]
 
     def accepts(self, token: bytes) -> bool:
         """Whether appending the token's bytes would just add the token to the encoding."""

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import or_empty, values_of
+from contrail.llm.common import or_empty, packed, values_of
 from contrail.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks, spliced
 from contrail.llm.tokens import MAX_MODEL_BYTES
 
@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The pieces of a longer text are found one by one, which is slower but keeps no repeated ones.
 _LONGEST_SPLIT_AT_ONCE = 1 << 20
+_PIECES_AT_ONCE = 1 << 18
+_TEXTS_DECODED_AT_ONCE = 256
 
 _ID_LIST = pa.list_(pa.int32())
 
@@ -40,8 +42,8 @@ class Encoder:
         self._vocabulary = Vocabulary(parse_ranks(rank_lines))
         self._pattern = regex.compile(pattern)
 
-    def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        """The ids of each text of a batch."""
+    def encode(self, texts: Iterable[str]) -> Iterator[pa.ListArray]:
+        """The ids of each text of a batch, for a few texts at a time."""
         return self._encode_split(map(self._split, texts))
 
     def re_encode(self, old_text: str, old_ids: Sequence[int], text: str) -> list[int]:
@@ -55,7 +57,7 @@ class Encoder:
         if len(changed_from) == len(changed_to) == 1:
             fresh = self._edit_piece(tokens[first:end], changed_to[0].encode())
         else:
-            (fresh,) = self._encode_split([changed_to]).to_pylist()
+            fresh = next(self._encode_split([changed_to])).values.to_pylist()
         return [*old_ids[:first], *fresh, *old_ids[end:]]
 
     def _split(self, text: str) -> Iterable[str]:
@@ -63,16 +65,18 @@ class Encoder:
             return self._pattern.findall(text, concurrent=False)
         return (match[0] for match in self._pattern.finditer(text, concurrent=False))
 
-    def _encode_split(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
+    def _encode_split(self, texts: Iterable[Iterable[str]]) -> Iterator[pa.ListArray]:
         """Number the distinct pieces of some texts, encode each once, and put the ids together."""
         numbers = defaultdict(count().__next__)
-        numbered = (np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in texts)
-        numbered = pa.array(numbered, _ID_LIST)
+        numbered = [np.fromiter(map(numbers.__getitem__, pieces), np.int32) for pieces in texts]
         distinct = pa.array(list(numbers), pa.string()).cast(pa.binary())
+        numbers.clear()
         order = pc.sort_indices(distinct)
-        ids = self._encode_sorted(values_of(distinct.take(order)))
-        ids = ids.take(pc.sort_indices(order)).take(numbered.values)
-        return pa.ListArray.from_arrays(ids.offsets.take(numbered.offsets), ids.values)
+        of_pieces = self._encode_sorted(values_of(distinct.take(order))).take(np.argsort(order))
+        for few in packed(numbered, len, _PIECES_AT_ONCE):
+            pieces = pa.array(few, _ID_LIST)
+            ids = of_pieces.take(pieces.values)
+            yield pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def _encode_sorted(self, pieces: Iterable[bytes]) -> pa.ListArray:
         """One table serves all pieces: each appends only what it doesn't share with the last."""
@@ -122,7 +126,7 @@ def with_token_ids(
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(rank_lines, pattern)
         for batch in texts:
-            yield encoder.encode(values_of(batch))
+            yield from encoder.encode(values_of(batch))
 
     return documents.withColumn("token_ids", encode(_valid(or_empty("text"))))
 
@@ -157,15 +161,17 @@ def with_decoded(encoded: DataFrame, ranks_path: str) -> DataFrame:
     They are bytes because a list of ids may end inside a character. A list that is null, or holds
     a null or an id that the vocabulary lacks, gives null.
     """
-    rank_lines = _read_ranks(ranks_path)
+    ranks = parse_ranks(_read_ranks(ranks_path))
+    tokens, known_ids = pa.array(list(ranks), pa.binary()), pa.array(ranks.values(), pa.int32())
 
     @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = parse_ranks(rank_lines)
-        tokens, known_ids = pa.array(list(ranks), pa.binary()), pa.array(ranks.values(), pa.int32())
-        for lists in batches:
+    def decode(batch: pa.Array) -> pa.Array:
+        texts = [pa.array([], pa.binary())]
+        for start in range(0, len(batch), _TEXTS_DECODED_AT_ONCE):
+            lists = pa.concat_arrays([batch.slice(start, _TEXTS_DECODED_AT_ONCE)])
             parts = tokens.take(pc.index_in(lists.values, known_ids))
-            yield pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
+            texts.append(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b""))
+        return pa.concat_arrays(texts)
 
     ids = F.col("token_ids").try_cast("array<int>")
     return encoded.withColumn("decoded", F.when(ids.isNotNull(), decode(ids)))

@@ -6,7 +6,6 @@ The tables are `documents` (doc_id, text, lang, source), `pages` (page_id, url,
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -232,9 +231,8 @@ def _digest_of_ids(ids: Column) -> Column:
     """The SHA-256 of ids as little-endian unsigned 32-bit numbers."""
 
     @F.arrow_udf("string")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (cell.values.to_numpy().astype("<u4") for cell in lists)
-            yield pa.array([hashlib.sha256(values).hexdigest() for values in packed], pa.string())
+    def digest(lists: pa.Array) -> pa.Array:
+        packed = (cell.values.to_numpy().astype("<u4") for cell in lists)
+        return pa.array([hashlib.sha256(values).hexdigest() for values in packed], pa.string())
 
     return digest(ids)

@@ -100,7 +100,7 @@ def test_any_edit_gives_the_ids_of_the_new_text(encoder):
 
 def test_an_edit_in_a_long_piece_is_encoded_from_the_bytes_near_it(encoder, monkeypatch):
     text, append, appended = prose(1, 4000).replace(" ", ""), PrefixTable.append, []
-    ids, edited = encoder.encode([text])[0].as_py(), f"{text[:9000]}xyz{text[9005:]}"
+    ids, edited = library()(text), f"{text[:9000]}xyz{text[9005:]}"
     monkeypatch.setattr(PrefixTable, "append", lambda t, b: appended.extend(b) or append(t, b))
     assert encoder.re_encode(text, ids, edited) == library()(edited)
     assert 3 <= len(appended) < 100

@@ -13,8 +13,10 @@ from pyspark.sql.types import StructType
 
 from contrail import schemas
 from contrail.jobs import analysis, check, etl, extract, history, load, reconcile, transform
+from contrail.jobs.erasure import run_erasure
 from contrail.jobs.leg_history import legs_as_of, merge_leg_history
 from contrail.jobs.locations import Locations
+from contrail.jobs.retention import run_expiry
 from contrail.jobs.warehouse import Warehouse
 from contrail.plans.catalog import all_queries
 from contrail.quality.checks import Thresholds
@@ -22,6 +24,9 @@ from contrail.session import build_session
 from contrail.sources.files import join
 from contrail.sources.lake import Lake
 from contrail.sources.merge_table import MergeTable
+from contrail.sources.parts import read_dataset
+from contrail.sources.reports import Reports
+from contrail.sources.selection import each_row, settled
 from contrail.sources.tables import read_responses
 from contrail.sources.zones import open_raw
 from contrail.streaming import legs, monitors, zones
@@ -51,77 +56,135 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_responses(spark, args.responses, args.format)
 
 
-def _print_pairs(values: dict) -> None:
-    for name, value in values.items():
-        print(name, value)
+def _print_rows(table: DataFrame, *columns: str) -> None:
+    """A line for each row, in order. A long table is fetched a part at a time."""
+    columns = columns or table.columns
+    for row in each_row(table.select(*columns).orderBy(*columns)):
+        print(*(value for value in row if value is not None))
+
+
+def _print_statuses(outcome: transform.Outcome) -> None:
+    _print_rows(outcome.grades, "snapshot_id", "status")
+
+
+def _gate(args: argparse.Namespace) -> load.Gate | None:
+    if args.hold_back == "nothing":
+        return None
+    return load.Gate(_locations(args).reports, allow_unchecked=args.hold_back == "failed")
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    at = _locations(args)
+    return Lake(spark, at.lake, at.container)
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn landed responses into raw snapshots."""
     at, responses = _locations(args), _responses(spark, args)
     polls = extract.run_extract(responses, at.raw, at.rejects, args.limit, args.on_empty)
-    _print_pairs({poll: "written" if written else "empty" for poll, written in polls.items()})
+    _print_rows(polls.selectExpr("snapshot_id", "if(states > 0, 'written', 'empty') as result"))
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, check and publish the latest raw snapshot."""
-    outcome = transform.run_transform(spark, _locations(args), args.snapshot, _thresholds(args))
-    _print_pairs(outcome.statuses)
+    at = _locations(args)
+    _print_statuses(transform.run_transform(spark, at, args.snapshot, _thresholds(args)))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, check and publish all raw snapshots, or those of some days."""
     days = args.first_day, args.last_day
-    _print_pairs(transform.run_backfill(spark, _locations(args), *days, _thresholds(args)).statuses)
+    _print_statuses(transform.run_backfill(spark, _locations(args), *days, _thresholds(args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, check and publish the raw snapshots that no earlier catch-up handled."""
-    _print_pairs(transform.run_catch_up(spark, _locations(args), _thresholds(args)).statuses)
+    _print_statuses(transform.run_catch_up(spark, _locations(args), _thresholds(args)))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save a quality report for every snapshot, and change nothing else."""
     at = _locations(args)
-    reports = check.run_quality_reports(spark, at.raw, at.reports, _thresholds(args))
-    _print_pairs(dict(sorted(reports.select("snapshot_id", "status").collect())))
+    reports = check.run_quality_reports(spark, at.raw, at.reports, _thresholds(args), args.snapshot)
+    _print_rows(reports, "snapshot_id", "status")
+
+
+def _index_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index all stored quality reports, also copied ones, and list each snapshot's newest."""
+    reports = Reports(spark, _locations(args).reports)
+    reports.compact()
+    _print_rows(reports.current(), "snapshot_id", "status")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the stored snapshots, raw and processed, that were checked and did not fail."""
+    _print_rows(load.run_gated_load(spark, _locations(args), args.snapshot))
 
 
 def _load_raw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the latest raw snapshot."""
     at = _locations(args)
-    print(*load.load_raw(spark, at.raw, at.lake, at.container), sep="\n")
+    _print_rows(load.load_raw(spark, at.raw, at.lake, at.container, args.snapshot, _gate(args)))
 
 
 def _load_processed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish all processed snapshots, or one Parquet file or folder."""
     at = _locations(args)
     if args.dataset:
-        print(Lake(spark, at.lake, at.container).publish_dataset(args.dataset))
+        print(_lake(spark, args).publish_dataset(args.dataset, args.round_large_integers))
     else:
-        print(*load.load_processed(spark, at.processed, at.lake, at.container), sep="\n")
+        lake = at.lake, at.container
+        _print_rows(load.load_processed(spark, at.processed, *lake, args.snapshot, _gate(args)))
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List every version in the lake, with its state and the folder of its copy."""
+    _print_rows(_lake(spark, args).versions(), "name", "version", "state", "location")
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make retained copies in the lake current again."""
+    lake = _lake(spark, args)
+    if args.kind == "dataset":
+        for name in args.entry:
+            lake.roll_back_dataset(name, args.version)
+    else:
+        (lake.raw if args.kind == "raw" else lake.processed).roll_back(args.entry, args.version)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give up old copies that aren't current, and list the folders that can now be deleted."""
+    _print_rows(run_expiry(spark, _locations(args), args.keep_days, args.today))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the listed aircraft out of the zones and the lake."""
+    erased = run_erasure(read_dataset(spark, args.addresses), _locations(args))
+    _print_rows(erased, "store", "snapshot_id", "erased_rows", "erased_from_old_copies")
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take landed responses all the way to the lake."""
     at = _locations(args)
     journal = etl.Journal(spark, at, args.run_id) if args.run_id else None
-    _print_pairs(etl.run_etl(_responses(spark, args), at, journal, args.limit, _thresholds(args)))
+    run = etl.run_etl(_responses(spark, args), at, journal, args.limit, _thresholds(args))
+    _print_rows(run, "snapshot_id", "status")
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the raw snapshots whose copy in the lake lacks rows or has others."""
     at = _locations(args)
-    compared = reconcile.reconcile_lake(spark, at.raw, at.lake, at.container)
-    for row in sorted(compared.where("not in_sync").collect()):
-        print(row.snapshot_id, f"missing={row.missing_rows}", f"extra={row.extra_rows}")
+    compared = reconcile.reconcile_lake(spark, at.raw, at.lake, at.container).where("not in_sync")
+    differences = "format_string('missing=%d extra=%d', missing_rows, extra_rows) as differences"
+    _print_rows(settled(compared.selectExpr("snapshot_id", differences)))
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the five standard questions and export them as CSV."""
     at = _locations(args)
     answers = analysis.run_analysis(spark, at.processed, args.output, args.snapshot, at.reports)
-    _print_pairs(answers["correlation"].first().asDict())
+    for name, value in answers["correlation"].first().asDict().items():
+        print(name, value)
 
 
 def _resample(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,7 +244,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = "zones", "checks", "feed", "paths"
+    names = "zones", "checks", "feed", "paths", "choice", "gate"
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
     groups["paths"].add_argument("--input", required=True)
     groups["paths"].add_argument("--output", required=True)
@@ -194,6 +257,13 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["feed"].add_argument("--responses", required=True, help="where the responses landed")
     groups["feed"].add_argument("--format", choices=["parquet", "json"], default="parquet")
     groups["feed"].add_argument("--limit", type=int, help="states to keep of each response")
+    groups["choice"].add_argument("--snapshot", nargs="*", help="just these snapshots")
+    groups["gate"].add_argument(
+        "--hold-back",
+        choices=["nothing", "failed", "unchecked"],
+        default="failed",
+        help="by the stored quality reports; unchecked includes failed",
+    )
     return groups
 
 
@@ -217,9 +287,25 @@ def _parser() -> argparse.ArgumentParser:
     backfilling.add_argument("--first-day", type=date.fromisoformat)
     backfilling.add_argument("--last-day", type=date.fromisoformat)
     command(_catch_up, "zones", "checks")
-    command(_report, "zones", "checks")
-    command(_load_raw, "zones")
-    command(_load_processed, "zones").add_argument("--dataset")
+    command(_report, "zones", "checks", "choice")
+    command(_index_reports, "zones")
+    command(_load, "zones", "choice")
+    command(_load_raw, "zones", "choice", "gate")
+    loading = command(_load_processed, "zones", "choice", "gate")
+    loading.add_argument("--dataset")
+    loading.add_argument(
+        "--round-large-integers", action="store_true", help="where a column widens to double"
+    )
+    command(_versions, "zones")
+    rolling = command(_rollback, "zones")
+    rolling.add_argument("kind", choices=["raw", "processed", "dataset"])
+    rolling.add_argument("entry", nargs="+", help="snapshot ids, or names of datasets")
+    rolling.add_argument("--version", type=int, help="instead of the one before the current")
+    expiring = command(_expire, "zones")
+    expiring.add_argument("--keep-days", type=int, required=True, help="today is the last of them")
+    expiring.add_argument("--today", type=date.fromisoformat, help="instead of the UTC date")
+    erasing = command(_erase, "zones")
+    erasing.add_argument("--addresses", required=True, help="Parquet with a column icao24")
     running = command(_etl, "zones", "feed", "checks")
     running.add_argument("--run-id", help="give the same id again to resume a run that stopped")
     command(_reconcile, "zones")

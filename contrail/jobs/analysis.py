@@ -10,6 +10,7 @@ from contrail.analytics import standard
 from contrail.quality.checks import FAIL
 from contrail.sources.reports import Reports, export_csv
 from contrail.sources.scratch import checkpoint, materialize
+from contrail.sources.selection import Selection
 from contrail.sources.zones import processed_zone
 
 log = logging.getLogger(__name__)
@@ -26,13 +27,13 @@ def register_flights(
     Raises FileNotFoundError if no snapshot remains.
     """
     zone = processed_zone(spark, processed)
-    snapshot_ids = {id_ for id_ in zone.snapshot_ids() if snapshot_id in (None, id_)}
+    chosen = zone.stored(None if snapshot_id is None else [snapshot_id])
     if reports:
         failed = Reports(spark, reports).current().where(F.col("status") == FAIL)
-        snapshot_ids -= {row.snapshot_id for row in failed.select("snapshot_id").collect()}
-    if not snapshot_ids:
+        chosen -= Selection.of(spark, failed)
+    if not chosen:
         raise FileNotFoundError(f"no snapshot to analyse in {processed}")
-    zone.read(sorted(snapshot_ids)).createOrReplaceTempView(FLIGHTS_VIEW)
+    zone.read(chosen).createOrReplaceTempView(FLIGHTS_VIEW)
     return spark.table(FLIGHTS_VIEW)
 
 

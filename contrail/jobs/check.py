@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from contrail.quality import checks
 from contrail.quality.checks import DEFAULT_THRESHOLDS, Thresholds
 from contrail.sources.reports import Reports
+from contrail.sources.selection import Chosen
 from contrail.sources.zones import open_raw
 
 
@@ -19,10 +20,14 @@ def check_dataset(
 
 
 def run_quality_reports(
-    spark: SparkSession, raw: str, report_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    raw: str,
+    report_dir: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    snapshots: Chosen | None = None,
 ) -> DataFrame:
-    """Grade what every raw snapshot cleans to, save a report for each, and return the reports."""
-    grades = checks.grade_snapshots(open_raw(spark, raw).read(), thresholds)
+    """Grade what all raw snapshots, or the chosen ones, clean to; save and return the reports."""
+    grades = checks.grade_snapshots(open_raw(spark, raw).read(snapshots), thresholds)
     return Reports(spark, report_dir).write(grades)
 
 

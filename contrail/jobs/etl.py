@@ -1,19 +1,25 @@
-"""The whole scheduled run: extract, transform, check and publish. It can resume after a stop."""
+"""The whole scheduled run: extract, transform, check and publish. It can resume after a stop.
+
+A run keeps a table with a row for each of its snapshots. Each stage finds its work in that table,
+so a run over years of polls holds no more outside the executors than a daily one.
+"""
 
 import logging
 import uuid
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.jobs.extract import run_extract
-from contrail.jobs.load import load_processed, load_raw
+from contrail.jobs.load import load_raw
 from contrail.jobs.locations import Locations
-from contrail.jobs.transform import process_snapshots
+from contrail.jobs.transform import process_snapshots, publish_processed
 from contrail.quality.checks import DEFAULT_THRESHOLDS, FAIL, Thresholds
-from contrail.sources.files import FileSystem, join
+from contrail.sources.files import FileSystem, join, literally
 from contrail.sources.lake import Lake
+from contrail.sources.selection import Selection, at_hand
 from contrail.sources.zones import processed_zone
 
 log = logging.getLogger(__name__)
@@ -21,30 +27,46 @@ log = logging.getLogger(__name__)
 # The status of a poll that gave no states.
 EMPTY = "EMPTY"
 
+Stage = Callable[[], DataFrame | None]
+
 
 class Journal:
-    """The stored record of the stages that one run has finished, and of their results."""
+    """The stored record of the stages that one run has finished, and of the tables they gave."""
 
     def __init__(self, spark: SparkSession, locations: Locations, run_id: str, retries: int = 1):
+        self._spark = spark
         self._folder = join(locations.state, "runs", run_id)
         self._fs = FileSystem(spark, self._folder)
         self._retries = retries
 
-    def once(self, stage: str, work: Callable[[], Any]) -> Any:
-        """The result of a stage: the recorded one if it has finished, else that of running it."""
-        record = join(self._folder, f"{stage}.json")
-        if self._fs.exists(record):
+    def once(self, stage: str, work: Stage) -> DataFrame | None:
+        """The table of a stage, if it gives one. The stage runs only if it has not finished."""
+        if self._fs.exists(join(self._folder, f"{stage}.json")):
             log.info("%s has already finished", stage)
-            return self._fs.read_json(record)
-        result = self._attempt(stage, work)
-        self.record(stage, result)
-        return result
-
-    def record(self, stage: str, result: Any) -> None:
-        """Mark a stage as finished."""
-        self._fs.create_json(self._folder, f"{stage}.json", result)
-
-    def _attempt(self, stage: str, work: Callable[[], Any]) -> Any:
+        else:
+            self.record(stage, self._attempt(stage, lambda: self._store(stage, work())))
+        return self.table(stage)
+
+    def table(self, stage: str) -> DataFrame | None:
+        """The table of a stage that has finished."""
+        entry = self._fs.read_json(join(self._folder, f"{stage}.json"))
+        if entry is None:
+            return None
+        reader = self._spark.read.schema(StructType.fromJson(entry["schema"]))
+        return at_hand(reader.parquet(literally(join(self._folder, entry["table"]))))
+
+    def record(self, stage: str, entry: dict | None) -> None:
+        """Mark a stage as finished. The mark has a fixed size, and names its table."""
+        self._fs.create_json(self._folder, f"{stage}.json", entry)
+
+    def _store(self, stage: str, table: DataFrame | None) -> dict | None:
+        if table is None:
+            return None
+        name = f"{stage}-{uuid.uuid4().hex[:12]}"
+        table.write.parquet(join(self._folder, name))
+        return {"table": name, "schema": table.schema.jsonValue()}
+
+    def _attempt(self, stage: str, work: Callable[[], dict | None]) -> dict | None:
         for _ in range(self._retries):
             try:
                 return work()
@@ -59,8 +81,10 @@ def run_etl(
     journal: Journal | None = None,
     limit: int | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-) -> dict[str, str]:
-    """Take landed responses all the way to the lake, and return the status of each snapshot.
+) -> DataFrame:
+    """Take landed responses all the way to the lake, and return the run's table.
+
+    It has each poll's `snapshot_id`, its `rejects`, `raw_rows`, `processed_rows` and `status`.
 
     A snapshot that is empty or fails its checks is published neither raw nor processed, loses
     the copies that an earlier run published, and doesn't stop the others. With the journal of a run
@@ -71,25 +95,30 @@ def run_etl(
     journal = journal or Journal(spark, locations, uuid.uuid4().hex)
     lake = locations.lake, locations.container
 
-    written = journal.once(
-        "extract", lambda: run_extract(responses, locations.raw, locations.rejects, limit)
-    )
-    extracted = [snapshot_id for snapshot_id, has_rows in written.items() if has_rows]
-    statuses = journal.once(
-        "transform", lambda: process_snapshots(spark, locations, extracted, thresholds).statuses
-    )
-    cleared = [snapshot_id for snapshot_id, status in statuses.items() if status != FAIL]
+    def extract() -> DataFrame:
+        return run_extract(responses, locations.raw, locations.rejects, limit)
+
+    def transform() -> DataFrame:
+        extracted = Selection(polls.where("states > 0"))
+        grades = process_snapshots(spark, locations, extracted, thresholds).grades
+        processed = F.col("row_count").alias("processed_rows")
+        graded = polls.join(grades, "snapshot_id", "left").fillna(0).fillna(EMPTY, "status")
+        return graded.select("snapshot_id", "rejects", "raw_rows", processed, "status")
 
     def withdraw() -> None:
-        published, held_back = Lake(spark, *lake), sorted(set(written) - set(cleared))
-        processed_zone(spark, locations.processed).withdraw(sorted(set(written) - set(extracted)))
+        processed_zone(spark, locations.processed).withdraw(Selection(polls.where("states = 0")))
+        published = Lake(spark, *lake)
         published.raw.withdraw(held_back)
         published.processed.withdraw(held_back)
 
+    def publish_raw() -> None:
+        load_raw(spark, locations.raw, *lake, cleared)
+
+    polls = journal.once("extract", extract)
+    run = journal.once("transform", transform)
+    is_held_back = F.col("status").isin(FAIL, EMPTY)
+    held_back, cleared = Selection(run.where(is_held_back)), Selection(run.where(~is_held_back))
     journal.once("withdraw", withdraw)
-    if cleared:
-        journal.once("load_raw", lambda: load_raw(spark, locations.raw, *lake, cleared))
-        journal.once(
-            "load_processed", lambda: load_processed(spark, locations.processed, *lake, cleared)
-        )
-    return {snapshot_id: statuses.get(snapshot_id, EMPTY) for snapshot_id in written}
+    journal.once("load_raw", publish_raw)
+    journal.once("load_processed", lambda: publish_processed(spark, locations, cleared))
+    return run

@@ -14,6 +14,7 @@ from contrail.operators.responses import (
     judge_responses,
     rejected_responses,
 )
+from contrail.sources.selection import Selection, settled
 from contrail.sources.zones import by_snapshot, raw_zone, rejects_zone
 
 log = logging.getLogger(__name__)
@@ -33,16 +34,16 @@ def judged_once(responses: DataFrame) -> Iterator[DataFrame]:
         judged.unpersist()
 
 
-def record_rejects(judged: DataFrame, rejects: str) -> dict[str, tuple[int, int]]:
-    """Replace the rejects of each snapshot, and return its accepted states and its rejects."""
+def record_rejects(judged: DataFrame, rejects: str) -> DataFrame:
+    """Replace the rejects of each snapshot, and return its accepted `states` and its `rejects`."""
     tallies = judged.groupBy("snapshot_id").agg(
-        F.sum("state_count"), F.count_if(F.col("outcome").isin(*REJECTED))
+        F.sum("state_count").alias("states"),
+        F.count_if(F.col("outcome").isin(*REJECTED)).alias("rejects"),
     )
-    counts = {snapshot_id: (states, bad) for snapshot_id, states, bad in tallies.collect()}
-    zone = rejects_zone(judged.sparkSession, rejects)
+    polls, zone = settled(tallies), rejects_zone(judged.sparkSession, rejects)
     zone.replace(by_snapshot(rejected_responses(judged)))
-    zone.withdraw([snapshot_id for snapshot_id, (_, bad) in counts.items() if not bad])
-    return counts
+    zone.withdraw(Selection(polls.where("rejects = 0")))
+    return polls
 
 
 def run_extract(
@@ -51,7 +52,7 @@ def run_extract(
     rejects: str,
     limit: int | None = None,
     on_empty: Literal["skip", "raise"] = "skip",
-) -> dict[str, bool]:
+) -> DataFrame:
     """Write the states of accepted responses to the raw zone and the rejected ones to `rejects`.
 
     Responses fetched in the same second form a snapshot, which replaces an earlier one with its id
@@ -59,20 +60,19 @@ def run_extract(
     is never written, and what an earlier run stored for it is withdrawn; with `on_empty="raise"`
     it is an error once the others are stored.
 
-    Returns, for the snapshot of every response, whether it was written.
+    Returns a row for the snapshot of every response, with its accepted `states` and its `rejects`.
     """
     if on_empty not in ("skip", "raise"):
         raise ValueError(f"on_empty must be 'skip' or 'raise', not {on_empty!r}")
     zone = raw_zone(responses.sparkSession, raw)
     with judged_once(responses) as judged:
         states = extract_states(judged, limit)
-        counts = record_rejects(judged, rejects)
+        polls = record_rejects(judged, rejects)
         zone.replace(by_snapshot(states))
 
-    written = {snapshot_id: accepted > 0 for snapshot_id, (accepted, _) in sorted(counts.items())}
-    empty = [snapshot_id for snapshot_id, has_rows in written.items() if not has_rows]
+    written, empty = Selection(polls.where("states > 0")), Selection(polls.where("states = 0"))
     zone.withdraw(empty)
-    log.info("extracted %d snapshots and skipped %d", len(written) - len(empty), len(empty))
+    log.info("extracted %d snapshots and skipped %d", len(written), len(empty))
     if on_empty == "raise" and (empty or not written):
-        raise EmptySnapshotError(f"no states in {', '.join(empty) or 'any response'}")
-    return written
+        raise EmptySnapshotError(f"no states in {empty or 'any response'}")
+    return polls

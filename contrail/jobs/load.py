@@ -1,21 +1,53 @@
-"""Load: publish snapshots to the lake. Publishing again replaces the earlier copy."""
+"""Load: publish stored snapshots to the lake, as far as their stored quality reports allow.
+
+A load takes its snapshots from a list or a table. An empty one publishes nothing, and one that
+names a snapshot which isn't stored is a FileNotFoundError that leaves the lake as it was. Every
+load returns a row per snapshot with the `decision` on it, and the `reason` for holding it back.
+What the lake already has of a snapshot that is held back stays there.
+"""
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.sources.lake import Lake
-from contrail.sources.named import NamedSnapshots
+from contrail.jobs.locations import Locations
+from contrail.quality.checks import FAIL
+from contrail.sources.lake import Lake, PublishedSnapshots
+from contrail.sources.reports import Reports
+from contrail.sources.selection import Chosen, Selection, settled
 from contrail.sources.zones import Snapshots, open_raw, processed_zone
 
 log = logging.getLogger(__name__)
 
+PUBLISHED = "published"
+BLOCKED = "blocked"
+UNCHECKED = "unchecked"
+
+
+@dataclass(frozen=True)
+class Gate:
+    """Decides from the newest of the quality `reports` in a folder, without reading any rows."""
 
-def _publish(source: Snapshots, snapshot_ids: Sequence[str], target: NamedSnapshots) -> list[str]:
-    target.write(source.grouped(source.read(snapshot_ids)), snapshot_ids)
-    log.info("published %d snapshots to %s", len(snapshot_ids), target.folder)
-    return [target.location(snapshot_id) for snapshot_id in snapshot_ids]
+    reports: str
+    allow_unchecked: bool = False
+
+    def decide(self, chosen: Selection) -> DataFrame:
+        """A FAIL is blocked, and a WARN is published whole."""
+        newest = Reports(chosen.spark, self.reports).current()
+        has_failed = F.col("status") == FAIL
+        is_unchecked = F.isnull("status") & F.lit(not self.allow_unchecked)
+        shortfall = F.format_string(
+            "%d usable rows where %d are needed", "row_count", "thresholds.min_rows"
+        )
+        decision = F.when(has_failed, BLOCKED).when(is_unchecked, UNCHECKED).otherwise(PUBLISHED)
+        reason = F.when(has_failed, shortfall).when(is_unchecked, "no quality report")
+        judged = chosen.table.join(newest, "snapshot_id", "left")
+        verdict = decision.alias("decision"), reason.alias("reason")
+        return settled(judged.select("snapshot_id", *verdict))
 
 
 def load_raw(
@@ -23,15 +55,18 @@ def load_raw(
     raw: str,
     lake: str | None,
     container: str | None = None,
-    snapshot_ids: Sequence[str] | None = None,
-) -> list[str]:
-    """Publish the latest raw snapshot, or the given ones, at the root of the lake's container.
+    snapshots: Chosen | None = None,
+    gate: Gate | None = None,
+) -> DataFrame:
+    """Publish the latest raw snapshot, or the chosen ones, at the root of the lake's container.
 
-    Returns their locations. Raises FileNotFoundError if the raw zone is missing or empty.
+    Raises FileNotFoundError if the raw zone is missing or empty. If the `gate` holds back the
+    latest snapshot, no older one stands in.
     """
-    target = Lake(spark, lake, container).raw
-    source = open_raw(spark, raw)
-    return _publish(source, snapshot_ids or [source.latest_id()], target)
+    target, source = Lake(spark, lake, container).raw, open_raw(spark, raw)
+    if snapshots is None:
+        return _load({target: (source, Selection.of(spark, [source.latest_id()]))}, gate)
+    return _load(_routes({target: source}, snapshots), gate)
 
 
 def load_processed(
@@ -39,15 +74,66 @@ def load_processed(
     processed: str,
     lake: str | None,
     container: str | None = None,
-    snapshot_ids: Sequence[str] | None = None,
-) -> list[str]:
-    """Publish all processed snapshots, or the given ones, under the lake's `processed/`.
+    snapshots: Chosen | None = None,
+    gate: Gate | None = None,
+) -> DataFrame:
+    """Publish all processed snapshots, or the chosen ones, under the lake's `processed/`.
 
-    Returns their locations. Raises FileNotFoundError if there are none or a folder has no data.
+    Raises FileNotFoundError if there are none or a folder has no data.
     """
     target = Lake(spark, lake, container).processed
-    source = processed_zone(spark, processed)
-    snapshot_ids = snapshot_ids or source.snapshot_ids()
-    if not snapshot_ids:
-        raise FileNotFoundError(f"no snapshot in {processed}")
-    return _publish(source, snapshot_ids, target)
+    return _load(_routes({target: processed_zone(spark, processed)}, snapshots), gate)
+
+
+def run_gated_load(
+    spark: SparkSession, locations: Locations, snapshots: Chosen | None = None
+) -> DataFrame:
+    """Publish the raw and the processed rows of all stored snapshots, or of the chosen ones.
+
+    Both are held back if a snapshot's newest report is a FAIL, or if it has never been checked.
+    """
+    lake = Lake(spark, locations.lake, locations.container)
+    sources = {
+        lake.raw: open_raw(spark, locations.raw),
+        lake.processed: processed_zone(spark, locations.processed),
+    }
+    return _load(_routes(sources, snapshots), Gate(locations.reports))
+
+
+Routes = dict[PublishedSnapshots, tuple[Snapshots, Selection]]
+
+
+def _routes(sources: dict[PublishedSnapshots, Snapshots], snapshots: Chosen | None) -> Routes:
+    """For each part of the lake, its zone and those of the chosen snapshots that the zone holds."""
+    spark = next(iter(sources)).spark
+    chosen = None if snapshots is None else Selection.of(spark, snapshots)
+    routes = {target: (source, source.stored(chosen)) for target, source in sources.items()}
+    zones = " or ".join(source.folder for source in sources.values())
+    if chosen is None and not _all_in(routes):
+        raise FileNotFoundError(f"no snapshot in {zones}")
+    if chosen and (absent := chosen - _all_in(routes)):
+        raise FileNotFoundError(f"no snapshot {absent} in {zones}")
+    return routes
+
+
+def _all_in(routes: Routes) -> Selection:
+    return reduce(or_, (stored for _, stored in routes.values()))
+
+
+def _load(routes: Routes, gate: Gate | None) -> DataFrame:
+    cleared = _all_in(routes)
+    if gate is None:
+        verdict = {"decision": F.lit(PUBLISHED), "reason": F.lit(None).cast("string")}
+        decisions = cleared.table.withColumns(verdict)
+    else:
+        decisions = gate.decide(cleared)
+        cleared = Selection(decisions.where(F.col("decision") == PUBLISHED))
+        if held_back := Selection(decisions.where(F.col("decision") != PUBLISHED)):
+            log.warning("held back from the lake: %s", held_back)
+
+    # All zones are opened first, so that one which can't be read stops the load before it writes.
+    loads = [(target, source, stored & cleared) for target, (source, stored) in routes.items()]
+    for (target, source, due), rows in zip(loads, [source.read(due) for _, source, due in loads]):
+        changed = target.write(rows, due, source.grouped)
+        log.info("%d of %d snapshots were new to %s", len(changed), len(due), target.folder)
+    return decisions

@@ -1,13 +1,11 @@
-"""Summary tables that are kept up to date load by load, without rereading earlier loads.
+"""Summary tables that are kept up to date load by load, without rereading earlier loads."""
 
-A load has a name. Merging a name a second time does nothing, so a load can be retried safely.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.numbers import nan_to_null
 from contrail.operators.cleaning import measured, state_key
+from contrail.sources.layered_table import LayeredTable
 from contrail.sources.merge_table import MergeTable
 
 _CURRENT_STATE = (
@@ -21,9 +19,6 @@ _CURRENT_STATE = (
     "velocity_kmh",
 )
 
-# A load rewrites only the buckets of its own aircraft.
-_AIRCRAFT_BUCKETS = 32
-
 _MEASURES = {"velocity": "velocity_kmh", "altitude": "baro_altitude"}
 
 
@@ -32,24 +27,23 @@ def _newest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("icao24").agg(newest.alias("state")).select("state.*")
 
 
-def merge_current_states(flights: DataFrame, table: MergeTable, load: str) -> bool:
-    """Merge a load into the table of each aircraft's newest state.
+def current_states(spark: SparkSession, folder: str) -> LayeredTable:
+    """The table of each aircraft's newest state."""
+    return LayeredTable(spark, folder, _newest_states)
+
+
+def merge_current_states(flights: DataFrame, table: LayeredTable) -> None:
+    """Merge a load into `current_states`. It writes one row for each of its own aircraft.
 
     The newest has the greatest `last_contact`, then the latest place in the feed. An older state
-    never replaces a newer one, so loads may come in any order.
+    never replaces a newer one, so loads may come in any order, and more than once.
     """
     states = measured(flights, "icao24", "last_contact")
-    changes = _newest_states(states.select("icao24", *state_key(states), *_CURRENT_STATE))
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _newest_states(stored.unionByName(new))
-
-    bucket = F.pmod(F.xxhash64("icao24"), F.lit(_AIRCRAFT_BUCKETS))
-    return table.merge(changes, combine, load, bucket=bucket)
+    table.append(_newest_states(states.select("icao24", *state_key(states), *_CURRENT_STATE)))
 
 
 def merge_country_totals(flights: DataFrame, table: MergeTable, load: str) -> bool:
-    """Add a load to the running totals of each country."""
+    """Add a load to the running totals of each country, unless one of that name has been added."""
     additive = {"flight_count": F.count("*")}
     for name, column in _MEASURES.items():
         additive[f"{name}_sum"] = F.sum(nan_to_null(column))

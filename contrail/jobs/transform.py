@@ -1,24 +1,25 @@
 """Transform: clean raw snapshots, check them, and publish those that don't fail."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.jobs.load import load_processed
+from contrail.functions.times import snapshot_day
 from contrail.jobs.locations import Locations
 from contrail.operators.cleaning import clean_states
 from contrail.quality import checks
 from contrail.quality.checks import DEFAULT_THRESHOLDS, FAIL, Thresholds
+from contrail.schemas import HANDLED_SNAPSHOTS
 from contrail.sources.files import join
 from contrail.sources.lake import Lake
-from contrail.sources.literals import empty_frame, text_frame
-from contrail.sources.merge_table import MergeTable
+from contrail.sources.layered_table import LayeredTable
 from contrail.sources.reports import Reports
-from contrail.sources.scratch import checkpoint
+from contrail.sources.selection import Chosen, Selection, settled
 from contrail.sources.zones import by_snapshot, open_raw, processed_zone
 
 log = logging.getLogger(__name__)
@@ -26,86 +27,84 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run found: one row of counts per snapshot, and each snapshot's status."""
+    """What a run found: one row per snapshot, with its counts and its `status`."""
 
     grades: DataFrame
-    statuses: dict[str, str]
 
-    @property
-    def cleared(self) -> list[str]:
+    @cached_property
+    def cleared(self) -> Selection:
         """The snapshots that may be published. Those that only warn are published whole."""
-        return [snapshot_id for snapshot_id, status in self.statuses.items() if status != FAIL]
+        return Selection(self.grades.where(F.col("status") != FAIL))
 
-    @property
-    def blocked(self) -> list[str]:
+    @cached_property
+    def blocked(self) -> Selection:
         """The snapshots that failed their checks."""
-        return [snapshot_id for snapshot_id, status in self.statuses.items() if status == FAIL]
+        return Selection(self.grades.where(F.col("status") == FAIL))
 
 
 class QualityError(RuntimeError):
     """A snapshot has fewer rows than the thresholds ask for, so it was not published."""
 
 
-def _grades(raw: DataFrame, snapshot_ids: Sequence[str], thresholds: Thresholds) -> DataFrame:
+def _grades(raw: DataFrame, listed: Selection, thresholds: Thresholds) -> DataFrame:
     counts = checks.count_snapshots(raw, thresholds)
-    if snapshot_ids:
+    if listed:
         # A snapshot that is stored without any rows has no group, but must be graded too.
-        listed = text_frame(raw.sparkSession, "snapshot_id", snapshot_ids)
         counters = [name for name, kind in counts.dtypes if kind == "bigint"]
-        counts = counts.join(listed, "snapshot_id", "full").fillna(0, counters)
-    return checkpoint(checks.with_status(counts, thresholds))
+        counts = counts.join(listed.table, "snapshot_id", "full").fillna(0, counters)
+    return settled(checks.with_status(counts, thresholds))
 
 
 def process_delivery(
     raw: DataFrame,
-    snapshot_ids: Sequence[str],
+    snapshots: Chosen,
     locations: Locations,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     grouped: Callable[[DataFrame], DataFrame] = by_snapshot,
 ) -> Outcome:
     """Clean raw states into the processed zone, and write a report for each of their snapshots.
 
-    `snapshot_ids` names snapshots that are part of the delivery even if they have no rows. However
+    The chosen `snapshots` are part of the delivery even if they have no rows in it. However
     many there are, this takes one narrow pass to count and one to write. Each snapshot replaces its
     earlier output, also if it now cleans to nothing, and is stored even if it fails its checks.
     """
     spark = raw.sparkSession
-    grades = _grades(raw, snapshot_ids, thresholds)
-    verdicts = sorted(grades.select("snapshot_id", "status", "row_count").collect())
-    if verdicts:
+    grades = _grades(raw, Selection.of(spark, snapshots), thresholds)
+    if Selection(grades):
         zone = processed_zone(spark, locations.processed)
         zone.replace(grouped(clean_states(raw)))
-        zone.withdraw([verdict.snapshot_id for verdict in verdicts if not verdict.row_count])
+        zone.withdraw(Selection(grades.where("row_count = 0")))
         Reports(spark, locations.reports).write(grades)
-    return Outcome(grades, {verdict.snapshot_id: verdict.status for verdict in verdicts})
+    return Outcome(grades)
 
 
 def process_snapshots(
     spark: SparkSession,
     locations: Locations,
-    snapshot_ids: Sequence[str] | None = None,
+    snapshots: Chosen | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> Outcome:
-    """`process_delivery` for the given snapshots of the raw zone, or for all."""
+    """`process_delivery` for the chosen snapshots of the raw zone, or for all."""
     source = open_raw(spark, locations.raw)
-    raw, listed = source.read(snapshot_ids), source.listed(snapshot_ids)
+    raw, listed = source.read(snapshots), source.entries(snapshots)
     return process_delivery(raw, listed, locations, thresholds, source.grouped)
 
 
+def publish_processed(spark: SparkSession, locations: Locations, cleared: Selection) -> None:
+    """Publish what was just processed. A cleared snapshot without rows gets an empty copy."""
+    if cleared:
+        rows = processed_zone(spark, locations.processed).read(cleared)
+        Lake(spark, locations.lake, locations.container).processed.write(rows, cleared)
+
+
 def _process_and_publish(
-    spark: SparkSession,
-    locations: Locations,
-    snapshot_ids: Sequence[str] | None,
-    thresholds: Thresholds,
+    spark: SparkSession, locations: Locations, snapshots: Chosen | None, thresholds: Thresholds
 ) -> Outcome:
-    outcome = process_snapshots(spark, locations, snapshot_ids, thresholds)
-    if outcome.cleared:
-        load_processed(
-            spark, locations.processed, locations.lake, locations.container, outcome.cleared
-        )
+    outcome = process_snapshots(spark, locations, snapshots, thresholds)
+    publish_processed(spark, locations, outcome.cleared)
     if outcome.blocked:
         Lake(spark, locations.lake, locations.container).processed.withdraw(outcome.blocked)
-        log.warning("held back from the lake: %s", ", ".join(outcome.blocked))
+        log.warning("held back from the lake: %s", outcome.blocked)
     return outcome
 
 
@@ -123,7 +122,7 @@ def run_transform(
     """
     snapshot_id = snapshot_id or open_raw(spark, locations.raw).latest_id()
     outcome = _process_and_publish(spark, locations, [snapshot_id], thresholds)
-    if not outcome.statuses:
+    if not (outcome.cleared or outcome.blocked):
         raise FileNotFoundError(f"no snapshot {snapshot_id} in {locations.raw}")
     grade = outcome.grades.first()
     altitude = "unknown" if grade.mean_altitude is None else f"{grade.mean_altitude:.2f} m"
@@ -146,30 +145,20 @@ def run_backfill(
 
     A snapshot that fails is held back and doesn't stop the others.
     """
-    snapshot_ids = None
+    chosen = None
     if first_day or last_day:
-        snapshot_ids = [
-            snapshot_id
-            for snapshot_id in open_raw(spark, locations.raw).snapshot_ids()
-            if (first_day or date.min) <= _day_of(snapshot_id) <= (last_day or date.max)
-        ]
-    return _process_and_publish(spark, locations, snapshot_ids, thresholds)
+        days = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        chosen = open_raw(spark, locations.raw).stored().where(snapshot_day().between(*days))
+    return _process_and_publish(spark, locations, chosen, thresholds)
 
 
-def _day_of(snapshot_id: str) -> date:
-    return date(int(snapshot_id[:4]), int(snapshot_id[4:6]), int(snapshot_id[6:8]))
-
-
-def _ledger(spark: SparkSession, locations: Locations) -> MergeTable:
-    return MergeTable(spark, join(locations.state, "handled"))
+def _ledger(spark: SparkSession, locations: Locations) -> LayeredTable:
+    return LayeredTable(spark, join(locations.state, "caught_up"), lambda entries: entries)
 
 
 def handled_snapshots(spark: SparkSession, locations: Locations) -> DataFrame:
     """The snapshots that `run_catch_up` has handled: in which of its runs, and with what status."""
-    ledger = _ledger(spark, locations)
-    if not ledger.version():
-        return empty_frame(spark, "snapshot_id string, handled_in_run int, status string")
-    return ledger.read()
+    return _ledger(spark, locations).read(HANDLED_SNAPSHOTS)
 
 
 def run_catch_up(
@@ -185,15 +174,11 @@ def run_catch_up(
     made up for by the next, and a run that finds nothing new writes nothing. `run` is the number
     to record; by default the runs that found something are counted.
     """
-    handled = handled_snapshots(spark, locations).select("snapshot_id").collect()
-    present = open_raw(spark, locations.raw).snapshot_ids()
-    new = sorted(set(present) - {row.snapshot_id for row in handled})
+    ledger = _ledger(spark, locations)
+    new = open_raw(spark, locations.raw).stored() - Selection(ledger.read(HANDLED_SNAPSHOTS))
     process = _process_and_publish if publish else process_snapshots
     outcome = process(spark, locations, new, thresholds)
     if new:
-        ledger = _ledger(spark, locations)
-        sequence = ledger.version() + 1
-        number = F.lit(run or sequence).alias("handled_in_run")
-        entries = outcome.grades.select("snapshot_id", number, "status")
-        ledger.merge(entries, DataFrame.unionByName, "catch_up", sequence)
+        number = F.lit(run or ledger.version + 1).alias("handled_in_run")
+        ledger.append(outcome.grades.select("snapshot_id", number, "status").hint("rebalance"))
     return outcome

@@ -1,14 +1,16 @@
 """A star schema of processed reports, with aircraft and countries whose keys never change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from contrail.operators.cleaning import clean_states, state_key
+from contrail.operators.ranking import numbered
 from contrail.operators.skew import without_copies
 from contrail.schemas import PROCESSED_ZONE
 from contrail.sources.files import join
-from contrail.sources.merge_table import MergeTable
+from contrail.sources.layered_table import LayeredTable
+from contrail.sources.scratch import materialize
 from contrail.sources.zones import Zone
 
 _MEASURES = ["last_contact", "longitude", "latitude", "baro_altitude", "on_ground", "velocity_kmh"]
@@ -25,37 +27,43 @@ FACTS = StructType(
 class Dimension:
     """A stored table of the values of one column, each with its key and its first snapshot.
 
-    Members are spread over buckets by a hash, and each bucket gives out the keys that leave its
-    number as a remainder. No counter is shared, so new members are numbered in parallel.
+    A run writes only the members that it adds or changes, and commits the last key with them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, member: str, buckets: int):
-        self.table = MergeTable(spark, join(folder, name))
+    def __init__(self, spark: SparkSession, folder: str, name: str, member: str):
         self.member, self.key, self.first = member, f"{name}_key", f"{name}_first_snapshot"
-        self._buckets = buckets
+        self.table = LayeredTable(spark, join(folder, name), self._earliest)
 
     def merge(self, flights: DataFrame) -> None:
         """Add the new members, and move the first snapshot of known ones back where need be."""
-        seen = flights.groupBy(self.member).agg(F.min("snapshot_id").alias(self.first))
-        changes = seen.withColumn(self.key, F.lit(None).cast("long"))
-        self.table.merge(changes, self._combine, "runs", self.table.version(), self._bucket())
+        seen = flights.groupBy(self.member).agg(F.min("snapshot_id").alias("seen"))
+        is_news = F.isnull(self.key) | (F.col("seen") < F.col(self.first))
+        news = self._looked_up(seen, "left").where(is_news).withColumn(self.first, F.col("seen"))
+        news = materialize(news.select(self.member, self.first, self.key))
+        changed, known = news.agg(F.count("*"), F.count(self.key)).first()
+        if changed:
+            last_key = self.table.notes.get("last_key", 0)
+            added = numbered(news.where(F.isnull(self.key)), self.key, last_key + 1)
+            members = added.union(news.where(F.isnotnull(self.key)))
+            self.table.append(members, last_key=last_key + changed - known)
+
+    def read(self) -> DataFrame:
+        """All members."""
+        schema = StructType().add(self.member, "string").add(self.first, "string")
+        return self.table.read(schema.add(self.key, "long"))
 
     def with_keys(self, flights: DataFrame) -> DataFrame:
         """The rows with the key of their member. Null is a member like any other."""
-        keys = self.table.read().select(F.col(self.member).alias("member"), self.key)
-        return flights.join(keys, F.col(self.member).eqNullSafe(F.col("member"))).drop("member")
+        return self._looked_up(flights, "inner").drop(self.first)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.member), F.lit(self._buckets))
+    def _looked_up(self, rows: DataFrame, how: str) -> DataFrame:
+        members = self.read().withColumnRenamed(self.member, "member")
+        is_same = F.col(self.member).eqNullSafe(F.col("member"))
+        return rows.join(members, is_same, how).drop("member")
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        members = stored.unionByName(changes).groupBy(self.member)
-        members = members.agg(F.min(self.first).alias(self.first), F.max(self.key).alias(self.key))
-        bucket = Window.partitionBy(self._bucket())
-        last_key = F.coalesce(F.max(self.key).over(bucket), self._bucket())
-        turn = F.row_number().over(bucket.orderBy(F.asc_nulls_first(self.key), self.member))
-        next_key = last_key + turn.cast("long") * self._buckets
-        return members.withColumn(self.key, F.coalesce(self.key, next_key))
+    def _earliest(self, members: DataFrame) -> DataFrame:
+        versions = members.groupBy(self.member)
+        return versions.agg(F.max(self.key).alias(self.key), F.min(self.first).alias(self.first))
 
 
 class Warehouse:
@@ -63,8 +71,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.facts = Zone(spark, join(folder, "facts"), FACTS)
-        self.aircraft = Dimension(spark, folder, "aircraft", "icao24", buckets=16)
-        self.countries = Dimension(spark, folder, "country", "origin_country", buckets=1)
+        self.aircraft = Dimension(spark, folder, "aircraft", "icao24")
+        self.countries = Dimension(spark, folder, "country", "origin_country")
 
     def load(self, raw: DataFrame) -> None:
         """Add the processed states of a run, each once, without rewriting earlier facts.
@@ -84,5 +92,5 @@ class Warehouse:
         """The facts with the columns of both dimensions."""
         rows = self.facts.read()
         for dimension in (self.aircraft, self.countries):
-            rows = rows.join(dimension.table.read(), dimension.key)
+            rows = rows.join(dimension.read(), dimension.key)
         return rows

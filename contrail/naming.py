@@ -5,6 +5,7 @@ import re
 # A snapshot id is the UTC time of its poll as yyyyMMdd_HHmmss, so ids sort by time.
 SNAPSHOT_ID_FORMAT = "%Y%m%d_%H%M%S"
 SNAPSHOT_ID_PATTERN = "[0-9]{8}_(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
+_TIME_GLOB = "{[01][0-9],2[0-3]}[0-5][0-9][0-5][0-9]"
 
 # A snapshot that stands alone is called <prefix><snapshot id><suffix>.
 RAW_PREFIX = "flights_raw_"
@@ -19,6 +20,11 @@ def checked_snapshot_id(text: str) -> str:
     return text
 
 
+def snapshot_id_glob(date_prefix: str = "") -> str:
+    """A glob pattern for the ids whose date starts with the given digits."""
+    return f"{date_prefix}{'[0-9]' * (8 - len(date_prefix))}_{_TIME_GLOB}"
+
+
 def snapshot_name(prefix: str, snapshot_id: str) -> str:
     """The name of the file or folder that holds one snapshot."""
     return f"{prefix}{checked_snapshot_id(snapshot_id)}{SUFFIX}"

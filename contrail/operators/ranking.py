@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.sources.scratch import materialize
+
 
 def top_k(rows: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
     """The `k` rows with the highest `measure`, in order. NaN ranks highest and null lowest."""
@@ -40,3 +42,17 @@ def exact_quantiles(
     return ranked.groupBy(*keys).agg(
         *also, *(interpolated(share).alias(name) for name, share in quantiles.items())
     )
+
+
+def numbered(rows: DataFrame, column: str, first: int) -> DataFrame:
+    """The rows, stored, with consecutive numbers from `first` on in no particular order.
+
+    Each task counts its own rows, and the sizes of the tasks before it give its offset. No row is
+    shuffled or sorted.
+    """
+    placed = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+    task, place = F.shiftright(column, 33), F.col(column).bitwiseAND(2**33 - 1)
+    before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+    offsets = placed.groupBy(task.alias("task")).count().select("task", before.alias("offset"))
+    with_offsets = placed.join(offsets, task == offsets.task)
+    return with_offsets.withColumn(column, first + offsets["offset"] + place).select(placed.columns)

@@ -17,7 +17,6 @@ from contrail.plans import inputs
 from contrail.quality.checks import Thresholds, relative_min_rows
 from contrail.sources.files import join
 from contrail.sources.lake import Lake
-from contrail.sources.literals import text_frame
 from contrail.sources.reports import Reports
 from contrail.sources.scratch import scratch_folder
 from contrail.sources.tables import read_table
@@ -88,11 +87,8 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every poll from responses to the lake, and count its rows in each place."""
     zones = inputs.empty_zones(spark)
-    statuses = run_etl(inputs.responses(spark, data_dir), zones)
+    polls = run_etl(inputs.responses(spark, data_dir), zones).select("snapshot_id", "status")
     lake = Lake(spark, zones.lake)
-    polls = text_frame(spark, "poll", [" ".join(entry) for entry in statuses.items()]).select(
-        F.split("poll", " ")[0].alias("snapshot_id"), F.split("poll", " ")[1].alias("status")
-    )
     return _with_row_counts(
         polls,
         raw_rows=raw_zone(spark, zones.raw).read(),
@@ -109,6 +105,19 @@ def daily_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def etl_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every poll to the lake, and return the run's own table of counts and statuses."""
+    return run_etl(inputs.responses(spark, data_dir), inputs.empty_zones(spark))
+
+
+def lake_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, then again without the small snapshots, and list what the lake's manifest holds."""
+    zones = inputs.zones_on_raw_table(spark, data_dir)
+    for min_rows in (1, relative_min_rows(inputs.raw(spark, data_dir))):
+        run_backfill(spark, zones, thresholds=Thresholds(min_rows=min_rows))
+    return Lake(spark, zones.lake).versions().select("name", "version", "state")
+
+
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the processed snapshots, answer the five standard questions and export the CSVs."""
     processed = inputs.empty_zones(spark).processed

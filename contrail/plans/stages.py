@@ -11,11 +11,12 @@ from contrail.jobs.load import load_raw
 from contrail.operators import cleaning, conform, responses
 from contrail.plans import inputs
 from contrail.sources import reports
-from contrail.sources.files import join
+from contrail.sources.files import base_name, join
 from contrail.sources.lake import Lake
-from contrail.sources.literals import text_frame
-from contrail.sources.named import read_parts
+from contrail.sources.literals import empty_frame
+from contrail.sources.parts import read_dataset
 from contrail.sources.scratch import materialize, scratch_folder
+from contrail.sources.selection import Selection
 from contrail.sources.tables import read_table, table_path
 from contrail.sources.zones import by_snapshot, open_raw, processed_zone, raw_zone
 
@@ -70,8 +71,7 @@ def empty_snapshot_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that the extract leaves out of the raw zone because they gave no states."""
     zones = inputs.empty_zones(spark)
     polls = run_extract(inputs.responses(spark, data_dir), zones.raw, zones.rejects)
-    stored = set(raw_zone(spark, zones.raw).snapshot_ids())
-    return text_frame(spark, "snapshot_id", [poll for poll in polls if poll not in stored])
+    return (Selection(polls) - raw_zone(spark, zones.raw).stored()).table
 
 
 def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def write_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw states read with their stored types and brought to the declared ones."""
-    stored = read_parts(spark, [table_path(data_dir, "raw_states")])
+    stored = read_dataset(spark, table_path(data_dir, "raw_states"))
     return conform.conform(stored, schemas.RAW_STATES)
 
 
@@ -150,8 +150,11 @@ def scan_processed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_parts_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in the Parquet files found below the processed zone, by the folder they lie in."""
-    parts = read_parts(spark, [_stored_processed_zone(spark, data_dir)], schemas.STATE)
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1).alias("folder")
+    zone = _stored_processed_zone(spark, data_dir)
+    if not processed_zone(spark, zone).stored():
+        return empty_frame(spark, "folder string, row_count long")
+    parts = read_dataset(spark, zone)
+    folder = F.concat(F.lit("snapshot_id="), "snapshot_id").alias("folder")
     return parts.groupBy(folder).agg(F.count("*").alias("row_count"))
 
 
@@ -174,4 +177,6 @@ def publish_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = inputs.empty_zones(spark)
     dataset = join(zones.processed, "flights.parquet")
     inputs.flights(spark, data_dir).write.parquet(dataset)
-    return read_parts(spark, [Lake(spark, zones.lake).publish_dataset(dataset)])
+    lake = Lake(spark, zones.lake)
+    lake.publish_dataset(dataset)
+    return lake.read_dataset(base_name(dataset))

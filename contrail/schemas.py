@@ -79,6 +79,33 @@ QUALITY_REPORT = _schema(
     status=StringType(),
 )
 
+HANDLED_SNAPSHOTS = _schema(
+    snapshot_id=StringType(),
+    handled_in_run=IntegerType(),
+    status=StringType(),
+)
+
+# What each erasure took out of the data that readers see, and out of the copies kept beside it.
+ERASURES = _schema(
+    erasure=IntegerType(),
+    finished_at=TimestampType(),
+    store=StringType(),
+    snapshot_id=StringType(),
+    erased_rows=LongType(),
+    erased_from_old_copies=LongType(),
+)
+
+# One row for each version of each entry of the lake. `commit` is the one that last changed it.
+MANIFEST = _schema(
+    name=StringType(),
+    version=IntegerType(),
+    state=StringType(),
+    copy=StringType(),
+    published_at=TimestampType(),
+    changed_at=TimestampType(),
+    commit=LongType(),
+)
+
 FLIGHT_LEGS = _schema(
     leg_id=LongType(),
     revision=IntegerType(),

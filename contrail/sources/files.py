@@ -1,29 +1,53 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
-They handle names, footers and small bookkeeping files. Rows never pass through here.
+They handle names and small bookkeeping files. Rows never pass through here, and nothing is deleted
+that this application did not make itself.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Where replaced and withdrawn entries of a folder are kept. Spark doesn't read such a name.
+# Where replaced and withdrawn entries of a folder are kept, and where new ones are written first.
+# Spark doesn't read such names.
 SUPERSEDED = "_superseded"
+STAGING = "_staging-"
 
 _CONCURRENCY = 8
+_CALLS_AT_ONCE = 1024
 
+_MARK = re.compile("[0-9]{8}_[0-9]{6}-[0-9a-f]{12}")
+_own_marks: set[str] = set()
 
-def concurrently(call: Callable, items: Iterable) -> list:
-    """Make a file-system call for each item, several at a time."""
+
+def in_batches(items: Iterable, size: int) -> Iterator[list]:
+    """Consecutive items in lists of at most `size`."""
+    items = iter(items)
+    while batch := list(islice(items, size)):
+        yield batch
+
+
+def concurrently(call: Callable, items: Iterable) -> None:
+    """Make a file-system call for each of any number of items, several at a time."""
     with ThreadPoolExecutor(_CONCURRENCY) as pool:
-        return list(pool.map(call, items))
+        for batch in in_batches(items, _CALLS_AT_ONCE):
+            list(pool.map(call, batch))
+
+
+def own_mark() -> str:
+    """A fresh part of a name, by which this application can tell the folders that it wrote."""
+    mark = f"{_stamp()}-{uuid.uuid4().hex[:12]}"
+    _own_marks.add(mark)
+    return mark
 
 
 def join(root: str, *names: str) -> str:
@@ -36,11 +60,44 @@ def base_name(location: str) -> str:
     return location.rstrip("/").rsplit("/", 1)[-1]
 
 
+def literally(location: str) -> str:
+    """The glob pattern that matches just this location. Spark takes every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def _stamp() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
+
+
+class Matches:
+    """The locations that matched a glob pattern. They stay in the JVM until they are asked for."""
+
+    def __init__(self, jvm: Any, statuses: Any):
+        self._count = len(statuses or ())
+        if self._count:
+            paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+            self._paths = jvm.scala.Predef.genericWrapArray(paths)
+        self._jvm = jvm
+
+    def __len__(self) -> int:
+        return self._count
+
+    def locations(self) -> list[str]:
+        """Joining the paths in the JVM takes one call, where reading them takes some for each."""
+        return sorted(self._paths.mkString("\0").split("\0")) if self else []
+
+    def write_to(self, stream: Any) -> None:
+        """Write the locations to a Java stream, with a zero byte between them."""
+        text = self._paths.addString(self._jvm.scala.collection.mutable.StringBuilder(), "\0")
+        writer = self._jvm.java.io.OutputStreamWriter(stream, "UTF-8")
+        writer.append(text, 0, text.length()).flush()
+
+
 class FileSystem:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(location).getFileSystem(self._conf)
@@ -58,21 +115,33 @@ class FileSystem:
             raise ValueError(f"{location} has no name")
         return name
 
+    def matching(self, pattern: str) -> Matches:
+        """The files and folders that match a glob pattern."""
+        return Matches(self._jvm, self._fs.globStatus(self._path(pattern)))
+
     def names(self, folder: str) -> list[str]:
-        """The sorted names directly inside a folder; none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        # Joining the paths in the JVM takes one call, where reading them would take some for each.
-        statuses = self._fs.listStatus(self._path(folder))
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(base_name(path) for path in listing.split("\0") if path)
+        """The sorted names directly inside a folder; none if there is no such folder."""
+        return [base_name(path) for path in self.matching(join(literally(folder), "*")).locations()]
+
+    def size(self, location: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._path(location)).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        if not self._fs.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         new_name = self._path(target)
         if self._fs.exists(new_name) or not self._fs.rename(self._path(source), new_name):
-            raise OSError(f"could not move {source} to {target}")
+            problem = FileExistsError if self._fs.exists(new_name) else OSError
+            raise problem(f"could not move {source} to {target}")
+
+    def update_file(self, location: str, successor: str) -> None:
+        """Give a file the contents of another. It is one step where the file system allows that."""
+        context, overwriting = self._renaming_over
+        context.rename(self._path(successor), self._path(location), overwriting)
 
     def copy(self, source: str, target: str) -> None:
         """Copy a small file or folder."""
@@ -80,79 +149,54 @@ class FileSystem:
         if not self._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, self._conf):
             raise OSError(f"could not copy {source} to {target}")
 
-    def supersede(self, folder: str, successors: Mapping[str, str | None]) -> None:
-        """Put other files or folders, or nothing, in the place of the named entries of a folder.
-
-        No data is deleted: the old entries are kept below `_superseded`, by the time of this call,
-        for their owner to restore or expire. One whose successor can't be moved is put back.
-        """
-        present = set(self.names(folder)) & set(successors)
-        stamp = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}-"
-        attic = self._make_folder(join(folder, SUPERSEDED), stamp) if present else None
-
-        def swap(name: str) -> None:
-            entry = join(folder, name)
-            if name in present:
-                self.move(entry, join(attic, name))
-            try:
-                if successors[name]:
-                    self.move(successors[name], entry)
-            except Exception:
-                if name in present:
-                    self.move(join(attic, name), entry)
-                raise
-
-        concurrently(swap, successors)
+    def set_aside(self, folder: str, names: Iterable[str]) -> None:
+        """Move entries of a folder to `_superseded/<time of this call>`, where they are kept."""
+        attic = self._fresh_folder(join(folder, SUPERSEDED), f"{_stamp()}-")
+        concurrently(lambda name: self.move(join(folder, name), join(attic, name)), names)
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder that has an `own_mark` in its name. Any other is left as it is."""
+        if not _own_marks.isdisjoint(_MARK.findall(base_name(folder))):
+            self._fs.delete(self._path(folder), True)
 
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a fresh name, which is removed when the application ends."""
-        folder = self._make_folder(parent, prefix)
+        folder = self._fresh_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a folder with a fresh name, and remove it again at the end of the block."""
-        folder = self._make_folder(parent, prefix)
+        folder = self._fresh_folder(parent, prefix)
         try:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def creating(self, location: str) -> closing:
+        """The Java stream into a new file, for a `with` block."""
+        return closing(self._fs.create(self._path(location), False))
+
     def read_json(self, location: str) -> Any:
-        stream = self._fs.open(self._path(location))
-        try:
+        with closing(self._fs.open(self._path(location))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def create_json(self, folder: str, name: str, value: Any) -> None:
-        """Create a JSON file that appears whole or not at all, and fail if it exists."""
+        """Create a JSON file that appears whole or not at all, or raise FileExistsError."""
         draft = join(folder, f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with self.creating(draft) as stream:
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
         self.move(draft, join(folder, name))
 
-    def parquet_schema(self, file_uri: str) -> str:
-        """The schema in the footer of a Parquet file, as text to compare with others."""
-        to_uri, to_input, open_reader = self._footer_calls
-        reader = open_reader(to_input(self._path(to_uri(file_uri)), self._conf))
-        try:
-            return reader.getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
-
-    def _make_folder(self, parent: str, prefix: str) -> str:
+    def _fresh_folder(self, parent: str, prefix: str) -> str:
         folder = join(parent, f"{prefix}{uuid.uuid4().hex}")
-        if not self._fs.mkdirs(self._path(folder)):
-            raise OSError(f"could not create {folder}")
+        self.make_folder(folder)
         return folder
 
     @cached_property
-    def _footer_calls(self) -> tuple:
-        parquet = self._jvm.org.apache.parquet.hadoop
-        to_input = parquet.util.HadoopInputFile.fromPath
-        return self._jvm.java.net.URI, to_input, parquet.ParquetFileReader.open
+    def _renaming_over(self) -> tuple:
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        return hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf), options

@@ -1,16 +1,159 @@
 """The lake, where consumers find the snapshots that passed their checks."""
 
+import logging
 import os
+from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail import naming, schemas
-from contrail.sources.files import FileSystem, join
-from contrail.sources.named import NamedSnapshots, part_files, read_parts
+from contrail.functions.times import snapshot_day, utc_date
+from contrail.operators.checksums import differing
+from contrail.sources.files import FileSystem, join, literally
+from contrail.sources.literals import text_frame
+from contrail.sources.named import NamedSnapshots
+from contrail.sources.parts import read_dataset
+from contrail.sources.selection import Chosen, Selection, settled
+from contrail.sources.versions import CURRENT, EXPIRED, VersionedFolder, require_stored
 
 CONTAINER_VARIABLE = "CONTRAIL_LAKE_CONTAINER"
 DEFAULT_CONTAINER = "raw"
 PROCESSED_FOLDER = "processed"
+MANIFESTS = "_manifests"
+
+_READ_ERRORS = PySparkException, Py4JJavaError
+
+log = logging.getLogger(__name__)
+
+
+class PublishedSnapshots:
+    """The entries `<prefix><snapshot id>.parquet` of one of the lake's folders."""
+
+    def __init__(self, entries: VersionedFolder, prefix: str, schema: StructType):
+        self.spark = entries.spark
+        self.entries = entries
+        self.folder = entries.folder
+        self.prefix = prefix
+        self.schema = schema
+
+    def versions(self, snapshots: Chosen | None = None) -> DataFrame:
+        """Each version of the chosen snapshots, or of all, with its `snapshot_id` and `state`."""
+        found = self.entries.versions().withColumn("snapshot_id", self._id_in_name())
+        found = found.where(F.isnotnull("snapshot_id"))
+        return found if snapshots is None else Selection.of(self.spark, snapshots).rows_of(found)
+
+    def stored(self, snapshots: Chosen | None = None) -> Selection:
+        """Those of the chosen snapshots, or of all, that have a current version."""
+        return Selection(self._current(snapshots))
+
+    def read(self, snapshots: Chosen | None = None, version: int | None = None) -> DataFrame:
+        """The current rows of the chosen snapshots, or of all.
+
+        Given a `version`, each of them has to have it still, or VersionUnavailable is raised.
+        """
+        chosen = None if snapshots is None else Selection.of(self.spark, snapshots)
+        if version is None:
+            return self._read(self._current(chosen), chosen).drop("copy")
+        versions = self.versions(chosen)
+        names = versions.select("name").distinct() if chosen is None else self._names(chosen)
+        copies = versions.where(F.col("version") == version)
+        require_stored(names, copies, version)
+        return self._read(copies, chosen).drop("copy")
+
+    def read_history(self) -> DataFrame:
+        """The rows of every copy that has not expired, with its `version`."""
+        copies = self.versions().where(F.col("state") != EXPIRED)
+        return self._read(copies, None).join(copies.select("copy", "version"), "copy").drop("copy")
+
+    def write(
+        self,
+        rows: DataFrame,
+        snapshots: Chosen,
+        grouped: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Selection:
+        """Make these rows the current ones of the chosen snapshots, and return those that changed.
+
+        A snapshot whose current copy holds the same rows stays as it is. Each of the others gets a
+        new version, which is empty if it has no rows here. One job writes them all, after `grouped`
+        has brought each one's rows together, and one commit makes them current.
+        """
+        rows = rows.to(self.schema)
+        changed = self._changed(rows, Selection.of(self.spark, snapshots))
+        if not changed:
+            return changed
+        with self.entries.staging() as (staging, mark):
+            label = F.concat(F.lit(f"{mark}-"), "snapshot_id")
+            folders = {"entry": F.col("snapshot_id"), "copy": label}
+            staged = grouped(changed.rows_of(rows)).withColumns(folders)
+            staged.write.parquet(staging, mode="append", partitionBy=list(folders))
+            if without_rows := changed - NamedSnapshots(self.spark, staging, "entry=").stored():
+                self._stage_empty_copies(without_rows, staging, mark)
+            self.entries.place(
+                (join(staging, f"entry={id_}"), self._name(id_), f"{mark}-{id_}") for id_ in changed
+            )
+        self.entries.publish(changed.table.select(self._name_of_id(), label.alias("copy")))
+        return changed
+
+    def withdraw(self, snapshots: Chosen) -> None:
+        """Hide these snapshots from readers, if they are published. It can be rolled back."""
+        if chosen := Selection.of(self.spark, snapshots):
+            self.entries.withdraw(self._names(chosen))
+
+    def roll_back(self, snapshots: Chosen, version: int | None = None) -> None:
+        """Make a retained `version` of these snapshots current, by default the one before."""
+        if chosen := Selection.of(self.spark, snapshots):
+            self.entries.roll_back(self._names(chosen), version)
+
+    def expire(self, before: date) -> DataFrame:
+        """Expire the retained copies in this folder that are dated before a day.
+
+        A snapshot is dated by its id, and a copy of any other dataset by when it was replaced.
+        Returns the `location` of each expired copy that its owner has yet to delete.
+        """
+        day = F.coalesce(snapshot_day(self._id_in_name()), utc_date("changed_at"))
+        return self.entries.expire(day < before.isoformat())
+
+    def _current(self, snapshots: Chosen | None) -> DataFrame:
+        return self.versions(snapshots).where(F.col("state") == CURRENT)
+
+    def _read(self, copies: DataFrame, chosen: Selection | None) -> DataFrame:
+        ids = naming.snapshot_id_glob() if chosen is None else chosen.glob()
+        return self.entries.read(copies, self.schema, f"{self.prefix}{ids}{naming.SUFFIX}")
+
+    def _changed(self, rows: DataFrame, chosen: Selection) -> Selection:
+        if not chosen or not (again := Selection(copies := self._current(chosen))):
+            return chosen
+        try:
+            published = self._read(copies, again).drop("copy")
+            unlike = Selection(settled(differing(again.rows_of(rows), published, ["snapshot_id"])))
+        except _READ_ERRORS:
+            log.warning("could not compare with the copies in %s; writing all anew", self.folder)
+            return chosen
+        return chosen - (again - unlike)
+
+    def _stage_empty_copies(self, snapshots: Selection, staging: str, mark: str) -> None:
+        model, fs = join(staging, "empty"), FileSystem(self.spark, staging)
+        self.spark.range(0).to(self.schema).write.parquet(model)
+        for id_ in snapshots:
+            fs.copy(model, join(staging, f"entry={id_}", f"copy={mark}-{id_}"))
+
+    def _name(self, snapshot_id: str) -> str:
+        return naming.snapshot_name(self.prefix, snapshot_id)
+
+    def _name_of_id(self) -> Column:
+        return F.concat(F.lit(self.prefix), "snapshot_id", F.lit(naming.SUFFIX)).alias("name")
+
+    def _names(self, chosen: Selection) -> DataFrame:
+        return chosen.table.select(self._name_of_id())
+
+    def _id_in_name(self) -> Column:
+        pattern = rf"\A{naming.snapshot_name_pattern(self.prefix)}\z"
+        return F.when(F.col("name").rlike(pattern), F.regexp_extract("name", pattern, 1))
 
 
 class Lake:
@@ -30,22 +173,60 @@ class Lake:
             self.root = location.replace("{container}", self.container)
         else:
             self.root = join(location, self.container)
-        self.raw = NamedSnapshots(spark, self.root, naming.RAW_PREFIX, schemas.RAW_ZONE)
-        self.processed = NamedSnapshots(
-            spark,
-            join(self.root, PROCESSED_FOLDER),
-            naming.PROCESSED_PREFIX,
-            schemas.PROCESSED_ZONE,
+        at_root = VersionedFolder(spark, self.root, join(self.root, MANIFESTS, "raw"))
+        self._datasets = VersionedFolder(
+            spark, join(self.root, PROCESSED_FOLDER), join(self.root, MANIFESTS, PROCESSED_FOLDER)
+        )
+        self.raw = PublishedSnapshots(at_root, naming.RAW_PREFIX, schemas.RAW_ZONE)
+        self.processed = PublishedSnapshots(
+            self._datasets, naming.PROCESSED_PREFIX, schemas.PROCESSED_ZONE
         )
 
-    def publish_dataset(self, dataset: str) -> str:
-        """Copy any Parquet file or folder to `processed/<its name>`, and return that location.
+    def versions(self) -> DataFrame:
+        """Every version of every snapshot and dataset, with its `state` and `location`."""
+        return self.raw.entries.versions().union(self._datasets.versions())
 
-        An earlier copy is replaced. The rows are kept, the names of the part files are not.
+    def publish_dataset(self, dataset: str, round_large_integers: bool = False) -> str:
+        """Publish any Parquet file or folder as `processed/<its name>`, and return its copy.
+
+        The parts may differ in columns and types; see `read_dataset`. The rows are kept, the names
+        of the files are not. If the current copy holds the same rows, nothing is written. If the
+        dataset can't be read or written whole, that is an error, and the current copy stays.
         """
-        source = FileSystem(self.spark, dataset)
-        target = join(self.processed.folder, source.real_name(dataset))
-        if not source.exists(dataset) or not part_files(self.spark, [dataset]):
-            raise FileNotFoundError(f"no Parquet files in {dataset}")
-        read_parts(self.spark, [dataset]).write.parquet(target, mode="overwrite")
-        return target
+        name = FileSystem(self.spark, dataset).real_name(dataset)
+        if name.startswith(("_", ".")):
+            raise ValueError(f"readers would skip a dataset called {name}")
+        rows = read_dataset(self.spark, dataset, round_large_integers)
+        if not self._is_published(name, rows):
+            with self._datasets.staging() as (staging, mark):
+                rows.write.parquet(join(staging, "entry", f"copy={mark}"))
+                self._datasets.place([(join(staging, "entry"), name, mark)])
+            self._datasets.publish(self._named(name).withColumn("copy", F.lit(mark)))
+        return self._copy_of(name, None)
+
+    def read_dataset(self, name: str, version: int | None = None) -> DataFrame:
+        """The current copy of a published dataset, or a retained `version` of it."""
+        return self.spark.read.parquet(literally(self._copy_of(name, version)))
+
+    def roll_back_dataset(self, name: str, version: int | None = None) -> None:
+        """Make a retained `version` of a dataset current, by default the one before."""
+        self._datasets.roll_back(self._named(name), version)
+
+    def _named(self, name: str) -> DataFrame:
+        return text_frame(self.spark, "name", [name])
+
+    def _copy_of(self, name: str, version: int | None) -> str:
+        is_wanted = F.col("state") == CURRENT if version is None else F.col("version") == version
+        copies = self._datasets.versions().where((F.col("name") == name) & is_wanted)
+        if version is not None:
+            require_stored(self._named(name), copies, version)
+        if (copy := copies.first()) is None:
+            raise FileNotFoundError(f"{name} is not published in {self._datasets.folder}")
+        return copy.location
+
+    def _is_published(self, name: str, rows: DataFrame) -> bool:
+        try:
+            current = self.read_dataset(name)
+            return current.dtypes == rows.dtypes and differing(rows, current).isEmpty()
+        except (FileNotFoundError, *_READ_ERRORS):
+            return False

@@ -10,14 +10,13 @@ fixed size, and neither commits nor receipts are ever listed.
 """
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.sources.commits import Commits
 from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import empty_frame
 from contrail.sources.scratch import materialized
@@ -27,17 +26,13 @@ MAX_BUCKETS = 512
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
 class MergeTable:
     """A stored table into which loads are merged exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._commits = join(folder, "_commits")
+        self._commits = Commits(spark, join(folder, "_commits"))
         self._receipts = join(folder, "_receipts")
         self._fs = FileSystem(spark, folder)
 
@@ -81,30 +76,12 @@ class MergeTable:
             spare = {name: 1 - commit["slots"].get(name, 1) for name in touched}
             if touched:
                 self._write(combine(self._read(commit, touched, load.schema), load), bucket, spare)
-        version = commit["version"] + 1
-        self._fs.create_json(
-            self._commits,
-            _commit_name(version),
-            {
-                "version": version,
-                "schema": changes.schema.jsonValue(),
-                "slots": commit["slots"] | spare,
-                "receipt": receipt,
-            },
-        )
+        schema, slots = changes.schema.jsonValue(), commit["slots"] | spare
+        self._commits.add(commit, {"schema": schema, "slots": slots, "receipt": receipt})
         return True
 
     def _last_commit(self) -> dict:
-        """Versions have no gaps, so doubling and then bisecting finds the last in a few probes."""
-
-        def is_missing(version: int) -> bool:
-            return not self._fs.exists(join(self._commits, _commit_name(version)))
-
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if not version:
-            return {"version": 0, "slots": {}, "receipt": None}
-        return self._fs.read_json(join(self._commits, _commit_name(version)))
+        return {"slots": {}, "receipt": None} | self._commits.last()
 
     def _read(self, commit: dict, buckets: Iterable[str], schema: StructType) -> DataFrame:
         slots = commit["slots"]

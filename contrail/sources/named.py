@@ -1,119 +1,83 @@
-"""Snapshots that stand alone, each in a Parquet file or folder named after its id.
+"""The entries of a folder whose names hold snapshot ids.
 
-This is the form in which snapshots lie in the lake, and in which older tools left them.
+Such are the partitions of a zone, and the files and folders that older tools left in it.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.functions.times import is_snapshot
-from contrail.naming import snapshot_name, snapshot_name_pattern
+from contrail.naming import SNAPSHOT_ID_PATTERN, snapshot_id_glob
 from contrail.operators.conform import conform
-from contrail.sources.files import FileSystem, concurrently, join
-from contrail.sources.literals import empty_frame
-
-
-def read_parts(
-    spark: SparkSession, locations: Sequence[str], schema: StructType | str | None = None
-) -> DataFrame:
-    """The rows of all Parquet files at or below `locations`, without markers and checksums."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*locations, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-
-
-def part_files(spark: SparkSession, locations: Sequence[str]) -> list[str]:
-    """The URIs of the files that `read_parts` reads. Spark lists many folders in parallel."""
-    return read_parts(spark, locations, "unread int").inputFiles()
+from contrail.sources.files import FileSystem, base_name, join, literally
+from contrail.sources.parts import Parts
+from contrail.sources.selection import Selection, listing, short_limit
 
 
 class NamedSnapshots:
-    """The entries of a folder that are called `<prefix><snapshot id>.parquet`."""
+    """The entries of a folder that are called `<prefix><snapshot id><suffix>`."""
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.prefix = prefix
-        self.schema = schema
+    def __init__(self, spark: SparkSession, folder: str, prefix: str, suffix: str = ""):
+        self._spark = spark
+        self._folder = folder
+        self._prefix, self._suffix = prefix, suffix
+        self._name_pattern = f"{re.escape(prefix)}({SNAPSHOT_ID_PATTERN}){re.escape(suffix)}"
         self._fs = FileSystem(spark, folder)
 
-    def location(self, snapshot_id: str) -> str:
-        return join(self.folder, snapshot_name(self.prefix, snapshot_id))
-
-    def snapshot_ids(self) -> list[str]:
-        """The ids present, oldest first. Entries with other names are ignored."""
-        pattern = re.compile(snapshot_name_pattern(self.prefix))
-        matches = map(pattern.fullmatch, self._fs.names(self.folder))
-        return [match[1] for match in matches if match]
-
-    def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
-        """Snapshots that `write` stored, which are known to have the declared schema."""
-        ids = self.snapshot_ids() if snapshot_ids is None else snapshot_ids
-        if not ids:
-            return empty_frame(self.spark, self.schema)
-        return read_parts(self.spark, [self.location(id_) for id_ in ids], self.schema)
-
-    def read_conformed(self, snapshot_ids: Sequence[str]) -> DataFrame:
-        """Snapshots of any origin, brought to the declared schema.
-
-        Spark can't scan files together that disagree on a type, so the snapshots are grouped by
-        the schema in one footer each, and there is one scan per group.
-        """
-        samples = self._sample_files(snapshot_ids)
-        groups = defaultdict(list)
-        stored_schemas = concurrently(self._fs.parquet_schema, samples.values())
-        for snapshot_id, stored in zip(samples, stored_schemas):
-            groups[stored].append(self.location(snapshot_id))
-        scans = [self._conformed(read_parts(self.spark, group)) for group in groups.values()]
-        return reduce(DataFrame.unionByName, scans)
-
-    def write(self, rows: DataFrame, snapshot_ids: Sequence[str]) -> None:
-        """Store the rows of the given snapshots, each replacing an entry of the same name.
-
-        However many there are, a single job writes them aside, and they are then moved into
-        place. Each appears whole, and a write that fails leaves all earlier copies as they were.
+    def pattern(self, chosen: Selection | None = None) -> str:
+        """A glob pattern that matches at least the chosen entries, or all."""
+        ids = snapshot_id_glob() if chosen is None else chosen.glob()
+        return join(literally(self._folder), self._name(ids))
+
+    def may_hold(self, chosen: Selection | None = None) -> bool:
+        """Whether that pattern matches anything. It starts no job."""
+        return bool(self._fs.matching(self.pattern(chosen)))
+
+    def stored(self, chosen: Selection | None = None) -> Selection:
+        """Those of the chosen snapshots, or of all, that have an entry, with or without rows."""
+        matches = self._fs.matching(self.pattern(chosen))
+        if len(matches) <= short_limit(self._spark):
+            names = map(base_name, matches.locations())
+            found = Selection.of(self._spark, (re.match(self._name_pattern, n)[1] for n in names))
+        else:
+            found = Selection(listing(self._spark, matches).select(self._id_in("location")))
+        return found if chosen is None else found & chosen
+
+    def read_conformed(self, stored: Selection, schema: StructType) -> DataFrame:
+        """Entries of any origin, brought to the declared schema. Each part may have its own types.
+
+        Raises FileNotFoundError for an entry without parts, and ValueError for a missing column.
         """
-        wanted = rows.where(is_snapshot(snapshot_ids)).withColumn("entry", F.col("snapshot_id"))
-        with self._fs.temporary_folder(self.folder, "_staging-") as staging:
-            wanted.write.parquet(staging, mode="append", partitionBy="entry")
-            staged = {id_: join(staging, f"entry={id_}") for id_ in snapshot_ids}
-            with_rows = {join(staging, name) for name in self._fs.names(staging)}
-            if without_rows := sorted(set(staged.values()) - with_rows):
-                rows.limit(0).write.parquet(without_rows[0])
-                concurrently(partial(self._fs.copy, without_rows[0]), without_rows[1:])
-            self._supersede(staged)
-
-    def withdraw(self, snapshot_ids: Sequence[str]) -> None:
-        """Take these snapshots out of the folder, if they are in it."""
-        self._supersede(dict.fromkeys(snapshot_ids))
-
-    def _supersede(self, successors: dict[str, str | None]) -> None:
-        by_name = {snapshot_name(self.prefix, id_): new for id_, new in successors.items()}
-        self._fs.supersede(self.folder, by_name)
-
-    def _id_in_path(self) -> str:
-        return f".*/{snapshot_name_pattern(self.prefix)}(?:/|$)"
-
-    def _sample_files(self, snapshot_ids: Sequence[str]) -> dict[str, str]:
-        """One data file of each snapshot."""
-        files = part_files(self.spark, [self.location(id_) for id_ in snapshot_ids])
-        samples = {re.match(self._id_in_path(), file)[1]: file for file in files}
-        for snapshot_id in snapshot_ids:
-            if snapshot_id not in samples:
-                raise FileNotFoundError(f"no Parquet files in {self.location(snapshot_id)}")
-        return samples
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+        patterns = [self.pattern(stored)]
+        if len(self._fs.matching(*patterns)) > len(stored):
+            patterns = [literally(join(self._folder, self._name(id_))) for id_ in stored]
+        parts = Parts(self._spark, patterns)
+        if len(stored) > 1 or not parts:
+            filled = Selection.of(self._spark, parts.files.select(self._id_in("path")))
+            if hollow := stored - filled:
+                raise FileNotFoundError(f"no Parquet files for {hollow} in {self._folder}")
+        return reduce(DataFrame.union, (self._conformed(rows, schema) for rows in parts.scans()))
+
+    def withdraw(self, chosen: Selection) -> None:
+        """Take the entries of these snapshots out of the folder, if they are in it."""
+        if present := self.stored(chosen):
+            self._fs.set_aside(self._folder, map(self._name, present))
+
+    def _name(self, snapshot_id: str) -> str:
+        return f"{self._prefix}{snapshot_id}{self._suffix}"
+
+    def _id_in(self, path: str) -> Column:
+        return F.regexp_extract(path, f".*/{self._name_pattern}(?:/|$)", 1).alias("snapshot_id")
+
+    def _conformed(self, rows: DataFrame, schema: StructType) -> DataFrame:
         """Older files keep the snapshot id in their name and the position in their row order."""
         implied = {
-            "snapshot_id": F.regexp_extract("_metadata.file_path", self._id_in_path(), 1),
+            "snapshot_id": self._id_in("_metadata.file_path"),
             "state_pos": F.col("_metadata.row_index"),
             "response_id": F.lit(None),
         }
         absent = {name: value for name, value in implied.items() if name not in rows.columns}
-        return conform(rows.withColumns(absent), self.schema)
+        return conform(rows.withColumns(absent), schema)

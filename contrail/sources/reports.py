@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.naming import SNAPSHOT_ID_FORMAT
+from contrail.quality.checks import FAIL
 from contrail.schemas import QUALITY_REPORT, THRESHOLDS
-from contrail.sources.files import FileSystem, join
+from contrail.sources.commits import until_committed
+from contrail.sources.files import STAGING, FileSystem, join, literally
+from contrail.sources.layered_table import LayeredTable
 from contrail.sources.literals import empty_frame
 
 _RUN_PREFIX = "quality_"
+# When this many runs have been written since the index was last brought up to date, it is again.
+_RECENT_RUNS = 8
 
 # Quoting as in RFC 4180, and text kept exactly, which is not what Spark does by default.
 _CSV_OPTIONS = {
@@ -24,41 +29,88 @@ _CSV_OPTIONS = {
 
 
 class Reports:
-    """A folder of quality reports: one JSON object per snapshot, and one subfolder per run."""
+    """A folder of quality reports: one JSON object per snapshot, and one subfolder per run.
+
+    All runs are kept. An index holds each snapshot's newest report from the older ones and names
+    the few recent ones, so looking up a verdict costs the same however many runs there have been.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._fs = FileSystem(spark, folder)
 
     def write(self, grades: DataFrame, now: datetime | None = None) -> DataFrame:
-        """Add a report for each row of `grades`, and return the reports as they were stored."""
+        """Add a report for each row of `grades`, and return the reports as they were stored.
+
+        The index names the run before its folder appears, so no stop can leave a report unseen.
+        """
         now = (now or datetime.now(timezone.utc)).astimezone(timezone.utc)
-        run = join(self.folder, f"{_RUN_PREFIX}{now:{SNAPSHOT_ID_FORMAT}}_{uuid.uuid4().hex[:8]}")
+        run = f"{_RUN_PREFIX}{now:{SNAPSHOT_ID_FORMAT}}_{uuid.uuid4().hex[:8]}"
         reports = grades.withColumns(
             {
                 "timestamp": F.lit(now.isoformat(timespec="microseconds")),
                 "thresholds": F.struct(*THRESHOLDS.fieldNames()),
             }
         )
-        reports.to(QUALITY_REPORT).write.json(run)
+        with self._fs.temporary_folder(self.folder, STAGING) as staging:
+            reports.to(QUALITY_REPORT).hint("rebalance").write.json(join(staging, run))
+            until_committed(lambda: self._announce(run))
+            self._fs.move(join(staging, run), join(self.folder, run))
         return self._read([run])
 
     def history(self) -> DataFrame:
         """The reports of all runs."""
-        names = FileSystem(self.spark, self.folder).names(self.folder)
-        runs = [name for name in names if name.startswith(_RUN_PREFIX)]
-        return self._read([join(self.folder, run) for run in runs if not run.endswith(".json")])
+        return self._read(self._all_runs())
 
     def current(self) -> DataFrame:
-        """The newest report of each snapshot."""
-        reports = self.history().where(F.isnotnull("snapshot_id"))
-        newest = F.max_by(F.struct(*reports.columns), "timestamp").alias("report")
-        return reports.groupBy("snapshot_id").agg(newest).select("report.*")
+        """The newest report of each snapshot. Of two from the same instant, a FAIL counts."""
+        index = self._index()
+        recent = self._read(self._present(self._recent(index)))
+        return _newest(index.read(QUALITY_REPORT).union(recent))
+
+    def compact(self) -> None:
+        """Bring all runs into the index, also any that were copied into the folder by hand."""
+
+        def fold() -> None:
+            index, runs = self._index(), self._all_runs()
+            awaited = sorted(set(self._recent(index)) - set(runs))
+            index.append(_newest(self._read(runs)), recent=awaited)
+
+        until_committed(fold)
+
+    def _announce(self, run: str) -> None:
+        index = self._index()
+        recent, folded = self._recent(index), None
+        if len(recent) >= _RECENT_RUNS and len(present := self._present(recent)) >= _RECENT_RUNS:
+            recent, folded = sorted(set(recent) - set(present)), _newest(self._read(present))
+        index.append(folded, recent=[*recent, run])
+
+    def _index(self) -> LayeredTable:
+        return LayeredTable(self.spark, join(self.folder, "_newest"), _newest)
+
+    def _recent(self, index: LayeredTable) -> list[str]:
+        return index.notes["recent"] if index.version else self._all_runs()
+
+    def _present(self, runs: list[str]) -> list[str]:
+        return [run for run in runs if self._fs.exists(join(self.folder, run))]
+
+    def _all_runs(self) -> list[str]:
+        names = self._fs.names(self.folder)
+        return [name for name in names if name.startswith(_RUN_PREFIX) and "." not in name]
 
     def _read(self, runs: list[str]) -> DataFrame:
         if not runs:
             return empty_frame(self.spark, QUALITY_REPORT)
-        return self.spark.read.schema(QUALITY_REPORT).json(runs, mode="FAILFAST")
+        folders = [literally(join(self.folder, run)) for run in runs]
+        return self.spark.read.schema(QUALITY_REPORT).json(folders, mode="FAILFAST")
+
+
+def _newest(reports: DataFrame) -> DataFrame:
+    report = F.struct(*reports.columns).alias("report")
+    order = F.struct("timestamp", F.col("status") == FAIL, report)
+    of_snapshots = reports.where(F.isnotnull("snapshot_id")).groupBy("snapshot_id")
+    return of_snapshots.agg(F.max(order)["report"].alias("report")).select("report.*")
 
 
 def export_csv(result: DataFrame, folder: str, name: str) -> str:

@@ -1,10 +1,5 @@
-"""Zones: Parquet tables of snapshots, partitioned by snapshot id.
+"""Zones: Parquet tables of snapshots, partitioned by snapshot id."""
 
-A list of snapshot ids has one entry per folder of a zone. It is the only thing that jobs hold
-outside the executors, and it is smaller than the file listing that Spark itself keeps.
-"""
-
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail import naming, schemas
-from contrail.functions.times import is_snapshot
-from contrail.sources.files import FileSystem, join
+from contrail.sources.files import FileSystem
 from contrail.sources.literals import empty_frame
 from contrail.sources.named import NamedSnapshots
-
-_PARTITION = re.compile(f"snapshot_id=({naming.SNAPSHOT_ID_PATTERN})")
+from contrail.sources.selection import Chosen, Selection
 
 
 def by_snapshot(rows: DataFrame) -> DataFrame:
@@ -40,6 +33,8 @@ class Zone:
 
     Given a `prefix`, the zone also reads snapshots that lie in the folder under their own name,
     so it can take over a folder that older tools filled. A partition hides such an entry.
+
+    Snapshots are chosen by a list, a table or a selection, which may be empty. `None` chooses all.
     """
 
     def __init__(
@@ -48,39 +43,35 @@ class Zone:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._fs = FileSystem(spark, folder)
-        self._named = NamedSnapshots(spark, folder, prefix, schema) if prefix else None
+        self._partitions = NamedSnapshots(spark, folder, "snapshot_id=")
+        self._named = NamedSnapshots(spark, folder, prefix, naming.SUFFIX) if prefix else None
+
+    def stored(self, snapshots: Chosen | None = None) -> Selection:
+        """Those of the chosen snapshots that have an entry here, with or without rows."""
+        chosen = self._selection(snapshots)
+        partitioned = self._partitions.stored(chosen)
+        return partitioned | self._named.stored(chosen) if self._named else partitioned
 
-    def snapshot_ids(self) -> list[str]:
-        """The ids present, oldest first."""
-        return sorted(self._partition_ids() | self._named_ids())
+    def entries(self, snapshots: Chosen | None = None) -> Selection:
+        """The snapshots that are known to be here without reading any rows."""
+        return self.stored(snapshots)
 
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the zone is missing or has no snapshot."""
-        return _required(max(self.snapshot_ids(), default=None), self.folder)
-
-    def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given snapshots, or of all. Other snapshots are not even listed."""
-        partitioned = self._partition_ids()
-        named = self._named_ids() - partitioned
-        if snapshot_ids is not None:
-            partitioned &= set(snapshot_ids)
-            named &= set(snapshot_ids)
-        scans = []
-        if partitioned:
+        return _required(self.stored().latest(), self.folder)
+
+    def read(self, snapshots: Chosen | None = None) -> DataFrame:
+        """The rows of the chosen snapshots. The files of others are not opened."""
+        chosen, scans = self._selection(snapshots), []
+        if self._partitions.may_hold(chosen):
             reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-            scan = reader.parquet(*map(self._partition, sorted(partitioned)))
+            scan = reader.parquet(self._partitions.pattern(chosen))
+            scan = scan if chosen is None or chosen.few else chosen.rows_of(scan)
             scans.append(scan.select(self.schema.fieldNames()))
-        if named:
-            scans.append(self._named.read_conformed(sorted(named)))
-        if not scans:
-            return empty_frame(self.spark, self.schema)
-        return reduce(DataFrame.unionByName, scans)
-
-    def listed(self, snapshot_ids: Sequence[str] | None = None) -> list[str]:
-        """Those of the given ids, or of all, that have an entry here, with or without rows."""
-        present = self.snapshot_ids()
-        return present if snapshot_ids is None else sorted(set(present) & set(snapshot_ids))
+        if self._named and (named := self._named.stored(chosen)):
+            if visible := named - self._partitions.stored(named):
+                scans.append(self._named.read_conformed(visible, self.schema))
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self.schema)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Rows read from here, with each snapshot's rows together, as they already are."""
@@ -90,11 +81,12 @@ class Zone:
         """Replace each snapshot that has rows here and leave all others as they are."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
-    def withdraw(self, snapshot_ids: Sequence[str]) -> None:
-        """Take these snapshots out of the zone, which `replace` can't do. It runs no Spark job."""
-        if self._named:
-            self._named.withdraw(snapshot_ids)
-        self._fs.supersede(self.folder, {f"snapshot_id={id_}": None for id_ in snapshot_ids})
+    def withdraw(self, snapshots: Chosen) -> None:
+        """Take these snapshots out of the zone, which `replace` can't do. No rows are read."""
+        if chosen := self._selection(snapshots):
+            if self._named:
+                self._named.withdraw(chosen)
+            self._partitions.withdraw(chosen)
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet stored in their snapshot.
@@ -102,26 +94,18 @@ class Zone:
         Only the key columns of the snapshots concerned are read. Calling it again with the same
         rows, even after a write that broke off, adds nothing twice.
         """
-        if self.snapshot_ids():
-            touched = [row.snapshot_id for row in rows.select("snapshot_id").distinct().collect()]
-            stored = self.read(touched).select(F.struct(*key).alias("stored_key"))
+        if self._partitions.may_hold() or (self._named and self._named.may_hold()):
+            stored = self.read(rows).select(F.struct(*key).alias("stored_key"))
             rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
         self._writer(by_snapshot(rows)).mode("append").save()
 
+    def _selection(self, snapshots: Chosen | None) -> Selection | None:
+        return None if snapshots is None else Selection.of(self.spark, snapshots)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.to(self.schema).write.format("parquet")
         return writer.partitionBy("snapshot_id").option("path", self.folder)
 
-    def _partition(self, snapshot_id: str) -> str:
-        return join(self.folder, f"snapshot_id={snapshot_id}")
-
-    def _partition_ids(self) -> set[str]:
-        matches = map(_PARTITION.fullmatch, self._fs.names(self.folder))
-        return {match[1] for match in matches if match}
-
-    def _named_ids(self) -> set[str]:
-        return set(self._named.snapshot_ids()) if self._named else set()
-
 
 class FlatTable:
     """Snapshots kept in one unpartitioned Parquet table. It reads like a zone."""
@@ -129,25 +113,27 @@ class FlatTable:
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         if not FileSystem(spark, location).exists(location):
             raise FileNotFoundError(f"no snapshot in {location}")
-        self._location = location
+        self.spark = spark
+        self.folder = location
         self._rows = spark.read.schema(schema).parquet(location)
 
-    def snapshot_ids(self) -> list[str]:
-        """The ids present, oldest first."""
-        ids = self._rows.select("snapshot_id").distinct().collect()
-        return sorted(row.snapshot_id for row in ids)
+    def stored(self, snapshots: Chosen | None = None) -> Selection:
+        """Those of the chosen snapshots that have rows here."""
+        return Selection.of(self.spark, self.read(snapshots))
+
+    def entries(self, snapshots: Chosen | None = None) -> Selection:
+        """None: a flat table has no entries apart from its rows."""
+        return Selection.of(self.spark, [])
 
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the table has no rows."""
-        return _required(self._rows.agg(F.max("snapshot_id")).first()[0], self._location)
-
-    def read(self, snapshot_ids: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given snapshots, or of all."""
-        return self._rows if snapshot_ids is None else self._rows.where(is_snapshot(snapshot_ids))
+        return _required(self._rows.agg(F.max("snapshot_id")).first()[0], self.folder)
 
-    def listed(self, snapshot_ids: Sequence[str] | None = None) -> list[str]:
-        """None: a flat table has no entries apart from its rows."""
-        return []
+    def read(self, snapshots: Chosen | None = None) -> DataFrame:
+        """The rows of the chosen snapshots."""
+        if snapshots is None:
+            return self._rows
+        return Selection.of(self.spark, snapshots).rows_of(self._rows)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Rows read from here, with each snapshot's rows together, which takes a shuffle."""

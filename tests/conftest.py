@@ -6,6 +6,7 @@ import pytest
 from contrail.jobs.locations import Locations
 from contrail.operators.skew import MIN_HOT_ROWS_SETTING
 from contrail.session import build_session, local_settings
+from contrail.sources.selection import SHORT_TABLE_ROWS, SHORT_TABLE_SETTING
 from tests.odd_tables import write_odd_tables
 from tests.rows import session_setting
 
@@ -75,3 +76,10 @@ def hot_keys(spark):
     with session_setting(spark, MIN_HOT_ROWS_SETTING, "1"):
         with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
             yield
+
+
+@pytest.fixture(params=[SHORT_TABLE_ROWS, 0], ids=["named", "joined"])
+def either_plan(request, spark):
+    """Runs a test twice: with its few snapshots named, and with the plans for very many."""
+    with session_setting(spark, SHORT_TABLE_SETTING, str(request.param)):
+        yield

@@ -1,5 +1,6 @@
 """Builders for small tables. All aircraft, carriers and countries in the tests are made up."""
 
+import itertools
 import json
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,6 +124,21 @@ def rows_per_snapshot(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("snapshot_id").count().collect())
 
 
+def statuses(table: DataFrame) -> dict[str, str]:
+    return dict(table.select("snapshot_id", "status").collect())
+
+
+def snapshots(spark: SparkSession, **sizes: int) -> DataFrame:
+    """Raw states, as many as are given for the `first`, `second` and `third` snapshot."""
+    ids = {"first": FIRST, "second": SECOND, "third": THIRD}
+    states = [state(snapshot_id=ids[name]) for name, size in sizes.items() for _ in range(size)]
+    return raw_states(spark, states)
+
+
+def file_contents(folder: str | Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
@@ -134,3 +151,22 @@ def session_setting(spark: SparkSession, name: str, value: str):
         yield
     finally:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+class Stopped(BaseException):
+    """Stands for the death of the process, which no retry can catch."""
+
+
+@contextmanager
+def stopping(owner: object, method: str, after_calls: int = 0):
+    """Expects the block to stop at a call of a method, after letting some calls through."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def guarded(*arguments, **options):
+        if next(calls) >= after_calls:
+            raise Stopped
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, guarded)
+        yield

@@ -30,10 +30,13 @@ def test_the_jobs_one_by_one(run, tmp_path):
     extracted = [f"{FIRST} written", f"{SECOND} written", f"{THIRD} empty"]
     assert run("extract --responses {}/landed") == extracted
     assert "needs 2" in run("transform --min-rows 2", status=1)[-1]
+    assert run("load-raw") == [f"{SECOND} blocked 1 usable rows where 2 are needed"]
     assert run("transform") == [f"{SECOND} PASS"]
+    assert run("load") == [f"{FIRST} unchecked no quality report", f"{SECOND} published"]
     assert run("backfill --last-day 2025-03-10 --max-velocity-kmh 800") == [f"{FIRST} WARN"]
     assert run("report") == run("catch-up") == [f"{FIRST} PASS", f"{SECOND} PASS"]
-    assert run("load-raw --container box") == [f"{tmp_path}/lake/box/flights_raw_{SECOND}.parquet"]
+    assert run("load-raw --container box") == [f"{SECOND} published"]
+    assert Path(tmp_path, "lake", "box", f"flights_raw_{SECOND}.parquet").is_dir()
     assert run("reconcile --container box") == [f"{FIRST} missing=2 extra=0"]
     assert len(run("load-processed")) == 2
     assert run("analyze --output {}/analysis") == ["corr_speed_altitude None"]
@@ -45,6 +48,21 @@ def test_the_whole_run(run, tmp_path):
     assert Path(tmp_path, "elsewhere", "raw", f"flights_raw_{FIRST}.parquet").is_dir()
 
 
+def test_versions_rollback_expiry_and_erasure(run, tmp_path):
+    def states():
+        return [line.split()[1:3] for line in run("versions")[:2]]
+
+    run("etl --responses {}/landed")
+    run("etl --responses {}/landed --limit 1")
+    assert run("index-reports") == [f"{FIRST} PASS", f"{SECOND} PASS"]
+    run(f"rollback raw {FIRST}")
+    assert states() == [["1", "current"], ["2", "retained"]]
+    assert run("expire --keep-days 7") == []
+    assert "has expired" in run(f"rollback raw {FIRST} --version 2", status=1)[-1]
+    write_file(tmp_path / "listed.parquet", [{"icao24": "abc001"}], schemas.STATE[:1])
+    assert f"lake_raw {FIRST} 2 0" in run("erase --addresses {}/listed.parquet")
+
+
 def test_streams(spark, run, tmp_path):
     run("stream extract", status=1)
     run("stream extract --input {}/landed")

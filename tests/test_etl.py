@@ -1,15 +1,33 @@
 """The whole run, undisturbed, with a stage that fails, and stopped at every stage."""
 
 from collections import Counter
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from contrail.jobs import etl
 from contrail.jobs.etl import Journal, run_etl
+from contrail.sources.files import Matches
 from contrail.sources.lake import Lake
 from contrail.sources.reports import Reports
+from contrail.sources.selection import SHORT_TABLE_SETTING
 from contrail.sources.zones import processed_zone
-from tests.rows import FIRST, SECOND, THIRD, body, response, responses, rows_per_snapshot, values
+from tests.rows import (
+    FIRST,
+    NOON,
+    SECOND,
+    THIRD,
+    Stopped,
+    body,
+    response,
+    responses,
+    rows_per_snapshot,
+    session_setting,
+    statuses,
+    tuples,
+    values,
+)
 
 POLLS = [
     response(1, body(values(), values(callsign=None))),
@@ -19,11 +37,7 @@ POLLS = [
 ]
 STATUSES = {FIRST: "WARN", SECOND: "FAIL", THIRD: "EMPTY"}
 LAKE = {FIRST: 3}, {FIRST: 2}
-STAGES = ["run_extract", "process_snapshots", "load_raw", "load_processed"]
-
-
-class Stopped(BaseException):
-    """Stands for the death of the process, which no retry can catch."""
+STAGES = ["run_extract", "process_snapshots", "load_raw", "publish_processed"]
 
 
 def in_lake(spark, zones):
@@ -53,7 +67,7 @@ def stages(monkeypatch):
 
 def test_only_snapshots_that_pass_reach_the_lake_and_a_rerun_doubles_nothing(spark, zones):
     for _ in range(2):
-        assert run_etl(responses(spark, POLLS), zones) == STATUSES
+        assert statuses(run_etl(responses(spark, POLLS), zones)) == STATUSES
         assert in_lake(spark, zones) == LAKE
     assert rows_per_snapshot(Reports(spark, zones.reports).current()) == {FIRST: 1, SECOND: 1}
 
@@ -67,7 +81,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, zones, sta
     if stop_at in STAGES[:2]:
         assert in_lake(spark, zones) == ({}, {})
     for _ in range(2):
-        assert run_etl(responses(spark, POLLS), zones, Journal(spark, zones, "daily")) == STATUSES
+        run = run_etl(responses(spark, POLLS), zones, Journal(spark, zones, "daily"))
+        assert statuses(run) == STATUSES
+    assert tuples(Lake(spark, zones.lake).versions(), "version") == [(1,), (1,)]
     assert in_lake(spark, zones) == LAKE
     assert calls == {name: 1 + (name == stop_at) for name in STAGES}
 
@@ -83,6 +99,29 @@ def test_a_failed_stage_is_tried_once_more(spark, zones, stages):
 
 def test_polls_that_fail_or_are_empty_in_a_rerun_leave_the_lake(spark, zones):
     run_etl(responses(spark, [response(day, body(values()), day) for day in range(3)]), zones)
-    assert run_etl(responses(spark, POLLS), zones) == STATUSES
+    assert statuses(run_etl(responses(spark, POLLS), zones)) == STATUSES
     assert in_lake(spark, zones) == LAKE
-    assert processed_zone(spark, zones.processed).snapshot_ids() == [FIRST]
+    assert list(processed_zone(spark, zones.processed).stored()) == [FIRST]
+
+
+def test_a_run_over_thousands_of_polls_collects_a_fixed_number_of_rows(spark, zones, monkeypatch):
+    def watch(owner, method):
+        def watched(*arguments):
+            fetched.append(len(result := original(*arguments)))
+            return result
+
+        original = getattr(owner, method)
+        monkeypatch.setattr(owner, method, watched)
+
+    bodies, fetched = [body(values()), body(values(latitude=None)), *[body()] * 18], []
+    polls = [
+        response(n, bodies[n % 20]) | {"fetched_at": NOON + timedelta(hours=n)} for n in range(3000)
+    ]
+    watch(type(spark.range(0)), "collect")
+    watch(Matches, "locations")
+    with session_setting(spark, SHORT_TABLE_SETTING, "20"):
+        run = run_etl(responses(spark, polls), zones)
+        assert Lake(spark, zones.lake).raw.read().count() == 150
+    assert max(fetched) == 21
+    assert max(path.stat().st_size for path in Path(zones.state).rglob("*.json")) < 1000
+    assert Counter(statuses(run).values()) == {"PASS": 150, "FAIL": 150, "EMPTY": 2700}

@@ -43,6 +43,7 @@ from tests.rows import (
     rows_per_snapshot,
     session_setting,
     state,
+    statuses,
     tuples,
     values,
     write_file,
@@ -68,13 +69,13 @@ def test_an_extract_replaces_its_own_snapshots_and_rejects(spark, zones):
     two = body(values(), values())
     first_poll = response(1, two), response(2, "<html>")
     polls = extract(*first_poll, response(3, two, day=1), response(4, body(), day=2))
-    assert polls == {FIRST: True, SECOND: True, THIRD: False}
+    assert tuples(polls) == [(FIRST, 2, 1), (SECOND, 2, 0), (THIRD, 0, 0)]
     rejects = rejects_zone(spark, zones.rejects)
     assert tuples(rejects.read(), "response_id", "body", "reason") == [(2, "<html>", "bad_json")]
 
     extract(response(1, two), limit=1)
     assert rows_per_snapshot(raw_zone(spark, zones.raw).read()) == {FIRST: 1, SECOND: 2}
-    assert raw_zone(spark, zones.raw).snapshot_ids() == [FIRST, SECOND]
+    assert list(raw_zone(spark, zones.raw).stored()) == [FIRST, SECOND]
     assert rejects.read().isEmpty()
 
 
@@ -82,25 +83,25 @@ def test_a_poll_that_is_now_rejected_loses_its_earlier_states(spark, zones):
     polls = [response(day, body(values()), day) for day in (0, 1)]
     run_extract(responses(spark, polls), zones.raw, zones.rejects)
     rerun = run_extract(responses(spark, [response(1, "<html>", 1)]), zones.raw, zones.rejects)
-    assert rerun == {SECOND: False}
-    assert raw_zone(spark, zones.raw).snapshot_ids() == [FIRST]
+    assert tuples(rerun) == [(SECOND, 0, 1)]
+    assert list(raw_zone(spark, zones.raw).stored()) == [FIRST]
 
 
 @pytest.mark.parametrize("rows", [[], [response(1, body(values())), response(2, None, day=1)]])
 def test_an_empty_poll_can_be_an_error(spark, zones, rows):
     with pytest.raises(EmptySnapshotError):
         run_extract(responses(spark, rows), zones.raw, zones.rejects, on_empty="raise")
-    assert raw_zone(spark, zones.raw).snapshot_ids() == [FIRST][: len(rows)]
+    assert list(raw_zone(spark, zones.raw).stored()) == [FIRST][: len(rows)]
 
 
 def test_the_transform_publishes_the_latest_snapshot_whole_and_once(spark, zones, caplog):
     land(spark, zones, PASSING, WARNING)
     caplog.set_level("INFO", "contrail")
     for _ in range(2):
-        assert run_transform(spark, zones).statuses == {THIRD: "WARN"}
+        assert statuses(run_transform(spark, zones).grades) == {THIRD: "WARN"}
     assert published(spark, zones) == {THIRD: 2}
     assert Path(zones.lake, "raw", "processed", f"processed_flights_raw_{THIRD}.parquet").is_dir()
-    assert processed_zone(spark, zones.processed).snapshot_ids() == [THIRD]
+    assert list(processed_zone(spark, zones.processed).stored()) == [THIRD]
     assert "mean barometric altitude 10000.00 m" in caplog.text
 
 
@@ -133,16 +134,16 @@ def test_a_raw_file_without_rows_fails(spark, zones):
 
 def test_a_backfill_takes_a_range_and_goes_on_after_a_failure(spark, zones):
     land(spark, zones, PASSING, FAILING, WARNING)
-    assert run_backfill(spark, zones, last_day=date(2025, 3, 11)).blocked == [SECOND]
+    assert list(run_backfill(spark, zones, last_day=date(2025, 3, 11)).blocked) == [SECOND]
     assert published(spark, zones) == {FIRST: 1}
-    assert run_backfill(spark, zones, first_day=date(2025, 4, 1)).statuses == {}
-    assert run_backfill(spark, zones).cleared == [FIRST, THIRD]
+    assert statuses(run_backfill(spark, zones, first_day=date(2025, 4, 1)).grades) == {}
+    assert list(run_backfill(spark, zones).cleared) == [FIRST, THIRD]
     assert published(spark, zones) == {FIRST: 1, THIRD: 2}
 
 
 def test_a_snapshot_that_is_too_small_is_stored_but_not_published(spark, zones):
     land(spark, zones, PASSING, WARNING)
-    assert run_backfill(spark, zones, thresholds=Thresholds(min_rows=2)).blocked == [FIRST]
+    assert list(run_backfill(spark, zones, thresholds=Thresholds(min_rows=2)).blocked) == [FIRST]
     assert rows_per_snapshot(processed_zone(spark, zones.processed).read()) == {FIRST: 1, THIRD: 2}
     assert published(spark, zones) == {THIRD: 2}
 
@@ -157,16 +158,16 @@ def test_a_correction_that_cleans_to_nothing_clears_the_old_rows(spark, zones):
 
 def test_catching_up_handles_each_snapshot_once_however_late(spark, zones, tmp_path):
     land(spark, zones, FAILING, WARNING)
-    assert run_catch_up(spark, zones).statuses == {SECOND: "FAIL", THIRD: "WARN"}
+    assert statuses(run_catch_up(spark, zones).grades) == {SECOND: "FAIL", THIRD: "WARN"}
     earlier = data_files(zones.processed)
     land(spark, zones, PASSING)
     with pytest.raises(ValueError, match="no lake location"):
         run_catch_up(spark, replace(zones, lake=None))
-    assert run_catch_up(spark, zones).statuses == {FIRST: "PASS"}
+    assert statuses(run_catch_up(spark, zones).grades) == {FIRST: "PASS"}
     assert earlier < data_files(zones.processed)
 
     everything = set(tmp_path.rglob("*"))
-    assert run_catch_up(spark, zones).statuses == {}
+    assert statuses(run_catch_up(spark, zones).grades) == {}
     assert set(tmp_path.rglob("*")) == everything
     handled = [(FIRST, 2, "PASS"), (SECOND, 1, "FAIL"), (THIRD, 1, "WARN")]
     assert tuples(handled_snapshots(spark, zones)) == handled
@@ -179,7 +180,8 @@ def test_loading_raw_replaces_one_object_and_leaves_the_others(spark, zones):
     name = f"flights_raw_{THIRD}.parquet"
     write_file(Path(zones.lake, "box", name), [state()] * 9, schemas.RAW_STATES)
     Path(zones.lake, "box", "other.txt").write_text("kept")
-    assert load_raw(spark, zones.raw, zones.lake, "box") == [f"{zones.lake}/box/{name}"]
+    assert tuples(load_raw(spark, zones.raw, zones.lake, "box")) == [(THIRD, "published", None)]
+    assert spark.read.parquet(f"{zones.lake}/box/{name}").count() == 2
     assert rows_per_snapshot(Lake(spark, zones.lake, "box").raw.read()) == {THIRD: 2}
     assert Path(zones.lake, "box", "other.txt").read_text() == "kept"
 
@@ -271,25 +273,26 @@ def test_an_older_state_never_replaces_a_newer_one(spark, tmp_path):
         "new": [state(last_contact=9, baro_altitude=None), state(icao24=None)],
         "old": [state(last_contact=8, snapshot_id=THIRD), state(icao24="other")],
     }
-    for order in (["new", "old"], ["old", "new"]):
-        table = MergeTable(spark, str(tmp_path / order[0]))
+    for order in (["new", "old"], ["old", "new", "old"]):
+        table = summaries.current_states(spark, str(tmp_path / order[0]))
         for name in order:
             flights = clean_states(raw_states(spark, loads[name]))
-            summaries.merge_current_states(flights, table, name)
+            summaries.merge_current_states(flights, table)
         stored = tuples(table.read(), "icao24", "snapshot_id", "baro_altitude")
         assert stored == [("abc001", FIRST, None), ("other", FIRST, 10000)]
 
 
-def test_a_small_load_rewrites_only_the_bucket_of_its_aircraft(spark, tmp_path):
-    def load(name, aircraft, contact):
+def test_a_small_load_writes_only_its_own_aircraft(spark, tmp_path):
+    def load(aircraft, contact):
+        before = data_files(tmp_path)
         states = [state(icao24=str(n), last_contact=contact) for n in range(aircraft)]
-        summaries.merge_current_states(clean_states(raw_states(spark, states)), table, name)
-        return data_files(tmp_path)
+        summaries.merge_current_states(clean_states(raw_states(spark, states)), table)
+        assert before <= data_files(tmp_path)
+        return spark.read.parquet(*map(str, data_files(tmp_path) - before)).count()
 
-    table = MergeTable(spark, str(tmp_path))
-    before, after = load("all", 200, 1), load("one", 1, 2)
-    assert len(before) > 20 and before < after and len(after - before) == 1
-    assert tuples(table.read().groupBy("last_contact").count()) == [(1, 199), (2, 1)]
+    table = summaries.current_states(spark, str(tmp_path))
+    assert [load(5000, 1), load(200, 2), load(1, 3)] == [5000, 200, 1]
+    assert tuples(table.read().groupBy("last_contact").count()) == [(1, 4800), (2, 199), (3, 1)]
 
 
 def test_country_totals_count_a_retried_load_once(spark, tmp_path):

@@ -6,8 +6,20 @@ import pytest
 
 from contrail.plans.catalog import all_queries
 from contrail.sources import scratch
+from contrail.sources.lake import Lake
+from contrail.sources.selection import SHORT_TABLE_SETTING
 from contrail.sources.zones import open_raw, raw_zone
-from tests.rows import FIRST, SECOND, raw_states, session_setting, state
+from tests.rows import (
+    FIRST,
+    SECOND,
+    THIRD,
+    data_files,
+    raw_states,
+    rows_per_snapshot,
+    session_setting,
+    snapshots,
+    state,
+)
 
 QUERIES = all_queries()
 
@@ -99,3 +111,18 @@ def test_one_snapshot_is_read_without_the_others(spark, zones, odd_dir):
     assert all(SECOND in file for file in zone.read([SECOND]).inputFiles())
     flat = open_raw(spark, f"{odd_dir}/raw_states.parquet").read([FIRST])
     assert f"EqualTo(snapshot_id,{FIRST})" in plan_of(flat)
+
+
+def test_a_long_table_of_snapshots_prunes_partitions_by_a_join(spark, zones, tmp_path):
+    rows = snapshots(spark, first=1, second=2, third=3)
+    zone, published = raw_zone(spark, zones.raw), Lake(spark, zones.lake).raw
+    zone.replace(rows)
+    published.write(rows, rows)
+    for file in data_files(tmp_path):
+        if SECOND in str(file):
+            file.write_text("made-up damage, which a scan of this file would fail on")
+    with session_setting(spark, SHORT_TABLE_SETTING, "1"):
+        for store in (zone, published):
+            chosen = store.read(rows.where(rows.snapshot_id != SECOND))
+            assert "dynamicpruning" in plan_of(chosen)
+            assert rows_per_snapshot(chosen) == {FIRST: 1, THIRD: 3}

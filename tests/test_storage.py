@@ -1,7 +1,8 @@
-"""Zones, the lake, reports, exports, merged tables and scratch space."""
+"""Zones, reports, exports, merged and layered tables and scratch space."""
 
 import csv
 import json
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from contrail.operators.cleaning import clean_states
 from contrail.quality.checks import Thresholds, grade_snapshots
 from contrail.sources import scratch
 from contrail.sources.files import FileSystem
-from contrail.sources.lake import CONTAINER_VARIABLE, Lake
+from contrail.sources.layered_table import LayeredTable
 from contrail.sources.merge_table import MergeTable
 from contrail.sources.reports import Reports, export_csv
 from contrail.sources.zones import open_raw, raw_zone
@@ -24,25 +25,22 @@ from tests.odd_tables import LEGACY
 from tests.rows import (
     FIRST,
     NAN,
+    NOON,
     SECOND,
     THIRD,
     data_files,
     frame,
-    raw_states,
     rows_per_snapshot,
     session_setting,
+    snapshots,
     state,
+    statuses,
+    stopping,
     tuples,
     write_file,
 )
 
 
-def snapshots(spark, **sizes):
-    ids = {"first": FIRST, "second": SECOND, "third": THIRD}
-    states = [state(snapshot_id=ids[name]) for name, size in sizes.items() for _ in range(size)]
-    return raw_states(spark, states)
-
-
 def test_replacing_a_snapshot_leaves_the_files_of_others(spark, zones):
     zone = raw_zone(spark, zones.raw)
     zone.replace(snapshots(spark, first=2, second=3))
@@ -51,7 +49,7 @@ def test_replacing_a_snapshot_leaves_the_files_of_others(spark, zones):
     zone.withdraw([THIRD, "20300101_000000"])
     assert rows_per_snapshot(zone.read()) == {FIRST: 2, SECOND: 1}
     assert rows_per_snapshot(zone.read([SECOND])) == {SECOND: 1}
-    assert zone.snapshot_ids() == [FIRST, SECOND]
+    assert list(zone.stored()) == [FIRST, SECOND]
     assert spark.read.parquet(zones.raw).count() == 3
     assert len(data_files(f"{zones.raw}/_superseded")) == 1
     assert data_files(f"{zones.raw}/snapshot_id={FIRST}") == untouched
@@ -93,76 +91,11 @@ def test_adding_missing_rows_completes_a_broken_write(spark, zones):
     assert tuples(zone.read(), *key) == tuples(rows, *key)
 
 
-def test_the_container_is_the_argument_or_the_environment_or_raw(spark, monkeypatch):
-    monkeypatch.delenv(CONTAINER_VARIABLE, raising=False)
-    assert Lake(spark, "/lake").root == "/lake/raw"
-    monkeypatch.setenv(CONTAINER_VARIABLE, "landing")
-    assert Lake(spark, "file:///{container}/flights").root == "file:///landing/flights"
-    assert Lake(spark, "/lake", "archive").root == "/lake/archive"
-    with pytest.raises(ValueError, match="no lake location"):
-        Lake(spark, None)
-
-
-def test_republishing_takes_the_same_jobs_for_any_number_of_snapshots(spark, zones):
-    def jobs(days):
-        ids = [f"202503{day:02d}_120000" for day in range(1, days + 1)]
-        rows = raw_states(spark, [state(snapshot_id=id_) for id_ in ids[2:]])
-        lake = Lake(spark, zones.lake)
-        lake.raw.write(rows.union(rows), ids)
-        spark.sparkContext.setJobGroup(zones.lake + str(days), "republish")
-        lake.raw.write(rows, ids)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert rows_per_snapshot(lake.raw.read()) == dict.fromkeys(ids[2:], 1)
-        assert spark.read.parquet(lake.raw.location(ids[1])).columns == rows.columns
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(zones.lake + str(days)))
-
-    assert 0 < jobs(3) == jobs(12) <= 2
-
-
-def test_a_failed_republication_leaves_the_earlier_copy(spark, zones, monkeypatch):
-    published, move = Lake(spark, zones.lake).raw, FileSystem.move
-    published.write(snapshots(spark, first=2), [FIRST])
-    rows = snapshots(spark, first=3)
-    with pytest.raises(PySparkException):
-        published.write(rows.withColumn("squawk", F.raise_error("lost").cast("string")), [FIRST])
-    monkeypatch.setattr(FileSystem, "move", lambda fs, old, to: move(fs, old.replace("=", ""), to))
-    with pytest.raises(Exception, match="entry"):
-        published.write(rows, [FIRST])
-    assert rows_per_snapshot(published.read()) == {FIRST: 2}
-
-
-def test_any_file_or_folder_can_be_published_as_a_dataset(spark, zones, tmp_path):
-    lake, folder = Lake(spark, zones.lake), tmp_path / "set"
-    write_file(folder / "a" / "b" / "deep.parquet", [state()] * 2, schemas.STATE)
-    write_file(folder / "top.parquet", [state()], schemas.STATE)
-    for marker in ("_SUCCESS", "a/.deep.parquet.crc", "notes.txt"):
-        (folder / marker).write_text("not data")
-    for dataset, rows in [(folder, 3), (folder, 3), (folder / "top.parquet", 1)]:
-        target = lake.publish_dataset(str(dataset))
-        assert target == f"{lake.root}/processed/{dataset.name}"
-        assert spark.read.parquet(target).count() == rows
-
-    (tmp_path / "hollow").mkdir()
-    for name in ("hollow", "missing"):
-        with pytest.raises(FileNotFoundError):
-            lake.publish_dataset(str(tmp_path / name))
-
-
-def test_a_dataset_is_never_published_over_the_folder_above(spark, zones, tmp_path):
-    lake = Lake(spark, zones.lake)
-    write_file(tmp_path / "set" / "inner" / "part.parquet", [state()], schemas.STATE)
-    assert lake.publish_dataset(f"{tmp_path}/set/inner/.") == f"{lake.root}/processed/inner"
-    assert lake.publish_dataset(f"{tmp_path}/set/inner/..") == f"{lake.root}/processed/set"
-    assert {path.name for path in Path(lake.root, "processed").iterdir()} == {"inner", "set"}
-    with pytest.raises(ValueError, match="no name"):
-        lake.publish_dataset("/")
-
-
 def test_reports_are_json_with_their_time_and_thresholds_and_are_all_kept(spark, zones):
     reports, raw = Reports(spark, zones.reports), snapshots(spark, first=1, second=2)
     now = datetime(2025, 3, 12, 1, 0, 0, 5, timezone(timedelta(hours=2)))
     reports.write(grade_snapshots(raw, Thresholds(min_rows=2)), now)
-    (run,) = Path(zones.reports).iterdir()
+    (run,) = Path(zones.reports).glob("quality_*")
     lines = [line for part in run.glob("*.json") for line in part.read_text().splitlines()]
     failed = next(report for report in map(json.loads, lines) if report["status"] == "FAIL")
     assert run.name.startswith("quality_20250311_230000")
@@ -176,6 +109,38 @@ def test_reports_are_json_with_their_time_and_thresholds_and_are_all_kept(spark,
     assert tuples(reports.current(), "snapshot_id", "status") == [(FIRST, "PASS"), (SECOND, "PASS")]
 
 
+def test_the_newest_reports_are_found_without_the_old_runs(spark, zones, monkeypatch):
+    reports, raw = Reports(spark, zones.reports), snapshots(spark, first=1, second=2)
+    passing, strict = (grade_snapshots(raw, Thresholds(min_rows=n)).cache() for n in (1, 3))
+    reports.write(strict, NOON + timedelta(days=1))
+    for minute in range(34):
+        reports.write(passing, NOON + timedelta(minutes=minute))
+    reports.write(passing.where(F.col("snapshot_id") == SECOND), NOON + timedelta(days=2))
+    assert reports.history().count() == 71
+
+    monkeypatch.setattr(FileSystem, "names", None)
+    assert statuses(reports.current()) == {FIRST: "FAIL", SECOND: "PASS"}
+    assert len(reports.current().inputFiles()) == 1 + 4
+
+
+def test_stopped_tied_and_copied_check_runs(spark, zones, tmp_path):
+    reports, raw = Reports(spark, zones.reports), snapshots(spark, first=1)
+    failing = grade_snapshots(raw, Thresholds(min_rows=2))
+    reports.write(grade_snapshots(raw), NOON)
+    for moves in (0, 1):
+        with stopping(FileSystem, "move", moves):
+            reports.write(failing)
+        assert statuses(reports.current()) == statuses(reports.history()) == {FIRST: "PASS"}
+
+    Reports(spark, str(tmp_path / "elsewhere")).write(failing, NOON)
+    (run,) = (tmp_path / "elsewhere").glob("quality_*")
+    for folder in (zones.reports, tmp_path / "unindexed"):
+        shutil.copytree(run, Path(folder, run.name))
+    assert statuses(Reports(spark, str(tmp_path / "unindexed")).current()) == {FIRST: "FAIL"}
+    reports.compact()
+    assert statuses(reports.current()) == {FIRST: "FAIL"}
+
+
 def test_a_dataset_without_rows_still_gets_its_report(spark, zones):
     report = check_dataset(clean_states(snapshots(spark)), zones.reports)
     assert (report["row_count"], report["status"]) == (0, "FAIL")
@@ -244,6 +209,35 @@ def test_a_merge_that_stops_leaves_the_previous_table(spark, tmp_path, monkeypat
     assert tuples(table.read()) == [(1, 3)]
 
 
+def counters(spark, folder):
+    return LayeredTable(spark, str(folder), lambda rows: added(rows, rows.limit(0)))
+
+
+def test_small_layers_are_merged_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = counters(spark, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.append(spark.range(20_000).selectExpr("id as key", "1L as n"))
+    at_first, large = table.read(), set(table.read().inputFiles())
+    for _ in range(9):
+        table.append(spark.range(1, numPartitions=1).selectExpr("id as key", "1L as n"))
+    rows = counters(spark, tmp_path).read()
+    assert tuples(rows.groupBy("n").count()) == [(1, 19_999), (10, 1)]
+    assert large < set(rows.inputFiles()) and len(rows.inputFiles()) <= len(large) + 3
+    assert tuples(at_first.groupBy("n").count()) == [(1, 20_000)]
+    unused = table.unused_layers()
+    assert len(unused) == 8 and not any(f in file for f in unused for file in rows.inputFiles())
+
+
+def test_a_writer_that_is_behind_commits_nothing(spark, tmp_path):
+    first, second = counters(spark, tmp_path), counters(spark, tmp_path)
+    first.append(frame(spark, [(1, 1)], "key long, n long"), source="first")
+    with pytest.raises(FileExistsError):
+        second.append(frame(spark, [(1, 5)], "key long, n long"), source="second")
+    reopened = counters(spark, tmp_path)
+    assert (tuples(reopened.read()), reopened.notes) == ([(1, 1)], {"source": "first"})
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or scratch.shared_folder(spark)
     first, second = (scratch.scratch_folder(spark, "test") for _ in range(2))
@@ -257,4 +251,4 @@ def test_a_static_overwrite_mode_in_the_session_does_no_harm(spark, zones):
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
         zone.replace(snapshots(spark, first=1))
         zone.replace(snapshots(spark, second=1))
-    assert zone.snapshot_ids() == [FIRST, SECOND]
+    assert list(zone.stored()) == [FIRST, SECOND]

@@ -18,10 +18,15 @@ def leaked_items(
     Containment is the exact share of the item's distinct shingles that occur anywhere in the
     document, and has to reach `threshold`. Case, punctuation and spacing don't matter. An item with
     fewer than `shingle_words` words has to occur whole. The size-partitioned MinHash search
-    overlooks a leak with a chance of at most `miss`.
+    overlooks a leak with a chance of at most `miss`. In scripts without spaces, each character
+    counts as a word.
+
+    A changed word costs up to `shingle_words` shingles. So by default one is forgiven in an item of
+    29 words or more, and a lower `threshold` is needed to find edited copies of shorter items.
 
     Null, empty and wordless texts match nothing, and rows without an id are left out, on both
-    sides. Rows that share an id give one result, with their highest containment.
+    sides. Rows that share an id give one result, with their highest containment. Texts of any
+    length are searched whole, and other columns are ignored, whatever they are called.
     """
     items = benchmark.select(F.col("item_id").alias("passage_id"), "text")
     matches = PassageIndex(items, shingle_words, threshold, miss).search(documents)

@@ -1,94 +1,71 @@
 """Finding license notices in documents."""
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.minhash import PassageIndex
-
-# Customary one-line notices and passages of the standard headers, by SPDX identifier.
-NOTICES: dict[str, Sequence[str]] = {
-    "AGPL-3.0": (
-        "under the terms of the GNU Affero General Public License",
-        "licensed under the GNU Affero General Public License",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "Unless required by applicable law or agreed to in writing, software distributed under the"
-        ' License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
-    ),
-    "BSD-2-Clause": ("under the BSD 2-Clause License",),
-    "BSD-3-Clause": (
-        "under the BSD 3-Clause License",
-        "nor the names of its contributors may be used to endorse or promote products derived from"
-        " this software without specific prior written permission",
-    ),
-    "CC-BY-4.0": ("under CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "under CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "under CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "under CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "under CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
-    "GPL-2.0": (
-        "GNU General Public License, version 2",
-        "Free Software Foundation; either version 2 of the License",
-    ),
-    "GPL-3.0": (
-        "GNU General Public License, version 3",
-        "the GNU General Public License as published by the Free Software Foundation, either"
-        " version 3",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted",
-    ),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
-    "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction",
-    ),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
-    "Unlicense": ("This is free and unencumbered software released into the public domain",),
-}
+from contrail.llm.common import store
+from contrail.llm.license_notices import NOTICES
+from contrail.llm.minhash import MATCH, PassageIndex, words_of
 
 
 def scan_licenses(
     documents: DataFrame,
-    notices: Mapping[str, Sequence[str]] = NOTICES,
+    notices: Mapping[str, Sequence[str]] | DataFrame = NOTICES,
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss: float = 1e-4,
 ) -> DataFrame:
     """The `doc_id`, `license` and `containment` for each license whose notice a document holds.
 
-    MinHash bands over half-overlapping windows retrieve the templates in `notices`, with enough
-    bands to overlook one with a chance of at most `miss`. Containment is then the exact share of a
-    template's distinct shingles in the document, and has to reach `threshold`. Case, punctuation
-    and spacing don't matter, and a template shorter than a shingle has to occur whole.
+    `notices` has the templates of each license, or is a table of `license` and `text`. MinHash
+    bands over half-overlapping windows retrieve them, enough bands to overlook one with a chance of
+    at most `miss`. Containment is then the exact share of a template's distinct shingles in the
+    document, and has to reach `threshold`. Case, punctuation and spacing don't matter, and a
+    template shorter than a shingle has to occur whole.
+
+    Related licenses differ in a word or two, so two more rules apply. Each phrase that a template
+    has in braces, of at most `shingle_words` words, must lie in a shingle that the document holds.
+    And a match doesn't count if better ones, with more shingles or else a higher containment,
+    account for every shingle of it. Matches that tie all count.
 
     A document can have several licenses, each with its best template's containment. Null and empty
-    texts have none. Rows that share an id give one result, and rows without an id are left out.
+    texts have none, and texts of any length are scanned whole. Rows that share an id give one
+    result, rows without an id are left out, and other columns are ignored.
     """
-    rows = [(name, text) for name, texts in notices.items() for text in texts]
-    listed = F.array(*(F.struct(F.lit(n).alias("name"), F.lit(t).alias("text")) for n, t in rows))
-    listed = listed.cast("array<struct<passage_id string, text string>>")
-    templates = documents.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    if not isinstance(notices, DataFrame):
+        notices = _as_table(documents.sparkSession, notices)
+    templates = notices.select(F.col("license").alias("passage_id"), "text")
     index = PassageIndex(templates, shingle_words, threshold, miss)
-    return index.search(documents, overlap=0.5).withColumnRenamed("passage_id", "license")
+    evidence = store(index.evidence(documents, overlap=0.5))
+    matches = _with_marked_phrases(index.matches(evidence), evidence, index.passages)
+
+    rivals = Window.partitionBy("doc_id", "version", "shingle")
+    place = F.rank().over(rivals.orderBy(F.desc("shared"), F.desc("containment")))
+    winners = evidence.join(matches.hint("merge"), MATCH).withColumn("place", place)
+    found = winners.where("place = 1").groupBy("doc_id", F.col("passage_id").alias("license"))
+    return found.agg(F.max("containment").alias("containment"))
+
+
+def _as_table(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
+    rows = [{"license": name, "text": text} for name, texts in notices.items() for text in texts]
+    listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<license string, text string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _with_marked_phrases(matches: DataFrame, evidence: DataFrame, notices: DataFrame) -> DataFrame:
+    """The matches whose shingles hold all phrases that their template has in braces."""
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), words, F.lit(" "))
+
+    marked = F.regexp_extract_all("text", F.lit(r"\{([^{}]+)\}"))
+    phrases = F.transform(marked, lambda phrase: spaced(F.array_join(words_of(phrase), " ")))
+    required = notices.select("passage", F.array_distinct(phrases).alias("phrases"))
+    held = F.filter("phrases", lambda phrase: spaced(F.col("shingle")).contains(phrase))
+    sightings = evidence.join(required, "passage").withColumn("held", F.explode_outer(held))
+    lacking = (F.max(F.size("phrases")) - F.count_distinct("held")).alias("lacking")
+    complete = sightings.groupBy(MATCH).agg(lacking).where("lacking = 0")
+    return matches.join(complete.hint("merge"), MATCH, "semi")

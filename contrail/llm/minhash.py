@@ -1,39 +1,56 @@
 """Finding short passages inside long documents with MinHash, in built-in functions only.
 
 A passage and a whole document have next to no Jaccard similarity, so documents are compared in
-windows. Passages are partitioned by size, as in Zhu et al., "LSH Ensemble" (2016), and each
-partition gets a window width that suits it and as many bands as its least likely match needs.
+windows. Passages are partitioned into sizes that double, as in Zhu et al., "LSH Ensemble" (2016),
+and each partition gets a window width and as many bands as its least likely match needs.
+
+A phrase that many passages share would make each of them a candidate wherever it occurs. So such
+shingles are left out of a passage's signature, as long as every match still holds one of the rest.
 
 A band is one MinHash value. Unrelated texts share no shingles of several words, so more values in
-a band would only lose matches. Let a document hold `s` of a passage's `t` shingles. Each of them
-lies in some window of `w` shingles, and is the least of that window and the passage together with
+a band would only lose matches. Let a document hold `s` of a signature's `t` shingles. Each of them
+lies in some window of `w` shingles, and is the least of that window and the signature together with
 a chance of at least `1 / (t + w - 1)`. These events exclude each other, so a band collides with a
 chance of at least `s / (t + w - 1)`, however the shingles are scattered over the document.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import identified_texts, join_few, store
+from contrail.llm.common import identified_texts, store
+from contrail.operators.marks import by_mark
 
 # Every shingle of a window is a term in generated code, which has to stay small to be compiled.
+# Long passages lose nothing by that: the narrower the window, the fewer bands they need.
 MAX_WIDTH = 16
-# An index with more band values than this is joined by a shuffle. An entry takes about 50 bytes.
+# A table with more band values or shingle hashes than this is joined by a shuffle.
 MAX_BROADCAST_ENTRIES = 1_000_000
+# A shingle is common if more passages than this have it.
+COMMON_PASSAGES = 8
+
+# The Unicode blocks of scripts without spaces: Thai and Lao, Myanmar, Khmer, Kana, and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
+
+# A match is between one text of a document id and one text of a passage id.
+MATCH = ["doc_id", "version", "passage"]
 
 
 @dataclass(frozen=True)
 class Partition:
-    """`passages` of like size: words per shingle, shingles per window, and bands."""
+    """Passages with `length` words per shingle, whose signatures have about 2**`size_class`."""
 
     length: int
+    size_class: int
     width: int
     bands: int
     passages: int
+    shingles: int
 
 
 def bands_needed(collision: float, miss: float) -> int:
@@ -42,17 +59,14 @@ def bands_needed(collision: float, miss: float) -> int:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of letters, marks and digits of a text, in lower case."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
-
-
-def _map_shingles(words: Column, length: Column, convert: Callable[[Column], Column]) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, i: convert(F.slice(words, i + 1, length)))
+    """The runs of letters, marks and digits in lower case. Without spaces, each one is a word."""
+    spaced = F.regexp_replace(F.lower(text), rf"[[^\x00-\xFF]&&[{UNSPACED}]]", " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _shingles(words: Column, length: Column) -> Column:
-    return _map_shingles(words, length, lambda shingle: F.array_join(shingle, " "))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
+    return F.transform(firsts, lambda _, i: F.array_join(F.slice(words, i + 1, length), " "))
 
 
 def _word_hashes(words: Column) -> Column:
@@ -76,6 +90,10 @@ def _with_bands(rows: DataFrame) -> DataFrame:
     return banded.withColumn("salt", F.xxhash64("length", "width", "band"))
 
 
+def _broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:
+    return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
+
+
 class PassageIndex:
     """The band values of passages with a `passage_id` and a `text`.
 
@@ -88,90 +106,143 @@ class PassageIndex:
         if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss < 1:
             raise ValueError("need a word per shingle, a threshold in (0, 1] and a miss in (0, 1)")
         self.threshold = threshold
-        words, length = F.col("words"), F.col("length")
+        words, length, shingles = F.col("words"), F.col("length"), F.col("shingles")
         texts = identified_texts(passages, "passage_id").distinct()
-        split = texts.select("passage_id", words_of(F.col("text")).alias("words"))
-        split = split.withColumns(
-            {"length": F.least(F.size(words), F.lit(shingle_words)), "hashes": _word_hashes(words)}
-        )
+        split = texts.withColumn("words", words_of(F.col("text")))
+        split = split.withColumn("length", F.least(F.size(words), F.lit(shingle_words)))
         shingled = split.where(length > 0).select(
+            F.monotonically_increasing_id().alias("passage"),
             "passage_id",
+            "text",
             "length",
             F.array_distinct(_shingles(words, length)).alias("shingles"),
-            _map_shingles(F.col("hashes"), length, F.xxhash64).alias("hashes"),
         )
-        size = F.size("shingles")
-        width = F.when(size == 1, 1).when(size < MAX_WIDTH, MAX_WIDTH // 2).otherwise(MAX_WIDTH)
-        self._passages = store(shingled.withColumn("width", width))
-
-        least_shared = F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1))
-        collision = least_shared / (size + F.col("width") - 1)
-        summary = self._passages.groupBy("length", "width").agg(F.min(collision), F.count("*"))
+        self.passages = store(shingled).withColumn("size", F.size(shingles))
+        self._shingles = self.passages.withColumn("shingle", F.explode(shingles)).withColumn(
+            "hash", F.xxhash64(_word_hashes(F.split("shingle", " ")))
+        )
+        self._signatures = store(self._sign())
+        summary = self._signatures.groupBy("length", "size_class", "width").agg(
+            F.min("collision"), F.count("*"), F.sum("size")
+        )
         self.partitions = [
-            Partition(length, width, bands_needed(chance, miss), count)
-            for length, width, chance, count in sorted(summary.collect())
+            Partition(*shape, bands_needed(chance, miss), passages, shingles)
+            for *shape, chance, passages, shingles in sorted(summary.collect())
         ]
 
-    def search(self, documents: DataFrame, overlap: float = 0.0) -> DataFrame:
-        """The `doc_id`, `passage_id` and exact `containment` of every match.
+    def search(self, documents: DataFrame) -> DataFrame:
+        """The `doc_id`, `passage_id` and highest exact `containment` of every match."""
+        pairs = self.matches(self.evidence(documents)).groupBy("doc_id", "passage_id")
+        return pairs.agg(F.max("containment").alias("containment"))
 
-        Neighbouring windows share `overlap` of their shingles.
+    def evidence(self, documents: DataFrame, overlap: float = 0.0) -> DataFrame:
+        """For each candidate `MATCH`, every `shingle` of the passage that the document holds.
+
+        Texts are never shuffled. Those that are suspected send on just the shingles of passages.
         """
         texts = identified_texts(documents)
-        candidates = self.candidates(texts, overlap).join(self._passages, "passage_id")
-        wanted = F.collect_list(F.struct("passage_id", "shingles")).alias("wanted")
-        by_document = store(candidates.groupBy("doc_id", "length").agg(wanted))
-
-        suspects = join_few(texts, by_document, ["doc_id"])
-        suspects = suspects.withColumn("words", words_of(F.col("text")))
-        held = F.array_distinct(_shingles(F.col("words"), F.col("length"))).alias("held")
-        pairs = suspects.select("doc_id", held, "wanted").select("*", F.inline("wanted"))
-        share = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
-        best = pairs.groupBy("doc_id", "passage_id").agg(F.max(share).alias("containment"))
-        return best.where(F.col("containment") >= self.threshold)
+        candidates = store(self.candidates(texts, overlap))
+        id_hash = F.xxhash64("doc_id")
+        held = self._known_shingles(by_mark(texts, id_hash, candidates.select(id_hash)))
+        wanted = candidates.join(self._shingles.select("passage", "shingle"), "passage")
+        return wanted.join(held.hint("merge"), ["doc_id", "shingle"]).select(*MATCH, "shingle")
+
+    def matches(self, evidence: DataFrame) -> DataFrame:
+        """Each `MATCH` whose `shared` shingles give enough `containment`, with its `passage_id`."""
+        counted = evidence.groupBy(MATCH).agg(F.count("*").alias("shared"))
+        sized = counted.join(self.passages.select("passage", "passage_id", "size"), "passage")
+        scored = sized.withColumn("containment", F.col("shared") / F.col("size"))
+        return scored.where(F.col("containment") >= self.threshold)
 
     def candidates(self, texts: DataFrame, overlap: float) -> DataFrame:
-        """Each `doc_id` and `passage_id` for which a window and the passage share a band."""
+        """Each `doc_id` and `passage` for which a window and the signature share a band.
+
+        Neighbouring windows share `overlap` of their shingles.
+        """
         if not self.partitions:
-            no_id = F.lit(None).cast(self._passages.schema["passage_id"].dataType)
-            return texts.select("doc_id", no_id.alias("passage_id")).limit(0)
-        values = self._passage_values()
-        if sum(part.bands * part.passages for part in self.partitions) <= MAX_BROADCAST_ENTRIES:
-            values = F.broadcast(values)
+            return texts.select("doc_id", F.lit(None).cast("long").alias("passage")).limit(0)
+        entries = sum(part.bands * part.passages for part in self.partitions)
+        values = _broadcast_if_small(self._passage_values(), entries)
         collisions = self._window_values(texts, overlap).join(values, "value")
-        return collisions.select("doc_id", "passage_id").distinct()
+        return collisions.select("doc_id", "passage").distinct()
+
+    def _sign(self) -> DataFrame:
+        """Each passage's rarest `hashes`, and the least chance of a band's `collision` on them."""
+        frequencies = self._shingles.groupBy("hash").count()
+        ranked = self._shingles.join(frequencies, "hash").groupBy("passage", "length", "size")
+        ranked = ranked.agg(
+            F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"),
+            F.count_if(F.col("count") <= COMMON_PASSAGES).alias("rare"),
+        )
+        size = F.col("size")
+        may_lack = size - F.greatest(F.ceil(size * self.threshold - 1e-9), F.lit(1))
+        signed = F.greatest("rare", may_lack + 1).cast("int")
+        width = F.when(signed == 1, 1).when(signed < MAX_WIDTH, MAX_WIDTH // 2).otherwise(MAX_WIDTH)
+        return ranked.withColumns(
+            {
+                "hashes": F.slice("hashes", 1, signed),
+                "size_class": F.length(F.bin(signed)) - 1,
+                "width": width,
+                "collision": (signed - may_lack) / (signed + width - 1),
+            }
+        )
 
     def _passage_values(self) -> DataFrame:
-        bands = F.coalesce(
-            *(
-                F.when((F.col("length") == p.length) & (F.col("width") == p.width), p.bands)
-                for p in self.partitions
-            )
-        )
+        def is_in(part: Partition) -> Column:
+            return (F.col("length") == part.length) & (F.col("size_class") == part.size_class)
+
+        bands = F.coalesce(*(F.when(is_in(part), part.bands) for part in self.partitions))
         least = F.array_min(F.transform("hashes", _permuted)).alias("value")
-        return _with_bands(self._passages.withColumn("bands", bands)).select("passage_id", least)
+        return _with_bands(self._signatures.withColumn("bands", bands)).select("passage", least)
+
+    def _hashed(self, texts: DataFrame) -> DataFrame:
+        """The texts with their `words`, and as `of_<n>` the hashes of their shingles of n words."""
+        split = texts.withColumn("words", words_of(F.col("text")))
+        hashed = split.withColumn("word_hashes", _word_hashes(F.col("words")))
+        return hashed.withColumns(
+            {f"of_{n}": _shingle_hashes(F.col("word_hashes"), n) for n in self._lengths()}
+        )
+
+    def _lengths(self) -> list[int]:
+        return sorted({part.length for part in self.partitions}) or [1]
+
+    def _known_shingles(self, texts: DataFrame) -> DataFrame:
+        """Each distinct `shingle` of a text that has the hash of a passage's."""
+        views = [
+            F.struct(F.col(f"of_{n}").alias("hashes"), F.lit(n).alias("length"))
+            for n in self._lengths()
+        ]
+        version = F.xxhash64("text").alias("version")
+        hashes = self._hashed(texts).select("doc_id", version, "words", F.inline(F.array(*views)))
+        hashes = hashes.select("*", F.posexplode_outer("hashes").alias("place", "hash"))
+        shingle = F.array_join(F.slice("words", F.col("place") + 1, F.col("length")), " ")
+        shingles = hashes.select("doc_id", "version", "hash", shingle.alias("shingle"))
+        entries = sum(part.shingles for part in self.partitions)
+        known = _broadcast_if_small(self._shingles.select("hash"), entries)
+        return shingles.join(known, "hash", "semi").drop("hash").distinct()
 
     def _window_values(self, texts: DataFrame, overlap: float) -> DataFrame:
-        """A row for each window and band. They stream from the scan into the join, unstored."""
-        lengths = sorted({part.length for part in self.partitions})
-        hashed = texts.select("doc_id", _word_hashes(words_of(F.col("text"))).alias("words"))
-        shingled = hashed.select(
-            "doc_id", *(_shingle_hashes(F.col("words"), n).alias(f"of_{n}") for n in lengths)
-        )
+        """A row for each window and band. They stream from the scan into the join, unstored.
+
+        Partitions with the same windows use the same permutations, each as many as it needs.
+        """
+        ascending = sorted(self.partitions, key=lambda part: part.bands)
+        most_bands = {(part.length, part.width): part.bands for part in ascending}
         views = [
             F.struct(
-                F.col(f"of_{part.length}").alias("hashes"),
-                F.lit(part.length).alias("length"),
-                F.lit(part.width).alias("width"),
-                F.lit(part.bands).alias("bands"),
-                F.lit(max(1, round(part.width * (1 - overlap)))).alias("stride"),
+                F.col(f"of_{length}").alias("hashes"),
+                F.lit(length).alias("length"),
+                F.lit(width).alias("width"),
+                F.lit(bands).alias("bands"),
+                F.lit(max(1, round(width * (1 - overlap)))).alias("stride"),
             )
-            for part in self.partitions
+            for (length, width), bands in most_bands.items()
         ]
         size = F.size("hashes")
         starts = F.when(size > 0, F.sequence(F.lit(1), size, "stride"))
         windows = (
-            shingled.select("doc_id", F.inline(F.array(*views)))
+            self._hashed(texts)
+            .select("doc_id", F.inline(F.array(*views)))
             .withColumn("start", F.explode(starts))
             .withColumn("window", F.slice("hashes", F.col("start"), F.col("width")))
         )

@@ -7,7 +7,8 @@ import regex
 
 from contrail.llm import minhash
 from contrail.llm.decontamination import leaked_items
-from contrail.llm.licenses import NOTICES, scan_licenses
+from contrail.llm.license_notices import NOTICES
+from contrail.llm.licenses import scan_licenses
 from tests.llm.texts import documents, prose, with_clashes
 from tests.rows import frame, tuples
 
@@ -59,6 +60,39 @@ def test_whole_scattered_and_edited_items_of_every_size(spark, monkeypatch, broa
     assert tuples(leaked_items(corpus, benchmark)) == expected
 
 
+@pytest.mark.parametrize("stem_words", [7, 40])
+def test_a_stem_that_all_items_share_makes_no_candidates(spark, stem_words):
+    stem = prose(-1, stem_words)
+    items = [(n, f"{stem} item{n} {prose(n + 2, 19)}") for n in range(200)]
+    rows = [(n, f"{prose(1000 + n, 30)} {stem} {prose(2000 + n, 30)}") for n in range(500)]
+    rows += [(500 + n, f"{prose(3000 + n, 30)} {text}") for n, text in items[:5]]
+    index = minhash.PassageIndex(frame(spark, items, "passage_id long, text string"), 5, 0.8, 1e-6)
+    assert index.candidates(documents(spark, rows), overlap=0).count() == 5
+    assert tuples(index.search(documents(spark, rows))) == containments(rows, items)
+
+
+def test_items_that_are_nearly_all_stem_are_still_found(spark):
+    items = [(n, f"{prose(1, 30)} item{n}") for n in range(12)]
+    rows = [(1, prose(1, 30)), (2, prose(1, 26)), (3, prose(1, 25))]
+    found = tuples(leaked_items(documents(spark, rows), frame(spark, items, ITEMS)))
+    assert found == containments(rows, items) and len(found) == 24
+
+
+def test_each_doubling_of_size_is_a_partition_with_its_own_bands(spark):
+    items = [(n, prose(n, 4 + 2**n)) for n in range(9)]
+    index = minhash.PassageIndex(frame(spark, items, "passage_id long, text string"), 5, 0.8, 1e-6)
+    assert [part.size_class for part in index.partitions] == list(range(9))
+    of_long_items = [part.bands for part in index.partitions[4:]]
+    assert of_long_items == sorted(set(of_long_items), reverse=True)
+
+
+def test_an_item_in_a_script_without_spaces(spark):
+    items = [(1, "以下哪一项陈述是正确的"), (2, "𠀀𠀁𠀂𠀃𠀄𠀅"), (3, "这句话不在任何文件里")]
+    rows = [(7, "老师问我们以下哪一项陈述是正确的然后就走了𠀆𠀀𠀁𠀂𠀃𠀄𠀅𠀇")]
+    found = leaked_items(documents(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(found) == [(7, 1, 1), (7, 2, 1)]
+
+
 def test_no_documents_or_no_items(spark):
     some, none = [(1, "a b c d e f")], []
     for rows, items in [(some, none), (none, some)]:
@@ -77,8 +111,10 @@ def test_every_notice_is_found_at_every_offset_and_names_only_its_license(spark)
     odd = [(-1, None), (-2, ""), (None, notices[0][1]), rows[0], (-3, "the MIT has no license")]
     odd.append((-4, f"{prose(1, 30_000)} ALL RIGHTS\nRESERVED; released under the MIT license"))
     found = tuples(scan_licenses(documents(spark, rows + odd)))
-    assert found == containments(rows + odd, notices)
-    assert [pair[:2] for pair in found[2:]] == [(n, notices[n // 100][0]) for n, _ in rows]
+    named = [(-4, "LicenseRef-All-Rights-Reserved"), (-4, "MIT")]
+    named += [(n, notices[n // 100][0]) for n, _ in rows]
+    assert found == [match for match in containments(rows + odd, notices) if match[:2] in named]
+    assert [match[:2] for match in found] == named
 
 
 @pytest.mark.parametrize("collision", [0.01, 0.2, 0.5, 0.95])

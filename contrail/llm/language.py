@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.common import values_of
+from contrail.sources.scratch import materialized
 
 UNDETERMINED = "und"
 
@@ -34,7 +35,8 @@ FAMILIES = {
 }
 
 FEATURE_BITS = 12
-# The model is sent to every executor. Each of its machines takes 16 kB.
+REPERTOIRE_BITS = 20
+# The model is sent to every executor. Each machine takes 16 kB, and each language 128 kB more.
 MAX_MACHINES = 4000
 
 _LONGEST_GRAM = 4
@@ -46,10 +48,15 @@ _MARGIN_SLOPE = 4.0
 _AMONG_FAMILIES = ""
 
 
+def _letters(text: str) -> np.ndarray:
+    """The bytes of a text's words in lower case, with one space around each word."""
+    words = text.lower().encode().translate(_ONLY_LETTERS).split()
+    return np.frombuffer(b" %b " % b" ".join(words), np.uint8)
+
+
 def features(text: str) -> np.ndarray:
     """The square roots of the shares of a whole text's byte n-grams, hashed to a unit vector."""
-    words = text.lower().encode().translate(_ONLY_LETTERS).split()
-    letters = np.frombuffer(b" %b " % b" ".join(words), np.uint8)
+    letters = _letters(text)
     counts = np.zeros(1 << FEATURE_BITS, np.int64)
     for start in range(0, len(letters), _BLOCK_BYTES):
         block = letters[start : start + _BLOCK_BYTES + _LONGEST_GRAM - 1]
@@ -61,6 +68,43 @@ def features(text: str) -> np.ndarray:
     return np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
+def _gram_slots(letters: np.ndarray) -> np.ndarray:
+    """The place in a repertoire of every four consecutive bytes."""
+    padded = np.append(letters, np.uint8(32))
+    grams = np.ndarray(max(len(letters) - 3, 1), "<u4", padded, strides=(1,))
+    return (grams * _GOLDEN_RATIO) >> (32 - REPERTOIRE_BITS)
+
+
+@dataclass(frozen=True)
+class Repertoire:
+    """A bit for each 4-gram `seen` in a language, and the share of such in a `usual` new text.
+
+    The machines only choose among the languages that they know. This tells whether a text is like
+    their choice at all.
+    """
+
+    seen: bytes
+    usual: float
+
+    @classmethod
+    def learn(cls, examples: Sequence[np.ndarray]) -> "Repertoire":
+        """From each example's distinct slots. To the others, each example is a new text."""
+        texts_with = np.zeros(1 << REPERTOIRE_BITS, np.int32)
+        for slots in examples:
+            texts_with[slots] += 1
+        usual = np.median([np.mean(texts_with[slots] > 1) for slots in examples])
+        return cls(np.packbits(texts_with > 0, bitorder="little").tobytes(), float(usual))
+
+    def likeness(self, text: str) -> float:
+        """From 0 to 1: how usual a text's share of seen 4-grams is, times its share of letters."""
+        letters = _letters(text)
+        slots = _gram_slots(letters)
+        seen = np.mean(np.frombuffer(self.seen, np.uint8)[slots >> 3] >> (slots & 7) & 1)
+        visible = np.count_nonzero(np.frombuffer(text.encode(), np.uint8) > 32)
+        letter_share = min(np.count_nonzero(letters > 32) / visible, 1.0)
+        return float(letter_share * seen / max(self.usual, seen)) if seen else 0.0
+
+
 def fit_machine(
     vectors: Sequence[np.ndarray], signs: np.ndarray, cost: float, epochs: int = 12
 ) -> np.ndarray:
@@ -92,7 +136,7 @@ class Tournament:
     weights: np.ndarray
 
     def winner(self, vector: np.ndarray) -> tuple[str, float]:
-        """The label with most wins, then with the best worst margin, and the confidence in that."""
+        """The first label with most wins and then the best worst margin, and the confidence."""
         if len(self.labels) == 1:
             return self.labels[0], 1.0
         against = [[] for _ in self.labels]
@@ -107,9 +151,10 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament among the families, and one within each of them."""
+    """A tournament among the families and one within each, and each language's repertoire."""
 
     tournaments: dict[str, Tournament]
+    repertoires: dict[str, Repertoire]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """A text's language, and a score from 0 to 1: the product of both steps' confidences."""
@@ -143,7 +188,7 @@ def train_language_model(
     for language in sorted(sizes):
         members[family_of.get(language, f"only {language}")].append(language)
     if not members:
-        return LanguageModel({})
+        return LanguageModel({}, {})
 
     # Each machine separates the languages of one side from those of the other.
     sides = {_AMONG_FAMILIES: dict(members)}
@@ -151,14 +196,14 @@ def train_language_model(
     if sum(len(side) * (len(side) - 1) // 2 for side in sides.values()) > MAX_MACHINES:
         raise ValueError(f"these labels need over {MAX_MACHINES} machines; group them in families")
     duels = [(name, pair) for name in sides for pair in combinations(sides[name].values(), 2)]
-    sample = _sample(usable, sizes, examples_per_language)
-    weights = _fit_machines(sample, [pair for _, pair in duels], cost)
-    return LanguageModel(
-        {
-            name: Tournament(list(side), weights[[i for i, d in enumerate(duels) if d[0] == name]])
-            for name, side in sides.items()
-        }
-    )
+    with materialized(_sample(usable, sizes, examples_per_language)) as sample:
+        weights = _fit_machines(sample, [pair for _, pair in duels], cost)
+        repertoires = _learn_repertoires(sample)
+    tournaments = {
+        name: Tournament(list(side), weights[[i for i, d in enumerate(duels) if d[0] == name]])
+        for name, side in sides.items()
+    }
+    return LanguageModel(tournaments, repertoires)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -171,6 +216,39 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
+def keep_languages(
+    documents: DataFrame,
+    model: LanguageModel,
+    languages: Iterable[str] | None = None,
+    min_score: float = 0.3,
+    min_likeness: float = 0.5,
+) -> DataFrame:
+    """The rows whose whole `text` is in one of the `languages`, by default in any that was learned.
+
+    A text goes if it is null or has no letter, if its score is below `min_score` (two coin tosses
+    would give 0.25), or if its `Repertoire.likeness` to its language is below `min_likeness`, as
+    that of junk and of unseen scripts is. Each row is judged alone and keeps all its columns.
+
+    A model that lacks a wanted language, or has none, is a ValueError: it would drop everything.
+    """
+    wanted = set(model.repertoires if languages is None else languages)
+    if not wanted or not wanted <= set(model.repertoires):
+        raise ValueError(f"can't keep {sorted(wanted)} with a model of {sorted(model.repertoires)}")
+
+    def is_wanted(text: str | None) -> bool:
+        language, score = model.predict(text)
+        if language not in wanted or not score or score < min_score:
+            return False
+        return model.repertoires[language].likeness(text) >= min_likeness
+
+    @F.arrow_udf("boolean")
+    def is_kept(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array(map(is_wanted, values_of(batch)), pa.bool_())
+
+    return documents.where(is_kept(F.col("text").cast("string")))
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of `lang_pred` and `score`."""
 
@@ -215,6 +293,21 @@ def _fit_machines(sample: DataFrame, duels: list[tuple], cost: float) -> np.ndar
     return np.stack([np.frombuffer(row.weights, np.float32) for row in sorted(fitted.collect())])
 
 
+def _learn_repertoires(sample: DataFrame) -> dict[str, Repertoire]:
+    @F.arrow_udf("binary")
+    def slots(texts: pa.Array) -> pa.Array:
+        distinct = (np.unique(_gram_slots(_letters(text))) for text in values_of(texts))
+        return pa.array([found.tobytes() for found in distinct], pa.binary())
+
+    def learn(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
+        views = [np.frombuffer(cell.as_buffer(), np.uint32) for cell in examples["slots"]]
+        return pa.Table.from_pylist([{"lang": key[0].as_py(), **vars(Repertoire.learn(views))}])
+
+    by_language = sample.select("lang", slots("text").alias("slots")).groupBy("lang")
+    learned = by_language.applyInArrow(learn, "lang string, seen binary, usual double").collect()
+    return {language: Repertoire(bytes(seen), usual) for language, seen, usual in learned}
+
+
 def _sample(usable: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """For each language, the `limit` distinct texts with the least hash, which is their `draw`.
 

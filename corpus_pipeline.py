@@ -2,9 +2,11 @@
 
 Every stage takes the session, the documents that the stage before it kept and the folder of tables.
 All but the last return a subset of their rows with all of their columns, whatever those are called.
-A null text counts as empty, and no documents give no documents.
+A null text counts as empty, a text of any length is judged whole, and no documents give none. Where
+one of several rows with an id stays, it is the first by its text and then by its other columns.
 """
 
+import logging
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,18 +20,29 @@ from contrail.llm.queries import SOURCE_WEIGHTS
 from contrail.sources.scratch import materialized
 from contrail.sources.tables import read_table
 
-# Two coin tosses, for the family and for the language, would score 0.25.
-MIN_LANGUAGE_SCORE = 0.3
+log = logging.getLogger(__name__)
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop those whose language stays unclear.
+def keep_identified_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: language.LanguageModel | None = None,
+    **criteria: object,
+) -> DataFrame:
+    """Drop the documents that are in no known language, by the `criteria` of `keep_languages`.
 
-    Null texts and texts without a letter go, and so does everything if nothing has a label.
-    Repeated rows and rows without an id are judged like any other.
+    Without a `model`, the languages are learned from the documents' labels. If nothing has a label,
+    a warning is logged and the corpus is learned as one language, so only texts unlike the rest
+    go. Null texts and texts without a letter always go. Repeated rows and rows without an id are
+    judged like any other.
     """
-    prediction = language.language_of(F.col("text"), language.train_language_model(docs))
-    return docs.where(prediction["score"] >= MIN_LANGUAGE_SCORE)
+    if model is None and not (model := language.train_language_model(docs)).repertoires:
+        log.warning("no document has a language label, so all count as one language")
+        model = language.train_language_model(docs.withColumn("lang", F.lit("unlabelled")))
+        if not model.repertoires:
+            return docs.limit(0)
+    return language.keep_languages(docs, model, **criteria)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -103,7 +116,7 @@ def _once_each(docs: DataFrame) -> DataFrame:
     repeated = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return docs
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.to_json("row")))
     rows = join_few(docs.select("doc_id", "text", F.struct("*").alias("row")), repeated, ["doc_id"])
     firsts = rows.withColumn("rank", rank).where("rank = 1").select("row.*")
     return _without(docs, repeated).union(firsts)

@@ -1,9 +1,10 @@
 """Held-out accuracy, on made-up languages whose relatives differ in one letter."""
 
+import numpy as np
 import pytest
 
 from contrail.llm import language
-from contrail.llm.language import train_language_model, with_language
+from contrail.llm.language import Tournament, keep_languages, train_language_model, with_language
 from tests.llm.texts import documents, prose
 from tests.rows import tuples
 
@@ -62,3 +63,28 @@ def test_blocks_lose_no_gram(monkeypatch):
 def test_one_language_and_none(spark):
     assert train_language_model(documents(spark, [(1, "abc", "en")])).predict("xyz") == ("en", 1)
     assert train_language_model(documents(spark, [])).predict("xyz") == ("und", 0)
+
+
+def test_a_machine_reaches_the_optimum_of_plain_gradient_descent():
+    vectors = np.array([language.features(text) for _, text, _ in corpus(0, 4)], np.float64)
+    signs = np.array([1, 1, 1, -1, -1, -1] * 4)
+    weights = np.zeros(vectors.shape[1])
+    for _ in range(3000):
+        shortfall = np.maximum(1 - signs * (vectors @ weights), 0)
+        weights -= 0.02 * (weights - 2 * (signs * shortfall) @ vectors)
+    assert np.allclose(language.fit_machine(vectors, signs, 1.0, epochs=100), weights, atol=1e-4)
+
+
+def test_a_tied_tournament_goes_to_the_first_label():
+    each_beats_one = Tournament(["a", "b", "c"], np.array([[1.0], [-1.0], [1.0]]))
+    assert each_beats_one.winner(np.ones(1))[0] == "a"
+    assert each_beats_one.winner(np.zeros(1)) == ("a", 0.5)
+
+
+def test_only_the_wanted_languages_are_kept(spark, model):
+    rows = documents(spark, [*corpus(1000, 5), (1, None), (2, "?"), (3, "字字字")])
+    assert tuples(keep_languages(rows, model, ["de"]), "lang") == [("de",)] * 5
+    assert keep_languages(rows, model).count() == 30
+    for unfit, languages in [(model, ["de", "zh"]), (language.LanguageModel({}, {}), None)]:
+        with pytest.raises(ValueError, match="can't keep"):
+            keep_languages(rows, unfit, languages)

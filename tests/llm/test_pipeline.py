@@ -1,10 +1,15 @@
 """Each stage of the corpus pipeline on planted cases, and the stages together."""
 
+import hashlib
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from contrail.llm.language import train_language_model
 from contrail.llm.simhash import fingerprint
+from contrail.sources.tables import read_table
 from tests.llm.texts import documents, prose
 from tests.rows import frame, tuples
 
@@ -51,6 +56,35 @@ def test_a_stage_drops_its_cases_and_nothing_else(spark, tables, name):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def junk():
+    alphabets = string.ascii_lowercase, "абвгдежзиклмнопрст", "的一是不了人我在有他这中大来"
+    texts = [prose(n, 10 + 5 * n, letters) for n in range(30) for letters in alphabets]
+    texts += [hashlib.sha512(bytes(n)).digest().hex(" ", 2) for n in range(30)]
+    return [(-1 - n, text) for n, text in enumerate(texts)]
+
+
+def test_junk_and_unseen_scripts_go_while_held_out_texts_stay(spark, data_root):
+    sample = read_table(spark, f"{data_root}/sf0.01", "documents")
+    model = train_language_model(sample.where("doc_id % 4 != 0"))
+    held_out = sample.where("doc_id % 4 = 0").select("doc_id", "text")
+    docs = held_out.union(frame(spark, junk(), held_out.schema))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, data_root, model).collect()
+    assert min(row.doc_id for row in kept) >= 0
+    assert len(kept) >= 0.97 * held_out.count()
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark, tables, caplog):
+    docs = documents(spark, [row[:2] for row in [*CLEAN, *NO_LANGUAGE]])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, tables)
+    assert tuples(kept, "doc_id") == [row[:1] for row in CLEAN]
+    assert "no document has a language label" in caplog.text
+
+
+def test_of_rows_that_tie_on_id_and_text_the_first_by_its_other_columns_stays(spark, tables):
+    docs = documents(spark, [(1, "same", "en", source) for source in "dbac"])
+    assert tuples(corpus_pipeline.drop_exact_copies(spark, docs, tables), "source") == [("a",)]
+
+
 def test_the_mix_has_a_row_for_each_time_a_document_is_taken(spark, tables):
     rows = [(1, "a " * 4, None, "a"), (2, "b " * 4, None, "a"), (3, None, None, "b")]
     rows += [(4, "c " * 2, None, None)] * 2 + [(None, "d", None, "a")]

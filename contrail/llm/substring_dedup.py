@@ -13,7 +13,7 @@ dealt again by longer grams. Hashes only route; whether two strings are equal is
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -65,7 +65,8 @@ def remove_repeats(
 
     A null text is empty. Ids are integers, and rows without one are left out. Repeated rows are
     occurrences like any other, so they remove each other. One suffix array takes about
-    `array_bytes` of text, and at most twice that.
+    `array_bytes` of text, and at most twice that. Texts of any length are searched whole, and other
+    columns are ignored, whatever they are called.
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"repeats are from 1 to {MAX_MIN_BYTES} bytes long")
@@ -82,7 +83,7 @@ def remove_repeats(
         if hot.isEmpty():
             covered.append(store(_sorted_repeats(ordinary, min_bytes, array_bytes)))
             break
-        copied, unsettled = _collapse_copies(hot)
+        copied, unsettled = _collapse_copies(hot, min_bytes, array_bytes)
         if gram == min_bytes:
             # The gram is now the whole string, so a key has only a few distinct pieces.
             ordinary = ordinary.unionByName(unsettled.withColumn("hot", F.lit(True)))
@@ -192,36 +193,42 @@ def _shared_pieces(texts: DataFrame, gram: int, min_bytes: int, array_bytes: int
     return _map_rows(columns, cut, _PIECES, data_at=3)
 
 
-def _collapse_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of the pieces that have copies, and one piece for each distinct text."""
+def _collapse_copies(
+    pieces: DataFrame, min_bytes: int, array_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spans in the pieces that have copies, and one piece for each distinct text.
+
+    Two copies of a piece are sorted, and the spans that they show are handed to all of them.
+    """
     first = F.min(F.struct(*_DOCUMENT, "origin", "key")).alias("first")
-    distinct = store(pieces.groupBy("data").agg(first, F.count("*").alias("copies")))
-    copied = pieces.join(distinct.where("copies > 1"), "data", "left_semi")
-    end = (F.col("origin") + F.length("data")).alias("end")
-    spans = copied.select(*_DOCUMENT, F.col("origin").alias("start"), end)
-    return spans, distinct.select("first.*", "data")
+    distinct = pieces.groupBy("data").agg(first, F.count("*").alias("copies"))
+    distinct = store(distinct.withColumn("number", F.monotonically_increasing_id()))
+    copied = distinct.where("copies > 1").select("data", "number")
+    twice = copied.selectExpr(
+        "number as key", "data", "number as doc_id", "0 as origin", "explode(array(0, 1)) version"
+    )
+    shown = _sorted_repeats(twice, min_bytes, array_bytes).where("version = 0")
+    shown = store(copied.join(shown.selectExpr("doc_id as number", "start", "end"), "number"))
+    edges = ((F.col("origin") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return pieces.join(shown, "data").select(*_DOCUMENT, *edges), distinct.select("first.*", "data")
 
 
 def _sorted_repeats(pieces: DataFrame, min_bytes: int, array_bytes: int) -> DataFrame:
     """The spans that repeats cover, from suffix arrays over the pieces of whole keys."""
 
     def spans_of(keys: list[list[tuple]]) -> list[tuple]:
-        places, undecided, spans = defaultdict(list), [], []
-        for rows in keys:
-            for _, data, *place in rows:
-                places[data].append(place)
-            # Copies of a piece need sorting only once, and only if a lone piece may match them.
-            distinct = list(dict.fromkeys(row[1] for row in rows))
-            if any(len(places[data]) == 1 for data in distinct):
-                undecided += distinct
-        for data, found in places.items():
-            if len(found) > 1:
-                spans += [(*document, at, at + len(data)) for *document, at in found]
-        for index, start, end in repeated_spans(undecided, min_bytes) if undecided else ():
-            (*document, at), *copies = places[undecided[index]]
-            if not copies:
-                spans.append((*document, at + start, at + end))
-        return spans
+        places = defaultdict(list)
+        for _, data, *place in chain.from_iterable(keys):
+            places[data].append(place)
+        # A third copy of a piece would only be one more equal neighbour for each of its suffixes.
+        distinct = list(places)
+        seconds = [data for data, found in places.items() if len(found) > 1]
+        return [
+            (*document, at + start, at + end)
+            for index, start, end in repeated_spans(distinct + seconds, min_bytes)
+            if index < len(distinct)
+            for *document, at in places[distinct[index]]
+        ]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = (list(rows) for _, rows in groupby(rows_of(batches), itemgetter(0)))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from contrail.llm import substring_dedup
 from contrail.llm.substring_dedup import anchored_pieces, remove_repeats
 from contrail.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from tests.llm.texts import documents, prose
@@ -79,5 +80,14 @@ def test_anchors_too_frequent_for_one_array(spark, min_bytes, array_bytes):
     assert removed(spark, rows, min_bytes, array_bytes) == sorted(counted_out(rows, min_bytes))
 
 
+@pytest.mark.parametrize("array_bytes", [10_000, 1])
+def test_even_plain_copies_are_found_by_the_common_prefixes(spark, monkeypatch, array_bytes):
+    monkeypatch.setattr(
+        substring_dedup, "adjacent_common_prefixes", lambda _, starts, depth: starts[1:] * 0
+    )
+    rows = [(n, prose(1, 10)) for n in range(3)]
+    assert [spans for _, _, spans, _ in removed(spark, rows, 1, array_bytes)] == [[]] * 3
+
+
 def test_no_documents(spark):
     assert removed(spark, []) == []

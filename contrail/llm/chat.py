@@ -46,7 +46,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     Paths rank by their mean score, then by length, then by the least leaf id. A null or NaN score
     is 0, and a null role or text is empty. A message whose parent is null or unknown is a root.
     Rows that share an id are one message, the least by parent, role, text and score. Messages
-    without ids, and those in or below a cycle, lie on no path.
+    without ids, and those in or below a cycle, lie on no path. Texts of any length are formatted
+    whole, and other columns are ignored, whatever they are called.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     content = F.struct(

@@ -5,12 +5,13 @@ leaves when it is alone or its group has reached the end of the text. Only bytes
 digest collision can merge two texts.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.common import ASCII_SPACE, identified_texts, join_few, store
+from contrail.llm.common import ASCII_SPACE, join_few, or_empty, store
 
 # Most texts differ within their first bytes, and those that agree for long are mostly copies. So
 # the digits widen quickly, and even a long text takes only a few passes.
@@ -23,24 +24,27 @@ def without_spaces(text: Column) -> Column:
     return F.regexp_replace(text, f"[{ASCII_SPACE}]+", "")
 
 
-def exact_duplicates(documents: DataFrame, first_digit: int = 64) -> DataFrame:
-    """For each row its `doc_id`, `keep_id`, `group_size` and whether it is `kept`.
+def exact_duplicates(
+    documents: DataFrame, first_digit: int = 64, carried: Sequence[Column] = ()
+) -> DataFrame:
+    """For each row its `doc_id`, `keep_id`, `group_size`, whether it is `kept`, and `carried`.
 
     Texts are equal if they are identical without their ASCII white space, so null, empty and blank
     texts form one group. Of a group, the document with the most code points stays, and of those
     the one with the least id. Repeated rows each count and each get a result. Rows without an id
-    are left out. The first pass compares `first_digit` bytes.
+    are left out. The first pass compares `first_digit` bytes, and texts of any length are compared
+    to their end. Other columns are ignored, unless they are among the `carried` expressions.
 
     A large group is counted by partial aggregation and meets its one summary row in a join of two
     stored tables, which Spark splits when it is skewed.
     """
     if first_digit < 1:
         raise ValueError("a digit has at least one byte")
-    undecided = identified_texts(documents).select(
-        "doc_id",
-        (-F.length("text")).alias("shortness"),
+    undecided = documents.where(F.isnotnull("doc_id")).select(
+        F.struct("doc_id", *carried).alias("row"),
+        (-F.length(or_empty("text"))).alias("shortness"),
         F.lit(0).cast("long").alias("group"),
-        without_spaces(F.col("text")).cast("binary").alias("rest"),
+        without_spaces(or_empty("text")).cast("binary").alias("rest"),
     )
     decided, width = [], first_digit
     while not (decided and undecided.isEmpty()):
@@ -48,8 +52,10 @@ def exact_duplicates(documents: DataFrame, first_digit: int = 64) -> DataFrame:
         decided += [alone, together.where(F.isnull("rest")).select(alone.columns)]
         undecided = together.where(F.isnotnull("rest")).drop("keep_id", "group_size")
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
-    kept = F.col("doc_id") == F.col("keep_id")
-    return reduce(DataFrame.union, decided).withColumn("kept", kept)
+    rows = reduce(DataFrame.union, decided)
+    doc_id, *others = (F.col("row")[name].alias(name) for name in rows.select("row.*").columns)
+    kept = (F.col("row.doc_id") == F.col("keep_id")).alias("kept")
+    return rows.select(doc_id, "keep_id", "group_size", kept, *others)
 
 
 def _split(undecided: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -59,15 +65,15 @@ def _split(undecided: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     of the others is what follows the digit, or null if their group has ended.
     """
     digits = undecided.withColumn("digit", F.substring("rest", 1, width))
-    best = F.min(F.struct("shortness", "doc_id"))["doc_id"].alias("keep_id")
+    best = F.min(F.struct("shortness", "row"))["row"].alias("best")
     groups = digits.groupBy("group", "digit").agg(best, F.count("*").alias("group_size"))
     is_shared = F.col("group_size") > 1
     numbered = {"digit": F.when(is_shared, F.col("digit")), "part": F.monotonically_increasing_id()}
-    groups = store(groups.withColumns(numbered))
+    groups = store(groups.withColumns(numbered)).withColumn("keep_id", F.col("best.doc_id"))
 
-    alone = groups.where(~is_shared).selectExpr("keep_id as doc_id", "keep_id", "group_size")
+    alone = groups.where(~is_shared).selectExpr("best as row", "keep_id", "group_size")
     rest = F.when(F.length("digit") == width, F.substr("rest", F.lit(width + 1))).alias("rest")
     together = join_few(digits, groups.where(is_shared), ["group", "digit"]).select(
-        "doc_id", "shortness", F.col("part").alias("group"), rest, "keep_id", "group_size"
+        "row", "shortness", F.col("part").alias("group"), rest, "keep_id", "group_size"
     )
     return alone, store(together)

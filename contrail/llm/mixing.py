@@ -56,7 +56,8 @@ def mix_sources(
     `size` defaults to the words of `text`, where null has none, and `quality` to its `prose_share`.
     A document whose quality is null, NaN or not positive is drawn last. Draws depend only on the id
     and the `seed`, so reruns agree. Repeated rows are sampled as separate documents, and rows
-    without an id are left out.
+    without an id are left out. Equal keys are drawn by id and then by size. Texts of any length are
+    measured whole, and other columns are ignored, whatever they are called.
     """
     text = or_empty("text")
     size = word_count(text) if size is None else F.greatest(size.cast("long"), F.lit(0))

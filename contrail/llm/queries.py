@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from contrail.llm import chat, chat_template, exact_dedup, language, mixing, simhash, warc
 from contrail.llm.byte_bpe import with_decoded, with_token_ids
-from contrail.llm.common import identified_texts, or_empty, store
+from contrail.llm.common import or_empty, store
 from contrail.llm.decontamination import leaked_items
 from contrail.llm.licenses import scan_licenses
+from contrail.llm.minhash import UNSPACED
 from contrail.llm.periodic_runs import with_periodic_runs
 from contrail.llm.spelling import count_words, spelling_variants
 from contrail.llm.substring_dedup import remove_repeats
@@ -27,6 +28,8 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = mixing.cycling_weights(1, 2, 3)
+# No value in Spark is larger, so the limit lets through every record that was just written.
+_LARGEST_VALUE = 2**31 - 1
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
@@ -50,9 +53,12 @@ SELECT doc_id, first(doc_id) OVER (PARTITION BY normalised ORDER BY chars DESC,
 FROM texts
 """
 
-LEAKED_ITEMS_SQL = r"""
+_WORDS_SQL = rf"""regexp_extract_all(
+    regexp_replace(lower(text), '([{UNSPACED}])', ' \1 ', 'g'), '[\pL\pM\pN]+')"""
+
+LEAKED_ITEMS_SQL = f"""
 WITH item_words AS (
-    SELECT item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words,
+    SELECT item_id, {_WORDS_SQL} AS words,
            least(len(words), 5) AS n
     FROM benchmark),
 item_shingles AS (
@@ -60,7 +66,7 @@ item_shingles AS (
     FROM (SELECT *, unnest(range(1, len(words) - n + 2)) AS i FROM item_words WHERE n > 0)),
 document_words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
-    FROM (SELECT DISTINCT doc_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+    FROM (SELECT DISTINCT doc_id, {_WORDS_SQL} AS words
           FROM documents)),
 document_shingles AS (
     SELECT DISTINCT doc_id, array_to_string(ahead[1 : n], ' ') AS shingle
@@ -110,11 +116,19 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages and read them back. A revisit gets its payload from its response."""
+    """Archive the pages and read them back."""
     folder = scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    sound = F.when(F.isnull("error"), F.col("record_type")).otherwise(F.raise_error("error"))
-    records = warc.read_archives(spark, folder).select(
+    return page_digests(warc.read_archives(spark, folder, max_record_bytes=_LARGEST_VALUE))
+
+
+def page_digests(archived: DataFrame) -> DataFrame:
+    """The payload of each archived page. A revisit gets it from its response.
+
+    A damaged record is an error, and so is a revisit whose response is missing.
+    """
+    sound = F.expr("if(error is null, record_type, raise_error(error))")
+    records = archived.select(
         F.col("headers")["warc-page-id"].cast("long").alias("page_id"),
         sound.alias("record_type"),
         F.coalesce(F.col("headers")["warc-refers-to"], F.col("record_id")).alias("holder"),
@@ -123,9 +137,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     records, payload = store(records), ["payload_bytes", "payload_digest"]
     responses = records.where("record_type = 'response'")
-    originals = responses.select("holder", *payload, F.col("page_id").alias("refers_to")).distinct()
-    revisits = records.where("record_type = 'revisit'").drop(*payload)
-    revisits = revisits.join(store(originals), "holder")
+    original = F.struct(*payload, F.col("page_id").alias("refers_to")).alias("original")
+    originals = store(responses.select("holder", original).distinct())
+    orphaned = F.raise_error(F.concat(F.lit("a revisit refers to the missing record "), "holder"))
+    revisits = records.where("record_type = 'revisit'").join(originals, "holder", "left")
+    revisits = revisits.withColumn("original", F.coalesce("original", orphaned))
+    revisits = revisits.select("page_id", "record_type", "original.*")
     pages = responses.unionByName(revisits, allowMissingColumns=True)
     return pages.select("page_id", *payload, "record_type", "refers_to")
 
@@ -177,9 +194,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy that stays in its place, and the digest of their common text."""
     documents = read_table(spark, data_dir, "documents")
-    digest = F.sha2(exact_dedup.without_spaces(F.col("text")), 256).alias("text_sha256")
-    digests = identified_texts(documents).select("doc_id", digest).distinct()
-    return exact_dedup.exact_duplicates(documents).join(digests, "doc_id")
+    digest = F.sha2(exact_dedup.without_spaces(or_empty("text")), 256).alias("text_sha256")
+    return exact_dedup.exact_duplicates(documents, carried=[digest])
 
 
 def run_digests(documents: DataFrame) -> DataFrame:

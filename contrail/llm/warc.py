@@ -73,6 +73,7 @@ def write_archives(
     `revisit` records that refer to it and hold no payload. Every record names its page in
     `WARC-Page-ID`. A missing URL becomes `urn:page:<id>`, and unsafe characters are
     percent-encoded. Repeated rows give repeated records, and rows without an id are left out.
+    A page of any length is one record, and other columns are ignored, whatever they are called.
 
     The dictionary is trained on at most `dictionary_pages` pages, and left out if they are too few.
     An archive is closed when it reaches `archive_bytes`. `captured` defaults to the present.

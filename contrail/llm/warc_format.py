@@ -28,6 +28,7 @@ _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):[ \t]*(.*?)[ \t]*", re.DOTALL)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_PARTIAL_FIELDS = frozenset({"warc-truncated", "warc-segment-number"})
 _RUN_LENGTH_BLOCK = 1
 _LONGEST_FRAME_HEADER = 18
 
@@ -115,9 +116,15 @@ def decode_record(record: bytes) -> tuple[dict[str, str], bytes]:
     if not _LENGTH.fullmatch(length) or rest[int(length) :] != _BLANK_LINE:
         raise FormatError("Content-Length does not match the block")
     block = rest[: int(length)]
-    _check_digest(headers.get("warc-block-digest", ""), block)
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return headers, block.partition(_BLANK_LINE)[2] if is_http else block
+    _check_digest(headers, "Block", block)
+    http_head, payload = b"", block
+    if headers.get("content-type", "").startswith("application/http"):
+        http_head, _, payload = block.partition(_BLANK_LINE)
+    # The digest is that of the whole, decoded payload, which only some records hold as it is.
+    is_partial = headers["warc-type"] == "revisit" or not _PARTIAL_FIELDS.isdisjoint(headers)
+    if not is_partial and b"\r\ntransfer-encoding:" not in http_head.lower():
+        _check_digest(headers, "Payload", payload)
+    return headers, payload
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
@@ -196,10 +203,10 @@ def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: i
     return decompressor.decompress(frame, max_output_size=limit)
 
 
-def _check_digest(stated: str, block: bytes) -> None:
-    algorithm, _, value = stated.lower().partition(":")
+def _check_digest(headers: Mapping[str, str], part: str, data: bytes) -> None:
+    algorithm, _, value = headers.get(f"warc-{part.lower()}-digest", "").lower().partition(":")
     if algorithm in _DIGESTS:
-        digest = hashlib.new(algorithm, block).digest()
+        digest = hashlib.new(algorithm, data).digest()
         spellings = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
         if value.rstrip("=") not in spellings:
-            raise FormatError("WARC-Block-Digest does not match the block")
+            raise FormatError(f"WARC-{part}-Digest does not match the {part.lower()}")

@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from contrail.llm.exact_dedup import exact_duplicates
 from tests.llm.texts import documents, prose
 from tests.rows import tuples
@@ -36,5 +38,11 @@ def test_the_longest_copy_stays_and_then_the_least_id(spark):
     assert tuples(exact_duplicates(documents(spark, rows))) == expected
 
 
+def test_rows_with_one_id_each_carry_their_own_values(spark):
+    rows = documents(spark, [(1, "a", "x"), (1, "b", "y"), (2, "b", None)])
+    found = tuples(exact_duplicates(rows, carried=[F.col("lang")]))
+    assert found == [(1, 1, 1, True, "x"), (1, 1, 2, True, "y"), (2, 1, 2, False, None)]
+
+
 def test_no_documents(spark):
     assert tuples(exact_duplicates(documents(spark, []))) == []

@@ -1,14 +1,24 @@
 """The ready-made queries on the sample tables, and what their plans may contain."""
 
+import hashlib
+import math
+import os
 import re
+import struct
+from collections import Counter
 
 import duckdb
 import pytest
+import xxhash
+from pyspark.errors import PySparkException
+from sentencepiece import SentencePieceProcessor
 
-from contrail.llm import common, queries
+from contrail.llm import common, queries, warc
 from contrail.sources.tables import read_table
 from tests.comparison import assert_same_rows
-from tests.rows import tuples
+from tests.llm.test_simhash import close_pairs, components, defined_fingerprint
+from tests.llm.test_substring_dedup import counted_out
+from tests.rows import frame, tuples
 
 STATED = {
     "archived_pages": queries.ARCHIVED_PAGES_SQL,
@@ -40,12 +50,62 @@ def test_held_out_languages(spark, data_root):
     assert len(hits) > 200 and sum(hits) >= 0.98 * len(hits)
 
 
-@pytest.mark.parametrize(
-    "name", ["token_counts", "source_mix", "near_duplicates", "repeated_substrings"]
-)
-def test_every_document_gets_one_row(spark, sample, name):
-    ids = tuples(read_table(spark, sample, "documents"), "doc_id")
-    assert tuples(getattr(queries, name)(spark, sample), "doc_id") == ids
+@pytest.fixture
+def texts(spark, sample):
+    return tuples(read_table(spark, sample, "documents"), "doc_id", "text")
+
+
+def test_token_counts(spark, sample, texts):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    encode = SentencePieceProcessor(model_file=model).encode
+    sizes = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
+    assert tuples(queries.token_counts(spark, sample)) == [(*row, row[2] > 4096) for row in sizes]
+
+
+def test_near_duplicates(spark, sample, texts):
+    prints = {doc_id: defined_fingerprint(text) for doc_id, text in texts}
+    least = components(prints, close_pairs(prints, 2))
+    expected = [(doc_id, f"{value:016x}", least[doc_id]) for doc_id, value in prints.items()]
+    assert tuples(queries.near_duplicates(spark, sample)) == expected
+
+
+def test_repeated_substrings(spark, sample, texts):
+    assert tuples(queries.repeated_substrings(spark, sample)) == [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in counted_out(texts, 200)
+    ]
+
+
+def test_the_mix_takes_what_a_replay_of_its_draws_takes(spark, sample, texts):
+    def key(doc_id, text):
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), 42)
+        uniform = ((xxhash.xxh64_intdigest(struct.pack("<i", 0), seed) >> 11) + 0.5) / 2**53
+        quality = sum(letter.isalpha() or letter.isspace() for letter in text) / len(text)
+        return -math.log(uniform) / quality if quality else math.inf
+
+    mix = {row.doc_id: row for row in queries.source_mix(spark, sample).collect()}
+    filled = Counter()
+    for doc_id, text in sorted(texts, key=lambda row: key(*row)):
+        row, size = mix[doc_id], len(text.encode().split())
+        epochs, remainder = divmod(row.target, row.source_size)
+        copies = epochs + (filled[row.source] + size / 2 < remainder)
+        filled[row.source] += size
+        assert (row.size, row.taken) == (size, copies * size)
+    assert filled == {row.source: row.source_size for row in mix.values()}
+
+
+def test_revisits_get_the_payload_of_their_response_or_fail(spark, tmp_path):
+    large, small = "é" * 500, "x" * 999
+    pages = [(n, "u", html) for n, html in enumerate([large, small, large, small, large, None])]
+    warc.write_archives(frame(spark, pages, "page_id long, url string, html string"), str(tmp_path))
+    records = warc.read_archives(spark, str(tmp_path))
+    payloads = [(html or "").encode() for *_, html in pages]
+    kinds = [("revisit", 4) if n in (0, 2) else ("response", None) for n in range(6)]
+    assert tuples(queries.page_digests(records)) == [
+        (n, len(data), hashlib.sha1(data).hexdigest(), *kinds[n]) for n, data in enumerate(payloads)
+    ]
+    with pytest.raises(PySparkException, match="missing record"):
+        queries.page_digests(records.where("headers['warc-page-id'] != '4'")).collect()
 
 
 def test_chats_and_passage_searches_use_built_in_functions_only(spark, sample, monkeypatch, capsys):

@@ -104,6 +104,14 @@ def test_a_bad_record_is_reported_and_its_neighbours_are_read(old, new, complain
     assert before == after == b"good" and complaint in bad
 
 
+def test_the_payload_digest_is_checked_where_the_payload_is_whole():
+    stated = HEADERS | {"WARC-Payload-Digest": warc_format.labelled_digest(b"whole")}
+    cases = [({}, b"whole"), ({}, b"who"), ({"WARC-Truncated": "length"}, b"who")]
+    records = (warc_format.encode_record(stated | more, block) for more, block in cases)
+    whole, wrong, truncated = decoded(compressed(*records))
+    assert (whole, truncated) == (b"whole", b"who") and "WARC-Payload-Digest" in wrong
+
+
 def test_damaged_frames():
     one = compressed(GOOD)
     flipped = one[:30] + bytes([one[30] ^ 1]) + one[31:]

@@ -37,5 +37,6 @@ def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
 def reconcile_lake(
     spark: SparkSession, raw: str, lake: str | None, container: str | None = None
 ) -> DataFrame:
-    """Compare the raw zone with the lake. A snapshot that was held back shows up as missing."""
-    return reconcile(open_raw(spark, raw).read(), Lake(spark, lake, container).raw.read())
+    """Compare the raw zone with the lake. A snapshot that was held back or lost is missing."""
+    published = Lake(spark, lake, container).raw
+    return reconcile(open_raw(spark, raw).read(), published.read(published.intact()))

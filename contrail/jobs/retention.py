@@ -12,6 +12,9 @@ from contrail.sources.files import SUPERSEDED, FileSystem, join, literally
 from contrail.sources.lake import Lake
 from contrail.sources.selection import listing
 
+# A copy that is younger may belong to a publication that is still running.
+_LONGEST_PUBLICATION_DAYS = 7
+
 
 def expire_lake(
     spark: SparkSession,
@@ -33,17 +36,22 @@ def expire_lake(
 def run_expiry(
     spark: SparkSession, locations: Locations, keep_days: int, today: date | None = None
 ) -> DataFrame:
-    """`expire_lake`, and with its result the folders of entries that were set aside that long ago.
+    """`expire_lake`, and with its result the other folders of that age which nothing reads.
 
-    Those are the snapshots withdrawn from a zone, and other tools' objects in the lake whose names
-    were taken over. Nothing reads any of the returned locations, so they are safe to delete.
+    Those hold snapshots withdrawn from a zone, other tools' objects in the lake whose names were
+    taken over, and the copies of publications that stopped. All are safe for their owner to delete.
     """
     lake = Lake(spark, locations.lake, locations.container)
     before = _first_day_kept(keep_days, today)
-    zones = locations.raw, locations.rejects, locations.processed
-    folders = *zones, lake.raw.folder, lake.processed.folder
-    expired = expire_lake(spark, locations.lake, keep_days, today, locations.container)
-    return reduce(DataFrame.union, (_set_aside(spark, at, before) for at in folders), expired)
+    long_stopped = min(before, _first_day_kept(_LONGEST_PUBLICATION_DAYS, None))
+    zones, published = (locations.raw, locations.rejects, locations.processed), lake.folders
+    found = [
+        expire_lake(spark, locations.lake, keep_days, today, locations.container),
+        *(entries.abandoned(long_stopped) for entries in published),
+        *(_set_aside(spark, entries.folder, before) for entries in published),
+        *(_set_aside(spark, folder, before) for folder in zones),
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def _first_day_kept(keep_days: int, today: date | None) -> date:

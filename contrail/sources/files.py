@@ -127,10 +127,6 @@ class FileSystem:
         """The bytes in a file, or in all files of a folder."""
         return self._fs.getContentSummary(self._path(location)).getLength()
 
-    def make_folder(self, folder: str) -> None:
-        if not self._fs.mkdirs(self._path(folder)):
-            raise OSError(f"could not create {folder}")
-
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         new_name = self._path(target)
@@ -151,7 +147,7 @@ class FileSystem:
 
     def set_aside(self, folder: str, names: Iterable[str]) -> None:
         """Move entries of a folder to `_superseded/<time of this call>`, where they are kept."""
-        attic = self._fresh_folder(join(folder, SUPERSEDED), f"{_stamp()}-")
+        attic = self.fresh_folder(join(folder, SUPERSEDED), f"{_stamp()}-")
         concurrently(lambda name: self.move(join(folder, name), join(attic, name)), names)
 
     def remove_if_own(self, folder: str) -> None:
@@ -159,16 +155,23 @@ class FileSystem:
         if not _own_marks.isdisjoint(_MARK.findall(base_name(folder))):
             self._fs.delete(self._path(folder), True)
 
+    def fresh_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a name that no other has."""
+        folder = join(parent, f"{prefix}{uuid.uuid4().hex}")
+        if not self._fs.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+        return folder
+
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a fresh name, which is removed when the application ends."""
-        folder = self._fresh_folder(parent, prefix)
+        folder = self.fresh_folder(parent, prefix)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a folder with a fresh name, and remove it again at the end of the block."""
-        folder = self._fresh_folder(parent, prefix)
+        folder = self.fresh_folder(parent, prefix)
         try:
             yield folder
         finally:
@@ -189,11 +192,6 @@ class FileSystem:
             stream.write(json.dumps(value).encode())
         self.move(draft, join(folder, name))
 
-    def _fresh_folder(self, parent: str, prefix: str) -> str:
-        folder = join(parent, f"{prefix}{uuid.uuid4().hex}")
-        self.make_folder(folder)
-        return folder
-
     @cached_property
     def _renaming_over(self) -> tuple:
         hadoop = self._jvm.org.apache.hadoop.fs

@@ -51,6 +51,10 @@ class PublishedSnapshots:
         """Those of the chosen snapshots, or of all, that have a current version."""
         return Selection(self._current(snapshots))
 
+    def intact(self) -> Selection:
+        """The snapshots whose current copy has not been deleted behind the manifest's back."""
+        return Selection(settled(self.entries.in_storage(self._current(None))))
+
     def read(self, snapshots: Chosen | None = None, version: int | None = None) -> DataFrame:
         """The current rows of the chosen snapshots, or of all.
 
@@ -177,6 +181,7 @@ class Lake:
         self._datasets = VersionedFolder(
             spark, join(self.root, PROCESSED_FOLDER), join(self.root, MANIFESTS, PROCESSED_FOLDER)
         )
+        self.folders = at_root, self._datasets
         self.raw = PublishedSnapshots(at_root, naming.RAW_PREFIX, schemas.RAW_ZONE)
         self.processed = PublishedSnapshots(
             self._datasets, naming.PROCESSED_PREFIX, schemas.PROCESSED_ZONE

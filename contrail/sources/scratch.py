@@ -6,11 +6,14 @@ It lies in the folder that the cluster names in `spark.checkpoint.dir`.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.sources.files import FileSystem
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may go without naming one."""
@@ -24,11 +27,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in shared space that lasts until the application ends."""
+    """A new, empty folder in shared space, for the application or a `releasing_steps` block."""
+    if steps := _steps_folder.get():
+        return FileSystem(spark, steps).fresh_folder(steps, f"{purpose}-")
     parent = shared_folder(spark)
     return FileSystem(spark, parent).new_folder(parent, f"{purpose}-")
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch tables that are made in a block at its end, once its result is stored."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "steps-") as folder:
+        outer = _steps_folder.set(folder)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small or iterated result once and cut its lineage."""
     shared_folder(rows.sparkSession)

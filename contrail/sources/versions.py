@@ -8,11 +8,13 @@ wherever a writer stops, and a reader that has begun is not disturbed by a later
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.naming import snapshot_id_glob
 from contrail.schemas import MANIFEST
 from contrail.sources.commits import until_committed
 from contrail.sources.files import STAGING, FileSystem, concurrently, join, literally, own_mark
@@ -151,15 +153,26 @@ class VersionedFolder:
             due = manifest.where((F.col("state") == RETAINED) & is_due)
             return due.withColumn("state", F.lit(EXPIRED))
 
-        def remaining() -> DataFrame:
-            found = self._fs.matching(join(literally(self.folder), "*", f"{_COPY}*"))
-            labels = listing(self.spark, found).select(label_in("location").alias("copy"))
-            return expired.join(labels, "copy", "semi").select("location")
-
         self._commit(change)
         expired = self.versions().where(F.col("state") == EXPIRED)
-        concurrently(self._fs.remove_if_own, (location for (location,) in each_row(remaining())))
-        return remaining()
+        remaining = (copy.location for copy in each_row(self.in_storage(expired)))
+        concurrently(self._fs.remove_if_own, remaining)
+        return self.in_storage(expired).select("location")
+
+    def in_storage(self, copies: DataFrame) -> DataFrame:
+        """Those of some `versions` whose folders exist."""
+        return copies.join(self._copy_folders(), "copy", "semi")
+
+    def abandoned(self, before: date) -> DataFrame:
+        """The `location` of each copy that was begun before a day, and placed but not published."""
+        old = self._copy_folders().where(F.col("copy") < f"{before:%Y%m%d}")
+        return old.join(self.versions(), "copy", "anti").select("location")
+
+    def _copy_folders(self) -> DataFrame:
+        # A label starts with the time at which its copy was begun, in the form of a snapshot id.
+        pattern = join(literally(self.folder), "*", f"{_COPY}{snapshot_id_glob()}-*")
+        found = self._fs.matching(pattern)
+        return listing(self.spark, found).withColumn("copy", label_in("location"))
 
     def _manifest(self) -> LayeredTable:
         return LayeredTable(self.spark, self._manifest_folder, _last_committed)

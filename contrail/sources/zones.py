@@ -11,6 +11,7 @@ from contrail import naming, schemas
 from contrail.sources.files import FileSystem
 from contrail.sources.literals import empty_frame
 from contrail.sources.named import NamedSnapshots
+from contrail.sources.scratch import releasing_steps
 from contrail.sources.selection import Chosen, Selection
 
 
@@ -94,10 +95,11 @@ class Zone:
         Only the key columns of the snapshots concerned are read. Calling it again with the same
         rows, even after a write that broke off, adds nothing twice.
         """
-        if self._partitions.may_hold() or (self._named and self._named.may_hold()):
-            stored = self.read(rows).select(F.struct(*key).alias("stored_key"))
-            rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
-        self._writer(by_snapshot(rows)).mode("append").save()
+        with releasing_steps(self.spark):
+            if self._partitions.may_hold() or (self._named and self._named.may_hold()):
+                stored = self.read(rows).select(F.struct(*key).alias("stored_key"))
+                rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
+            self._writer(by_snapshot(rows)).mode("append").save()
 
     def _selection(self, snapshots: Chosen | None) -> Selection | None:
         return None if snapshots is None else Selection.of(self.spark, snapshots)

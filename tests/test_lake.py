@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.jobs.load import load_raw
+from contrail.jobs.reconcile import reconcile_lake
 from contrail.jobs.retention import expire_lake, run_expiry
 from contrail.sources import files
 from contrail.sources.commits import Commits
@@ -179,6 +181,26 @@ def test_what_an_earlier_run_left_is_listed_but_not_deleted(spark, zones, correc
     assert len(old | set_aside) == 3 and all(map(data_files, old | set_aside))
 
 
+def test_the_copies_of_a_long_stopped_publication_are_listed(spark, zones, published, monkeypatch):
+    for stamp in (files._stamp, lambda: "20250101_000000"):
+        monkeypatch.setattr(files, "_stamp", stamp)
+        with stopping(Commits, "add"):
+            published.write(snapshots(spark, first=1), [FIRST])
+    published.write(snapshots(spark, first=1), [FIRST])
+    ((location,),) = run_expiry(spark, zones, keep_days=0).collect()
+    assert "copy=20250101" in location and published.versions().first().copy not in location
+
+
+def test_plain_entries_are_taken_over_and_a_lost_copy_is_noticed(spark, zones, published, tmp_path):
+    write_file(Path(published.folder, f"flights_raw_{FIRST}.parquet"), [state()], schemas.STATE)
+    load_raw(spark, published.folder, zones.lake)
+    assert rows_per_snapshot(published.read()) == {FIRST: 1}
+
+    raw_zone(spark, zones.raw).replace(published.read())
+    Path(published.versions().first().location).rename(tmp_path / "mislaid")
+    assert tuples(reconcile_lake(spark, zones.raw, zones.lake)) == [(FIRST, 1, 0, 1, 0, False)]
+
+
 def test_any_file_or_folder_can_be_published_as_a_dataset(spark, zones, tmp_path):
     lake, folder = Lake(spark, zones.lake), tmp_path / "set"
     write_file(folder / "a" / "b" / "deep.parquet", [state()] * 2, schemas.STATE)

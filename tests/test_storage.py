@@ -246,6 +246,17 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert configured.removeprefix("file:") in file
 
 
+def test_the_steps_of_a_block_are_released_at_its_end(spark):
+    def stored():
+        (file,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    with scratch.releasing_steps(spark):
+        step = stored()
+        assert step.exists()
+    assert stored().exists() and not step.exists()
+
+
 def test_a_static_overwrite_mode_in_the_session_does_no_harm(spark, zones):
     zone = raw_zone(spark, zones.raw)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):

@@ -17,7 +17,7 @@ from contrail.llm.common import join_few, releasing_shuffles, store
 from contrail.llm.decontamination import leaked_items
 from contrail.llm.exact_dedup import exact_duplicates
 from contrail.llm.queries import SOURCE_WEIGHTS
-from contrail.sources.scratch import materialized
+from contrail.sources.scratch import materialized, releasing_steps
 from contrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -94,13 +94,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each one's result is stored and read again.
 
-    A stage's table is given up as soon as the next one exists, so at most two are kept at a time.
+    A stage's steps are given up once its table exists, and that table once the next one does.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, last = (stage for _, stage in STAGES)
     with releasing_shuffles(spark), ExitStack() as newest:
         for stage in filters:
-            with newest.pop_all():
+            with newest.pop_all(), releasing_steps(spark):
                 docs = newest.enter_context(materialized(stage(spark, docs, sf_dir)))
         return store(last(spark, docs, sf_dir))
 

@@ -22,6 +22,7 @@ SEED = 42
 MAX_DISTANCE = 4
 
 _HASHES_AT_ONCE = 1 << 15
+_VARIANTS_PER_TASK = 5_000_000
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -60,7 +61,8 @@ def near_duplicates(
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and the component is
     the least id that links lead to. Null and blank texts have the fingerprint zero and link like
-    any other. Repeated rows each get a result. Rows without an id are left out.
+    any other. Repeated rows each get a result. Rows without an id are left out. Texts of any length
+    are hashed whole, and other columns are ignored, whatever they are called.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"need a word per shingle and a distance from 0 to {MAX_DISTANCE}")
@@ -83,8 +85,13 @@ def ball_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """
     inner, outer = max_distance // 2, (max_distance + 1) // 2
     own, variant = F.col("fingerprint"), F.col("variant")
-    flips = F.explode(F.lit(np.array(_flips(outer), np.uint64).view(np.int64)))
-    variants = distinct.select("fingerprint", flips.alias("flip")).select(
+    masks = np.array(_flips(outer), np.uint64).view(np.int64)
+    flips = F.explode(F.lit(masks))
+    # Spark sizes tasks by their input, which is tiny next to the variants that it turns into.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    tasks = max(distinct.count() * len(masks) // _VARIANTS_PER_TASK, cores)
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    variants = spread.select("fingerprint", flips.alias("flip")).select(
         "fingerprint", own.bitwiseXOR(F.col("flip")).alias("variant")
     )
     is_inner = F.bit_count(own.bitwiseXOR(variant)) <= inner

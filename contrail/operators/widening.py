@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,47 @@ def union_widened(tables: Sequence[DataFrame], round_large_integers: bool = Fals
     schema = _common_type([(rows, rows.schema, _whole_row(rows)) for rows in tables], ())
 
     def widened(rows: DataFrame) -> DataFrame:
-        fields = _fields(_column, rows.schema, schema, round_large_integers)
+        fields = _fields(column_named, rows.schema, schema, round_large_integers)
         return rows.select(*fields)
 
     return reduce(DataFrame.union, map(widened, tables))
 
 
+def column_types(tables: Sequence[DataFrame]) -> dict[str, T.DataType | None]:
+    """The type that `union_widened` gives each column, or None for one on which it would raise."""
+
+    def reconciled(name: str, places: list[Place]) -> T.DataType | None:
+        try:
+            return _common_type(places, (name,))
+        except IncompatibleTypes:
+            return None
+
+    columns = _members([(rows, rows.schema, _whole_row(rows)) for rows in tables])
+    return {name: reconciled(name, places) for name, places in columns.items()}
+
+
+def is_rounded(value: Column, stored: T.DataType | None, wide: T.DataType | None) -> Column:
+    """Whether widening a value changes an integer in it, because a double can't hold that."""
+
+    def any_item(values: Column, stored_item: T.DataType, wide_item: T.DataType) -> Column:
+        return F.exists(values, lambda item: is_rounded(item, stored_item, wide_item))
+
+    shapes = {type(stored), type(wide)}
+    if (stored, wide) == (T.LongType(), T.DoubleType()):
+        double = value.cast(wide)
+        return (double >= 2.0**63) | (double.try_cast(stored) != value)
+    if shapes == {T.StructType}:
+        kinds = {field.name.lower(): field.dataType for field in wide}
+        fields = (is_rounded(value[f.name], f.dataType, kinds.get(f.name.lower())) for f in stored)
+        return reduce(or_, fields, F.lit(False))
+    if shapes == {T.ArrayType}:
+        return any_item(value, stored.elementType, wide.elementType)
+    if shapes == {T.MapType}:
+        keys = any_item(F.map_keys(value), stored.keyType, wide.keyType)
+        return keys | any_item(F.map_values(value), stored.valueType, wide.valueType)
+    return F.lit(False)
+
+
 def widest(kinds: set[T.DataType]) -> T.DataType | None:
     """The narrowest type that holds the values of some plain types, if there is one."""
     if len(kinds) == 1:
@@ -61,12 +97,13 @@ def widest(kinds: set[T.DataType]) -> T.DataType | None:
     return None
 
 
-def _column(name: str) -> Column:
+def column_named(name: str) -> Column:
+    """The column of this very name, even if it has dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _whole_row(rows: DataFrame) -> Reach:
-    return lambda holds: holds(F.struct(*map(_column, rows.columns)))
+    return lambda holds: holds(F.struct(*map(column_named, rows.columns)))
 
 
 def _common_type(places: list[Place], path: tuple[str, ...]) -> T.DataType:
@@ -105,6 +142,13 @@ def _agreed_type(places: list[Place], path: tuple[str, ...]) -> T.DataType | Non
 
 
 def _common_struct(places: list[Place], path: tuple[str, ...]) -> T.StructType:
+    members = _members(places).items()
+    return T.StructType(
+        [T.StructField(name, _common_type(inner, (*path, name))) for name, inner in members]
+    )
+
+
+def _members(places: list[Place]) -> dict[str, list[Place]]:
     """The fields come in the order of the fullest struct, and as Spark does, ignore case."""
 
     def deeper(reach: Reach, name: str) -> Reach:
@@ -117,9 +161,7 @@ def _common_struct(places: list[Place], path: tuple[str, ...]) -> T.StructType:
         for field in struct:
             name = names.setdefault(field.name.lower(), field.name)
             members[name].append((rows, field.dataType, deeper(reach, field.name)))
-    return T.StructType(
-        [T.StructField(name, _common_type(inner, (*path, name))) for name, inner in members.items()]
-    )
+    return members
 
 
 def _holding_values(places: list[Place]) -> list[Place]:
@@ -162,8 +204,7 @@ def _converted(value: Column, stored: T.DataType, wide: T.DataType, rounding: bo
         # This type had no say, so it holds only nulls.
         return F.lit(None).cast(wide)
     if (stored, wide) == (T.LongType(), T.DoubleType()) and not rounding:
-        double = value.cast(wide)
-        is_rounded = (double >= 2.0**63) | (double.try_cast(stored) != value)
         problem = F.concat(F.lit("a double can't hold the integer "), value.cast("string"))
-        return F.when(is_rounded, F.raise_error(problem)).otherwise(double)
+        refused = F.when(is_rounded(value, stored, wide), F.raise_error(problem))
+        return refused.otherwise(value.cast(wide))
     return value.cast(wide)

@@ -8,18 +8,21 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.operators.widening import union_widened
-from contrail.sources.files import FileSystem, literally
+from contrail.sources.files import FileSystem, concurrently, literally
 from contrail.sources.footers import layout_at, layout_of
 from contrail.sources.scratch import materialize
 
 # Spark itself skips markers, checksums and folders whose names start with "_" or ".".
 _PARTS_ONLY = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# For a larger file, a task that reads only its footer costs less than fetching it with others.
+_MAX_FETCHED_BYTES = 16 << 20
 
 
 class DamagedParts(ValueError):
@@ -51,9 +54,7 @@ class Parts:
         if self._count == 1:
             return [self._spark.read.parquet(*self._patterns, **_PARTS_ONLY)]
         layouts, groups = self._layouts()
-        by_schema = defaultdict(list)
-        for group in groups:
-            by_schema[self._spark.read.parquet(literally(group.sample)).schema].append(group.layout)
+        by_schema = self._layouts_by_schema(groups)
         if len(by_schema) == 1:
             return [read_parts(self._spark, self._patterns, *by_schema)]
         paths = defaultdict(list)
@@ -64,19 +65,39 @@ class Parts:
             for schema, alike in by_schema.items()
         ]
 
+    def _layouts_by_schema(self, groups: list[Row]) -> dict[StructType, list[str]]:
+        """Spark reads each sample's footer in a task. Layouts may differ in what it ignores."""
+        schemas, by_schema = {}, defaultdict(list)
+
+        def inspect(group: Row) -> None:
+            try:
+                schemas[group.layout] = self._spark.read.parquet(literally(group.sample)).schema
+            except Py4JJavaError as error:
+                if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                    raise
+                raise DamagedParts(f"the part {group.sample} can't be read") from error
+
+        concurrently(inspect, groups)
+        for layout in sorted(schemas):
+            by_schema[schemas[layout]].append(layout)
+        return by_schema
+
     def _layouts(self) -> tuple[DataFrame, list[Row]]:
         """The `layout` of each `path`, and for each layout its number of `files` and a `sample`.
 
-        What Arrow can't read is fetched whole by Spark, with the cluster's own credentials.
+        What Arrow can't read is left to Spark, which has the cluster's own credentials. It fetches
+        the small files in one job, and each large one is a layout of its own.
         """
         layout = layout_at(F.col("_metadata.file_path"))
         layouts = materialize(self.files.select("path", layout.alias("layout")))
         groups = _groups(layouts)
         if groups and groups[0].layout is None:
             unread = layouts.where(F.isnull("layout")).toLocalIterator()
-            fetched = Parts(self._spark, [literally(row.path) for row in unread]).files
-            fetched = fetched.select("path", layout_of(F.col("content")))
-            layouts = materialize(layouts.where(F.isnotnull("layout")).union(fetched))
+            left = Parts(self._spark, [literally(row.path) for row in unread]).files
+            is_small = F.col("length") <= _MAX_FETCHED_BYTES
+            fetched = left.where(is_small).select("path", layout_of(F.col("content")))
+            large = left.where(~is_small).select("path", "path")
+            layouts = materialize(layouts.where(F.isnotnull("layout")).union(fetched).union(large))
             groups = _groups(layouts)
         if groups and (damaged := groups[0]).layout is None:
             raise DamagedParts(f"{damaged.files} parts can't be read, first {damaged.sample}")
@@ -85,6 +106,14 @@ class Parts:
         return layouts, groups
 
 
+def dataset_parts(spark: SparkSession, location: str) -> Parts:
+    """A Parquet file, or the parts below a folder. Raises FileNotFoundError if there are none."""
+    exists = FileSystem(spark, location).exists(location)
+    if not exists or not (parts := Parts(spark, [literally(location)])):
+        raise FileNotFoundError(f"no Parquet files in {location}")
+    return parts
+
+
 def read_dataset(
     spark: SparkSession, location: str, round_large_integers: bool = False
 ) -> DataFrame:
@@ -94,9 +123,8 @@ def read_dataset(
     `<name>=<value>` gives the parts in it a text column, unless they have one of that name.
     Raises FileNotFoundError if there are no parts.
     """
+    parts = dataset_parts(spark, location)
     found = FileSystem(spark, location).matching(literally(location)).locations()
-    if not found or not (parts := Parts(spark, [literally(location)])):
-        raise FileNotFoundError(f"no Parquet files in {location}")
     depth = found[0].count("/") + 1
     keys = F.explode(F.transform(_partition_folders(depth), lambda folder: folder[0]))
     keys = sorted(key for (key,) in parts.files.select(keys).distinct().collect())

@@ -20,7 +20,9 @@ from contrail.jobs.retention import run_expiry
 from contrail.jobs.warehouse import Warehouse
 from contrail.plans.catalog import all_queries
 from contrail.quality.checks import Thresholds
+from contrail.quality.columns import column_drift
 from contrail.session import build_session
+from contrail.sources.changes import ChangeFeed
 from contrail.sources.files import join
 from contrail.sources.lake import Lake
 from contrail.sources.merge_table import MergeTable
@@ -99,7 +101,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, check and publish the raw snapshots that no earlier catch-up handled."""
-    _print_statuses(transform.run_catch_up(spark, _locations(args), _thresholds(args)))
+    at = _locations(args)
+    _print_statuses(transform.run_catch_up(spark, at, _thresholds(args), changed=args.changed))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +140,18 @@ def _load_processed(spark: SparkSession, args: argparse.Namespace) -> None:
         _print_rows(load.load_processed(spark, at.processed, *lake, args.snapshot, _gate(args)))
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the types that each column has in a dataset's parts, and what publishing would do."""
+    _print_rows(settled(column_drift(spark, args.dataset)))
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the rows that came into the lake or left it since the last export to a folder."""
+    lake = _lake(spark, args)
+    batch = ChangeFeed(lake.raw if args.kind == "raw" else lake.processed, args.output).export()
+    print("no changes" if batch is None else f"batch {batch}")
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """List every version in the lake, with its state and the folder of its copy."""
     _print_rows(_lake(spark, args).versions(), "name", "version", "state", "location")
@@ -286,7 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     backfilling = command(_backfill, "zones", "checks")
     backfilling.add_argument("--first-day", type=date.fromisoformat)
     backfilling.add_argument("--last-day", type=date.fromisoformat)
-    command(_catch_up, "zones", "checks")
+    command(_catch_up, "zones", "checks").add_argument(
+        "--changed", action="store_true", help="also those whose files changed since"
+    )
     command(_report, "zones", "checks", "choice")
     command(_index_reports, "zones")
     command(_load, "zones", "choice")
@@ -296,6 +313,10 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument(
         "--round-large-integers", action="store_true", help="where a column widens to double"
     )
+    command(_inspect).add_argument("dataset", help="a Parquet file or folder")
+    following = command(_changes, "zones")
+    following.add_argument("kind", choices=["raw", "processed"])
+    following.add_argument("--output", required=True, help="the feed's folder")
     command(_versions, "zones")
     rolling = command(_rollback, "zones")
     rolling.add_argument("kind", choices=["raw", "processed", "dataset"])

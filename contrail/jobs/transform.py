@@ -14,10 +14,10 @@ from contrail.jobs.locations import Locations
 from contrail.operators.cleaning import clean_states
 from contrail.quality import checks
 from contrail.quality.checks import DEFAULT_THRESHOLDS, FAIL, Thresholds
-from contrail.schemas import HANDLED_SNAPSHOTS
+from contrail.schemas import CATCH_UP_RECORD, HANDLED_SNAPSHOTS
 from contrail.sources.files import join
 from contrail.sources.lake import Lake
-from contrail.sources.layered_table import LayeredTable
+from contrail.sources.layered_table import LayeredTable, newest_by
 from contrail.sources.reports import Reports
 from contrail.sources.selection import Chosen, Selection, settled
 from contrail.sources.zones import by_snapshot, open_raw, processed_zone
@@ -153,12 +153,13 @@ def run_backfill(
 
 
 def _ledger(spark: SparkSession, locations: Locations) -> LayeredTable:
-    return LayeredTable(spark, join(locations.state, "caught_up"), lambda entries: entries)
+    merge = newest_by(["snapshot_id"], "commit")
+    return LayeredTable(spark, join(locations.state, "caught_up"), merge)
 
 
 def handled_snapshots(spark: SparkSession, locations: Locations) -> DataFrame:
-    """The snapshots that `run_catch_up` has handled: in which of its runs, and with what status."""
-    return _ledger(spark, locations).read(HANDLED_SNAPSHOTS)
+    """The snapshots that `run_catch_up` has handled: in which run last, and with what status."""
+    return _ledger(spark, locations).read(CATCH_UP_RECORD).select(HANDLED_SNAPSHOTS.names)
 
 
 def run_catch_up(
@@ -167,18 +168,32 @@ def run_catch_up(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     run: int | None = None,
     publish: bool = True,
+    changed: bool = False,
 ) -> Outcome:
     """Process the raw snapshots that no earlier run has handled, however old they are.
 
+    With `changed`, it also processes those again whose files are no longer the ones it handled, as
+    after late responses or a correction. That lists the whole zone, but opens no other snapshot.
+    Files are noted before they are read, so rows that land during a run are seen by the next.
+
     A failed snapshot counts as handled. The record is written last, so a run that breaks off is
     made up for by the next, and a run that finds nothing new writes nothing. `run` is the number
     to record; by default the runs that found something are counted.
     """
-    ledger = _ledger(spark, locations)
-    new = open_raw(spark, locations.raw).stored() - Selection(ledger.read(HANDLED_SNAPSHOTS))
+    ledger, source = _ledger(spark, locations), open_raw(spark, locations.raw)
+    handled = ledger.read(CATCH_UP_RECORD)
+    due = source.stored() if changed else source.stored() - Selection(handled)
+    signed = due.table.join(source.signatures(due), "snapshot_id", "left").fillna("")
+    if changed:
+        signed = signed.join(handled, ["snapshot_id", "signature"], "anti")
+    if due:
+        due = Selection(signed := settled(signed))
     process = _process_and_publish if publish else process_snapshots
-    outcome = process(spark, locations, new, thresholds)
-    if new:
-        number = F.lit(run or ledger.version + 1).alias("handled_in_run")
-        ledger.append(outcome.grades.select("snapshot_id", number, "status").hint("rebalance"))
+    outcome = process(spark, locations, due, thresholds)
+    if due:
+        commit = ledger.version + 1
+        entries = outcome.grades.join(signed, "snapshot_id").withColumns(
+            {"handled_in_run": F.lit(run or commit), "commit": F.lit(commit)}
+        )
+        ledger.append(entries.to(CATCH_UP_RECORD).hint("rebalance"))
     return outcome

@@ -15,15 +15,26 @@ def differing(first: DataFrame, second: DataFrame, keys: Sequence[str] = ()) ->
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        whole = rows.select(*keys, F.struct("*").alias("row"))
-        checksum = F.xxhash64(*_terms(F.col("row"), rows.schema)).cast("decimal(28)")
-        return whole.select(*keys, F.lit(sign).alias("sign"), (checksum * sign).alias("checksum"))
+        return _hashed(rows, keys).withColumns(
+            {"sign": F.lit(sign), "checksum": F.col("checksum") * sign}
+        )
 
     both = signed(first, 1).union(signed(second, -1))
     balance = both.groupBy(*keys).agg(F.sum("sign").alias("rows"), F.sum("checksum").alias("sums"))
     return balance.where("rows != 0 or sums != 0").select(*keys)
 
 
+def signatures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, a `signature` of its rows that can be stored: their number and sum of hashes."""
+    signature = F.concat_ws(":", F.count("*"), F.sum("checksum")).alias("signature")
+    return _hashed(rows, keys).groupBy(*keys).agg(signature)
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    checksum = F.xxhash64(*_terms(F.col("row"), rows.schema)).cast("decimal(28)")
+    return rows.select(*keys, F.struct("*").alias("row")).select(*keys, checksum.alias("checksum"))
+
+
 def _terms(value: Column, kind: T.DataType) -> list[Column]:
     """What to hash of a value. Spark's hash skips nulls, nesting and the sign of zero."""
     if isinstance(kind, T.StructType):

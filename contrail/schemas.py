@@ -85,6 +85,12 @@ HANDLED_SNAPSHOTS = _schema(
     status=StringType(),
 )
 
+# The same, with the mark of each snapshot's contents at the time, and the commit that recorded it.
+CATCH_UP_RECORD = _schema(HANDLED_SNAPSHOTS, signature=StringType(), commit=LongType())
+
+# The version of each snapshot that a change feed handed out last, or null if it was withdrawn.
+EXPORTED_VERSIONS = _schema(snapshot_id=StringType(), version=IntegerType(), batch=IntegerType())
+
 # What each erasure took out of the data that readers see, and out of the copies kept beside it.
 ERASURES = _schema(
     erasure=IntegerType(),

@@ -108,6 +108,10 @@ class FileSystem:
     def is_file(self, location: str) -> bool:
         return self._fs.isFile(self._path(location))
 
+    def qualified(self, location: str) -> str:
+        """A location with its scheme and whole path, which is the same however it was written."""
+        return self._fs.makeQualified(self._path(location)).toString()
+
     def real_name(self, location: str) -> str:
         """The name of a file or folder, with `.` and `..` resolved. The root has none."""
         name = self._fs.makeQualified(self._path(location)).getName()

@@ -19,7 +19,13 @@ from contrail.sources.literals import text_frame
 from contrail.sources.named import NamedSnapshots
 from contrail.sources.parts import read_dataset
 from contrail.sources.selection import Chosen, Selection, settled
-from contrail.sources.versions import CURRENT, EXPIRED, VersionedFolder, require_stored
+from contrail.sources.versions import (
+    CURRENT,
+    EXPIRED,
+    VersionedFolder,
+    VersionUnavailable,
+    require_stored,
+)
 
 CONTAINER_VARIABLE = "CONTRAIL_LAKE_CONTAINER"
 DEFAULT_CONTAINER = "raw"
@@ -69,6 +75,13 @@ class PublishedSnapshots:
         require_stored(names, copies, version)
         return self._read(copies, chosen).drop("copy")
 
+    def read_versions(self, wanted: DataFrame) -> DataFrame:
+        """The rows of each `snapshot_id` at its own `version`, or else VersionUnavailable."""
+        copies = wanted.join(self.versions(), ["snapshot_id", "version"], "left")
+        if gone := copies.where(F.coalesce("state", F.lit(EXPIRED)) == EXPIRED).first():
+            raise VersionUnavailable(f"version {gone.version} of {gone.snapshot_id} is not stored")
+        return self._read(copies, Selection(wanted)).drop("copy")
+
     def read_history(self) -> DataFrame:
         """The rows of every copy that has not expired, with its `version`."""
         copies = self.versions().where(F.col("state") != EXPIRED)

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail.sources.commits import Commits
@@ -22,6 +23,16 @@ _PREFIX = "layer-"
 Merge = Callable[[DataFrame], DataFrame]
 
 
+def newest_by(keys: list[str], order: str) -> Merge:
+    """The merge that keeps, for each key, the row with the greatest value in the column `order`."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*rows.columns), order).alias("last")
+        return rows.groupBy(keys).agg(last).select("last.*")
+
+    return merge
+
+
 class LayeredTable:
     """One state of such a table: the last one when it is opened, and then each that it commits.
 
@@ -52,18 +63,25 @@ class LayeredTable:
         return self._state["notes"]
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The merged rows. A table that never got any needs a `schema`, or is FileNotFoundError."""
+        """The merged rows. A table that never got any needs a `schema`, or is FileNotFoundError.
+
+        Columns of the `schema` that the table has not been given yet are null.
+        """
         if self._state["layers"]:
-            return self._merged(self._state, self._state["layers"])
+            state = self._state if schema is None else _with_columns(self._state, schema)
+            return self._merged(state, state["layers"])
         if schema is None:
             raise FileNotFoundError(f"nothing has been added to {self.folder}")
         return empty_frame(self.spark, schema)
 
     def append(self, rows: DataFrame | None, **notes: object) -> None:
-        """Commit rows and notes in one step. Raises FileExistsError if the table has moved on."""
+        """Commit rows and notes in one step. Raises FileExistsError if the table has moved on.
+
+        The rows may have new columns, which are null in the earlier layers.
+        """
         state = self._state | {"notes": self.notes | notes}
         if rows is not None:
-            state["schema"] = state["schema"] or rows.schema.toNullable().jsonValue()
+            state = _with_columns(state, rows.schema)
             rows = rows.to(StructType.fromJson(state["schema"]))
             layers = [*state["layers"], self._write(rows)]
             if (alike := _alike_at_end(layers)) >= _LAYERS_TO_MERGE:
@@ -88,6 +106,12 @@ class LayeredTable:
         return self._merge(rows).select(rows.columns) if len(layers) > 1 else rows
 
 
+def _with_columns(state: dict, schema: StructType) -> dict:
+    stored = StructType.fromJson(state["schema"]) if state["schema"] else StructType()
+    new = (field for field in schema.toNullable() if field.name not in stored.names)
+    return state | {"schema": StructType([*stored, *new]).jsonValue()}
+
+
 def _alike_at_end(layers: list[tuple[str, int]]) -> int:
     """How many of the last layers follow one that is over twice as large as they are together."""
     total = 0

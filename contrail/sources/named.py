@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from contrail.naming import SNAPSHOT_ID_PATTERN, snapshot_id_glob
 from contrail.operators.conform import conform
 from contrail.sources.files import FileSystem, base_name, join, literally
+from contrail.sources.literals import empty_frame
 from contrail.sources.parts import Parts
 from contrail.sources.selection import Selection, listing, short_limit
 
@@ -46,6 +47,21 @@ class NamedSnapshots:
             found = Selection(listing(self._spark, matches).select(self._id_in("location")))
         return found if chosen is None else found & chosen
 
+    def files(self, chosen: Selection | None = None) -> DataFrame:
+        """The `snapshot_id`, `name`, `size` and `changed_at` of at least the chosen entries' parts.
+
+        The name starts at the entry, so it stays the same if the folder moves. No file is opened.
+        """
+        if not self.may_hold(chosen):
+            columns = "snapshot_id string, name string, size long, changed_at timestamp"
+            return empty_frame(self._spark, columns)
+        return Parts(self._spark, [self.pattern(chosen)]).files.select(
+            self._id_in("path"),
+            F.regexp_extract("path", f".*/({self._name_pattern}(?:/.*|$))", 1).alias("name"),
+            F.col("length").alias("size"),
+            F.col("modificationTime").alias("changed_at"),
+        )
+
     def read_conformed(self, stored: Selection, schema: StructType) -> DataFrame:
         """Entries of any origin, brought to the declared schema. Each part may have its own types.
 

@@ -18,7 +18,7 @@ from contrail.naming import snapshot_id_glob
 from contrail.schemas import MANIFEST
 from contrail.sources.commits import until_committed
 from contrail.sources.files import STAGING, FileSystem, concurrently, join, literally, own_mark
-from contrail.sources.layered_table import LayeredTable
+from contrail.sources.layered_table import LayeredTable, newest_by
 from contrail.sources.literals import empty_frame
 from contrail.sources.selection import (
     at_hand,
@@ -175,7 +175,8 @@ class VersionedFolder:
         return listing(self.spark, found).withColumn("copy", label_in("location"))
 
     def _manifest(self) -> LayeredTable:
-        return LayeredTable(self.spark, self._manifest_folder, _last_committed)
+        merge = newest_by(["name", "version"], "commit")
+        return LayeredTable(self.spark, self._manifest_folder, merge)
 
     def _rows(self, manifest: LayeredTable) -> DataFrame:
         return at_hand(manifest.read()) if manifest.version else manifest.read(MANIFEST)
@@ -205,8 +206,3 @@ def require_stored(names: DataFrame, copies: DataFrame, version: int | None) ->
 def _retired(manifest: DataFrame, names: DataFrame) -> DataFrame:
     current = manifest.where(F.col("state") == CURRENT).join(names, "name", "semi")
     return current.withColumn("state", F.lit(RETAINED))
-
-
-def _last_committed(rows: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*rows.columns), "commit").alias("last")
-    return rows.groupBy("name", "version").agg(last).select("last.*")

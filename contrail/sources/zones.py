@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contrail import naming, schemas
+from contrail.operators.checksums import signatures
 from contrail.sources.files import FileSystem
 from contrail.sources.literals import empty_frame
 from contrail.sources.named import NamedSnapshots
@@ -57,6 +58,13 @@ class Zone:
         """The snapshots that are known to be here without reading any rows."""
         return self.stored(snapshots)
 
+    def signatures(self, snapshots: Chosen) -> DataFrame:
+        """A `signature` for each chosen snapshot with files, from their names, sizes and times."""
+        chosen = Selection.of(self.spark, snapshots)
+        files = self._partitions.files(chosen)
+        files = files.union(self._named.files(chosen)) if self._named else files
+        return chosen.rows_of(signatures(files, ["snapshot_id"]))
+
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the zone is missing or has no snapshot."""
         return _required(self.stored().latest(), self.folder)
@@ -127,6 +135,10 @@ class FlatTable:
         """None: a flat table has no entries apart from its rows."""
         return Selection.of(self.spark, [])
 
+    def signatures(self, snapshots: Chosen) -> DataFrame:
+        """A `signature` for each chosen snapshot. They share their files, so the rows are read."""
+        return signatures(self.read(snapshots), ["snapshot_id"])
+
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the table has no rows."""
         return _required(self._rows.agg(F.max("snapshot_id")).first()[0], self.folder)

@@ -4,8 +4,9 @@ Paths are found by self-joins that double their reach, so n replies take about l
 Messages that follow each other without a fork form a thread, which a path takes whole or not at
 all, so branches are ranked and listed on the much smaller tree of threads.
 
-The passes move ids and scores; texts are joined once, to the paths that were chosen. A tree may be
-as large as the table, but a chosen path becomes one text and so has to fit into one row.
+The passes move and store only ids and scores. Texts meet the chosen paths in one shuffle by
+conversation, and are formatted where they land. A tree may be as large as the table, because a
+bushy one is pruned first, but a chosen path becomes one text and so has to fit into one row.
 """
 
 from functools import reduce
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from contrail.llm import chat_template
 from contrail.llm.common import or_empty, store
+from contrail.operators.marks import by_mark
+
+# A tree is bushy if it has more rows than this beside those on its chosen paths.
+_MAX_SPARE_ROWS = 10_000
 
 _NODE = ["conv_id", "node"]
 _PARENT = ["conv_id", "up"]
@@ -45,20 +50,20 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Paths rank by their mean score, then by length, then by the least leaf id. A null or NaN score
     is 0, and a null role or text is empty. A message whose parent is null or unknown is a root.
-    Rows that share an id are one message, the least by parent, role, text and score. Messages
+    Rows that share an id are one message, the least by parent, score, role and text. Messages
     without ids, and those in or below a cycle, lie on no path. Texts of any length are formatted
     whole, and other columns are ignored, whatever they are called.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.struct(
-        F.col("parent_id").alias("up"),
+    rows = messages.where(F.isnotnull("conv_id") & F.isnotnull("message_id")).select(
+        "conv_id",
+        F.col("message_id").alias("node"),
+        F.struct(F.col("parent_id").alias("up"), score.alias("score")).alias("link"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-        score.alias("score"),
     )
-    identified = messages.where(F.isnotnull("conv_id") & F.isnotnull("message_id"))
-    distinct = identified.groupBy("conv_id", F.col("message_id").alias("node"))
-    nodes = store(distinct.agg(F.min(content).alias("content")).select(*_NODE, "content.*"))
+    distinct = rows.groupBy(_NODE).agg(F.min("link").alias("link"), F.count("*").alias("rows"))
+    nodes = store(distinct.select(*_NODE, "link.*", "rows"))
 
     places, threads = _threads(nodes)
     paths, jumps = _paths_to_roots(threads)
@@ -71,9 +76,10 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     taken = _path_members(chosen, jumps).toDF(*_BRANCH, "top", "stretch")
     order = F.struct("stretch", "depth").alias("place")
     members = taken.join(places, _THREAD).select(*_BRANCH, "node", order)
-    turns = members.join(nodes.select(*_NODE, "role", "text"), _NODE)
     summaries = chosen.select(*_BRANCH, F.col("last").alias("leaf_id"), "score")
-    return summaries.join(_format(turns), _BRANCH)
+    uses = F.collect_list(F.struct("branch", "leaf_id", "score", "place")).alias("uses")
+    used = store(members.join(summaries, _BRANCH).groupBy(_NODE).agg(uses))
+    return _format(_turns(used, rows, _bushy_trees(nodes, used)))
 
 
 def _threads(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,6 +157,29 @@ def _path_members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return members
 
 
+def _bushy_trees(nodes: DataFrame, used: DataFrame) -> DataFrame:
+    counted = nodes.select("conv_id", "rows").union(used.select("conv_id", F.lit(-1)))
+    spare = counted.groupBy("conv_id").agg(F.sum("rows").alias("rows"))
+    return spare.where(F.col("rows") > _MAX_SPARE_ROWS).select("conv_id")
+
+
+def _turns(used: DataFrame, rows: DataFrame, bushy: DataFrame) -> DataFrame:
+    """Each of the `uses` of a message with its role and text, partitioned by conversation.
+
+    A join would deal the texts by message, and formatting would have to move them again. A union
+    keeps a partitioning that all its parts have, so texts that come by conversation stay put.
+    """
+    content = F.min("content").alias("content")
+    texts = rows.select(*_NODE, F.struct("link", "role", "text").alias("content"))
+    if not bushy.isEmpty():
+        tree = F.xxhash64("conv_id")
+        crowded, texts = (by_mark(texts, tree, bushy.select(tree), hit) for hit in (True, False))
+        used = used.join(crowded.groupBy(_NODE).agg(content).hint("merge"), _NODE, "left")
+    both = texts.unionByName(used.repartition("conv_id"), allowMissingColumns=True)
+    met = both.repartition("conv_id").groupBy(_NODE).agg(content, F.min("uses").alias("uses"))
+    return met.select("conv_id", F.inline("uses"), "content.role", "content.text")
+
+
 def _format(turns: DataFrame) -> DataFrame:
     role = F.col("role")
     parts = {
@@ -160,6 +189,8 @@ def _format(turns: DataFrame) -> DataFrame:
     }
     rendered = turns.withColumns(parts).select(
         *_BRANCH,
+        "leaf_id",
+        "score",
         "place",
         F.concat(*parts).alias("turn"),
         (role == chat_template.ASSISTANT).alias("learned"),
@@ -171,7 +202,7 @@ def _format(turns: DataFrame) -> DataFrame:
     placed = rendered.withColumn("start", (before + F.col("lead")).cast("int"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"]
     spans = F.sort_array(F.collect_list(F.when(F.col("learned"), F.struct("start", "length"))))
-    return placed.groupBy(_BRANCH).agg(
+    return placed.groupBy(*_BRANCH, "leaf_id", "score").agg(
         F.concat(F.lit(chat_template.BEGIN), F.array_join(in_order, "")).alias("formatted"),
         spans.alias("loss_spans"),
     )

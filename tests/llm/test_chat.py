@@ -6,9 +6,10 @@ All conversations are made up, and so are the attempts in them to break out of a
 import random
 from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
-from contrail.llm import chat_template
+from contrail.llm import chat, chat_template
 from contrail.llm.chat import format_reply_trees, thread_turns
 from tests.llm.texts import with_clashes
 from tests.rows import frame, tuples
@@ -25,7 +26,9 @@ def read_back(conversations, *columns):
     return sorted((*keys, [tuple(turn) for turn in turns], text) for *keys, turns, text in rows)
 
 
-def test_the_best_branches_of_random_trees(spark):
+@pytest.mark.parametrize("spare_rows", [10_000, 3], ids=["whole", "pruned first"])
+def test_the_best_branches_of_random_trees(spark, monkeypatch, spare_rows):
+    monkeypatch.setattr(chat, "_MAX_SPARE_ROWS", spare_rows)
     rng, rows, expected = random.Random(4), [], []
     for conv_id, (size, reach) in enumerate([(1, 1), (12, 12), (70, 2), (40, 4)]):
         paths = {}
@@ -56,6 +59,12 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     ]
 
 
+def test_of_rows_with_one_id_the_same_one_gives_the_score_and_the_text(spark):
+    scored = [("a", 2.0), ("c", 1.0), ("b", 1.0)]
+    chosen = format_reply_trees(frame(spark, [(1, 1, None, "user", *s) for s in scored], MESSAGES))
+    assert tuples(chosen, "score", "formatted") == [(1.0, "<s>[INST]b[/INST]")]
+
+
 def test_long_threads_between_forks_and_a_cycle_with_a_fork(spark):
     parents = {n: n - 1 for n in range(1, 20)} | {0: None, 20: 9, 21: 20, 22: 21, 23: 21, 24: 23}
     parents |= {30: 32, 31: 30, 32: 31, 33: 31, 34: 33}
@@ -104,3 +113,11 @@ def test_a_thread_of_thousands_of_turns(spark):
 
 def test_no_messages(spark):
     assert tuples(format_reply_trees(frame(spark, [], MESSAGES))) == []
+
+
+def test_threaded_turns_are_formatted_without_moving_their_texts_again(spark):
+    rows = frame(spark, [(n % 9, n, "user", f"turn {n}") for n in range(50)], TURNS)
+    formatted = format_reply_trees(thread_turns(rows))
+    assert len(formatted.collect()) == 9
+    final_plan = formatted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 2, final_plan

@@ -16,19 +16,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.common import or_empty, packed, values_of
+from contrail.llm.pieces import SPLIT_PATTERN, Splitter
 from contrail.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks, spliced
 from contrail.llm.tokens import MAX_MODEL_BYTES
 
-# The customary pieces of byte-level BPE: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The pieces of a longer text are found one by one, which is slower but keeps no repeated ones.
-_LONGEST_SPLIT_AT_ONCE = 1 << 20
 _PIECES_AT_ONCE = 1 << 18
 _TEXTS_DECODED_AT_ONCE = 256
 
@@ -38,9 +33,9 @@ _ID_LIST = pa.list_(pa.int32())
 class Encoder:
     """Encodes each match of a pattern on its own. A piece that is a token always stays whole."""
 
-    def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, rank_lines: bytes, splitter: Splitter | None = None):
         self._vocabulary = Vocabulary(parse_ranks(rank_lines))
-        self._pattern = regex.compile(pattern)
+        self._split = (splitter or Splitter()).split
 
     def encode(self, texts: Iterable[str]) -> Iterator[pa.ListArray]:
         """The ids of each text of a batch, for a few texts at a time."""
@@ -48,7 +43,7 @@ class Encoder:
 
     def re_encode(self, old_text: str, old_ids: Sequence[int], text: str) -> list[int]:
         """The ids of `text`, of which only those near its changes from `old_text` are new."""
-        old, new = self._pattern.findall(old_text), self._pattern.findall(text)
+        old, new = list(self._split(old_text)), list(self._split(text))
         before, after = _common_ends(old, new)
         changed_from, changed_to = old[before : len(old) - after], new[before : len(new) - after]
         tokens = [self._tokens[id_] for id_ in old_ids]
@@ -60,11 +55,6 @@ class Encoder:
             fresh = next(self._encode_split([changed_to])).values.to_pylist()
         return [*old_ids[:first], *fresh, *old_ids[end:]]
 
-    def _split(self, text: str) -> Iterable[str]:
-        if len(text) <= _LONGEST_SPLIT_AT_ONCE:
-            return self._pattern.findall(text, concurrent=False)
-        return (match[0] for match in self._pattern.finditer(text, concurrent=False))
-
     def _encode_split(self, texts: Iterable[Iterable[str]]) -> Iterator[pa.ListArray]:
         """Number the distinct pieces of some texts, encode each once, and put the ids together."""
         numbers = defaultdict(count().__next__)
@@ -117,14 +107,13 @@ def with_token_ids(
 
     Each match of `pattern` is encoded on its own. There are no special tokens, so their strings
     are ordinary text. Time and memory are linear in the text, also if it is a single piece. Which
-    characters are letters is decided by the Unicode version of the `regex` package.
+    characters are letters or digits is decided by Unicode 16, as in the tiktoken library.
     """
-    rank_lines = _read_ranks(ranks_path)
-    _check_pattern(pattern)
+    rank_lines, splitter = _read_ranks(ranks_path), Splitter(pattern)
 
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(rank_lines, pattern)
+        encoder = Encoder(rank_lines, splitter)
         for batch in texts:
             yield from encoder.encode(values_of(batch))
 
@@ -140,12 +129,11 @@ def with_edited_text(
     first and the last change are computed, even inside one long piece. Appending is such a change.
     A null text has no tokens, and a row whose ids are null is encoded in full.
     """
-    rank_lines = _read_ranks(ranks_path)
-    _check_pattern(pattern)
+    rank_lines, splitter = _read_ranks(ranks_path), Splitter(pattern)
 
     @F.arrow_udf("array<int>")
     def re_encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(rank_lines, pattern)
+        encoder = Encoder(rank_lines, splitter)
         for columns in batches:
             yield pa.array(map(encoder.re_encode, *map(values_of, columns)), _ID_LIST)
 
@@ -187,11 +175,6 @@ def _read_ranks(ranks_path: str) -> bytes:
     return lines
 
 
-def _check_pattern(pattern: str) -> None:
-    if regex.compile(pattern).groups:
-        raise ValueError("a piece is a whole match, so the pattern's groups must be (?:...)")
-
-
 def _valid(text: Column) -> Column:
     """Spark lets broken UTF-8 into strings. It is read as the replacement character."""
     return F.make_valid_utf8(text)

@@ -13,13 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from contrail.llm import queries
-from contrail.llm.byte_bpe import (
-    SPLIT_PATTERN,
-    Encoder,
-    with_decoded,
-    with_edited_text,
-    with_token_ids,
-)
+from contrail.llm.byte_bpe import Encoder, with_decoded, with_edited_text, with_token_ids
+from contrail.llm.pieces import SPLIT_PATTERN, Splitter
 from contrail.llm.prefix_table import PrefixTable, Vocabulary, parse_ranks, spliced
 from contrail.sources.tables import read_table
 from tests.llm.texts import documents, prose, with_clashes
@@ -155,3 +150,17 @@ def test_the_digests_of_the_sample_documents(spark, data_root):
     sample, encode = f"{data_root}/sf0.001", library()
     rows = tuples(read_table(spark, sample, "documents"), "doc_id", "text")
     assert tuples(queries.token_round_trips(spark, sample)) == [digests(*row) for row in rows]
+
+
+def test_every_code_point_is_a_letter_digit_or_space_exactly_if_the_library_says_so():
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    settings = {"mergeable_ranks": {bytes([n]): n for n in range(256)}, "special_tokens": {}}
+    for kind in (r"\p{L}", r"\p{N}", r"\s"):
+        matched = tiktoken.Encoding("bytes", pat_str=kind, **settings).encode_ordinary(everything)
+        assert set(Splitter(kind).split(everything)) == set(bytes(matched).decode())
+
+
+def test_texts_with_letters_and_digits_that_are_newer_than_the_library(spark):
+    texts = ["\U000323b0's", "12\U00011de0'll 🙂", "a\u088f'd b \ua7ce."]
+    encoded = with_token_ids(documents(spark, list(enumerate(texts))), ranks_path())
+    assert tuples(encoded, "doc_id", "token_ids") == list(enumerate(map(library(), texts)))

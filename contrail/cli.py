@@ -18,6 +18,7 @@ from contrail.jobs.leg_history import legs_as_of, merge_leg_history
 from contrail.jobs.locations import Locations
 from contrail.jobs.retention import run_expiry
 from contrail.jobs.warehouse import Warehouse
+from contrail.operators.declarations import Declarations
 from contrail.plans.catalog import all_queries
 from contrail.quality.checks import Thresholds
 from contrail.quality.columns import column_drift
@@ -134,7 +135,8 @@ def _load_processed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish all processed snapshots, or one Parquet file or folder."""
     at = _locations(args)
     if args.dataset:
-        print(_lake(spark, args).publish_dataset(args.dataset, args.round_large_integers))
+        declared = Declarations(dict(args.rename), dict(args.type))
+        print(_lake(spark, args).publish_dataset(args.dataset, args.round_large_integers, declared))
     else:
         lake = at.lake, at.container
         _print_rows(load.load_processed(spark, at.processed, *lake, args.snapshot, _gate(args)))
@@ -258,6 +260,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.rpartition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"expected a name, = and a value, not {text}")
+    return name, value
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     names = "zones", "checks", "feed", "paths", "choice", "gate"
     groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
@@ -313,6 +322,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument(
         "--round-large-integers", action="store_true", help="where a column widens to double"
     )
+    for option, form in [("--rename", "OLD=NEW"), ("--type", "COLUMN=TYPE")]:
+        loading.add_argument(option, metavar=form, type=_pair, action="append", default=[])
     command(_inspect).add_argument("dataset", help="a Parquet file or folder")
     following = command(_changes, "zones")
     following.add_argument("kind", choices=["raw", "processed"])

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from contrail import naming, schemas
 from contrail.functions.times import snapshot_day, utc_date
 from contrail.operators.checksums import differing
+from contrail.operators.declarations import AS_STORED, Declarations
 from contrail.sources.files import FileSystem, join, literally
 from contrail.sources.literals import text_frame
 from contrail.sources.named import NamedSnapshots
@@ -204,7 +205,9 @@ class Lake:
         """Every version of every snapshot and dataset, with its `state` and `location`."""
         return self.raw.entries.versions().union(self._datasets.versions())
 
-    def publish_dataset(self, dataset: str, round_large_integers: bool = False) -> str:
+    def publish_dataset(
+        self, dataset: str, round_large_integers: bool = False, declared: Declarations = AS_STORED
+    ) -> str:
         """Publish any Parquet file or folder as `processed/<its name>`, and return its copy.
 
         The parts may differ in columns and types; see `read_dataset`. The rows are kept, the names
@@ -214,7 +217,7 @@ class Lake:
         name = FileSystem(self.spark, dataset).real_name(dataset)
         if name.startswith(("_", ".")):
             raise ValueError(f"readers would skip a dataset called {name}")
-        rows = read_dataset(self.spark, dataset, round_large_integers)
+        rows = read_dataset(self.spark, dataset, round_large_integers, declared)
         if not self._is_published(name, rows):
             with self._datasets.staging() as (staging, mark):
                 rows.write.parquet(join(staging, "entry", f"copy={mark}"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.operators.declarations import AS_STORED, Declarations
 from contrail.operators.widening import union_widened
 from contrail.sources.files import FileSystem, concurrently, literally
 from contrail.sources.footers import layout_at, layout_of
@@ -115,13 +116,16 @@ def dataset_parts(spark: SparkSession, location: str) -> Parts:
 
 
 def read_dataset(
-    spark: SparkSession, location: str, round_large_integers: bool = False
+    spark: SparkSession,
+    location: str,
+    round_large_integers: bool = False,
+    declared: Declarations = AS_STORED,
 ) -> DataFrame:
     """All rows and columns of a Parquet file, or of the parts anywhere below a folder.
 
-    Columns and types come from the parts themselves, as in `union_widened`. A subfolder called
-    `<name>=<value>` gives the parts in it a text column, unless they have one of that name.
-    Raises FileNotFoundError if there are no parts.
+    Columns and types that aren't `declared` come from the parts themselves, as in `union_widened`.
+    A subfolder called `<name>=<value>` gives the parts in it a text column, unless they have one of
+    that name. Raises FileNotFoundError if there are no parts.
     """
     parts = dataset_parts(spark, location)
     found = FileSystem(spark, location).matching(literally(location)).locations()
@@ -136,7 +140,8 @@ def read_dataset(
         values = (_partition_value(depth, key).alias(name) for key, name in absent.items())
         return rows.select("*", *values)
 
-    return union_widened(list(map(with_partitions, parts.scans())), round_large_integers)
+    tables = declared.apply([with_partitions(rows) for rows in parts.scans()])
+    return union_widened(tables, round_large_integers)
 
 
 def _groups(layouts: DataFrame) -> list[Row]:

@@ -100,29 +100,35 @@ class RunFinder:
 
     def _compare_suffix(self, period: int) -> None:
         """Open a run if the suffix is a new square, or note the word at which it could be one."""
-        size, needed = len(self.words), self._repeats_needed(period)
+        size = len(self.words)
         for smaller, start in self._open_starts.items():
             if not period % smaller and start <= size - period:
                 return
-        repeats = self._repeats(period, self._may_be_equal)
+        needed, block = self._repeats_needed(period), self._block_size(period)
+        if block > size - period or not self._may_be_equal(period, block):
+            return
+        repeats = self._repeats(period, self._may_be_equal, block)
         if repeats >= needed:
-            repeats = self._repeats(period, self._are_equal)
+            repeats = self._repeats(period, self._are_equal, 0)
         if repeats >= needed:
             self._open_starts[period] = size - period - repeats
-        elif repeats >= self._block_size(period):
+        elif repeats >= block:
             self._periods_due[size + needed - repeats].add(period)
 
-    def _repeats(self, period: int, equal: Callable[[int, int], bool]) -> int:
-        """How many of the last words are the same as those a period earlier."""
-        room = len(self.words) - period
+    def _repeats(self, period: int, equal: Callable[[int, int], bool], known: int) -> int:
+        """How many of the last words, at least `known`, are the same as those a period earlier."""
+        size = len(self.words)
 
         def differs(length: int) -> bool:
-            return length > room or not equal(period, length)
-
-        beyond = 1
-        while not differs(beyond):
-            beyond *= 4
-        return bisect_left(range(beyond), True, lo=beyond // 4 + 1, key=differs) - 1
+            return length > size - period or not equal(period, length)
+
+        # Two runs of the same words mostly part where the later one starts.
+        for start in self._open_starts.values():
+            if size - start >= known and differs(size - start + 1) and not differs(size - start):
+                return size - start
+        while not differs(beyond := 2 * known + 1):
+            known = beyond
+        return bisect_left(range(beyond), True, lo=known + 1, key=differs) - 1
 
     def _are_equal(self, period: int, length: int) -> bool:
         return self.words[-length:] == self.words[-length - period : -period]

@@ -80,6 +80,14 @@ def test_the_runs_are_right_after_every_word():
         assert finder.runs() == all_runs(words[:size], 6)
 
 
+def test_long_runs_of_the_same_words_with_breaks_between_them():
+    rng = random.Random(2)
+    for unit in [["a"], ["a", "b"], ["a", "b", "a"]] * 10:
+        lengths = rng.choices([rng.randint(20, 120) for _ in range(2)], k=5)
+        words = [word for length in lengths for word in [*unit * length, "stop"]]
+        assert find_runs(words, 12) == all_runs(words)
+
+
 def test_colliding_hashes_and_frequent_sweeps_change_nothing(monkeypatch):
     for name, value in {"_MODULUS": 2, "_LONGEST_READ": 1, "_SWEEP_WORDS": 2}.items():
         monkeypatch.setattr(periodic_runs, name, value)

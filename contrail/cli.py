@@ -73,7 +73,11 @@ def _print_statuses(outcome: transform.Outcome) -> None:
 def _gate(args: argparse.Namespace) -> load.Gate | None:
     if args.hold_back == "nothing":
         return None
-    return load.Gate(_locations(args).reports, allow_unchecked=args.hold_back == "failed")
+    return load.Gate(
+        _locations(args).reports,
+        allow_unchecked=args.hold_back == "failed",
+        allow_stale=args.hold_back != "stale",
+    )
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
@@ -122,7 +126,8 @@ def _index_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the stored snapshots, raw and processed, that were checked and did not fail."""
-    _print_rows(load.run_gated_load(spark, _locations(args), args.snapshot))
+    allow_stale = args.hold_back != "stale"
+    _print_rows(load.run_gated_load(spark, _locations(args), args.snapshot, allow_stale))
 
 
 def _load_raw(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -284,9 +289,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups["choice"].add_argument("--snapshot", nargs="*", help="just these snapshots")
     groups["gate"].add_argument(
         "--hold-back",
-        choices=["nothing", "failed", "unchecked"],
+        choices=["nothing", "failed", "unchecked", "stale"],
         default="failed",
-        help="by the stored quality reports; unchecked includes failed",
+        help="by the stored quality reports; each choice includes those before it",
     )
     return groups
 
@@ -315,7 +320,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_report, "zones", "checks", "choice")
     command(_index_reports, "zones")
-    command(_load, "zones", "choice")
+    command(_load, "zones", "choice").add_argument(
+        "--hold-back",
+        choices=["unchecked", "stale"],
+        default="unchecked",
+        help="stale adds the snapshots that changed after their last check",
+    )
     command(_load_raw, "zones", "choice", "gate")
     loading = command(_load_processed, "zones", "choice", "gate")
     loading.add_argument("--dataset")

@@ -7,6 +7,7 @@ What the lake already has of a snapshot that is held back stays there.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -26,27 +27,39 @@ log = logging.getLogger(__name__)
 PUBLISHED = "published"
 BLOCKED = "blocked"
 UNCHECKED = "unchecked"
+STALE = "stale"
 
 
 @dataclass(frozen=True)
 class Gate:
-    """Decides from the newest of the quality `reports` in a folder, without reading any rows."""
+    """Decides from the newest of the quality `reports` in a folder, without reading any rows.
+
+    A report is stale if a file of its snapshot is newer, by the storage's clock, because it may not
+    have seen those rows. Copying a zone without its times makes all reports stale.
+    """
 
     reports: str
     allow_unchecked: bool = False
+    allow_stale: bool = True
 
-    def decide(self, chosen: Selection) -> DataFrame:
-        """A FAIL is blocked, and a WARN is published whole."""
+    def decide(self, chosen: Selection, sources: Sequence[Snapshots]) -> DataFrame:
+        """A FAIL is blocked, and a WARN is published whole. The `sources` hold the files."""
         newest = Reports(chosen.spark, self.reports).current()
+        judged, is_stale = chosen.table.join(newest, "snapshot_id", "left"), F.lit(False)
+        if not self.allow_stale:
+            changes = reduce(DataFrame.union, (source.last_changes(chosen) for source in sources))
+            last = changes.groupBy("snapshot_id").agg(F.max("changed_at").alias("changed_at"))
+            judged = judged.join(last, "snapshot_id", "left")
+            is_stale = F.col("changed_at") > F.col("timestamp").cast("timestamp")
         has_failed = F.col("status") == FAIL
         is_unchecked = F.isnull("status") & F.lit(not self.allow_unchecked)
         shortfall = F.format_string(
             "%d usable rows where %d are needed", "row_count", "thresholds.min_rows"
         )
-        decision = F.when(has_failed, BLOCKED).when(is_unchecked, UNCHECKED).otherwise(PUBLISHED)
+        decision = F.when(has_failed, BLOCKED).when(is_unchecked, UNCHECKED).when(is_stale, STALE)
         reason = F.when(has_failed, shortfall).when(is_unchecked, "no quality report")
-        judged = chosen.table.join(newest, "snapshot_id", "left")
-        verdict = decision.alias("decision"), reason.alias("reason")
+        reason = reason.when(is_stale, "changed after its last check")
+        verdict = decision.otherwise(PUBLISHED).alias("decision"), reason.alias("reason")
         return settled(judged.select("snapshot_id", *verdict))
 
 
@@ -86,18 +99,22 @@ def load_processed(
 
 
 def run_gated_load(
-    spark: SparkSession, locations: Locations, snapshots: Chosen | None = None
+    spark: SparkSession,
+    locations: Locations,
+    snapshots: Chosen | None = None,
+    allow_stale: bool = True,
 ) -> DataFrame:
     """Publish the raw and the processed rows of all stored snapshots, or of the chosen ones.
 
     Both are held back if a snapshot's newest report is a FAIL, or if it has never been checked.
+    Without `allow_stale`, they also are if either zone got files of it after that report.
     """
     lake = Lake(spark, locations.lake, locations.container)
     sources = {
         lake.raw: open_raw(spark, locations.raw),
         lake.processed: processed_zone(spark, locations.processed),
     }
-    return _load(_routes(sources, snapshots), Gate(locations.reports))
+    return _load(_routes(sources, snapshots), Gate(locations.reports, allow_stale=allow_stale))
 
 
 Routes = dict[PublishedSnapshots, tuple[Snapshots, Selection]]
@@ -126,7 +143,7 @@ def _load(routes: Routes, gate: Gate | None) -> DataFrame:
         verdict = {"decision": F.lit(PUBLISHED), "reason": F.lit(None).cast("string")}
         decisions = cleared.table.withColumns(verdict)
     else:
-        decisions = gate.decide(cleared)
+        decisions = gate.decide(cleared, [source for source, _ in routes.values()])
         cleared = Selection(decisions.where(F.col("decision") == PUBLISHED))
         if held_back := Selection(decisions.where(F.col("decision") != PUBLISHED)):
             log.warning("held back from the lake: %s", held_back)

@@ -25,7 +25,7 @@ def differing(first: DataFrame, second: DataFrame, keys: Sequence[str] = ()) ->
 
 
 def signatures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, a `signature` of its rows that can be stored: their number and sum of hashes."""
+    """For each key, a `signature` of its rows: their number and the sum of their hashes."""
     signature = F.concat_ws(":", F.count("*"), F.sum("checksum")).alias("signature")
     return _hashed(rows, keys).groupBy(*keys).agg(signature)
 

@@ -1,7 +1,7 @@
 """Settling by declaration what the parts of a dataset can't settle among themselves.
 
 No type holds both a number and its text, and nothing says that two names mean one column. The owner
-can declare that. Each part is converted as it is scanned, and a value that would change is an error.
+can declare that. Each part is converted as it is read, and a value that would change is an error.
 """
 
 from collections.abc import Mapping, Sequence

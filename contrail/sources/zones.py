@@ -12,6 +12,7 @@ from contrail.operators.checksums import signatures
 from contrail.sources.files import FileSystem
 from contrail.sources.literals import empty_frame
 from contrail.sources.named import NamedSnapshots
+from contrail.sources.parts import dataset_parts
 from contrail.sources.scratch import releasing_steps
 from contrail.sources.selection import Chosen, Selection
 
@@ -61,9 +62,12 @@ class Zone:
     def signatures(self, snapshots: Chosen) -> DataFrame:
         """A `signature` for each chosen snapshot with files, from their names, sizes and times."""
         chosen = Selection.of(self.spark, snapshots)
-        files = self._partitions.files(chosen)
-        files = files.union(self._named.files(chosen)) if self._named else files
-        return chosen.rows_of(signatures(files, ["snapshot_id"]))
+        return chosen.rows_of(signatures(self._files(chosen), ["snapshot_id"]))
+
+    def last_changes(self, chosen: Selection) -> DataFrame:
+        """For each chosen snapshot with files, the time `changed_at` of the newest."""
+        newest = F.max("changed_at").alias("changed_at")
+        return chosen.rows_of(self._files(chosen).groupBy("snapshot_id").agg(newest))
 
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the zone is missing or has no snapshot."""
@@ -109,6 +113,10 @@ class Zone:
                 rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
             self._writer(by_snapshot(rows)).mode("append").save()
 
+    def _files(self, chosen: Selection) -> DataFrame:
+        files = self._partitions.files(chosen)
+        return files.union(self._named.files(chosen)) if self._named else files
+
     def _selection(self, snapshots: Chosen | None) -> Selection | None:
         return None if snapshots is None else Selection.of(self.spark, snapshots)
 
@@ -139,6 +147,12 @@ class FlatTable:
         """A `signature` for each chosen snapshot. They share their files, so the rows are read."""
         return signatures(self.read(snapshots), ["snapshot_id"])
 
+    def last_changes(self, chosen: Selection) -> DataFrame:
+        """Each chosen snapshot with the time `changed_at` of the newest file, which may hold it."""
+        files = dataset_parts(self.spark, self.folder).files
+        (newest,) = files.agg(F.unix_micros(F.max("modificationTime"))).first()
+        return chosen.table.withColumn("changed_at", F.timestamp_micros(F.lit(newest)))
+
     def latest_id(self) -> str:
         """The newest id. Raises FileNotFoundError if the table has no rows."""
         return _required(self._rows.agg(F.max("snapshot_id")).first()[0], self.folder)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from contrail import schemas
 from contrail.jobs.check import run_quality_reports
 from contrail.jobs.load import Gate, load_processed, load_raw, run_gated_load
 from contrail.jobs.transform import process_snapshots
@@ -18,7 +19,9 @@ from tests.rows import (
     file_contents,
     rows_per_snapshot,
     snapshots,
+    state,
     tuples,
+    write_file,
 )
 
 ABSENT = "20300101_000000"
@@ -92,3 +95,28 @@ def test_a_snapshot_that_is_not_stored_leaves_the_lake_as_it_was(spark, stored):
         with pytest.raises(ValueError, match="not a snapshot id"):
             load(["../elsewhere"])
     assert file_contents(stored.lake) == before
+
+
+def test_rows_that_came_after_the_check_can_be_held_back(spark, stored, either_plan):
+    check(spark, stored, [FIRST, SECOND])
+    raw_zone(spark, stored.raw).replace(snapshots(spark, second=4))
+    assert tuples(run_gated_load(spark, stored, allow_stale=False)) == [
+        (FIRST, "published", None),
+        (SECOND, "stale", "changed after its last check"),
+        (THIRD, "unchecked", "no quality report"),
+    ]
+    assert in_lake(spark, stored) == [{FIRST: 1}] * 2
+
+    check(spark, stored, [SECOND])
+    strict = Gate(stored.reports, allow_stale=False)
+    load_raw(spark, stored.raw, stored.lake, snapshots=[SECOND], gate=strict)
+    assert in_lake(spark, stored)[0] == {FIRST: 1, SECOND: 4}
+
+
+def test_any_new_file_of_a_flat_table_makes_its_reports_stale(spark, zones, tmp_path):
+    table, strict = tmp_path / "states.parquet", Gate(zones.reports, allow_stale=False)
+    write_file(table / "a.parquet", [state(state_pos=0)], schemas.RAW_STATES)
+    run_quality_reports(spark, str(table), zones.reports)
+    for decision in ("published", "stale"):
+        assert load_raw(spark, str(table), zones.lake, gate=strict).first().decision == decision
+        write_file(table / "b.parquet", [state(state_pos=1)], schemas.RAW_STATES)

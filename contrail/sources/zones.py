@@ -81,9 +81,8 @@ class Zone:
             scan = reader.parquet(self._partitions.pattern(chosen))
             scan = scan if chosen is None or chosen.few else chosen.rows_of(scan)
             scans.append(scan.select(self.schema.fieldNames()))
-        if self._named and (named := self._named.stored(chosen)):
-            if visible := named - self._partitions.stored(named):
-                scans.append(self._named.read_conformed(visible, self.schema))
+        if inherited := self._inherited(chosen):
+            scans.append(self._named.read_conformed(inherited, self.schema))
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, self.schema)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
@@ -101,18 +100,38 @@ class Zone:
                 self._named.withdraw(chosen)
             self._partitions.withdraw(chosen)
 
+    def adopt(self, snapshots: Chosen | None = None) -> Selection:
+        """Write the chosen snapshots that lie here under their own name as partitions.
+
+        They read the same afterwards, but in one scan with all others and without a look at any
+        footer. Each partition appears whole and hides the old entry, which stays as it is, so a run
+        that stops is finished by the next. An entry without rows gets none. Returns those that did.
+        """
+        if not (inherited := self._inherited(self._selection(snapshots))):
+            return inherited
+        self.replace(by_snapshot(self._named.read_conformed(inherited, self.schema)))
+        return self._partitions.stored(inherited)
+
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet stored in their snapshot.
 
         Only the key columns of the snapshots concerned are read. Calling it again with the same
-        rows, even after a write that broke off, adds nothing twice.
+        rows, even after a write that broke off, adds nothing twice. A snapshot that lies here under
+        its own name is adopted first, because the new rows' partition would hide its others.
         """
         with releasing_steps(self.spark):
             if self._partitions.may_hold() or (self._named and self._named.may_hold()):
-                stored = self.read(rows).select(F.struct(*key).alias("stored_key"))
+                self.adopt(touched := Selection.of(self.spark, rows))
+                stored = self.read(touched).select(F.struct(*key).alias("stored_key"))
                 rows = rows.join(stored, F.struct(*key) == F.col("stored_key"), "left_anti")
             self._writer(by_snapshot(rows)).mode("append").save()
 
+    def _inherited(self, chosen: Selection | None) -> Selection:
+        """The chosen snapshots that have an entry under their own name and no partition."""
+        if self._named and (named := self._named.stored(chosen)):
+            return named - self._partitions.stored(named)
+        return Selection.of(self.spark, [])
+
     def _files(self, chosen: Selection) -> DataFrame:
         files = self._partitions.files(chosen)
         return files.union(self._named.files(chosen)) if self._named else files

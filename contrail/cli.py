@@ -31,7 +31,7 @@ from contrail.sources.parts import read_dataset
 from contrail.sources.reports import Reports
 from contrail.sources.selection import each_row, settled
 from contrail.sources.tables import read_responses
-from contrail.sources.zones import open_raw
+from contrail.sources.zones import open_raw, processed_zone, raw_zone
 from contrail.streaming import legs, monitors, zones
 from contrail.streaming.runner import read_raw_stream, read_stream
 
@@ -92,6 +92,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_rows(polls.selectExpr("snapshot_id", "if(states > 0, 'written', 'empty') as result"))
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the snapshots that older tools left in the zones as partitions, and count them."""
+    at = _locations(args)
+    stores = {"raw": raw_zone(spark, at.raw), "processed": processed_zone(spark, at.processed)}
+    for name, zone in stores.items():
+        print(name, len(zone.adopt(args.snapshot)))
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, check and publish the latest raw snapshot."""
     at = _locations(args)
@@ -141,7 +149,8 @@ def _load_processed(spark: SparkSession, args: argparse.Namespace) -> None:
     at = _locations(args)
     if args.dataset:
         declared = Declarations(dict(args.rename), dict(args.type))
-        print(_lake(spark, args).publish_dataset(args.dataset, args.round_large_integers, declared))
+        options = args.round_large_integers, declared, args.partition_by
+        print(_lake(spark, args).publish_dataset(args.dataset, *options))
     else:
         lake = at.lake, at.container
         _print_rows(load.load_processed(spark, at.processed, *lake, args.snapshot, _gate(args)))
@@ -161,7 +170,21 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
     """List every version in the lake, with its state and the folder of its copy."""
-    _print_rows(_lake(spark, args).versions(), "name", "version", "state", "location")
+    lake = _lake(spark, args)
+    versions = lake.current_at(args.as_of) if args.as_of else lake.versions()
+    _print_rows(versions, "name", "version", "state", "location")
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List when the lake was changed, and by which operation."""
+    utc = "timestamp_ntz '1970-01-01 00:00:00' + unix_micros(committed_at) * interval 1 microsecond"
+    instant = f"replace(string({utc}), ' ', 'T') as instant"
+    _print_rows(_lake(spark, args).commits().selectExpr(instant, "folder", "operation"))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the whole lake read as it did at an instant."""
+    _lake(spark, args).restore(args.instant)
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -311,6 +334,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extracting = command(_extract, "zones", "feed")
     extracting.add_argument("--on-empty", choices=["skip", "raise"], default="skip")
+    command(_adopt, "zones", "choice")
     command(_transform, "zones", "checks").add_argument("--snapshot", help="instead of the latest")
     backfilling = command(_backfill, "zones", "checks")
     backfilling.add_argument("--first-day", type=date.fromisoformat)
@@ -334,11 +358,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     for option, form in [("--rename", "OLD=NEW"), ("--type", "COLUMN=TYPE")]:
         loading.add_argument(option, metavar=form, type=_pair, action="append", default=[])
+    loading.add_argument("--partition-by", metavar="COLUMN", nargs="+", default=[])
     command(_inspect).add_argument("dataset", help="a Parquet file or folder")
     following = command(_changes, "zones")
     following.add_argument("kind", choices=["raw", "processed"])
     following.add_argument("--output", required=True, help="the feed's folder")
-    command(_versions, "zones")
+    instant = {"type": datetime.fromisoformat, "help": "UTC unless it has an offset"}
+    command(_versions, "zones").add_argument("--as-of", **instant)
+    command(_log, "zones")
+    command(_restore, "zones").add_argument("--instant", required=True, **instant)
     rolling = command(_rollback, "zones")
     rolling.add_argument("kind", choices=["raw", "processed", "dataset"])
     rolling.add_argument("entry", nargs="+", help="snapshot ids, or names of datasets")
@@ -357,9 +385,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_resample, "paths").add_argument("--interval", type=int, default=300, help="in seconds")
     command(_warehouse, "paths").add_argument("--snapshot", nargs="+", help="instead of all")
     command(_leg_history, "paths")
-    command(_legs_as_of, "paths").add_argument(
-        "--instant", required=True, type=datetime.fromisoformat, help="UTC unless it has an offset"
-    )
+    command(_legs_as_of, "paths").add_argument("--instant", required=True, **instant)
     streaming = command(_stream, "zones")
     streaming.add_argument("job", choices=["extract", "transform", "legs", *_MONITORS])
     streaming.add_argument("--input", help="where the files land; by default the raw zone")

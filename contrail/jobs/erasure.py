@@ -232,7 +232,9 @@ def _files_to_rewrite(census: DataFrame, store: _Store) -> Iterable[Row]:
 
 def _emptied(plan: DataFrame, census: DataFrame) -> DataFrame:
     """The `store` and `snapshot_id` wherever a snapshot's own entry lost rows and has none left."""
-    own_entry = F.concat(F.lit(_BEFORE_ID), "snapshot_id")
+    # In the lake, a folder `snapshot_id=<id>` is a partition of some dataset.
+    before_id = F.when(F.col("store").startswith("lake"), RAW_PREFIX).otherwise(_BEFORE_ID)
+    own_entry = F.concat(before_id, "snapshot_id")
     is_id = F.col("snapshot_id").rlike(rf"\A{SNAPSHOT_ID_PATTERN}\z")
     counts = F.col("is_current") & F.when(is_id, F.rlike("file", own_entry))
     left = census.where(counts & (F.col("rows") > F.col("listed_rows")))

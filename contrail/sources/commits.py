@@ -1,15 +1,19 @@
 """Numbered commit files. Creating the next one is what makes a change to a table visible."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import datetime, timedelta, timezone
 from itertools import count
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.sources.files import FileSystem, join
+from contrail.sources.files import FileSystem, join, literally
+from contrail.sources.literals import empty_frame
 
 _ATTEMPTS = 5
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def until_committed(attempt: Callable[[], None]) -> None:
@@ -21,9 +25,13 @@ def until_committed(attempt: Callable[[], None]) -> None:
 
 
 class Commits:
-    """A folder of JSON objects, numbered by their `version` from 1. It is never listed."""
+    """A folder of JSON objects, numbered by their `version` from 1. Only `table` lists it.
+
+    Each has the epoch microsecond `committed_at`, which rises even if the writers' clocks disagree.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
         self._fs = FileSystem(spark, folder)
 
@@ -34,13 +42,47 @@ class Commits:
             return not self._fs.exists(join(self._folder, _name(version)))
 
         beyond = next(2**power for power in count() if is_missing(2**power))
-        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        return self._fs.read_json(join(self._folder, _name(version))) if version else {"version": 0}
+        first_missing = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing)
+        return self._read(first_missing - 1)
+
+    def as_of(self, instant: datetime) -> dict:
+        """What `last` gave at an instant, which is UTC unless it has an offset.
+
+        Raises ValueError if that is among early commits that were stored without their time.
+        """
+
+        def time_of(version: int) -> float:
+            return self._read(version).get("committed_at", -float("inf"))
+
+        versions = range(1, self.last()["version"] + 1)
+        commit = self._read(bisect_right(versions, _microseconds(instant), key=time_of))
+        if commit["version"] and "committed_at" not in commit:
+            raise ValueError(f"the commits in {self._folder} have no times as early as {instant}")
+        return commit
 
-    def add(self, previous: dict, content: dict) -> None:
+    def table(self, columns: str) -> DataFrame:
+        """Each commit's `version` and `committed_at`, and the `columns` that a DDL text names."""
+        schema = f"version long, committed_at long, {columns}"
+        if self._fs.exists(join(self._folder, _name(1))):
+            rows = self._spark.read.json(join(literally(self._folder), "[0-9]*.json"), schema)
+        else:
+            rows = empty_frame(self._spark, schema)
+        return rows.withColumn("committed_at", F.timestamp_micros("committed_at"))
+
+    def add(self, previous: dict, content: dict) -> dict:
         """Commit the successor of `previous`. Raises FileExistsError if another writer has."""
-        version = previous["version"] + 1
-        self._fs.create_json(self._folder, _name(version), content | {"version": version})
+        now = max(_microseconds(datetime.now(timezone.utc)), previous.get("committed_at", 0) + 1)
+        commit = content | {"version": previous["version"] + 1, "committed_at": now}
+        self._fs.create_json(self._folder, _name(commit["version"]), commit)
+        return commit
+
+    def _read(self, version: int) -> dict:
+        return self._fs.read_json(join(self._folder, _name(version))) if version else {"version": 0}
+
+
+def _microseconds(instant: datetime) -> int:
+    aware = instant.replace(tzinfo=instant.tzinfo or timezone.utc)
+    return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
 def _name(version: int) -> str:

@@ -2,8 +2,8 @@
 
 import logging
 import os
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,9 +15,10 @@ from contrail import naming, schemas
 from contrail.functions.times import snapshot_day, utc_date
 from contrail.operators.checksums import differing
 from contrail.operators.declarations import AS_STORED, Declarations
-from contrail.sources.files import FileSystem, join, literally
+from contrail.sources.files import FileSystem, join
 from contrail.sources.literals import text_frame
 from contrail.sources.named import NamedSnapshots
+from contrail.sources.partitioned import PartitionedTable
 from contrail.sources.parts import read_dataset
 from contrail.sources.selection import Chosen, Selection, settled
 from contrail.sources.versions import (
@@ -26,6 +27,7 @@ from contrail.sources.versions import (
     VersionedFolder,
     VersionUnavailable,
     require_stored,
+    require_unexpired,
 )
 
 CONTAINER_VARIABLE = "CONTRAIL_LAKE_CONTAINER"
@@ -34,6 +36,8 @@ PROCESSED_FOLDER = "processed"
 MANIFESTS = "_manifests"
 
 _READ_ERRORS = PySparkException, Py4JJavaError
+# The lake names its own folders by `copy`, and an erasure finds addresses only inside files.
+_NO_PARTITIONS = {"copy", "icao24"}
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +54,7 @@ class PublishedSnapshots:
 
     def versions(self, snapshots: Chosen | None = None) -> DataFrame:
         """Each version of the chosen snapshots, or of all, with its `snapshot_id` and `state`."""
-        found = self.entries.versions().withColumn("snapshot_id", self._id_in_name())
-        found = found.where(F.isnotnull("snapshot_id"))
-        return found if snapshots is None else Selection.of(self.spark, snapshots).rows_of(found)
+        return self._of_snapshots(self.entries.versions(), snapshots)
 
     def stored(self, snapshots: Chosen | None = None) -> Selection:
         """Those of the chosen snapshots, or of all, that have a current version."""
@@ -83,6 +85,16 @@ class PublishedSnapshots:
             raise VersionUnavailable(f"version {gone.version} of {gone.snapshot_id} is not stored")
         return self._read(copies, Selection(wanted)).drop("copy")
 
+    def read_as_of(self, instant: datetime, snapshots: Chosen | None = None) -> DataFrame:
+        """What `read` gave at an instant, less any rows that were erased since.
+
+        Raises VersionUnavailable if one of the copies that it needs has expired.
+        """
+        chosen = None if snapshots is None else Selection.of(self.spark, snapshots)
+        copies = self._of_snapshots(self.entries.current_at(instant), chosen)
+        require_unexpired(copies)
+        return self._read(copies, chosen).drop("copy")
+
     def read_history(self) -> DataFrame:
         """The rows of every copy that has not expired, with its `version`."""
         copies = self.versions().where(F.col("state") != EXPIRED)
@@ -136,6 +148,11 @@ class PublishedSnapshots:
         day = F.coalesce(snapshot_day(self._id_in_name()), utc_date("changed_at"))
         return self.entries.expire(day < before.isoformat())
 
+    def _of_snapshots(self, versions: DataFrame, snapshots: Chosen | None) -> DataFrame:
+        found = versions.withColumn("snapshot_id", self._id_in_name())
+        found = found.where(F.isnotnull("snapshot_id"))
+        return found if snapshots is None else Selection.of(self.spark, snapshots).rows_of(found)
+
     def _current(self, snapshots: Chosen | None) -> DataFrame:
         return self.versions(snapshots).where(F.col("state") == CURRENT)
 
@@ -205,29 +222,61 @@ class Lake:
         """Every version of every snapshot and dataset, with its `state` and `location`."""
         return self.raw.entries.versions().union(self._datasets.versions())
 
+    def commits(self) -> DataFrame:
+        """Each `commit` to the raw or processed `folder`, with its `operation` and its time."""
+        raw, processed = (entries.commits() for entries in self.folders)
+        return raw.withColumn("folder", F.lit("raw")).union(
+            processed.withColumn("folder", F.lit(PROCESSED_FOLDER))
+        )
+
+    def current_at(self, instant: datetime) -> DataFrame:
+        """Those of the `versions` that were current at an instant, with their `state` of today."""
+        return self.raw.entries.current_at(instant).union(self._datasets.current_at(instant))
+
+    def restore(self, instant: datetime) -> None:
+        """Undo all publications, withdrawals and rollbacks since an instant, without moving a row.
+
+        What was published since is retained, so a restore can be undone by another. If a copy of
+        that time has expired, VersionUnavailable is raised and nothing changes. The raw and the
+        processed folder are each switched in one step; after a stop between the two, call it again.
+        """
+        require_unexpired(self.current_at(instant))
+        for entries in self.folders:
+            entries.restore(instant)
+
     def publish_dataset(
-        self, dataset: str, round_large_integers: bool = False, declared: Declarations = AS_STORED
+        self,
+        dataset: str,
+        round_large_integers: bool = False,
+        declared: Declarations = AS_STORED,
+        partition_by: Sequence[str] = (),
     ) -> str:
         """Publish any Parquet file or folder as `processed/<its name>`, and return its copy.
 
         The parts may differ in columns and types; see `read_dataset`. The rows are kept, the names
         of the files are not. If the current copy holds the same rows, nothing is written. If the
         dataset can't be read or written whole, that is an error, and the current copy stays.
+
+        `partition_by` lays the copy out in folders by the values of some columns, so that readers
+        who filter on them skip the rest. The same rows in other partitions are a new version.
         """
+        if reserved := _NO_PARTITIONS.intersection(map(str.lower, partition_by)):
+            raise ValueError(f"a dataset in the lake can't be partitioned by {min(reserved)}")
         name = FileSystem(self.spark, dataset).real_name(dataset)
         if name.startswith(("_", ".")):
             raise ValueError(f"readers would skip a dataset called {name}")
         rows = read_dataset(self.spark, dataset, round_large_integers, declared)
-        if not self._is_published(name, rows):
+        if not self._is_published(name, rows, partition_by):
             with self._datasets.staging() as (staging, mark):
-                rows.write.parquet(join(staging, "entry", f"copy={mark}"))
+                copy = PartitionedTable(self.spark, join(staging, "entry", f"copy={mark}"))
+                copy.write(rows, partition_by)
                 self._datasets.place([(join(staging, "entry"), name, mark)])
             self._datasets.publish(self._named(name).withColumn("copy", F.lit(mark)))
         return self._copy_of(name, None)
 
     def read_dataset(self, name: str, version: int | None = None) -> DataFrame:
         """The current copy of a published dataset, or a retained `version` of it."""
-        return self.spark.read.parquet(literally(self._copy_of(name, version)))
+        return PartitionedTable(self.spark, self._copy_of(name, version)).read()
 
     def roll_back_dataset(self, name: str, version: int | None = None) -> None:
         """Make a retained `version` of a dataset current, by default the one before."""
@@ -245,9 +294,12 @@ class Lake:
             raise FileNotFoundError(f"{name} is not published in {self._datasets.folder}")
         return copy.location
 
-    def _is_published(self, name: str, rows: DataFrame) -> bool:
+    def _is_published(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> bool:
         try:
-            current = self.read_dataset(name)
+            copy = PartitionedTable(self.spark, self._copy_of(name, None))
+            if copy.partition_columns() != list(partition_by):
+                return False
+            current = copy.read()
             return current.dtypes == rows.dtypes and differing(rows, current).isEmpty()
         except (FileNotFoundError, *_READ_ERRORS):
             return False

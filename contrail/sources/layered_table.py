@@ -8,6 +8,7 @@ keeps the state that it started with.
 
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,19 @@ class LayeredTable:
 
     `merge` reduces any rows to one for each key, with the same result however they are grouped into
     layers. The rows of one layer must already have distinct keys.
+
+    `as_of` opens the state of an earlier instant, which can be read as long as its layers are kept.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merge: Merge):
+    def __init__(
+        self, spark: SparkSession, folder: str, merge: Merge, as_of: datetime | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self._merge = merge
         self._fs = FileSystem(spark, folder)
         self._commits = Commits(spark, join(folder, "_commits"))
-        self._state = self._commits.last()
+        self._state = self._commits.last() if as_of is None else self._commits.as_of(as_of)
         if not self.version:
             self._state |= {"layers": [], "schema": None, "notes": {}}
         elif "layers" not in self._state:
@@ -87,8 +92,12 @@ class LayeredTable:
             if (alike := _alike_at_end(layers)) >= _LAYERS_TO_MERGE:
                 layers[-alike:] = [self._write(self._merged(state, layers[-alike:]))]
             state["layers"] = layers
-        self._commits.add(self._state, state)
-        self._state = state | {"version": self.version + 1}
+        self._state = self._commits.add(self._state, state)
+
+    def commits(self, notes: str) -> DataFrame:
+        """Each commit's `version` and `committed_at`, and the `notes` that a DDL text names."""
+        commits = self._commits.table(f"notes struct<{notes}>")
+        return commits.select("version", "committed_at", "notes.*")
 
     def unused_layers(self) -> list[str]:
         """The folders that this state doesn't read. The owner may delete them between runs."""

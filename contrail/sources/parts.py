@@ -21,7 +21,7 @@ from contrail.sources.scratch import materialize
 
 # Spark itself skips markers, checksums and folders whose names start with "_" or ".".
 _PARTS_ONLY = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # For a larger file, a task that reads only its footer costs less than fetching it with others.
 _MAX_FETCHED_BYTES = 16 << 20
 
@@ -164,4 +164,4 @@ def _partition_value(depth: int, key: str) -> Column:
     value = F.get(F.filter(_partition_folders(depth), lambda folder: folder[0] == key), 0)[1]
     name = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
     text = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-    return F.when(value != _NULL_PARTITION, text)
+    return F.when(value != NULL_PARTITION, text)

@@ -1,14 +1,15 @@
 """A folder whose entries have versions, and the manifest that says which of them are current.
 
 Each version is a copy in `<folder>/<name>/copy=<label>`. A copy is put in place before the manifest
-names it, and is never moved. Publishing, withdrawing, rolling back and expiring each commit the
-manifest once, for however many entries. So a reader gets all the old copies or all the new ones,
-wherever a writer stops, and a reader that has begun is not disturbed by a later publication.
+names it, and is never moved. Publishing, withdrawing, rolling back, restoring and expiring each
+commit the manifest once, for however many entries. So a reader gets all the old copies or all the
+new ones, wherever a writer stops, and one that has begun is not disturbed by a later publication.
+The manifest's earlier states stay readable, and tell what was current at any instant.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ RETAINED = "retained"
 EXPIRED = "expired"
 
 _COPY = "copy="
+_KEY = ["name", "version"]
 
 
 class VersionUnavailable(ValueError):
@@ -61,6 +63,14 @@ class VersionedFolder:
         location = F.concat(start, "name", F.lit(f"/{_COPY}"), "copy")
         return self._rows(self._manifest()).drop("commit").withColumn("location", location)
 
+    def commits(self) -> DataFrame:
+        """The number of each `commit` of the manifest, its time, and its `operation`."""
+        return self._manifest().commits("operation string").withColumnRenamed("version", "commit")
+
+    def current_at(self, instant: datetime) -> DataFrame:
+        """Those of the `versions` that were current at an instant, with their `state` of today."""
+        return self.versions().join(self._keys_at(instant), _KEY, "semi")
+
     def read(self, copies: DataFrame, schema: StructType, names: str = "*") -> DataFrame:
         """The rows of some `versions`, with the label of their `copy`.
 
@@ -116,11 +126,11 @@ class VersionedFolder:
             )
             return _retired(manifest, placed).unionByName(added, allowMissingColumns=True)
 
-        self._commit(change, may_be_empty=False)
+        self._commit("publish", change, may_be_empty=False)
 
     def withdraw(self, names: DataFrame) -> None:
         """Leave each `name` without a current version. Its copy is retained."""
-        self._commit(lambda manifest: _retired(manifest, names))
+        self._commit("withdraw", lambda manifest: _retired(manifest, names))
 
     def roll_back(self, names: DataFrame, version: int | None = None) -> None:
         """Make a retained version of each `name` current again. No rows are read or written.
@@ -139,7 +149,22 @@ class VersionedFolder:
             state = F.when(F.col("is_wanted"), CURRENT).otherwise(RETAINED)
             return own.where(F.col("is_wanted") != is_current).withColumn("state", state)
 
-        self._commit(change)
+        self._commit("rollback", change)
+
+    def restore(self, instant: datetime) -> None:
+        """Make just those versions current that were at an instant. No rows are read or written.
+
+        Raises VersionUnavailable, and changes nothing, if one of them has expired.
+        """
+        wanted = self._keys_at(instant).withColumn("is_wanted", F.lit(True))
+
+        def change(manifest: DataFrame) -> DataFrame:
+            marked, is_wanted = manifest.join(wanted, _KEY, "left"), F.isnotnull("is_wanted")
+            moved = settled(marked.where(is_wanted != (F.col("state") == CURRENT)))
+            require_unexpired(moved)
+            return moved.withColumn("state", F.when(is_wanted, CURRENT).otherwise(RETAINED))
+
+        self._commit("restore", change)
 
     def expire(self, is_due: Column) -> DataFrame:
         """Give up the retained copies that are due, and return the `location` of all that remain.
@@ -153,7 +178,7 @@ class VersionedFolder:
             due = manifest.where((F.col("state") == RETAINED) & is_due)
             return due.withColumn("state", F.lit(EXPIRED))
 
-        self._commit(change)
+        self._commit("expire", change)
         expired = self.versions().where(F.col("state") == EXPIRED)
         remaining = (copy.location for copy in each_row(self.in_storage(expired)))
         concurrently(self._fs.remove_if_own, remaining)
@@ -174,21 +199,25 @@ class VersionedFolder:
         found = self._fs.matching(pattern)
         return listing(self.spark, found).withColumn("copy", label_in("location"))
 
-    def _manifest(self) -> LayeredTable:
-        merge = newest_by(["name", "version"], "commit")
-        return LayeredTable(self.spark, self._manifest_folder, merge)
+    def _manifest(self, as_of: datetime | None = None) -> LayeredTable:
+        return LayeredTable(self.spark, self._manifest_folder, newest_by(_KEY, "commit"), as_of)
+
+    def _keys_at(self, instant: datetime) -> DataFrame:
+        return self._rows(self._manifest(instant)).where(F.col("state") == CURRENT).select(_KEY)
 
     def _rows(self, manifest: LayeredTable) -> DataFrame:
         return at_hand(manifest.read()) if manifest.version else manifest.read(MANIFEST)
 
-    def _commit(self, change: Callable[[DataFrame], DataFrame], may_be_empty: bool = True) -> None:
+    def _commit(
+        self, operation: str, change: Callable[[DataFrame], DataFrame], may_be_empty: bool = True
+    ) -> None:
         def attempt() -> None:
             manifest = self._manifest()
             changed = change(self._rows(manifest)).withColumns(
                 {"changed_at": F.current_timestamp(), "commit": F.lit(manifest.version + 1)}
             )
             if not (may_be_empty and changed.isEmpty()):
-                manifest.append(changed.to(MANIFEST).hint("rebalance"))
+                manifest.append(changed.to(MANIFEST).hint("rebalance"), operation=operation)
 
         until_committed(attempt)
 
@@ -203,6 +232,12 @@ def require_stored(names: DataFrame, copies: DataFrame, version: int | None) ->
         raise VersionUnavailable(f"{wanted} of {lacking.name} {problem}")
 
 
+def require_unexpired(copies: DataFrame) -> None:
+    """Raise VersionUnavailable if any of some versions has expired."""
+    if gone := copies.where(F.col("state") == EXPIRED).orderBy("name").first():
+        raise VersionUnavailable(f"version {gone.version} of {gone.name} has expired")
+
+
 def _retired(manifest: DataFrame, names: DataFrame) -> DataFrame:
     current = manifest.where(F.col("state") == CURRENT).join(names, "name", "semi")
     return current.withColumn("state", F.lit(RETAINED))

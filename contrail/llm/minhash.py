@@ -84,10 +84,10 @@ def _permuted(shingle_hash: Column) -> Column:
     return F.xxhash64(shingle_hash.bitwiseXOR(F.col("salt")))
 
 
-def _with_bands(rows: DataFrame) -> DataFrame:
-    """Each row once per band, with the `salt` that stands for the band's permutation."""
-    banded = rows.withColumn("band", F.explode(F.sequence(F.lit(1), "bands")))
-    return banded.withColumn("salt", F.xxhash64("length", "width", "band"))
+def _salts(part: Partition) -> Column:
+    """A constant array with a salt for each band, which stands for the band's permutation."""
+    salts = (f"xxhash64({part.length}, {part.width}, {band + 1})" for band in range(part.bands))
+    return F.expr(f"array({', '.join(salts)})")
 
 
 def _broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:
@@ -191,9 +191,9 @@ class PassageIndex:
         def is_in(part: Partition) -> Column:
             return (F.col("length") == part.length) & (F.col("size_class") == part.size_class)
 
-        bands = F.coalesce(*(F.when(is_in(part), part.bands) for part in self.partitions))
+        salts = F.coalesce(*(F.when(is_in(part), _salts(part)) for part in self.partitions))
         least = F.array_min(F.transform("hashes", _permuted)).alias("value")
-        return _with_bands(self._signatures.withColumn("bands", bands)).select("passage", least)
+        return self._signatures.withColumn("salt", F.explode(salts)).select("passage", least)
 
     def _hashed(self, texts: DataFrame) -> DataFrame:
         """The texts with their `words`, and as `of_<n>` the hashes of their shingles of n words."""
@@ -224,27 +224,32 @@ class PassageIndex:
     def _window_values(self, texts: DataFrame, overlap: float) -> DataFrame:
         """A row for each window and band. They stream from the scan into the join, unstored.
 
-        Partitions with the same windows use the same permutations, each as many as it needs.
+        Partitions with the same windows use the same permutations, each as many as it needs. A
+        window of one shingle is hashed from its words in generated code, because an array of the
+        shingles of its length would take a slow pass of its own.
         """
         ascending = sorted(self.partitions, key=lambda part: part.bands)
-        most_bands = {(part.length, part.width): part.bands for part in ascending}
+        most_bands = {(part.length, part.width): part for part in ascending}
         views = [
             F.struct(
-                F.col(f"of_{length}").alias("hashes"),
+                F.col(f"of_{length}" if width > 1 else "word_hashes").alias("hashes"),
                 F.lit(length).alias("length"),
                 F.lit(width).alias("width"),
-                F.lit(bands).alias("bands"),
+                _salts(part).alias("salts"),
                 F.lit(max(1, round(width * (1 - overlap)))).alias("stride"),
             )
-            for (length, width), bands in most_bands.items()
+            for (length, width), part in most_bands.items()
         ]
-        size = F.size("hashes")
+        start, is_single = F.col("start"), F.col("width") == 1
+        single = F.array(F.xxhash64(F.slice("hashes", start, F.col("length"))))
+        window = F.when(is_single, single).otherwise(F.slice("hashes", start, F.col("width")))
+        size = F.size("hashes") - F.when(is_single, F.col("length") - 1).otherwise(0)
         starts = F.when(size > 0, F.sequence(F.lit(1), size, "stride"))
         windows = (
             self._hashed(texts)
             .select("doc_id", F.inline(F.array(*views)))
             .withColumn("start", F.explode(starts))
-            .withColumn("window", F.slice("hashes", F.col("start"), F.col("width")))
+            .withColumn("window", window)
         )
         terms = [
             F.when(F.size("window") > i, _permuted(F.get("window", i)))
@@ -252,4 +257,4 @@ class PassageIndex:
         ]
         # With a last term that is never null, the join adds no null test that computes all twice.
         least = F.least(*terms, F.lit(2**63 - 1)).alias("value")
-        return _with_bands(windows).select("doc_id", least)
+        return windows.withColumn("salt", F.explode("salts")).select("doc_id", least)

@@ -1,8 +1,9 @@
 """Erasure: take all rows of some aircraft out of the zones and the lake, old copies included.
 
 One narrow scan finds the files that hold such rows. Only those are written again, each under its
-own name, with its own columns and with its other rows in their order. What is about to be erased is
-stored first, so a run that stops is finished by the next, and the record counts each row once.
+own name, with its own columns and with its other rows in their order. The list goes to the tasks
+that read the files, so the rows need no shuffle. What is about to be erased is stored first, so a
+run that stops is finished by the next, and the record counts each row once.
 
 No other job may write to the stores meanwhile, and a read that overlaps a rewrite may have to be
 repeated. Rejected responses and tables derived from the stores are not covered.
@@ -31,6 +32,7 @@ from contrail.sources.literals import empty_frame
 from contrail.sources.parts import Parts, read_parts
 from contrail.sources.scratch import materialize
 from contrail.sources.selection import Selection, each_row, settled
+from contrail.sources.tuning import short_scans
 from contrail.sources.versions import CURRENT, label_in
 from contrail.sources.zones import Zone, processed_zone, raw_zone
 
@@ -49,6 +51,8 @@ _HIDDEN = (
 _BEFORE_ID = f"(?:/snapshot_id=|{RAW_PREFIX})"
 # One job rewrites this many files at most, which bounds the space that they take twice.
 _FILES_AT_ONCE = 5000
+# Up to this many addresses are broadcast, and more are joined by a shuffle.
+_MAX_BROADCAST_ADDRESSES = 1_000_000
 
 # For each file and snapshot: its rows, and how many of them are to go.
 _CENSUS = (
@@ -93,34 +97,47 @@ class _Store:
             counted.append(counts.select(*place, "rows", "listed_rows"))
         return self._by_manifest(reduce(DataFrame.union, counted))
 
-    def rewrite(self, affected: list[Row], schema: StructType, addresses: DataFrame) -> None:
-        """Write some files of one schema again without the listed aircraft, one task to a file."""
+    def rewrite(
+        self, affected: list[Row], schema: StructType, addresses: DataFrame, gather: bool
+    ) -> None:
+        """Write some files of one schema again without the listed aircraft, one task to a file.
+
+        To `gather` the rows of each file takes a shuffle. Without it, the task that reads a file
+        writes it too, and only files whose row groups went to several tasks are then gathered.
+        """
         spark, folder = self.snapshots.spark, self.snapshots.folder
-        fs = FileSystem(spark, folder)
+        fs, scattered = FileSystem(spark, folder), []
         rows = read_parts(spark, (literally(unquote(uri)) for uri, _ in affected), schema)
         origin = {"_source": F.sha2(_file(), 256), "_place": F.col("_metadata.row_index")}
         if isinstance(self.snapshots, Zone) and not _has(rows, "state_pos"):
             # An old file's positions are its row numbers, which are about to change.
             origin["state_pos"] = origin["_place"].cast("int")
         kept = rows.withColumns(origin).join(addresses, _is_listed(addresses), "anti")
-        kept = kept.repartition("_source").sortWithinPartitions("_source", "_place").drop("_place")
-        with fs.temporary_folder(folder, STAGING) as staging:
+        kept = kept.repartition("_source") if gather else kept
+        kept = kept.sortWithinPartitions("_source", "_place").drop("_place")
+        with short_scans(spark), fs.temporary_folder(folder, STAGING) as staging:
             writer = kept.write.option("maxRecordsPerFile", 0)
             writer.parquet(join(staging, "kept"), partitionBy="_source")
             kept.drop("_source").limit(0).write.parquet(join(staging, "none"))
-            no_rows = _only_part(fs, join(staging, "none"))
+            (no_rows,) = _parts_in(fs, join(staging, "none"))
 
             def update(file: Row) -> None:
                 uri, rows_left = file
                 source = f"_source={sha256(uri.encode()).hexdigest()}"
                 if rows_left:
-                    part = _only_part(fs, join(staging, "kept", source))
+                    parts = _parts_in(fs, join(staging, "kept", source))
+                    if len(parts) > 1 and not gather:
+                        scattered.append(file)
+                        return
+                    (part,) = parts
                 else:
                     fs.copy(no_rows, part := join(staging, source))
                 fs.move(part, _successor(unquote(uri)))
                 fs.update_file(unquote(uri), _successor(unquote(uri)))
 
             files.concurrently(update, affected)
+        if scattered:
+            self.rewrite(scattered, schema, addresses, gather=True)
 
     def finish_updates(self, affected: Iterable[Row]) -> None:
         """Complete the update of any of these files that a stopped run was in the middle of."""
@@ -163,6 +180,8 @@ def run_erasure(listed: DataFrame, locations: Locations) -> DataFrame:
     ]
     addresses = listed.select(F.col("icao24").cast("string").alias("address"))
     addresses, record = materialize(addresses.dropna().distinct()), _record(spark, locations)
+    is_long = addresses.count() > _MAX_BROADCAST_ADDRESSES
+    addresses = addresses if is_long else F.broadcast(addresses)
 
     unfinished = _unfinished_plan(record)
     for store in stores:
@@ -183,7 +202,7 @@ def run_erasure(listed: DataFrame, locations: Locations) -> DataFrame:
         for number, (rows, _) in enumerate(scans[store.name]):
             affected = _files_to_rewrite(census.where(F.col("scan") == number), store)
             for batch in files.in_batches(affected, _FILES_AT_ONCE):
-                store.rewrite(batch, rows.schema, addresses)
+                store.rewrite(batch, rows.schema, addresses, gather=is_long)
     emptied = _emptied(plan, census)
     for store in stores:
         store.snapshots.withdraw(Selection(emptied.where(F.col("store") == store.name)))
@@ -254,9 +273,8 @@ def _file() -> Column:
     return F.col("_metadata.file_path")
 
 
-def _only_part(fs: FileSystem, folder: str) -> str:
-    (part,) = fs.matching(join(literally(folder), f"*{SUFFIX}")).locations()
-    return part
+def _parts_in(fs: FileSystem, folder: str) -> list[str]:
+    return fs.matching(join(literally(folder), f"*{SUFFIX}")).locations()
 
 
 def _successor(location: str) -> str:

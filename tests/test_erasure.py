@@ -3,11 +3,13 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.jobs import erasure
 from contrail.jobs.erasure import erasure_record, run_erasure
 from contrail.operators.cleaning import clean_states
 from contrail.sources.files import FileSystem
@@ -24,7 +26,9 @@ from tests.rows import (
     file_contents,
     frame,
     raw_states,
+    recorded_stages,
     rows_per_snapshot,
+    session_setting,
     state,
     stopping,
     tuples,
@@ -126,3 +130,38 @@ def test_a_rerun_finishes_a_stopped_erasure(spark, zones, stores, listed, tmp_pa
     assert rows_on_disk(tmp_path) == others and not list(tmp_path.rglob("*.next"))
     assert all(list(store.stored()) == [FIRST, THIRD] for store in stores)
     assert tuples(erasure_record(spark, zones), "erasure", *COUNTS) == [(1, *row) for row in ERASED]
+
+
+def write_numbered(path, size, **options):
+    """A file in which every tenth row is listed. Returns the numbers of the others."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    addresses = [f"{n:06x}" if n % 10 else LISTED for n in range(size)]
+    pq.write_table(pa.table({"icao24": addresses, "n": range(size)}), path, **options)
+    return [n for n in range(size) if n % 10]
+
+
+def test_the_rows_of_the_stores_are_not_shuffled(spark, zones, listed):
+    paths = [Path(zones.processed, f"{number}.parquet") for number in range(3)]
+    others = {path: write_numbered(path, 5000) for path in paths}
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+        with recorded_stages(spark) as stages:
+            run_erasure(listed, zones)
+    assert {path: pq.read_table(path)["n"].to_pylist() for path in paths} == others
+    assert stages and sum(stage.shuffleWriteRecords() for stage in stages) < 500
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+@pytest.mark.parametrize("most_broadcast", [1000, 0], ids=["short list", "long list"])
+def test_a_file_that_tasks_share_stays_one_file_in_its_order(
+    spark, zones, listed, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(erasure, "_MAX_BROADCAST_ADDRESSES", most_broadcast)
+    large, small = Path(zones.processed, "large.parquet"), Path(zones.processed, "small.parquet")
+    others = {
+        large: write_numbered(large, 5000, row_group_size=500),
+        small: write_numbered(small, 20),
+    }
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "16k"):
+        assert tuples(run_erasure(listed, zones), *COUNTS) == [("processed", None, 502, 0)]
+    found = {path: pq.read_table(path)["n"].to_pylist() for path in data_files(zones.processed)}
+    assert found == others

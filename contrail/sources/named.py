@@ -72,10 +72,11 @@ class NamedSnapshots:
             patterns = [literally(join(self._folder, self._name(id_))) for id_ in stored]
         parts = Parts(self._spark, patterns)
         if len(stored) > 1 or not parts:
-            filled = Selection.of(self._spark, parts.files.select(self._id_in("path")))
-            if hollow := stored - filled:
+            ids = parts.in_batches(parts.files.select(self._id_in("path")))
+            if hollow := stored - Selection.of(self._spark, ids):
                 raise FileNotFoundError(f"no Parquet files for {hollow} in {self._folder}")
-        return reduce(DataFrame.union, (self._conformed(rows, schema) for rows in parts.scans()))
+        conformed = [self._conformed(rows, schema) for rows in parts.scans()]
+        return parts.packed(reduce(DataFrame.union, conformed))
 
     def withdraw(self, chosen: Selection) -> None:
         """Take the entries of these snapshots out of the folder, if they are in it."""

@@ -4,6 +4,7 @@ Spark takes one file's schema for all, or refuses to merge types that differ. He
 footer and groups the files by their schema, and each group gets a scan of its own.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
@@ -18,12 +19,16 @@ from contrail.operators.widening import union_widened
 from contrail.sources.files import FileSystem, concurrently, literally
 from contrail.sources.footers import layout_at, layout_of
 from contrail.sources.scratch import materialize
+from contrail.sources.tuning import batched_listing
 
 # Spark itself skips markers, checksums and folders whose names start with "_" or ".".
 _PARTS_ONLY = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # For a larger file, a task that reads only its footer costs less than fetching it with others.
 _MAX_FETCHED_BYTES = 16 << 20
+# Spark gives a task 32 files at most, however small. With many files, a task gets up to this much.
+_FILES_PER_TASK = 500
+_BYTES_PER_TASK = 32 << 20
 
 
 class DamagedParts(ValueError):
@@ -32,7 +37,8 @@ class DamagedParts(ValueError):
 
 def read_parts(spark: SparkSession, patterns: Iterable[str], schema: StructType) -> DataFrame:
     """The rows of all Parquet files at or below some glob patterns, whose schema is known."""
-    return spark.read.schema(schema).parquet(*patterns, **_PARTS_ONLY)
+    with batched_listing(spark):
+        return spark.read.schema(schema).parquet(*patterns, **_PARTS_ONLY)
 
 
 class Parts:
@@ -41,12 +47,28 @@ class Parts:
     def __init__(self, spark: SparkSession, patterns: Sequence[str]):
         self._spark = spark
         self._patterns = list(patterns)
-        self.files = spark.read.load(self._patterns, "binaryFile", **_PARTS_ONLY)
+        with batched_listing(spark):
+            self.files = spark.read.load(self._patterns, "binaryFile", **_PARTS_ONLY)
         self._count = len(self.files._jdf.inputFiles())
 
     def __len__(self) -> int:
         return self._count
 
+    def in_batches(self, per_file: DataFrame, size: int = 0) -> DataFrame:
+        """A table made from these files, in as few tasks as their number and `size` call for."""
+        if self._count <= _FILES_PER_TASK:
+            return per_file
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(self._count / _FILES_PER_TASK, size / _BYTES_PER_TASK)
+        return per_file.coalesce(cores * math.ceil(tasks / cores))
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """Rows from the `scans`, with many files to a task if they are small. It is no shuffle."""
+        if self._count <= _FILES_PER_TASK:
+            return rows
+        (size,) = self.in_batches(self.files.select("length")).agg(F.sum("length")).first()
+        return self.in_batches(rows, size)
+
     def scans(self) -> list[DataFrame]:
         """The rows of the files of each stored schema. Raises DamagedParts if any is unreadable.
 
@@ -89,8 +111,8 @@ class Parts:
         What Arrow can't read is left to Spark, which has the cluster's own credentials. It fetches
         the small files in one job, and each large one is a layout of its own.
         """
-        layout = layout_at(F.col("_metadata.file_path"))
-        layouts = materialize(self.files.select("path", layout.alias("layout")))
+        names = self.in_batches(self.files.select("path", "_metadata.file_path"))
+        layouts = materialize(names.select("path", layout_at(F.col("file_path")).alias("layout")))
         groups = _groups(layouts)
         if groups and groups[0].layout is None:
             unread = layouts.where(F.isnull("layout")).toLocalIterator()

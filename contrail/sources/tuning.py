@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS_PER_CORE = 4
+
 
 def short_scans(spark: SparkSession) -> AbstractContextManager:
     """For a block that writes what it scans into partitions, without a shuffle in between.
@@ -15,6 +17,13 @@ def short_scans(spark: SparkSession) -> AbstractContextManager:
     return _unless_set(spark, "spark.sql.files.maxPartitionBytes", "32m")
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """For a block that opens many paths. By default Spark starts a task to list each of them."""
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return _unless_set(spark, setting, str(tasks))
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """A setting for the length of a block. One that the session has already is left as it is."""

@@ -16,7 +16,17 @@ from contrail.operators.widening import IncompatibleTypes, union_widened, widest
 from contrail.sources.parts import DamagedParts, Parts, read_dataset
 from contrail.sources.zones import raw_zone
 from tests.odd_tables import LEGACY
-from tests.rows import FIRST, NAN, SECOND, frame, session_setting, state, tuples, write_file
+from tests.rows import (
+    FIRST,
+    NAN,
+    SECOND,
+    frame,
+    recorded_stages,
+    session_setting,
+    state,
+    tuples,
+    write_file,
+)
 
 
 def write_part(path: Path, **columns) -> None:
@@ -137,6 +147,21 @@ def test_thousands_of_drifted_files_become_one_scan_for_each_schema(spark, tmp_p
     assert tuples(scans["double"]) == [(n,) for n in range(2, 2000, 3)]
 
 
+def test_many_small_snapshots_share_their_tasks(spark, zones):
+    ids = [f"20250310_{n // 60:02}{n % 60:02}00" for n in range(600)]
+    for id_ in ids:
+        entry = Path(zones.raw, f"flights_raw_{id_}.parquet")
+        write_file(entry / "a.parquet", [state(time_position=1)], schemas.STATE)
+        write_file(entry / "b.parquet", [state(time_position=2.5, sensors=None)], LEGACY[2:])
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "32"):
+        with recorded_stages(spark) as stages:
+            rows = raw_zone(spark, zones.raw).read()
+            found = tuples(rows, "snapshot_id", "state_pos", "time_position")
+    assert found == [(id_, 0, time) for id_ in ids for time in (1, 2)]
+    assert max(stage.numTasks() for stage in stages) <= 32
+    assert rows.rdd.getNumPartitions() == 8
+
+
 def test_a_zone_reads_types_that_drift_within_one_snapshot(spark, zones, either_plan):
     entry = Path(zones.raw, f"flights_raw_{FIRST}.parquet")
     write_file(entry / "a.parquet", [state(time_position=1)], schemas.STATE)

@@ -2,7 +2,8 @@
 
 A window over a key puts all its rows in one task, so only ordinary keys get one. The rows of a hot
 key are cut into ordered slices of equal size, each slice gets its own window, and one row per slice
-carries what crosses the cut.
+carries what crosses the cut. The number of tasks follows the number of rows, so a task needs no
+more memory for a larger table.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.operators.skew import split_by_heat
+from contrail.operators.skew import split_by_heat, task_count
 from contrail.sources.scratch import materialize
 
 
@@ -38,9 +39,9 @@ def label_runs(rows: DataFrame, rule: RunRule) -> DataFrame:
     `head` is a struct from the run's first row, `step` counts from 0 at that row, and `previous`
     is a struct from the row before, null at step 0.
     """
-    marked = split_by_heat(
-        rows, rule.keys, partial(_mark_whole, rule=rule), partial(_mark_sliced, rule=rule)
-    )
+    tasks = task_count(rows)
+    whole, sliced = (partial(plan, rule=rule, tasks=tasks) for plan in (_mark_whole, _mark_sliced))
+    marked = split_by_heat(rows, rule.keys, whole, sliced, tasks)
     step = F.col("position") - F.col("run.position")
     return marked.select(
         *rows.columns,
@@ -69,15 +70,16 @@ def _mark(
     ).withColumn("run", F.last(start, ignorenulls=True).over(so_far))
 
 
-def _mark_whole(rows: DataFrame, rule: RunRule) -> DataFrame:
+def _mark_whole(rows: DataFrame, rule: RunRule, tasks: int | None) -> DataFrame:
     # Copies share their key, so one shuffle serves both the deduplication and the window.
-    unique = rows.repartition(*rule.keys).distinct()
-    return _mark(unique, rule, rule.keys, F.lit(None), F.lit(0).cast("long"))
+    grouped = rows.repartition(tasks, *rule.keys) if tasks else rows.repartition(*rule.keys)
+    return _mark(grouped.distinct(), rule, rule.keys, F.lit(None), F.lit(0).cast("long"))
 
 
-def _mark_sliced(rows: DataFrame, rule: RunRule) -> DataFrame:
+def _mark_sliced(rows: DataFrame, rule: RunRule, tasks: int | None) -> DataFrame:
     # The ranges come from a sample. Storing the slices fixes them for every later read and retry.
-    ranged = rows.distinct().repartitionByRange(*rule.keys, *rule.order)
+    unique, order = rows.distinct(), [*rule.keys, *rule.order]
+    ranged = unique.repartitionByRange(*([tasks, *order] if tasks else order))
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     slice_key = [*rule.keys, "slice"]
     earlier = Window.partitionBy(*rule.keys).orderBy("slice")
@@ -98,6 +100,7 @@ def _mark_sliced(rows: DataFrame, rule: RunRule) -> DataFrame:
         F.last("tail").over(earlier).alias("before"),
         F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"),
     ).drop("slice_key")
+    bordered = bordered.repartitionById(tasks, "slice") if tasks else bordered
     marked = _mark(bordered, rule, slice_key, F.col("before"), F.col("offset"))
 
     open_runs = marked.groupBy(slice_key).agg(F.max("run").alias("run"))

@@ -5,6 +5,7 @@ third of a table, as the placeholder transponder address does. A sketch finds su
 narrow pass, and only their rows pay for a plan with more shuffles.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,10 @@ MIN_HOT_ROWS = 50_000
 # The sample is just large enough to show this many rows of such a key.
 _SAMPLED_HOT_ROWS = 500
 
+# A task that holds its rows in memory gets about this many, unless the setting says otherwise.
+TASK_ROWS_SETTING = "spark.contrail.taskRows"
+TASK_ROWS = 250_000
+
 # Keys are hot above one task's fair share of the rows, but the share is kept within these bounds.
 _LEAST_HOT_SHARE = 1 / 20_000
 _GREATEST_HOT_SHARE = 1 / 16
@@ -26,10 +31,21 @@ _GREATEST_HOT_SHARE = 1 / 16
 Plan = Callable[[DataFrame], DataFrame]
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list:
+def task_count(rows: DataFrame) -> int | None:
+    """Enough tasks to use every core, and to keep each task's rows few however many there are.
+
+    Spark sizes tasks by their compressed bytes, and makes no more than it has shuffle partitions.
+    That does no harm if one task could hold all the rows, so then there is no count.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _hot_values(rows: DataFrame, value: Column, tasks: int | None) -> list:
     """At most 2 / _LEAST_HOT_SHARE values, estimated from a sample."""
     conf = rows.sparkSession.conf
-    fair_share = 1 / int(conf.get("spark.sql.shuffle.partitions"))
+    fair_share = 1 / max(int(conf.get("spark.sql.shuffle.partitions")), tasks or 1)
     share = min(max(fair_share, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
     min_rows = int(conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     sampled = min(min_rows, _SAMPLED_HOT_ROWS)
@@ -37,13 +53,16 @@ def _hot_values(rows: DataFrame, value: Column) -> list:
     return [row.value for row in frequent.where(F.col("rows_estimate") >= sampled).collect()]
 
 
-def split_by_heat(rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan) -> DataFrame:
+def split_by_heat(
+    rows: DataFrame, keys: Sequence[str], ordinary: Plan, hot: Plan, tasks: int | None = None
+) -> DataFrame:
     """Apply one plan to the rows of ordinary keys and another to those of hot keys.
 
     Both must compute the same thing, so that the estimate of what is hot never affects the result.
+    If the ordinary plan chooses its own number of `tasks`, a key that would fill one is hot too.
     """
     key_hash = F.xxhash64(*keys)
-    hashes = _hot_values(rows, key_hash)
+    hashes = _hot_values(rows, key_hash, tasks)
     if not hashes:
         return ordinary(rows)
     is_hot = key_hash.isin(hashes)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from contrail.operators.frequent import frequent_values
 from contrail.operators.ranking import exact_quantiles
 from contrail.operators.runs import RunRule, label_runs
-from contrail.operators.skew import sorted_without_copies, split_by_heat
+from contrail.operators.skew import MIN_HOT_ROWS_SETTING, sorted_without_copies, split_by_heat
 from contrail.operators.timeline import in_blocks, merge_spans, near_in_time, summarize_intervals
 from tests.comparison import assert_same_rows
-from tests.rows import frame, tuples
+from tests.rows import frame, session_setting, tuples
 
 
 def skewed_rows(rng, size):
@@ -63,6 +63,20 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_keys):
     assert max(row[2] for row in tasks.collect()) == 39_999
 
 
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_a_task_gets_no_more_rows_from_a_larger_table(spark, size):
+    # The busy key has less than a shuffle partition's share, but more rows than a task should get.
+    key = F.when(F.col("id") % 20 == 0, -1).otherwise(F.col("id") % (size // 4)).alias("key")
+    rule = RunRule(["key"], ["id"], ["id"], F.lit(True), ["id"])
+    with session_setting(spark, "spark.contrail.taskRows", "1000"):
+        with session_setting(spark, MIN_HOT_ROWS_SETTING, "1"):
+            labelled = label_runs(spark.range(size).select(key, "id"), rule)
+    tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("step"))
+    _, rows, steps = zip(*tasks.collect())
+    assert sum(rows) == size and max(steps) == size // 20 - 1
+    assert max(rows) < 1500
+
+
 def test_only_frequent_keys_take_the_hot_plan(spark, hot_keys):
     keys = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     plans = [lambda rows, hot=hot: rows.withColumn("hot", F.lit(hot)) for hot in (False, True)]

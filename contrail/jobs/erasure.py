@@ -118,8 +118,8 @@ class _Store:
         with short_scans(spark), fs.temporary_folder(folder, STAGING) as staging:
             writer = kept.write.option("maxRecordsPerFile", 0)
             writer.parquet(join(staging, "kept"), partitionBy="_source")
-            kept.drop("_source").limit(0).write.parquet(join(staging, "none"))
-            (no_rows,) = _parts_in(fs, join(staging, "none"))
+            if not all(rows_left for _, rows_left in affected):
+                kept.drop("_source").limit(0).write.parquet(join(staging, "none"))
 
             def update(file: Row) -> None:
                 uri, rows_left = file
@@ -131,6 +131,7 @@ class _Store:
                         return
                     (part,) = parts
                 else:
+                    (no_rows,) = _parts_in(fs, join(staging, "none"))
                     fs.copy(no_rows, part := join(staging, source))
                 fs.move(part, _successor(unquote(uri)))
                 fs.update_file(unquote(uri), _successor(unquote(uri)))
@@ -185,7 +186,7 @@ def run_erasure(listed: DataFrame, locations: Locations) -> DataFrame:
 
     unfinished = _unfinished_plan(record)
     for store in stores:
-        store.finish_updates(_files_to_rewrite(unfinished, store))
+        store.finish_updates(_files_in(store, _files_to_rewrite(unfinished)))
     scans = {store.name: store.scans() for store in stores}
     census = (store.census(scans[store.name], addresses) for store in stores)
     census = materialize(reduce(DataFrame.union, census))
@@ -198,9 +199,10 @@ def run_erasure(listed: DataFrame, locations: Locations) -> DataFrame:
         return empty_frame(spark, ERASURES)
     plan = _commit_plan(record, plan)
 
+    to_rewrite = materialize(_files_to_rewrite(census))
     for store in stores:
         for number, (rows, _) in enumerate(scans[store.name]):
-            affected = _files_to_rewrite(census.where(F.col("scan") == number), store)
+            affected = _files_in(store, to_rewrite.where(F.col("scan") == number))
             for batch in files.in_batches(affected, _FILES_AT_ONCE):
                 store.rewrite(batch, rows.schema, addresses, gather=is_long)
     emptied = _emptied(plan, census)
@@ -242,11 +244,17 @@ def _commit_counts(record: LayeredTable, plan: DataFrame) -> DataFrame:
     return counts
 
 
-def _files_to_rewrite(census: DataFrame, store: _Store) -> Iterable[Row]:
-    """The URI of each file that has rows to erase, with the number of its other rows."""
-    totals = census.where(F.col("store") == store.name).groupBy("file")
+def _files_to_rewrite(census: DataFrame) -> DataFrame:
+    """The `store` and `scan` of each `file` that has rows to erase, and its `rows_left`."""
+    totals = census.groupBy("store", "scan", "file")
     totals = totals.agg(F.sum("rows").alias("rows"), F.sum("listed_rows").alias("listed_rows"))
-    return each_row(totals.where("listed_rows > 0").selectExpr("file", "rows - listed_rows"))
+    rows_left = (F.col("rows") - F.col("listed_rows")).alias("rows_left")
+    return totals.where("listed_rows > 0").select("store", "scan", "file", rows_left)
+
+
+def _files_in(store: _Store, to_rewrite: DataFrame) -> Iterable[Row]:
+    """The URI of each of these files that lies in a store, with the number of its other rows."""
+    return each_row(to_rewrite.where(F.col("store") == store.name).select("file", "rows_left"))
 
 
 def _emptied(plan: DataFrame, census: DataFrame) -> DataFrame:

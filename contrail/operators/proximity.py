@@ -76,11 +76,13 @@ def _filed(points: DataFrame, radius_km: float, *also: Column | str) -> DataFram
     return points.withColumn("cell", F.xxhash64(*cube, *also))
 
 
-def _probing(points: DataFrame, radius_km: float, *also: Column | str) -> DataFrame:
-    """One row for each `cell` within the radius of each point."""
+def _probing(
+    points: DataFrame, radius_km: float, *also: Column | str, share: float = 1
+) -> DataFrame:
+    """One row for each `cell` within the radius of each point, or within a `share` of it."""
     cube = [f"cube_{axis}" for axis in _AXES]
     for name, axis in zip(cube, _AXES):
-        slots = _slots_in_reach(F.col(axis), radius_km, _CUBE_RADII * radius_km)
+        slots = _slots_in_reach(F.col(axis), share * radius_km, _CUBE_RADII * radius_km)
         points = points.withColumn(name, slots)
     return points.withColumn("cell", F.xxhash64(*cube, *also)).drop(*cube)
 
@@ -126,13 +128,33 @@ class NeighbourSearch:
         points = materialize(_in_space(points).select(_POINT))
         owners = points.select("group", "id", "owner").toDF("group", "other_id", "other_owner")
         return (
-            self._search(points, points, self.radius_km)
+            self._search_among(points)
             .withColumn("other_id", (F.col("rank") % _ID_RANGE).cast("int"))
             .withColumn("distance_km", _arc_of(F.col("chord")))
             .join(owners, ["other_id", "group"])
             .select("group", "id", "owner", "other_id", "other_owner", "distance_km")
         )
 
+    def _search_among(self, points: DataFrame) -> DataFrame:
+        """The `rank` and `chord` of each point's best candidate among the others.
+
+        Two points in reach of each other share a cell if each goes half the way. So both sides of
+        the join are the same rows, which Spark reads and shuffles once.
+        """
+        radius_km = self.radius_km
+        halfway, filed = self._probes(points, radius_km, share=0.5), self._cells(points, radius_km)
+        crowded = materialize(self._overfull(filed, ["cell"]))
+        if crowded.isEmpty():
+            return _closest(self._pairs(halfway, halfway, radius_km))
+
+        # A crowd fills every cell that it reaches, not only its own.
+        reached = self._probes(filed.join(crowded, "cell", "left_semi"), radius_km, share=0.5)
+        crowded = materialize(reached.select("cell").distinct())
+        facing = materialize(halfway.join(crowded, "cell", "left_semi").select(_POINT).distinct())
+        crowd = materialize(self._without_shadowed(facing))
+        halfway = halfway.join(crowded, "cell", "left_anti")
+        return self._with_crowd(self._pairs(halfway, halfway, radius_km), facing, crowd, radius_km)
+
     def _search(self, searchers: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
         """The `rank` and `chord` of each searcher's best candidate within the radius."""
         probes, filed = self._probes(searchers, radius_km), self._cells(points, radius_km)
@@ -140,11 +162,16 @@ class NeighbourSearch:
         if crowded.isEmpty():
             return _closest(self._pairs(probes, filed, radius_km))
 
-        crowd = filed.join(crowded, "cell", "left_semi").select(_POINT)
-        crowd = materialize(self._without_shadowed(crowd) if radius_km == self.radius_km else crowd)
+        crowd = materialize(filed.join(crowded, "cell", "left_semi").select(_POINT))
         facing = materialize(probes.join(crowded, "cell", "left_semi").select(_POINT).distinct())
         probes, filed = (rows.join(crowded, "cell", "left_anti") for rows in (probes, filed))
-        candidates = [self._pairs(probes, filed, radius_km)]
+        return self._with_crowd(self._pairs(probes, filed, radius_km), facing, crowd, radius_km)
+
+    def _with_crowd(
+        self, pairs: DataFrame, facing: DataFrame, crowd: DataFrame, radius_km: float
+    ) -> DataFrame:
+        """The best of these pairs, and of those between a crowd and the searchers `facing` it."""
+        candidates = [pairs]
         if radius_km / _ZOOM >= _LEAST_RADIUS_KM:
             found = materialize(self._search(facing, crowd, radius_km / _ZOOM))
             facing = materialize(facing.join(found, ["id", "group"], "left_anti"))
@@ -156,20 +183,24 @@ class NeighbourSearch:
         band = F.floor(F.col("height") / (_BAND_REACHES * self.height_reach))
         return _filed(points, radius_km, band, "group")
 
-    def _probes(self, points: DataFrame, radius_km: float) -> DataFrame:
+    def _probes(self, points: DataFrame, radius_km: float, share: float = 1) -> DataFrame:
         reach = self.height_reach
-        bands = _slots_in_reach(F.col("height"), reach, _BAND_REACHES * reach)
-        return _probing(points.withColumn("band", bands), radius_km, "band", "group").drop("band")
+        bands = _slots_in_reach(F.col("height"), share * reach, _BAND_REACHES * reach)
+        banded = points.withColumn("band", bands)
+        return _probing(banded, radius_km, "band", "group", share=share).drop("band")
 
     def _overfull(self, filed: DataFrame, keys: list[str]) -> DataFrame:
         return filed.groupBy(keys).count().where(F.col("count") > self.crowd).select(keys)
 
     def _pairs(self, probes: DataFrame, filed: DataFrame, radius_km: float) -> DataFrame:
         """Each searcher with the points in reach in the cells it probes."""
-        others = filed.select("cell", *(F.col(name).alias(f"other_{name}") for name in _POINT))
+        # Renamed after the join, because only sides that are alike can share a shuffle.
+        others = (F.col(f"other.{name}").alias(f"other_{name}") for name in _POINT)
         steps = F.rint(F.col("chord") * (_DISTANCE_STEPS / self.radius_km)).cast("long")
         return (
-            probes.join(others, "cell")
+            probes.alias("own")
+            .join(filed.alias("other"), "cell")
+            .select(*(f"own.{name}" for name in _POINT), *others)
             .withColumn("chord", _chord_km())
             .where(F.abs(F.col("height") - F.col("other_height")) <= self.height_reach)
             .where(F.col("chord") <= _chord_of(radius_km))

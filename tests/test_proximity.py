@@ -9,7 +9,7 @@ from contrail.analytics.airspace import nearest_traffic
 from contrail.operators.proximity import NeighbourSearch, nearest_place
 from contrail.schemas import RAW_ZONE
 from tests.comparison import assert_same_rows
-from tests.rows import frame, state, tuples
+from tests.rows import frame, recorded_stages, session_setting, state, tuples
 
 POINTS = "group string, id int, owner string, longitude double, latitude double, height double"
 
@@ -76,6 +76,47 @@ def test_two_large_piles_are_not_compared_point_by_point(spark, monkeypatch):
     assert_same_rows([row for row in found if row.id % 20 == 0], brute_force(points, searchers))
 
 
+@pytest.mark.parametrize(("pile", "scans"), [(0, 3), (40, 5)], ids=["sparse", "with a crowd"])
+def test_both_sides_of_the_search_share_one_scan(spark, pile, scans):
+    rng, size = random.Random(9), 5000
+    many = [f"o{n}" for n in range(500)]
+    states = [*cloud(rng, size, 8, 30, 25, many), *cloud(rng, pile, 100, 20, 0.01, many)]
+    points = frame(spark, [("a", id_, *state) for id_, state in enumerate(states)], POINTS)
+    points = points.withColumn("height", points.height * 0)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with recorded_stages(spark) as stages:
+            assert NeighbourSearch(25, 300, crowd=32).nearest(points).collect()
+    assert sum(stage.inputRecords() for stage in stages) // size == scans
+
+
+def test_neighbours_at_the_limit_of_reach_meet_wherever_the_cells_end(spark):
+    step = 24.999 / 6371 * 180 / math.pi
+    chain = [(f"o{n}", 8.0, n * step * (1 - n * 1e-8), n * 300.0) for n in range(200)]
+    points = [(f"g{n}", n + i, *chain[n + i]) for n in range(199) for i in (0, 1)]
+    found = NeighbourSearch(25, 300).nearest(frame(spark, points, POINTS)).collect()
+    assert len(found) == len(points)
+    assert_same_rows(found, brute_force(points))
+
+
+def test_null_keys_repeated_ids_and_no_points(spark):
+    points = [
+        ("a", None, "no id", 8.0, 47.0, 0.0),
+        *[("a", 1, "twice", 8.01, 47.0, 0.0)] * 2,
+        ("a", 2, "near", 8.03, 47.0, 0.0),
+        ("a", 3, None, 8.03, 47.0, 0.0),
+        ("a", 4, "too high", 8.03, 47.0, math.inf),
+        (None, 5, "no group", 8.0, 47.0, 0.0),
+        (None, 6, "no group either", 8.0, 47.0, 0.0),
+    ]
+    search = NeighbourSearch(25, 300)
+    assert tuples(search.nearest(frame(spark, points, POINTS)), "id", "other_id") == [
+        *[(None, 1)] * 2,
+        (1, 2),
+        *[(2, 1)] * 2,
+    ]
+    assert search.nearest(frame(spark, [], POINTS)).collect() == []
+
+
 def test_aircraft_from_different_responses_of_a_snapshot_find_each_other(spark):
     places = [(7, 0, 8.0), (7, 1, 60.0), (9, 0, 60.1), (9, 0, 60.1), (9, 1, 8.1), (None, 0, 8.15)]
     states = [
